@@ -23,12 +23,14 @@ class Metric:
 
     Attributes:
         name: Its label in reports.
+        flag: Its bit in the ``metric`` column, which is a number because every counter row is tested on it.
         outcome: The column that holds a listing's count.
         event_types: The events that it counts.
         page: The page on which they count, or ``None`` for any.
     """
 
     name: str
+    flag: int
     outcome: str
     event_types: tuple[str, ...]
     page: str | None = None
@@ -40,9 +42,9 @@ class Metric:
 
 
 # The event types and pages behind each metric, and the completion codes of sound counters.
-LEAD = Metric("lead", "nb_ic", ("PHONE_CLICKED", "EDIT_MAIL_CLICKED"))
-IMPRESSION = Metric("impression", "nb_listing", ("CLASSIFIED_DISPLAYED",), "LISTING")
-DETAIL = Metric("detail", "nb_detail", ("CLASSIFIED_DISPLAYED",), "DETAIL")
+LEAD = Metric("lead", 1, "nb_ic", ("PHONE_CLICKED", "EDIT_MAIL_CLICKED"))
+IMPRESSION = Metric("impression", 2, "nb_listing", ("CLASSIFIED_DISPLAYED",), "LISTING")
+DETAIL = Metric("detail", 4, "nb_detail", ("CLASSIFIED_DISPLAYED",), "DETAIL")
 METRICS = (LEAD, IMPRESSION, DETAIL)
 TRUSTED_QUALITIES = ("-1", "0")
 
@@ -50,9 +52,15 @@ TRUSTED_QUALITIES = ("-1", "0")
 SERIES = ["classified_ref", "event_type", "event_page", "event_source", "completion_quality"]
 
 
-def metric_name(metrics: Sequence[Metric] = METRICS) -> Column:
-    """The name of the metric that a counter row measures; null for other events."""
-    return F.coalesce(*(F.when(metric.matches(), metric.name) for metric in metrics))
+def metric_flag(metrics: Sequence[Metric] = METRICS) -> Column:
+    """The flag of the metric that a counter row measures; null for other events."""
+    return F.coalesce(*(F.when(metric.matches(), metric.flag) for metric in metrics))
+
+
+def with_metric_names(rows: DataFrame) -> DataFrame:
+    """Spell the ``metric`` flags out for a reader; a row without one is an ``other`` event."""
+    names = (F.when(F.col("metric") == metric.flag, metric.name) for metric in METRICS)
+    return rows.withColumn("metric", F.coalesce(*names, F.lit("other")))
 
 
 def has_trusted_quality() -> Column:
@@ -66,10 +74,10 @@ def has_own_source(market: Marketplace) -> Column:
 
 
 def trusted_counters(counters: DataFrame, market: Marketplace, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """The trusted rows of the given metrics, with all their columns and a ``metric`` name."""
+    """The trusted rows of the given metrics, with all their columns and a ``metric`` flag."""
     wanted = reduce(or_, (metric.matches() for metric in metrics))
     trusted = counters.where(wanted & has_trusted_quality() & has_own_source(market))
-    return trusted.withColumn("metric", metric_name(metrics))
+    return trusted.withColumn("metric", metric_flag(metrics))
 
 
 def trusted_events(counters: DataFrame, market: Marketplace, metrics: Sequence[Metric] = METRICS) -> DataFrame:

@@ -8,13 +8,15 @@ measured and salted explicitly wherever Spark would shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.session import side_by_side
 from forecourt.sources.scratch import materialise
-from forecourt.sources.sizes import has_small_input, is_broadcastable
+from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_scan
 
 
 @dataclass(frozen=True)
@@ -28,29 +30,35 @@ class Lookup:
     keys: Sequence[str]
     condition: Column | None = None
 
+    def measured(self) -> Lookup:
+        """The same lookup, stored unless Spark can already tell how large it is."""
+        if is_broadcastable(self.table) or is_plain_scan(self.table):
+            return self
+        return replace(self, table=materialise(self.table, "lookup"))
+
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup to ``rows``.
 
-    Where either side is under the session's broadcast threshold the join is left to Spark. Otherwise
-    the key columns of ``rows`` are read once more to find the hot keys, so pass rows that are cheap
-    to read again (see :func:`reusable`).
+    A lookup of unknown size is stored first, to measure it. If it is under the session's broadcast
+    threshold, Spark broadcasts it and the rows stay where they are. Otherwise the key columns of
+    ``rows`` are read once more to find the hot keys, so pass rows that are cheap to read again (see
+    :func:`reusable`).
     """
-    few_rows = has_small_input(rows)
-    row_count = None
+    measured = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
+    row_count = cache(rows.count)
     joined = rows
-    for lookup in lookups:
-        if few_rows or is_broadcastable(lookup.table):
+    for lookup in measured:
+        if is_broadcastable(lookup.table):
             joined = _left_join(joined, lookup.table, lookup.keys, lookup.condition)
         else:
-            row_count = rows.count() if row_count is None else row_count
-            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.keys, row_count))
+            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.keys, row_count()))
     return joined
 
 
 def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: stored, unless their input is small."""
-    return rows if has_small_input(rows) else materialise(rows, purpose)
+    """``rows`` in a form that is cheap to read several times: stored, unless they are already or are few."""
+    return rows if has_small_input(rows) or is_plain_scan(rows) else materialise(rows, purpose)
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -62,7 +70,7 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     if has_small_input(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    rows = materialise(rows, "grouped")
+    rows = reusable(rows, "grouped")
     totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return attach(rows, Lookup(totals, keys))
 

@@ -4,8 +4,8 @@ Events are first reduced to one row per listing and day, with all metrics side b
 before the shuffle, so a promoted listing with a third of all counters reaches the join with no more
 rows than there are days, and the counters are scanned once for all three metrics.
 
-A *tally* is such a row: ``reference`` and, per metric, a count (``nb_ic``) with the day on which it was
-reported (``nb_ic_on``). The day is null if nothing was reported.
+A listing's *tally* holds, per metric, its count (``nb_ic``) and the day on which that was reported
+(``nb_ic_on``, null if nothing was). That is all it takes to count further events in later.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from forecourt.config import HORIZON_DAYS
 from forecourt.functions.dates import within_horizon
 from forecourt.functions.numbers import or_zero
 from forecourt.operators.events import METRICS, Metric
+from forecourt.operators.joins import reusable
+from forecourt.sources.sizes import has_small_input
 
 
 def reported_on(metric: Metric) -> str:
@@ -26,14 +28,26 @@ def reported_on(metric: Metric) -> str:
     return f"{metric.outcome}_on"
 
 
-def daily_tallies(events: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """One tally per listing and ``event_date``. A count is null if all its counters are."""
-    figures = []
-    for metric in metrics:
-        measures = F.col("metric") == metric.name
-        figures.append(F.sum(F.when(measures, F.col("nb_occurence_total"))).alias(metric.outcome))
-        figures.append(F.max(F.when(measures, F.col("event_date"))).alias(reported_on(metric)))
-    return events.groupBy(F.col("classified_ref").alias("reference"), "event_date").agg(*figures)
+def daily_counts(events: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+    """Per listing and ``event_date``, each metric's summed counters and the flags of those ``reported``."""
+    counts = (
+        F.sum(F.when(F.col("metric") == metric.flag, F.col("nb_occurence_total"))).alias(metric.outcome)
+        for metric in metrics
+    )
+    days = events.groupBy(F.col("classified_ref").alias("reference"), "event_date")
+    return days.agg(*counts, F.bit_or("metric").alias("reported"))
+
+
+def near_windows(events: DataFrame, listings: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """Drop the events dated before the first of the listings' windows or after the last.
+
+    The bounds reach the scan, where Parquet statistics skip the rest of a long history. For small
+    inputs, finding the bounds would cost more than it saves.
+    """
+    if has_small_input(events):
+        return events
+    first, last = (F.lit(day).cast("date") for day in listings.agg(F.min("date_snapshot"), F.max("date_snapshot")).first())
+    return events.where(F.col("event_date").between(first, F.date_add(last, days)))
 
 
 def cohort_totals(
@@ -46,22 +60,23 @@ def cohort_totals(
     """
     windows = cohort.groupBy("reference", "date_snapshot").agg(F.count("*").alias("copies"))
     in_window = (
-        daily_tallies(events, metrics)
+        daily_counts(events, metrics)
         .join(windows, "reference")
         .where(within_horizon(F.col("event_date"), F.col("date_snapshot"), days))
     )
     weighted = in_window.groupBy("reference", "event_date").agg(
         *(F.sum(F.col(metric.outcome) * F.col("copies")).alias(metric.outcome) for metric in metrics),
-        *(F.max(reported_on(metric)).alias(reported_on(metric)) for metric in metrics),
+        F.bit_or("reported").alias("reported"),
     )
     return weighted.groupBy("reference").agg(*(_last_count(metric).alias(metric.outcome) for metric in metrics))
 
 
 def with_window_days(listings: DataFrame, daily: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Pair each listing with its ``daily`` rows dated in its window, or with one row of nulls."""
+    listings = reusable(listings, "listings")
     same_listing = F.col("reference") == F.col("_reported_for")
     in_window = within_horizon(F.col("event_date"), F.col("date_snapshot"), days)
-    daily = daily.withColumnRenamed("reference", "_reported_for")
+    daily = near_windows(daily, listings, days).withColumnRenamed("reference", "_reported_for")
     # Both sides grow with the data, and compressed counters look far smaller than they are.
     return listings.join(daily.hint("merge"), same_listing & in_window, "left").drop("_reported_for")
 
@@ -70,10 +85,10 @@ def listing_tallies(
     listings: DataFrame, events: DataFrame, metrics: Sequence[Metric] = METRICS, days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Add its final tally to each of ``listings``, which hold one row per ``reference``. Nothing counts as 0."""
-    paired = with_window_days(listings, daily_tallies(events, metrics), days)
+    paired = with_window_days(listings, daily_counts(events, metrics), days)
     return paired.groupBy(*listings.columns).agg(
         *(or_zero(_last_count(metric)).alias(metric.outcome) for metric in metrics),
-        *(F.max(reported_on(metric)).alias(reported_on(metric)) for metric in metrics),
+        *(F.max(_day_if_reported(metric)).alias(reported_on(metric)) for metric in metrics),
     )
 
 
@@ -102,5 +117,9 @@ def counts_only(tallies: DataFrame) -> DataFrame:
     return tallies.drop(*map(reported_on, METRICS))
 
 
+def _day_if_reported(metric: Metric) -> Column:
+    return F.when(F.col("reported").bitwiseAND(metric.flag) != 0, F.col("event_date"))
+
+
 def _last_count(metric: Metric) -> Column:
-    return F.max_by(metric.outcome, reported_on(metric))
+    return F.max_by(metric.outcome, _day_if_reported(metric))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from forecourt.config import Period
 from forecourt.operators.cohort import new_listings
-from forecourt.operators.events import DETAIL, IMPRESSION, LEAD, METRICS, Metric, metric_events
+from forecourt.operators.events import DETAIL, IMPRESSION, LEAD, metric_events
 from forecourt.operators.listing_table import assemble, option_records
 from forecourt.operators.outcomes import cohort_totals
 from forecourt.plans.listing_tables import Subscriptions
 from forecourt.plans.runs import Run
 from forecourt.session import side_by_side
+from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
 # The stages in order. Those of one wave depend only on earlier waves, and run side by side.
@@ -34,14 +36,19 @@ _WAVES = (
 )
 STAGES = tuple(stage for wave in _WAVES for stage in wave)
 
-# What each metric's count is called in its own stage table.
-TOTAL_COLUMNS = {LEAD: "total_ic", IMPRESSION: "total_listing", DETAIL: "total_detail"}
+_EVENT_STAGES = {"lead_events": LEAD, "impression_events": IMPRESSION, "detail_events": DETAIL}
 
+# The stages of 45-day totals: the events that each one sums, and the column in which it stores the sum.
+_TOTAL_STAGES = {
+    "leads_45d": ("lead_events", "total_ic"),
+    "impressions_45d": ("impression_events", "total_listing"),
+    "detail_views_45d": ("detail_events", "total_detail"),
+}
 
-def metric_totals(cohort: DataFrame, events: DataFrame, metric: Metric) -> DataFrame:
-    """The 45-day total per listing, from the events of one metric."""
-    totals = cohort_totals(cohort, events.withColumn("metric", F.lit(metric.name)), [metric])
-    return totals.withColumnRenamed(metric.outcome, TOTAL_COLUMNS[metric])
+
+def build_stage(warehouse: Warehouse, period: Period, stage: str, target: str) -> DataFrame:
+    """Store one stage at ``target``, computed straight from the sources, and return it read back."""
+    return Table(warehouse.spark, target).replace(_stage_rows(warehouse, period, {}, stage))
 
 
 def build_stages(
@@ -54,30 +61,12 @@ def build_stages(
     run = Run(warehouse.spark, folder, (warehouse, period), resume)
     stored: dict[str, DataFrame] = {}
 
-    def events(metric: Metric) -> DataFrame:
-        return metric_events(warehouse["event_counters"], metric, period, warehouse.market)
-
-    def totals(metric: Metric, events_stage: str) -> DataFrame:
-        return metric_totals(stored["listing_cohort"], stored[events_stage], metric)
-
-    recipes = {
-        "listing_cohort": lambda: new_listings(warehouse["listing_snapshots"], period),
-        "catalogue_extract": lambda: warehouse["catalogue"],
-        "vehicle_options": lambda: option_records(warehouse["vehicles"]),
-        "impression_events": lambda: events(IMPRESSION),
-        "detail_events": lambda: events(DETAIL),
-        "lead_events": lambda: events(LEAD),
-        "dealer_tier": lambda: Subscriptions.during(warehouse, period).first_day_tiers(),
-        "dealer_spend": lambda: Subscriptions.during(warehouse, period).first_day_spend(),
-        "impressions_45d": lambda: totals(IMPRESSION, "impression_events"),
-        "detail_views_45d": lambda: totals(DETAIL, "detail_events"),
-        "leads_45d": lambda: totals(LEAD, "lead_events"),
-        "build_training_table": lambda: _final_table(stored),
-    }
+    def store(stage: str) -> DataFrame:
+        return run.table(stage, partial(_stage_rows, warehouse, period, stored, stage))
+
     for wave in _WAVES:
         due = [stage for stage in wave if stage in STAGES[:through]]
-        tables = side_by_side(warehouse.spark, *(partial(run.table, stage, recipes[stage]) for stage in due))
-        stored.update(zip(due, tables))
+        stored.update(zip(due, side_by_side(warehouse.spark, *(partial(store, stage) for stage in due))))
     if len(stored) == len(STAGES):
         run.finish()
     return stored
@@ -97,10 +86,39 @@ def stage_sizes(stored: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, sizes)
 
 
-def _final_table(stored: dict[str, DataFrame]) -> DataFrame:
-    # The three narrow totals are merged first, so the wide rows are joined to them once.
-    totals = stored["leads_45d"].join(stored["impressions_45d"], "reference", "full")
-    totals = totals.join(stored["detail_views_45d"], "reference", "full")
-    outcomes = totals.select("reference", *(F.col(TOTAL_COLUMNS[metric]).alias(metric.outcome) for metric in METRICS))
-    parts = (stored[stage] for stage in ("listing_cohort", "vehicle_options", "dealer_tier", "dealer_spend"))
-    return assemble(*parts, outcomes)
+def _stage_rows(warehouse: Warehouse, period: Period, stored: Mapping[str, DataFrame], stage: str) -> DataFrame:
+    """The rows of a stage. Earlier stages are read from ``stored`` or, failing that, computed on the way."""
+    if stage in stored:
+        return stored[stage]
+    earlier = partial(_stage_rows, warehouse, period, stored)
+    if stage in _EVENT_STAGES:
+        return metric_events(warehouse["event_counters"], _EVENT_STAGES[stage], period, warehouse.market)
+    if stage in _TOTAL_STAGES:
+        events_stage, total = _TOTAL_STAGES[stage]
+        metric = _EVENT_STAGES[events_stage]
+        events = earlier(events_stage).withColumn("metric", F.lit(metric.flag))
+        return cohort_totals(earlier("listing_cohort"), events, [metric]).withColumnRenamed(metric.outcome, total)
+    match stage:
+        case "listing_cohort":
+            return new_listings(warehouse["listing_snapshots"], period)
+        case "catalogue_extract":
+            return warehouse["catalogue"]
+        case "vehicle_options":
+            return option_records(warehouse["vehicles"])
+        case "dealer_tier":
+            return Subscriptions.during(warehouse, period).first_day_tiers()
+        case "dealer_spend":
+            return Subscriptions.during(warehouse, period).first_day_spend()
+        case "build_training_table":
+            parts = map(earlier, ("listing_cohort", "vehicle_options", "dealer_tier", "dealer_spend"))
+            return assemble(*parts, _merged_totals(earlier))
+    raise ValueError(f"There is no stage {stage!r}; choose from {', '.join(STAGES)}")
+
+
+def _merged_totals(earlier: Callable[[str], DataFrame]) -> DataFrame:
+    """The three narrow totals side by side, so that the wide rows are joined to them once."""
+    outcomes = (
+        earlier(stage).withColumnRenamed(total, _EVENT_STAGES[events_stage].outcome)
+        for stage, (events_stage, total) in _TOTAL_STAGES.items()
+    )
+    return reduce(lambda left, right: left.join(right, "reference", "full"), outcomes)

@@ -6,11 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import Period
 from forecourt.operators.cohort import new_listings, preview
-from forecourt.operators.events import DETAIL, IMPRESSION, LEAD, Metric, metric_events
-from forecourt.operators.listing_table import option_records
 from forecourt.plans import listing_tables, stages
-from forecourt.plans.listing_tables import Subscriptions
-from forecourt.queries.standard import LOAD_DAY_SQL, SCORING, TRAINING, loaded_during_sql, stored
+from forecourt.queries.standard import LOAD_DAY_SQL, SCORING, TRAINING, loaded_during_sql
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
@@ -31,9 +28,13 @@ TECHNICAL_DETAILS = (
 )
 
 
+def _stage(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
+    return stages.build_stage(Warehouse(spark, data_dir), TRAINING, stage, scratch_path(spark, stage))
+
+
 def listing_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every listing that was online the day after its publication, as it stood that day."""
-    return stored(new_listings(Warehouse(spark, data_dir)["listing_snapshots"], TRAINING), "listing_cohort")
+    return _stage(spark, data_dir, "listing_cohort")
 
 
 def cohort_sql(period: Period | None) -> str:
@@ -59,7 +60,7 @@ FROM ({LISTING_COHORT_SQL}) QUALIFY row_no <= 10"""
 
 def catalogue_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a working copy of the vehicle catalogue, with its list prices and validity dates."""
-    return stored(Warehouse(spark, data_dir)["catalogue"], "catalogue_extract")
+    return _stage(spark, data_dir, "catalogue_extract")
 
 
 CATALOGUE_EXTRACT_SQL = "SELECT * FROM catalogue"
@@ -67,7 +68,7 @@ CATALOGUE_EXTRACT_SQL = "SELECT * FROM catalogue"
 
 def vehicle_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct option records of all vehicles."""
-    return stored(option_records(Warehouse(spark, data_dir)["vehicles"]), "vehicle_options")
+    return _stage(spark, data_dir, "vehicle_options")
 
 
 VEHICLE_OPTIONS_SQL = "SELECT DISTINCT * FROM vehicles"
@@ -75,21 +76,17 @@ VEHICLE_OPTIONS_SQL = "SELECT DISTINCT * FROM vehicles"
 
 def impression_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trusted counters of listings shown in search results."""
-    return stored(_events(Warehouse(spark, data_dir), IMPRESSION), "impression_events")
+    return _stage(spark, data_dir, "impression_events")
 
 
 def detail_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trusted counters of detail-page views."""
-    return stored(_events(Warehouse(spark, data_dir), DETAIL), "detail_events")
+    return _stage(spark, data_dir, "detail_events")
 
 
 def lead_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trusted counters of leads, which are phone and mail clicks."""
-    return stored(_events(Warehouse(spark, data_dir), LEAD), "lead_events")
-
-
-def _events(warehouse: Warehouse, metric: Metric) -> DataFrame:
-    return metric_events(warehouse["event_counters"], metric, TRAINING, warehouse.market)
+    return _stage(spark, data_dir, "lead_events")
 
 
 CLASSIFIED_COUNTERS_SQL = f"""
@@ -120,22 +117,17 @@ LEAD_EVENTS_SQL = _events_sql("lead")
 
 def impressions_45d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how often each new listing was shown in search results in its first 45 days."""
-    return stored(_totals(Warehouse(spark, data_dir), IMPRESSION), "impressions_45d")
+    return _stage(spark, data_dir, "impressions_45d")
 
 
 def detail_views_45d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how often each new listing's detail page was viewed in its first 45 days."""
-    return stored(_totals(Warehouse(spark, data_dir), DETAIL), "detail_views_45d")
+    return _stage(spark, data_dir, "detail_views_45d")
 
 
 def leads_45d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how many leads each new listing got in its first 45 days."""
-    return stored(_totals(Warehouse(spark, data_dir), LEAD), "leads_45d")
-
-
-def _totals(warehouse: Warehouse, metric: Metric) -> DataFrame:
-    cohort = new_listings(warehouse["listing_snapshots"], TRAINING)
-    return stages.metric_totals(cohort, _events(warehouse, metric), metric)
+    return _stage(spark, data_dir, "leads_45d")
 
 
 def _totals_sql(events_sql: str, total: str) -> str:
@@ -156,12 +148,12 @@ LEADS_45D_SQL = _totals_sql(LEAD_EVENTS_SQL, "total_ic")
 
 def dealer_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dealer's subscription tiers on the first day on which a pack covers it."""
-    return stored(Subscriptions.during(Warehouse(spark, data_dir), TRAINING).first_day_tiers(), "dealer_tier")
+    return _stage(spark, data_dir, "dealer_tier")
 
 
 def dealer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each dealer's ad slots, pack flag and spend on the first day on which it is billed."""
-    return stored(Subscriptions.during(Warehouse(spark, data_dir), TRAINING).first_day_spend(), "dealer_spend")
+    return _stage(spark, data_dir, "dealer_spend")
 
 
 BILLED_LINES_SQL = """
@@ -170,8 +162,8 @@ SELECT *, commande_date_de_debut AS starts, commande_date_de_fin AS ends, produc
     family = 'Tarif Petits Prix' AS is_per_ad,
     if(ccl_type_de_bien = 'MOTO', 'Pack MOTO', ifnull(produit_type_vitrine, produit_nom)) AS product_label,
     CASE WHEN product_label = 'FULL STOCK' THEN 'MOTO'
-         WHEN product_label ~ 'Forfait (7|20|50|supérieur à 50) annonces Internet' THEN 'FAI'
-         WHEN product_label ~ '(Forfait 2|Pack [258]) annonces' THEN 'FA'
+         WHEN product_label SIMILAR TO 'Forfait (7|20|50|supérieur à 50) annonces Internet' THEN 'FAI'
+         WHEN product_label SIMILAR TO '(Forfait 2|Pack [258]) annonces' THEN 'FA'
          WHEN product_label = 'Tarif Petits Prix' THEN 'PETITS PRIX'
          ELSE product_label END AS niveau_pack
 FROM contracts JOIN products USING (pk_produit_id)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.config import Period
 from forecourt.operators.events import daily_increments
 from forecourt.plans import listing_tables
 from forecourt.plans.outcome_table import refresh_outcomes
@@ -26,10 +27,11 @@ def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_tables.listing_outcomes(Warehouse(spark, data_dir), TRAINING)
 
 
-def _outcomes_sql(horizon: int = 45, loaded_through: date = date.max) -> str:
+def outcomes_sql(period: Period, horizon: int = 45, loaded_through: date = date.max) -> str:
+    """Each new listing of a period with all its attributes and its three counts."""
     return f"""
     WITH listings AS (
-        SELECT DISTINCT ON (reference) * FROM ({cohort_sql(TRAINING)})
+        SELECT DISTINCT ON (reference) * FROM ({cohort_sql(period)})
         WHERE first_online_date < DATE '{loaded_through}' ORDER BY first_online_date),
     last_reports AS (
         SELECT reference, metric, nb_occurence_total AS total
@@ -44,7 +46,7 @@ def _outcomes_sql(horizon: int = 45, loaded_through: date = date.max) -> str:
     FROM listings LEFT JOIN last_reports USING (reference) GROUP BY ALL"""
 
 
-OUTCOMES_WITH_ATTRIBUTES_SQL = _outcomes_sql()
+OUTCOMES_WITH_ATTRIBUTES_SQL = outcomes_sql(TRAINING)
 
 LISTING_OUTCOMES_SQL = (
     f"SELECT reference, date_snapshot, nb_ic, nb_listing, nb_detail FROM ({OUTCOMES_WITH_ATTRIBUTES_SQL})"
@@ -66,7 +68,7 @@ SELECT later.*,
          WHEN (earlier.nb_ic, earlier.nb_listing, earlier.nb_detail) = (later.nb_ic, later.nb_listing, later.nb_detail)
          THEN 'unchanged' ELSE 'updated' END AS outcome
 FROM ({LISTING_OUTCOMES_SQL}) later
-LEFT JOIN ({_outcomes_sql(loaded_through=_FIRST_REFRESH)}) earlier ON earlier.reference = later.reference"""
+LEFT JOIN ({outcomes_sql(TRAINING, loaded_through=_FIRST_REFRESH)}) earlier ON earlier.reference = later.reference"""
 
 
 def leads_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def leads_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LEADS_BY_HORIZON_SQL = " UNION ALL ".join(
-    f"SELECT reference, {days} AS horizon_days, nb_ic AS leads FROM ({_outcomes_sql(days)})" for days in (7, 14, 30, 45)
+    f"SELECT reference, {days} AS horizon_days, nb_ic AS leads FROM ({outcomes_sql(TRAINING, days)})"
+    for days in (7, 14, 30, 45)
 )
 
 

@@ -11,7 +11,7 @@ from forecourt.sources.item_stores import FolderStore
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
-_VALID_ITEMS_SQL = r"SELECT * FROM prediction_items WHERE reference <> '' AND item_value ~ '-?\d+(\.\d+)?'"
+_VALID_ITEMS_SQL = r"SELECT * FROM prediction_items WHERE reference <> '' AND item_value SIMILAR TO '-?\d+(\.\d+)?'"
 
 NEWEST_ITEMS_SQL = f"""
 SELECT DISTINCT ON (reference) reference, put_id, put_at, model_name, item_value FROM ({_VALID_ITEMS_SQL})

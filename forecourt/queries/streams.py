@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.dates import partition_date
-from forecourt.operators.cohort import PUBLICATION
-from forecourt.operators.events import SERIES
 from forecourt.operators.outcomes import counts_only
 from forecourt.plans.listing_tables import reported_listings
-from forecourt.plans.publishing import prediction_store
 from forecourt.queries.build import TRUSTED_COUNTERS_SQL, cohort_sql
 from forecourt.queries.leads import LISTING_OUTCOMES_SQL, SERIES_SQL
 from forecourt.queries.models import saved_cascade
 from forecourt.queries.publishing import NEWEST_ITEMS_SQL
 from forecourt.queries.standard import LOAD_DAY_SQL, TRAINING
 from forecourt.sources.scratch import scratch_path
-from forecourt.sources.tables import KeyedTable
+from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import counters, listings, predictions
 from forecourt.streaming.feeds import replay
@@ -29,7 +26,7 @@ from forecourt.streaming.feeds import replay
 
 def stream_listing_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect new listings into the cohort as the daily snapshots arrive, once each."""
-    return _backfill(Warehouse(spark, data_dir)["listing_snapshots"], listings.collect_cohort, PUBLICATION)
+    return _backfill(Warehouse(spark, data_dir)["listing_snapshots"], listings.collect_cohort)
 
 
 STREAM_LISTING_COHORT_SQL = f"SELECT DISTINCT * EXCLUDE (vehicle_first_circulation_date) FROM ({cohort_sql(None)})"
@@ -39,7 +36,7 @@ def stream_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every new listing's 45-day leads, impressions and detail views current while counters arrive."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(counters.track_outcomes, listings=reported_listings(warehouse, TRAINING), market=warehouse.market)
-    return counts_only(_backfill(warehouse["event_counters"], job, ["reference"]))
+    return counts_only(_backfill(warehouse["event_counters"], job))
 
 
 STREAM_LISTING_OUTCOMES_SQL = LISTING_OUTCOMES_SQL
@@ -47,7 +44,7 @@ STREAM_LISTING_OUTCOMES_SQL = LISTING_OUTCOMES_SQL
 
 def stream_latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current value of every counter series from a stream with late, repeated and corrected rows."""
-    return _backfill(Warehouse(spark, data_dir)["event_counters"], counters.track_latest_counters, SERIES)
+    return _backfill(Warehouse(spark, data_dir)["event_counters"], counters.track_latest_counters)
 
 
 STREAM_LATEST_COUNTERS_SQL = f"""
@@ -61,7 +58,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per event day how many listings were shown, viewed and contacted, while counters arrive."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(counters.track_daily_activity, market=warehouse.market)
-    return _backfill(warehouse["event_counters"], job, counters.ACTIVITY_KEY)
+    return _backfill(warehouse["event_counters"], job)
 
 
 STREAM_DAILY_ACTIVITY_SQL = f"""
@@ -76,7 +73,7 @@ def stream_prediction_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     store, rejects = scratch_path(spark, "predictions"), scratch_path(spark, "rejects")
     job = partial(predictions.apply_items, path=store, rejects_path=rejects)
     replay(Warehouse(spark, data_dir)["prediction_items"], F.col("put_id"), job)
-    return prediction_store(spark, store).read()
+    return Table(spark, store).read()
 
 
 STREAM_PREDICTION_UPSERTS_SQL = NEWEST_ITEMS_SQL
@@ -86,11 +83,11 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each new listing with the saved two-stage models as soon as its day-after snapshot arrives."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(listings.score_new_listings, cascade=saved_cascade(warehouse))
-    return _backfill(warehouse["listing_snapshots"], job, PUBLICATION)
+    return _backfill(warehouse["listing_snapshots"], job)
 
 
-def _backfill(rows: DataFrame, job: Callable[..., DataStreamWriter], keys: Sequence[str]) -> DataFrame:
+def _backfill(rows: DataFrame, job: Callable[..., DataStreamWriter]) -> DataFrame:
     """Replay a table through a job in the order of its load days, and read the keyed table that results."""
     path = scratch_path(rows.sparkSession, "streamed")
     replay(rows, F.unix_date(partition_date()), partial(job, path=path))
-    return KeyedTable(rows.sparkSession, path, keys).read()
+    return Table(rows.sparkSession, path).read()

@@ -73,7 +73,8 @@ NORMAL_OPTIONS_SQL = "if(options LIKE '[%]', options, '[]') AS options"
 HAS_OPTIONS_SQL = rf"""
 CASE WHEN options IS NULL OR options NOT LIKE '[%]' THEN false
      WHEN json_valid(options) THEN json_array_length(options) > 0
-     ELSE options ~ '\[\s*{QUOTED_STRING_PATTERN}\s*(,\s*{QUOTED_STRING_PATTERN}\s*)*\]' END::INT AS has_options"""
+     ELSE options SIMILAR TO '\[\s*{QUOTED_STRING_PATTERN}\s*(,\s*{QUOTED_STRING_PATTERN}\s*)*\]'
+END::INT AS has_options"""
 
 OPTION_FLAGS_SQL = f"SELECT vehicle_id, {NORMAL_OPTIONS_SQL}, {HAS_OPTIONS_SQL} FROM vehicles"
 

@@ -12,7 +12,7 @@ from forecourt.config import Period
 from forecourt.functions.dates import loaded_during, within_horizon
 from forecourt.functions.text import dealer_key
 from forecourt.operators.cohort import new_listings
-from forecourt.operators.events import has_own_source, has_trusted_quality, metric_name
+from forecourt.operators.events import has_own_source, has_trusted_quality, metric_flag, with_metric_names
 from forecourt.operators.joins import Lookup, attach, reusable
 from forecourt.operators.listing_table import option_records
 from forecourt.plans.listing_tables import Subscriptions
@@ -30,7 +30,7 @@ def event_filter_audit(warehouse: Warehouse, period: Period) -> DataFrame:
     """Every counter row by metric and ``fate``: the first rule that drops it, or ``in_window``."""
     dropped_by = (
         F.when(~loaded_during(period), "out_of_range")
-        .when(F.col("metric") == "other", "other_event")
+        .when(F.col("metric").isNull(), "other_event")
         .when(~has_trusted_quality(), "bad_quality")
         .when(F.col("event_source").isNull(), "null_source")
         .when(~has_own_source(warehouse.market), "excluded_source")
@@ -39,7 +39,7 @@ def event_filter_audit(warehouse: Warehouse, period: Period) -> DataFrame:
     passes = F.col("dropped_by").isNull()
     counted = (
         warehouse["event_counters"]
-        .withColumn("metric", F.coalesce(metric_name(), F.lit("other")))
+        .withColumn("metric", metric_flag())
         .withColumn("dropped_by", dropped_by)
         .groupBy(
             "metric",
@@ -59,7 +59,7 @@ def event_filter_audit(warehouse: Warehouse, period: Period) -> DataFrame:
         .otherwise("outside_window")
     )
     matched = counted.join(windows, "reference", "left")
-    return matched.groupBy("metric", fate.alias("fate")).agg(F.sum("count").alias("n_rows"))
+    return with_metric_names(matched.groupBy("metric", fate.alias("fate")).agg(F.sum("count").alias("n_rows")))
 
 
 def fanout_audit(warehouse: Warehouse, period: Period) -> DataFrame:

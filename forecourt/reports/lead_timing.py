@@ -20,14 +20,14 @@ from forecourt.operators.events import (
     trusted_events,
 )
 from forecourt.operators.joins import Lookup, attach, reusable
-from forecourt.operators.outcomes import daily_tallies, with_window_days
+from forecourt.operators.outcomes import daily_counts, near_windows, with_window_days
 from forecourt.plans.listing_tables import listing_outcomes, reported_listings
 from forecourt.sources.warehouse import Warehouse
 
 
 def leads_by_horizon(warehouse: Warehouse, period: Period, horizons: Sequence[int] = (7, 14, 30, 45)) -> DataFrame:
     """Each new listing's lead count after each number of days, to see how early its outcome is known."""
-    daily = daily_tallies(trusted_events(warehouse["event_counters"], warehouse.market, [LEAD]), [LEAD])
+    daily = daily_counts(trusted_events(warehouse["event_counters"], warehouse.market, [LEAD]), [LEAD])
     paired = with_window_days(reported_listings(warehouse, period), daily, max(horizons))
     age = F.datediff("event_date", "date_snapshot")
     readings = (
@@ -43,7 +43,7 @@ def leads_by_series(warehouse: Warehouse, period: Period) -> DataFrame:
     listings = reusable(listing_outcomes(warehouse, period, metrics=[LEAD]), "listings")
     reports = series_reports(trusted_counters(warehouse["event_counters"], warehouse.market, [LEAD]))
     windows = listings.select(F.col("reference").alias("classified_ref"), "date_snapshot")
-    in_window = attach(reports, Lookup(windows, ["classified_ref"])).where(
+    in_window = attach(near_windows(reports, listings), Lookup(windows, ["classified_ref"])).where(
         within_horizon(F.col("event_date"), F.col("date_snapshot"))
     )
     series = (

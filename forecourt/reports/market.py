@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.config import Period
 from forecourt.operators.catalogue import VERSION_NAMES, with_price_when_registered
 from forecourt.operators.cohort import PUBLICATION, new_listings, online, publications
-from forecourt.operators.events import trusted_events
+from forecourt.operators.events import trusted_events, with_metric_names
 from forecourt.operators.joins import reusable
 from forecourt.operators.row_features import lowercase_text
 from forecourt.operators.trim_index import TRIM_GROUP, estimate_asking_index
@@ -52,7 +52,8 @@ def listing_reach(warehouse: Warehouse, precision_bits: int = 14) -> DataFrame:
         F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("classified_ref"), precision_bits).alias("sketch")
     )
     return (
-        months.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
+        with_metric_names(months)
+        .withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
         .groupBy("metric", "period")
         .agg(F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_listings"))
     )

@@ -17,5 +17,10 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _threshold(rows)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a stored table just as it is read, so that a copy would gain nothing."""
+    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -35,14 +35,16 @@ class Table:
         return self.versions.notes()
 
     def read(self) -> DataFrame:
-        """The rows as they are now; later writes do not change the returned frame."""
+        """The rows as they are now, upserts included. Later writes do not change the returned frame."""
         record = self.versions.current()
-        return self._read_folder(record, record["folders"][0])
+        base, *upserts = (self._read_folder(folder, record["schema"]) for folder in record["folders"])
+        return replace_by_key(base, _latest_of(upserts, record["keys"]), record["keys"]) if upserts else base
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table with ``rows``, which may be derived from it, and return them read back."""
-        self.versions.commit([self._write_folder(rows)], schema=rows.schema.jsonValue(), notes=notes)
-        return self.read()
+        folder, schema = self._write_folder(rows), rows.schema.jsonValue()
+        self.versions.commit([folder], schema=schema, notes=notes)
+        return self._read_folder(folder, schema)
 
     def delete_where(self, condition: Column | str) -> DataFrame:
         """Delete the rows for which ``condition`` is true; those for which it is null stay."""
@@ -54,8 +56,8 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _read_folder(self, record: Record, folder: str) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(f"{self.path}/{folder}")
+    def _read_folder(self, folder: str, schema: dict[str, Any]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{folder}")
 
 
 class KeyedTable(Table):
@@ -70,17 +72,6 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self) -> DataFrame:
-        record = self.versions.current()
-        base, *batches = (self._read_folder(record, folder) for folder in record["folders"])
-        if not batches:
-            return base
-        if len(batches) == 1:
-            return replace_by_key(base, batches[0], self.keys)
-        numbered = (batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches))
-        newest = greatest_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["_batch"])
-        return replace_by_key(base, newest.drop("_batch"), self.keys)
-
     def upsert(self, rows: DataFrame, *, check_keys: bool = True, **notes: Any) -> DataFrame:
         """Let each of ``rows`` replace the stored row with its key, or add it; returns them read back.
 
@@ -88,22 +79,35 @@ class KeyedTable(Table):
         can spare that check with ``check_keys=False``.
         """
         record = self.versions.latest() or {"folders": [], "schema": rows.schema.jsonValue(), "notes": {}}
-        stored = StructType.fromJson(record["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
-
+        self._check_fit(rows, record)
         folder = self._write_folder(rows)
-        written = self._read_folder(record, folder)
+        written = self._read_folder(folder, record["schema"])
         if check_keys:
             self._reject_repeated_keys(written)
+
         notes = {**record["notes"], **notes}
-        self.versions.commit([*record["folders"], folder], schema=record["schema"], notes=notes)
+        self.versions.commit([*record["folders"], folder], schema=record["schema"], keys=self.keys, notes=notes)
         if len(record["folders"]) >= self.compact_after:
             self.replace(self.read(), **notes)
         return written
 
+    def _check_fit(self, rows: DataFrame, record: Record) -> None:
+        stored = StructType.fromJson(record["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
+            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        if record.get("keys", self.keys) != self.keys:
+            raise ValueError(f"{self.path} is keyed by {record['keys']}, not by {self.keys}")
+
     def _reject_repeated_keys(self, rows: DataFrame) -> None:
         counted = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
         repeated = counted.where(F.col("_rows") > 1).select(*self.keys).first()
         if repeated is not None:
             raise ValueError(f"The rows for {self.path} hold the key {repeated.asDict()} more than once")
+
+
+def _latest_of(upserts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Per key, the row of the last upsert that has it."""
+    if len(upserts) == 1:
+        return upserts[0]
+    numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
+    return greatest_per_key(reduce(DataFrame.unionByName, numbered), keys, ["_upsert"]).drop("_upsert")

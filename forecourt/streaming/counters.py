@@ -8,7 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.config import Marketplace
 from forecourt.functions.dates import partition_date
-from forecourt.operators.events import SERIES, current_values, series_reports, trusted_counters, trusted_events
+from forecourt.operators.events import (
+    SERIES,
+    current_values,
+    series_reports,
+    trusted_counters,
+    trusted_events,
+    with_metric_names,
+)
 from forecourt.operators.outcomes import advance_tallies, listing_tallies
 from forecourt.sources.tables import KeyedTable
 from forecourt.streaming.sinks import upsert_batches
@@ -51,7 +58,7 @@ def track_daily_activity(counters: DataFrame, path: str, market: Marketplace) ->
     )
 
     def merge(new_facts: DataFrame, stored: DataFrame | None) -> DataFrame:
-        added = new_facts.groupBy(*ACTIVITY_KEY).agg(
+        added = with_metric_names(new_facts).groupBy(*ACTIVITY_KEY).agg(
             F.count("report").alias("n_reports"),
             F.count_if(F.col("report.loaded_on") > F.col("event_date")).alias("n_late"),
             F.count_if(F.col("report").isNull()).alias("n_listings"),
