@@ -23,20 +23,18 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def is_csv_record(line: Column, width: int) -> Column:
-    """Whether the line is exactly ``width`` well-quoted fields; false for null."""
-    return line.isNotNull() & matches_whole(line, rf"{_FIELD}(?:,{_FIELD}){{{width - 1}}}")
-
-
 def csv_fields(line: Column) -> Column:
-    """The fields of a well-formed line, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """The unquoted fields of a line, empty ones as null; null if a quote is unclosed or misplaced."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """The text of a field from :func:`csv_fields`; null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
+        matches_whole(line, rf"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted, unquote)
+    )
+    return F.transform(fields, lambda field: F.when(field != "", field))
 
 
 def parse_strictly(text: Column, kind: DataType) -> Column:

@@ -1,10 +1,12 @@
-"""Missing values and ratios."""
+"""Comparing prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.missing import nan_to_null
+
 # Added to a mean price before dividing by it, so that a mean of zero is no error.
 PRICE_EPSILON = 1e-6
 
@@ -12,16 +14,6 @@ PRICE_EPSILON = 1e-6
 NEUTRAL_RATIO = 1.0
 
 
-def nan_to_null(number: Column) -> Column:
-    """Treat NaN as missing; Spark's aggregates would otherwise spread it over the whole group."""
-    return F.nanvl(number, F.lit(None).cast("double"))
-
-
-def or_zero(number: Column | str) -> Column:
-    """The number, or zero in place of null."""
-    return F.coalesce(number, F.lit(0))
-
-
 def price_ratio(price: Column, mean_price: Column) -> Column:
     """``price`` relative to ``mean_price``; neutral where either is unknown."""
     return F.coalesce(nan_to_null(F.try_divide(price, mean_price + PRICE_EPSILON)), F.lit(NEUTRAL_RATIO))

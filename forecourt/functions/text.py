@@ -45,5 +45,6 @@ def zip_prefix(zip_code: Column) -> Column:
 
 def motor_type(motorization: Column) -> Column:
     """The engine family in a text such as ``1.6 DTX 110``; null unless it has exactly three words."""
-    parts = words(motorization)
-    return F.when(F.size(parts) == 3, F.get(parts, 1))
+    word, gap = f"[^{_SPACE}]++", f"{_SPACE}++"
+    three_words = rf"\A{_SPACE}*+{word}{gap}({word}){gap}{word}{_SPACE}*+\z"
+    return F.nullif(F.regexp_extract(motorization, three_words, 1), F.lit(""))

@@ -1,6 +1,6 @@
-"""Telling the language of a short phrase by naive Bayes over its character n-grams.
+"""Telling the language of a short phrase by naive Bayes over its letter trigrams.
 
-The n-grams are hashed into a fixed number of slots, so the model's size does not grow with the
+The trigrams are hashed into a fixed number of slots, so the model's size does not grow with the
 training data, and labelling a phrase needs neither a join nor a shuffle.
 """
 
@@ -13,11 +13,12 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.missing import all_present
+from forecourt.sources.scratch import materialise
 from forecourt.sources.versions import Versions
 
 UNKNOWN = "Unknown"
 
-_GRAM_LENGTHS = (2, 3, 4)
 _SLOTS = 1 << 14
 
 
@@ -32,18 +33,19 @@ class LanguageDetector:
     @classmethod
     def fit(cls, phrases: DataFrame) -> LanguageDetector:
         """Learn from the rows that have a ``phrase`` and a ``lang`` and are not ``held_out``."""
-        labelled = phrases.where(~F.col("held_out")).dropna(subset=["phrase", "lang"])
-        letters = F.array_distinct(F.regexp_extract_all(_fold_case(F.col("phrase")), F.lit(r"\p{L}"), 0))
-        seen = labelled.select("lang", F.explode_outer(letters).alias("letter"))
+        labelled = phrases.where(~F.col("held_out") & all_present("phrase", "lang"))
+        # Trigrams are cut once per distinct word, weighted by its count, rather than once per phrase.
+        words = labelled.select("lang", F.explode(_words(F.col("phrase"))).alias("word"))
+        vocabulary = materialise(words.groupBy("lang", "word").count(), "vocabulary")
+        seen = vocabulary.select("lang", F.explode(F.regexp_extract_all("word", F.lit(r"\p{L}"), 0)).alias("letter"))
         languages, alphabet = map(sorted, seen.agg(F.collect_set("lang"), F.collect_set("letter")).first())
         if not alphabet:
             return cls((), "", None)
 
-        numbered = labelled.withColumn("_language", F.array_position(F.lit(languages), F.col("lang")) - 1)
-        learner = NaiveBayes(
-            featuresCol="_slots", labelCol="_language", predictionCol="_choice", rawPredictionCol="", probabilityCol=""
-        )
-        return cls(tuple(languages), "".join(alphabet), learner.fit(_with_slots(numbered, "phrase")))
+        numbered = vocabulary.withColumn("_language", F.array_position(F.lit(languages), F.col("lang")) - 1)
+        learner = NaiveBayes(featuresCol="_slots", labelCol="_language", weightCol="count", predictionCol="_choice")
+        model = learner.setRawPredictionCol("").setProbabilityCol("").fit(_with_slots(numbered, "word"))
+        return cls(tuple(languages), "".join(alphabet), model)
 
     def detect(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``detected_lang``. It is ``Unknown`` for a text without any letter seen in training."""
@@ -75,10 +77,13 @@ def _fold_case(text: Column) -> Column:
     return F.replace(F.upper(text), F.lit("ẞ"), F.lit("SS"))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_fold_case(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
 def _with_slots(rows: DataFrame, column: str) -> DataFrame:
-    """Add the hashed counts of the n-grams of the text's letters, in which a space marks each word's ends."""
-    spaced = F.concat(F.lit(" "), _fold_case(F.coalesce(column, F.lit(""))), F.lit(" "))
-    letters = rows.withColumn("_letters", F.regexp_replace(spaced, r"[^\p{L}\p{M}]+", " "))
-    grams = (F.regexp_extract_all("_letters", F.lit(f"(?=(.{{{length}}}))"), 1) for length in _GRAM_LENGTHS)
-    hashing = HashingTF(inputCol="_grams", outputCol="_slots", numFeatures=_SLOTS)
-    return hashing.transform(letters.withColumn("_grams", F.concat(*grams)))
+    """Add the hashed counts of the trigrams of the text's words, in which a space marks a word's ends."""
+    spaced = F.concat_ws(" ", F.lit(""), _words(F.col(column)), F.lit(""))
+    trigrams = F.regexp_extract_all(spaced, F.lit("(?=(.[^ ].))"), 1)
+    hashing = HashingTF(inputCol="_trigrams", outputCol="_slots", numFeatures=_SLOTS)
+    return hashing.transform(rows.withColumn("_trigrams", trigrams))

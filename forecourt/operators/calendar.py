@@ -31,7 +31,9 @@ class Calendar:
 
     def date_at(self, position: Column | str) -> Column:
         """The date at a position, counted from 0."""
-        return F.date_from_unix_date(F.get(_literal(list(self.days), "array<int>"), position))
+        # Spark folds the one string into a constant, which is quicker than an expression per day.
+        days = F.from_json(F.lit(json.dumps(self.days)), "array<int>")
+        return F.date_from_unix_date(F.get(days, position))
 
     def spans(self, day: Column) -> Column:
         """Whether a date lies from the calendar's first day through its last; a filter that reaches the scan."""
@@ -57,14 +59,15 @@ class Calendar:
         return days.withColumn("date_snapshot", self.date_at("_position")).drop("_position")
 
     def _days_before(self, day: Column) -> Column:
-        """How many calendar days precede ``day``, summed over the calendar's few unbroken runs."""
-        runs = [list(run) for _, run in groupby(enumerate(self.days), lambda entry: entry[1] - entry[0])]
-        spans = _literal([[run[0][1], len(run)] for run in runs], "array<array<int>>")
-        return F.aggregate(
-            spans, F.lit(0), lambda total, span: total + F.least(F.greatest(day - span[0], F.lit(0)), span[1])
-        )
-
-
-def _literal(value: list, kind: str) -> Column:
-    """A constant array that Spark folds from one string, rather than from an expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
+        """How many calendar days precede ``day``: a binary search over the calendar's unbroken runs."""
+        days = self.days
+        breaks = [position for position in range(1, len(days)) if days[position] > days[position - 1] + 1]
+
+        def search(bounds: list[int]) -> Column:
+            if len(bounds) == 2:
+                start, stop = bounds
+                return F.least(F.greatest(day - (days[start] - start), F.lit(start)), F.lit(stop))
+            middle = len(bounds) // 2
+            return F.when(day < days[bounds[middle]], search(bounds[: middle + 1])).otherwise(search(bounds[middle:]))
+
+        return search([0, *breaks, len(days)]) if days else F.lit(0)

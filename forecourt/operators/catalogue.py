@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import partition_date
-from forecourt.functions.numbers import nan_to_null
+from forecourt.functions.missing import nan_to_null
 from forecourt.operators.joins import Lookup, attach
 
 # The catalogue's names for a version, and what a listing calls them.

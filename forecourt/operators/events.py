@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from forecourt.config import Marketplace, Period
 from forecourt.functions.dates import loaded_during, partition_date
+from forecourt.functions.missing import all_present
+from forecourt.functions.packing import pack_report, packed_dates, packed_total
 
 
 @dataclass(frozen=True)
@@ -93,20 +95,18 @@ def metric_events(counters: DataFrame, metric: Metric, period: Period, market: M
 
 
 def series_reports(counters: DataFrame) -> DataFrame:
-    """The usable counter rows as series, ``event_date``, ``partition_date`` and ``running_total``."""
-    usable = F.col("classified_ref").isNotNull() & F.col("date_snapshot").isNotNull()
-    return counters.where(usable & F.col("nb_occurence_total").isNotNull()).select(
-        *SERIES,
-        F.col("date_snapshot").alias("event_date"),
-        partition_date().alias("partition_date"),
-        F.col("nb_occurence_total").alias("running_total"),
-    )
+    """The usable counter rows as series, ``event_date`` and a packed ``report``, of which the greatest is the last."""
+    usable = counters.where(all_present("classified_ref", "date_snapshot", "nb_occurence_total"))
+    report = pack_report(F.col("date_snapshot"), partition_date(), F.col("nb_occurence_total"))
+    return usable.select(*SERIES, F.col("date_snapshot").alias("event_date"), report.alias("report"))
 
 
 def current_values(reports: DataFrame) -> DataFrame:
     """Each series' last report: latest event date, then latest load, then largest total. Works on streams too."""
-    last = F.max(F.struct("event_date", "partition_date", "running_total"))
-    return reports.groupBy(*SERIES).agg(last.alias("last")).select(*SERIES, "last.*")
+    last = reports.groupBy(*SERIES).agg(F.max("report").alias("report"))
+    event_date, loaded_on = packed_dates(F.col("report"))
+    total = packed_total(F.col("report")).alias("running_total")
+    return last.select(*SERIES, event_date.alias("event_date"), loaded_on.alias("partition_date"), total)
 
 
 def daily_increments(counters: DataFrame) -> DataFrame:
@@ -114,8 +114,9 @@ def daily_increments(counters: DataFrame) -> DataFrame:
 
     A later load corrects an earlier one. Resets show as negative increments.
     """
-    corrected = F.max(F.struct("partition_date", "running_total"))["running_total"]
-    days = series_reports(counters).groupBy(*SERIES, "event_date").agg(corrected.alias("running_total"))
-    # A series now has one row per day, however often it was reported.
-    previous = F.lag("running_total", default=0).over(Window.partitionBy(*SERIES).orderBy("event_date"))
-    return days.withColumn("increment", F.col("running_total") - previous)
+    corrected = packed_total(F.max("report")).alias("running_total")
+    days = series_reports(counters).groupBy(*SERIES, "event_date").agg(corrected)
+    # A series now has one row per day, however often it was reported. Leading with a hash spares the
+    # sort from comparing listing ids, which all begin alike.
+    history = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("event_date")
+    return days.withColumn("increment", F.col("running_total") - F.lag("running_total", default=0).over(history))

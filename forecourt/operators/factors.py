@@ -9,7 +9,7 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.missing import or_zero
 from forecourt.operators.joins import with_group_aggregates
 from forecourt.sources.scratch import materialise
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import side_by_side
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, reusable
 from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_scan
 
 
@@ -43,7 +43,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     A lookup of unknown size is stored first, to measure it. If it is under the session's broadcast
     threshold, Spark broadcasts it and the rows stay where they are. Otherwise the key columns of
     ``rows`` are read once more to find the hot keys, so pass rows that are cheap to read again (see
-    :func:`reusable`).
+    ``scratch.reusable``).
     """
     measured = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
     row_count = cache(rows.count)
@@ -56,11 +56,6 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined
 
 
-def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: stored, unless they are already or are few."""
-    return rows if has_small_input(rows) or is_plain_scan(rows) else materialise(rows, purpose)
-
-
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row the named aggregates of its group. The keys must not be null.
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from forecourt.config import HORIZON_DAYS
 from forecourt.functions.dates import within_horizon
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.missing import or_zero
 from forecourt.operators.events import METRICS, Metric
-from forecourt.operators.joins import reusable
+from forecourt.sources.scratch import reusable
 from forecourt.sources.sizes import has_small_input
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.colours import base_colour, colour_remainder
 from forecourt.functions.text import token_count
 from forecourt.operators.adjectives import adjectives, best_known_language, tag_words
-from forecourt.operators.joins import reusable
+from forecourt.sources.scratch import reusable
 
 PAINT = "vehicle_external_color"
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import NEUTRAL_RATIO, nan_to_null, price_ratio
+from forecourt.functions.missing import all_present, nan_to_null
+from forecourt.functions.prices import NEUTRAL_RATIO, price_ratio
 from forecourt.operators.joins import Lookup, attach, with_group_aggregates
 
 TRIM = "vehicle_trim_level"
@@ -76,4 +77,4 @@ def estimate_asking_index(listings: DataFrame, rank_error: float = 0.001) -> Dat
 
 def _of_known_models(listings: DataFrame) -> DataFrame:
     """The listings that name their model in full. Those without a trim form a trim of their own."""
-    return listings.dropna(subset=MODEL_GROUP).fillna({TRIM: ""})
+    return listings.where(all_present(*MODEL_GROUP)).fillna({TRIM: ""})

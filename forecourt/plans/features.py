@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import Period
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.missing import or_zero
 from forecourt.operators.catalogue import with_list_price
-from forecourt.operators.joins import Lookup, attach, reusable
+from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.paints import PAINT, split_paints
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_option_flag, with_text_codes
 from forecourt.operators.target_means import fit_target_means, with_target_means
@@ -19,7 +19,7 @@ from forecourt.plans.listing_tables import inference_rows, training_rows
 from forecourt.session import side_by_side
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.schemas import LISTING
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, reusable
 from forecourt.sources.versions import Versions
 from forecourt.sources.warehouse import Warehouse
 

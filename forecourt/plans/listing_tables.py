@@ -13,10 +13,10 @@ from forecourt.operators import dealers
 from forecourt.operators.calendar import Calendar
 from forecourt.operators.cohort import first_publications, new_listings
 from forecourt.operators.events import METRICS, Metric, trusted_events
-from forecourt.operators.joins import reusable
 from forecourt.operators.listing_table import assemble, option_records
 from forecourt.operators.outcomes import cohort_totals, counts_only, listing_tallies
 from forecourt.sources.schemas import LISTING, LISTING_SNAPSHOTS
+from forecourt.sources.scratch import reusable
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 

@@ -11,9 +11,9 @@ from forecourt.config import Period
 from forecourt.functions.dates import loaded_during, loaded_through, partition_date
 from forecourt.operators.cohort import first_publications, new_listings
 from forecourt.operators.events import METRICS, trusted_events
-from forecourt.operators.joins import reusable
 from forecourt.operators.outcomes import advance_tallies, counts_only, listing_tallies
 from forecourt.sources.schemas import LOAD_DAY
+from forecourt.sources.scratch import reusable
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import partition_date
-from forecourt.functions.numbers import nan_to_null, or_zero
+from forecourt.functions.missing import nan_to_null, or_zero
 from forecourt.operators.dealers import END, START
 from forecourt.sources.schemas import TABLES, check_schema
 from forecourt.sources.tables import Table

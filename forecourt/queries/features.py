@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.config import Period
 from forecourt.operators.catalogue import VERSION_NAMES, with_list_price
 from forecourt.operators.cohort import PUBLICATION, new_listings, publications
-from forecourt.operators.joins import reusable
 from forecourt.operators.target_means import ENCODINGS, fit_target_means, lookup_coverage
 from forecourt.operators.trim_index import TRIM, fit_trim_index, with_trim_index
 from forecourt.plans import features
@@ -15,7 +14,7 @@ from forecourt.plans.listing_tables import inference_rows, training_rows
 from forecourt.queries.build import LISTING_COHORT_SQL, TECHNICAL_DETAILS, TRAINING_ROWS_SQL, listing_table_sql
 from forecourt.queries.standard import SCORING, TRAINING, stored
 from forecourt.queries.text import DAY_DIFFERENCES_SQL, HAS_OPTIONS_SQL, NORMAL_OPTIONS_SQL, cleaned_sql, paints_sql
-from forecourt.sources.scratch import materialise, scratch_path
+from forecourt.sources.scratch import materialise, reusable, scratch_path
 from forecourt.sources.warehouse import Warehouse
 
 # Columns that the feature tables export but that their queries leave out of the result.

@@ -7,7 +7,19 @@ from inspect import getmembers, isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.queries import audits, build, dealers, features, leads, market, models, publishing, storage, streams, text
+from forecourt.queries import (
+    audits,
+    build,
+    dealers,
+    features,
+    leads,
+    market,
+    models,
+    publishing,
+    storage,
+    streams,
+    text,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

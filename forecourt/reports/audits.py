@@ -13,9 +13,10 @@ from forecourt.functions.dates import loaded_during, within_horizon
 from forecourt.functions.text import dealer_key
 from forecourt.operators.cohort import new_listings
 from forecourt.operators.events import has_own_source, has_trusted_quality, metric_flag, with_metric_names
-from forecourt.operators.joins import Lookup, attach, reusable
+from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.listing_table import option_records
 from forecourt.plans.listing_tables import Subscriptions
+from forecourt.sources.scratch import reusable
 from forecourt.sources.warehouse import Warehouse
 
 # The tables that a few keys can flood, and the key column of each.

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import Period
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.missing import or_zero
 from forecourt.functions.text import dealer_key
 from forecourt.operators.cohort import PUBLICATION, new_listings, online, publications
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.dealers import END, SPEND_FIGURES, START, billed_lines
 from forecourt.operators.events import LEAD
-from forecourt.operators.joins import Lookup, attach, reusable, with_group_aggregates
+from forecourt.operators.joins import Lookup, attach, with_group_aggregates
 from forecourt.plans.listing_tables import Subscriptions, listing_outcomes
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, reusable
 from forecourt.sources.warehouse import Warehouse
 
 

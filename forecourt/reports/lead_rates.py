@@ -12,11 +12,11 @@ from forecourt.functions.options import option_names
 from forecourt.functions.text import dealer_key
 from forecourt.operators.events import IMPRESSION, LEAD, METRICS
 from forecourt.operators.factors import fit_factors
-from forecourt.operators.joins import Lookup, attach, reusable
+from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.paints import PAINT
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_text_codes
 from forecourt.plans.listing_tables import Subscriptions, listing_outcomes
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, reusable
 from forecourt.sources.warehouse import Warehouse
 
 _TEXT_CODE_INPUTS = ["zip_code", "vehicle_motorization"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import HORIZON_DAYS, Period
 from forecourt.functions.dates import partition_date, within_horizon
-from forecourt.functions.numbers import or_zero
+from forecourt.functions.missing import or_zero
 from forecourt.operators.cohort import online
 from forecourt.operators.events import (
     LEAD,
@@ -19,9 +19,10 @@ from forecourt.operators.events import (
     trusted_counters,
     trusted_events,
 )
-from forecourt.operators.joins import Lookup, attach, reusable
+from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.outcomes import daily_counts, near_windows, with_window_days
 from forecourt.plans.listing_tables import listing_outcomes, reported_listings
+from forecourt.sources.scratch import reusable
 from forecourt.sources.warehouse import Warehouse
 
 

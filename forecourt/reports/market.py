@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import Period
+from forecourt.functions.missing import all_present
 from forecourt.operators.catalogue import VERSION_NAMES, with_price_when_registered
 from forecourt.operators.cohort import PUBLICATION, new_listings, online, publications
 from forecourt.operators.events import trusted_events, with_metric_names
-from forecourt.operators.joins import reusable
 from forecourt.operators.row_features import lowercase_text
 from forecourt.operators.trim_index import TRIM_GROUP, estimate_asking_index
 from forecourt.sources.schemas import LISTING_SNAPSHOTS
+from forecourt.sources.scratch import reusable
 from forecourt.sources.warehouse import Warehouse
 
 # A stored query for run_query, with the parameters start_date and end_date.
@@ -47,8 +48,9 @@ def listing_reach(warehouse: Warehouse, precision_bits: int = 14) -> DataFrame:
     Each month gets a HyperLogLog sketch, with a standard error under 1% by default. The sketches merge
     into the overall figure, so no listing id is shuffled.
     """
-    events = trusted_events(warehouse["event_counters"], warehouse.market).dropna(subset=["classified_ref", "event_date"])
-    months = events.groupBy("metric", F.trunc("event_date", "month").alias("month")).agg(
+    events = trusted_events(warehouse["event_counters"], warehouse.market)
+    dated = events.where(all_present("classified_ref", "event_date"))
+    months = dated.groupBy("metric", F.trunc("event_date", "month").alias("month")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg(F.xxhash64("classified_ref"), precision_bits).alias("sketch")
     )
     return (

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.parsing import csv_fields, is_csv_record, parse_strictly, unquote
+from forecourt.functions.parsing import csv_fields, parse_strictly
 from forecourt.sources.schemas import SCORING_FIELDS, SCORING_LINES, TEXT
 from forecourt.sources.scratch import materialise
 
@@ -43,23 +43,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``bad_shape``, ``no_reference``, ``bad_value`` or ``ok``, whichever applies first.
     Only ``ok`` lines have their fields filled.
     """
-    line = F.col("line_text")
-    shaped = lines.where(F.col("line_no") != 1).withColumn(
-        "fields", F.when(is_csv_record(line, len(SCORING_FIELDS)), csv_fields(line))
-    )
-    texts = shaped.withColumns(
-        {f"text_{field.name}": unquote(F.get("fields", index)) for index, field in enumerate(SCORING_FIELDS)}
-    )
-    typed = texts.withColumns(
-        {field.name: parse_strictly(F.col(f"text_{field.name}"), field.dataType) for field in SCORING_FIELDS}
-    )
-    unreadable = (
-        F.col(f"text_{field.name}").isNotNull() & F.col(field.name).isNull()
-        for field in SCORING_FIELDS
-        if field.dataType != TEXT
-    )
+    split = lines.where(F.col("line_no") != 1).withColumn("fields", csv_fields(F.col("line_text")))
+    texts = [(field, F.get("fields", index)) for index, field in enumerate(SCORING_FIELDS)]
+    typed = split.withColumns({field.name: parse_strictly(text, field.dataType) for field, text in texts})
+    unreadable = (text.isNotNull() & F.col(field.name).isNull() for field, text in texts if field.dataType != TEXT)
     status = (
-        F.when(F.col("fields").isNull(), "bad_shape")
+        F.when(~F.size("fields").eqNullSafe(len(SCORING_FIELDS)), "bad_shape")
         .when(F.col("reference").isNull(), "no_reference")
         .when(reduce(or_, unreadable), "bad_value")
         .otherwise("ok")

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.sizes import has_small_input, is_plain_scan
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,3 +42,8 @@ def materialise(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """``rows`` in a form that is cheap to read several times: stored, unless they are already or are few."""
+    return rows if has_small_input(rows) or is_plain_scan(rows) else materialise(rows, purpose)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.config import Marketplace
 from forecourt.functions.dates import partition_date
+from forecourt.functions.missing import all_present
 from forecourt.operators.events import (
     SERIES,
     current_values,
@@ -48,7 +49,7 @@ def track_daily_activity(counters: DataFrame, path: str, market: Marketplace) ->
     Each row states two facts: that this very report exists, and that its listing was active that day.
     A fact counts in the batch in which it is first seen, so the stored figures only need adding to.
     """
-    trusted = trusted_counters(counters, market).dropna(subset=["classified_ref", "date_snapshot"])
+    trusted = trusted_counters(counters, market).where(all_present("classified_ref", "date_snapshot"))
     report = F.struct(*SERIES[1:], "nb_occurence_total", partition_date().alias("loaded_on"))
     facts = trusted.select(
         F.col("date_snapshot").alias("event_date"),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt import Period
-from forecourt.functions import colours, dates, numbers, options, parsing, text
+from forecourt.functions import colours, dates, options, packing, parsing, prices, text
 from forecourt.operators.dealers import tier_of
 from forecourt.sources.schemas import DATE, DOUBLE, FLAG, INT, MONEY
 
@@ -65,7 +66,7 @@ def test_day_differences(check):
 
 def test_price_ratio_is_neutral_where_undefined(check):
     cases = {(10.0, 20.0): 10 / 20.000001, (0.0, 0.0): 0.0, (None, 5.0): 1.0, (5.0, float("nan")): 1.0}
-    check(numbers.price_ratio, cases, ("double", "double"))
+    check(prices.price_ratio, cases, ("double", "double"))
 
 
 def test_zip_prefix(check):
@@ -132,15 +133,23 @@ def test_tier_of(check):
     check(tier_of, cases | {label: label for label in ("Pack MOTO", "pack 5 annonces", "", None)})
 
 
-def test_csv_records_are_strict_about_quotes(check):
-    good = ["a,b", ",", '"a,""b""",""', f'"{'x""' * 50_000}",b']
-    bad = ["a", "a,b,", '"a,b', 'a"b,c', '"a"b,c', ' "a",b', "", None]
-    check(lambda line: parsing.is_csv_record(line, 2), dict.fromkeys(good, True) | dict.fromkeys(bad, False))
+def test_csv_fields_are_unquoted_but_not_trimmed(check):
+    cases = {' a ,"b,""c""",,"",""""': [" a ", 'b,"c"', None, None, '"'], "a,, b,": ["a", None, " b", None], "": [None]}
+    long_lines = {'"' + 'x""' * 50_000 + '"': ['x"' * 50_000], '"x",' * 50_000: ["x"] * 50_000 + [None]}
+    check(parsing.csv_fields, cases | long_lines)
 
 
-def test_csv_fields_are_unquoted_but_not_trimmed(check):
-    cases = {' a ,"b,""c""",,"",""""': [" a ", 'b,"c"', None, None, '"']}
-    check(lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), cases)
+def test_csv_fields_are_strict_about_quotes(check):
+    check(parsing.csv_fields, dict.fromkeys(['"a,b', 'a"b,c', '"a"b,c', ' "a",b', None]))
+
+
+def test_packed_reports_keep_their_order_and_their_values(spark):
+    edges = [date(1, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(2024, 3, 1), date(9999, 12, 31)]
+    reports = list(product(edges, edges, [-(2**63), -1, 0, 7, 2**63 - 1]))
+    rows = spark.createDataFrame(reports[::-1], "event date, load date, total long")
+    packed = packing.pack_report(*map(F.col, rows.columns))
+    unpacked = rows.orderBy(packed).select(*packing.packed_dates(packed), packing.packed_total(packed))
+    assert list(map(tuple, unpacked.collect())) == reports
 
 
 @pytest.mark.parametrize(
