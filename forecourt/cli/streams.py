@@ -31,7 +31,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     path("--inbox", "folder in which the Parquet files land")(parser)
     path("--table", "keyed table to maintain; it also holds the stream's checkpoint")(parser)
     parser.add_argument("--files-per-batch", type=int, help="most files to take at once")
-    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; by default catch up and stop")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up and stop")
 
 
 @commands.add(_stream_options)
@@ -72,7 +72,8 @@ def stream_daily_activity(spark: SparkSession, options: Namespace) -> None:
 @commands.add(_stream_options, path("--rejects", "table for the invalid items"))
 def stream_predictions(spark: SparkSession, options: Namespace) -> None:
     """Apply arriving prediction items to the keyed table."""
-    _run(predictions.apply_items(_arrivals(spark, options, "prediction_items"), options.table, options.rejects), options)
+    arrivals = _arrivals(spark, options, "prediction_items")
+    _run(predictions.apply_items(arrivals, options.table, options.rejects), options)
 
 
 def _arrivals(spark: SparkSession, options: Namespace, table: str) -> DataFrame:

@@ -21,7 +21,8 @@ def tag_words(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     The rows of ``texts`` must be distinct. Words travel under a digest of their row rather than with
     its text, so the shuffle grows with the length of a text and not with its square.
     """
-    entries = lexicon.groupBy(F.col("word").alias("entry")).agg(F.collect_set(F.struct("lang", "pos_tag")).alias("tags"))
+    tags = F.collect_set(F.struct("lang", "pos_tag")).alias("tags")
+    entries = lexicon.groupBy(F.col("word").alias("entry")).agg(tags)
     keyed = texts.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
     split = keyed.select("_digest", F.posexplode(words(F.col(column))).alias("position", "word"))
     known = attach(split.withColumn("entry", F.lower("word")), Lookup(entries, ["entry"]))

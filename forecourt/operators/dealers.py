@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.config import Marketplace
 from forecourt.operators.calendar import Calendar
+from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.keyed import first_with_ties
 
 # Product families: packs carry a tier, and with pay-per-ad lines they make up a dealer's base plan.
@@ -44,7 +45,7 @@ def is_cancelled() -> Column:
 def live_lines(contracts: DataFrame, products: DataFrame, site_label: str, families: Sequence[str]) -> DataFrame:
     """The site's uncancelled lines for products of the given families, with their product's columns."""
     live = contracts.where((F.col("commande_site_label") == site_label) & ~is_cancelled().eqNullSafe(True))
-    return live.join(products.where(F.col("product_famille_de_produit").isin(*families)), "pk_produit_id")
+    return attach(live, Lookup(products, ["pk_produit_id"])).where(F.col("product_famille_de_produit").isin(*families))
 
 
 def billed_lines(contracts: DataFrame, products: DataFrame, market: Marketplace) -> DataFrame:

@@ -23,7 +23,8 @@ def fit_factors(rows: DataFrame, features: Sequence[str], target: str, sweeps: i
     """
     # Wrapped in a struct, a null category is an ordinary join key.
     categories = (F.struct(F.col(feature).alias("category")).alias(feature) for feature in features)
-    cells = materialise(rows.groupBy(*categories).agg(F.count("*").alias("rows"), F.sum(target).alias("total")), "cells")
+    sums = F.count("*").alias("rows"), F.sum(target).alias("total")
+    cells = materialise(rows.groupBy(*categories).agg(*sums), "cells")
     mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
 
     factor_of = {feature: f"{feature}_factor" for feature in features}
@@ -35,7 +36,10 @@ def fit_factors(rows: DataFrame, features: Sequence[str], target: str, sweeps: i
             totals = with_group_aggregates(cells.drop(factor), [feature], actual=F.sum("total"), expected=expected)
             cells = totals.withColumn(factor, or_zero(F.try_divide("actual", "expected"))).drop("actual", "expected")
 
-    fitted = [F.struct(f"{name}.category", F.col(factor).alias("factor")).alias(name) for name, factor in factor_of.items()]
+    fitted = [
+        F.struct(f"{feature}.category", F.col(factor).alias("factor")).alias(feature)
+        for feature, factor in factor_of.items()
+    ]
     return (
         cells.unpivot(["rows", "total"], fitted, "feature", "fitted")
         .groupBy("feature", F.col("fitted.category").alias("category"))

@@ -23,12 +23,21 @@ from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_
 class Lookup:
     """A table whose other columns are to be attached to the rows with the same ``keys``.
 
-    A null key matches nothing. ``condition`` may restrict the matches further.
+    Attributes:
+        table: The entries. A null key matches nothing.
+        keys: The columns to match, named alike on both sides.
+        condition: Restricts the matches further.
+        may_flood: Whether a single key can hold a large share of the entries.
     """
 
     table: DataFrame
     keys: Sequence[str]
     condition: Column | None = None
+    may_flood: bool = False
+
+    def __post_init__(self) -> None:
+        if self.may_flood and self.condition is not None:
+            raise ValueError("The entries of a key cannot be divided when a condition may reject some of them")
 
     def measured(self) -> Lookup:
         """The same lookup, stored unless Spark can already tell how large it is."""
@@ -45,14 +54,17 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     ``rows`` are read once more to find the hot keys, so pass rows that are cheap to read again (see
     ``scratch.reusable``).
     """
-    measured = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
     row_count = cache(rows.count)
     joined = rows
-    for lookup in measured:
-        if is_broadcastable(lookup.table):
-            joined = _left_join(joined, lookup.table, lookup.keys, lookup.condition)
-        else:
-            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.keys, row_count()))
+    for lookup in side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups)):
+        table, keys = lookup.table, list(lookup.keys)
+        if not is_broadcastable(table):
+            if lookup.may_flood:
+                joined, table = _divide_entries(joined, table, lookup.keys)
+                keys.append("_part")
+            joined, table = _spread_rows(joined, table, lookup.keys, hot_keys(rows, lookup.keys, row_count()))
+            keys.append("_salt")
+        joined = _left_join(joined, table, keys, lookup.condition).drop("_part", "_salt")
     return joined
 
 
@@ -73,28 +85,45 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
 def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """The keys that hold more than one task's share of the rows, with the ``_ways`` to split each.
 
-    Fewer keys than there are shuffle partitions can exceed that share, which bounds the result.
+    Fewer keys than there are shuffle partitions can exceed that share, and their ways add up to less
+    than twice that number. The result is therefore safe to broadcast, whatever the size of the rows.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.ceil(F.count("*") * tasks / max(row_count, 1)).cast("int")
     return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
-    """Spread the rows of each hot key over several tasks, and repeat its lookup rows for each."""
-    hot = F.broadcast(hot.withColumnsRenamed({key: f"_hot_{key}" for key in lookup.keys}))
-    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in lookup.keys]
-    ways = F.coalesce("_ways", F.lit(1))
+def _spread_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value.
+
+    The salt comes from the partition number. That separates even identical rows and, unlike a random
+    salt, comes out the same when a lost task is run again.
+    """
+    spread = _with_ways(rows, keys, hot).withColumn("_salt", F.pmod(F.spark_partition_id(), "_ways"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    return spread.drop("_ways"), _with_ways(table, keys, hot).withColumn("_salt", every_salt).drop("_ways")
+
+
+def _divide_entries(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The converse: give the entries of each hot key different values of ``_part``, and repeat its rows for each.
+
+    Only parts that got an entry are handed out, so no repeat of a row stays unmatched.
+    """
+    hot = hot_keys(table, keys, table.count())
+    divided = _with_ways(table, keys, hot).withColumn("_part", F.pmod(F.xxhash64(*table.columns), "_ways"))
+    parts = F.broadcast(divided.where(F.col("_ways") > 1).select(*keys, "_part").distinct())
+    return _left_join(rows, parts, keys).fillna({"_part": 0}), divided.drop("_ways")
+
 
-    # The partition number separates even identical rows and, unlike a random salt, comes out the same
-    # when a lost task is run again.
-    spread = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), ways))
-    repeated = lookup.table.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    spread, repeated = spread.drop(*hot.columns), repeated.drop(*hot.columns)
-    return _left_join(spread, repeated, [*lookup.keys, "_salt"], lookup.condition).drop("_salt")
+def _with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add the ``_ways`` of each row's key. Null keys match nothing but would share a task, so they count too."""
+    renamed = {key: f"_hot_{key}" for key in keys}
+    is_hot = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    marked = rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), is_hot, "left")
+    return marked.drop(*renamed.values()).fillna({"_ways": 1})
 
 
-def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: Column | None) -> DataFrame:
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
     """A left join that keeps the columns of ``rows`` first and in their order."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     on = [F.col(key) == F.col(other) for key, other in renamed.items()]

@@ -22,7 +22,7 @@ def assemble(
 
     What is not found stays null. Several option records or tiers repeat a listing once for each.
     """
-    lookups = [Lookup(options, ["vehicle_id"])]
+    lookups = [Lookup(options, ["vehicle_id"], may_flood=True)]
     if outcomes is not None:
         lookups.append(Lookup(outcomes, ["reference"]))
     # Packs are billed, so each dealer with a tier has spend. Joining the two narrow tables first

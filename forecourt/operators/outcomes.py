@@ -46,7 +46,8 @@ def near_windows(events: DataFrame, listings: DataFrame, days: int = HORIZON_DAY
     """
     if has_small_input(events):
         return events
-    first, last = (F.lit(day).cast("date") for day in listings.agg(F.min("date_snapshot"), F.max("date_snapshot")).first())
+    bounds = listings.agg(F.min("date_snapshot"), F.max("date_snapshot")).first()
+    first, last = (F.lit(day).cast("date") for day in bounds)
     return events.where(F.col("event_date").between(first, F.date_add(last, days)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.colours import base_colour, colour_remainder
 from forecourt.functions.text import token_count
 from forecourt.operators.adjectives import adjectives, best_known_language, tag_words
-from forecourt.sources.scratch import reusable
+from forecourt.sources.scratch import materialise
 
 PAINT = "vehicle_external_color"
 
@@ -26,21 +26,18 @@ def split_paints(listings: DataFrame, lexicon: DataFrame, detect: DetectLanguage
     lexicon knows most of their words. The text work is done once per name, not once per listing.
     """
     paint = F.col(PAINT)
-    names = reusable(listings.select(PAINT).distinct(), "paints")
-    is_long = F.coalesce(token_count(paint) > 2, F.lit(False))
+    is_long = token_count(paint) > 2
+    names = materialise(listings.select(PAINT).distinct(), "paints")
 
-    short = names.where(~is_long).select(
-        PAINT,
-        F.lit(None).cast("string").alias("detected_lang"),
-        F.when(token_count(paint) == 2, colour_remainder(paint)).alias("adjectives"),
-    )
-
-    tagged = tag_words(names.where(is_long).withColumn("remainder", colour_remainder(paint)), "remainder", lexicon)
+    tagged = tag_words(names.withColumn("phrase", F.when(is_long, colour_remainder(paint))), "phrase", lexicon)
     if detect is None:
         read = tagged.withColumn("detected_lang", best_known_language(F.col("tagged")))
     else:
-        read = detect(tagged, "remainder")
-    first_adjective = F.get(adjectives(F.col("remainder"), F.col("tagged"), F.col("detected_lang")), 0)
-    long = read.select(PAINT, "detected_lang", first_adjective.alias("adjectives"))
-
-    return short.unionByName(long).select(PAINT, base_colour(paint).alias("color"), "detected_lang", "adjectives")
+        read = detect(tagged, "phrase")
+    first_hit = F.get(adjectives(F.col("phrase"), F.col("tagged"), F.col("detected_lang")), 0)
+    return read.select(
+        PAINT,
+        base_colour(paint).alias("color"),
+        F.when(is_long, F.col("detected_lang")).alias("detected_lang"),
+        F.when(is_long, first_hit).when(paint.contains(" "), colour_remainder(paint)).alias("adjectives"),
+    )

@@ -27,7 +27,8 @@ def newest_items(items: DataFrame) -> DataFrame:
 def newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
     """Those of the ``newest`` items for whose listing nothing as recent is stored."""
     held = stored.select(F.col("reference").alias("held_for"), F.struct(*RECENCY).alias("held"))
-    return newest.join(held, [F.col("reference") == F.col("held_for"), F.col("held") >= F.struct(*RECENCY)], "left_anti")
+    is_outdated = (F.col("reference") == F.col("held_for")) & (F.col("held") >= F.struct(*RECENCY))
+    return newest.join(held, is_outdated, "left_anti")
 
 
 def _rejection() -> Column:

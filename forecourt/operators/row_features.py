@@ -16,7 +16,8 @@ LISTING_DATES = ("date_snapshot", "constructor_warranty_end_date", "vehicle_firs
 
 def lowercase_text(rows: DataFrame, keep: Sequence[str] = ("reference",)) -> DataFrame:
     """Lower-case every text column but the identifiers in ``keep``."""
-    return rows.withColumns({name: F.lower(name) for name, kind in rows.dtypes if kind == "string" and name not in keep})
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
+    return rows.withColumns({name: F.lower(name) for name in texts})
 
 
 def with_text_codes(listings: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_text_codes(listings: DataFrame) -> DataFrame:
 def with_option_flag(rows: DataFrame) -> DataFrame:
     """Put ``options`` in its normal form and add ``has_options``."""
     options = F.col("options")
-    return rows.withColumns({"options": normalise_options(options), "has_options": has_options(options)})
+    return rows.withColumn("has_options", has_options(options)).withColumn("options", normalise_options(options))
 
 
 def with_parsed_dates(listings: DataFrame) -> DataFrame:

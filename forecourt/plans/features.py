@@ -19,7 +19,7 @@ from forecourt.plans.listing_tables import inference_rows, training_rows
 from forecourt.session import side_by_side
 from forecourt.sources.csv_files import write_csv
 from forecourt.sources.schemas import LISTING
-from forecourt.sources.scratch import materialise, reusable
+from forecourt.sources.scratch import materialise
 from forecourt.sources.versions import Versions
 from forecourt.sources.warehouse import Warehouse
 
@@ -88,19 +88,18 @@ def with_target(rows: DataFrame) -> DataFrame:
 def with_categories(listings: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Lower-case the text and add the categories cut from it: postcode area, motor type, colour and adjective."""
     rows = with_text_codes(lowercase_text(listings))
-    paints = materialise(split_paints(rows, lexicon).drop("detected_lang"), "paints")
-    return attach(rows, Lookup(paints, [PAINT]))
+    return attach(rows, Lookup(split_paints(rows, lexicon).drop("detected_lang"), [PAINT]))
 
 
 def derive_features(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add every feature that needs no fitting to a stored listing table.
+    """Add every feature that needs no fitting to a stored listing table, and store the result.
 
     The catalogue is matched first, because its names are compared as written.
     """
     in_order = listings.select(*listings.drop(_REGISTERED).columns, _REGISTERED)
     priced = with_list_price(in_order, warehouse["catalogue"]).drop("v_version_id")
     rows = with_day_differences(with_option_flag(with_categories(priced, warehouse["word_tags"])))
-    return reusable(rows, "features")
+    return materialise(rows, "features")
 
 
 def fit_lookups(warehouse: Warehouse, period: Period, lookups: str) -> DataFrame:

@@ -13,7 +13,6 @@ from forecourt.operators.cohort import first_publications, new_listings
 from forecourt.operators.events import METRICS, trusted_events
 from forecourt.operators.outcomes import advance_tallies, counts_only, listing_tallies
 from forecourt.sources.schemas import LOAD_DAY
-from forecourt.sources.scratch import reusable
 from forecourt.sources.tables import KeyedTable
 from forecourt.sources.warehouse import Warehouse
 
@@ -45,13 +44,16 @@ def refresh_outcomes(warehouse: Warehouse, period: Period, path: str, through: d
     new_loads = loaded_during(Period(first_new_day, through))
     changed = advance_tallies(stored, _events(warehouse, new_loads))
     newcomers = _listings(warehouse, period, new_loads).join(stored, "reference", "left_anti")
-    table.upsert(changed.unionByName(_first_tallies(warehouse, newcomers, through)), check_keys=False, **notes)
+    # Counters can be loaded before their listing is. Searching all loads for them is cheap, because
+    # only the files with events in the newcomers' windows are read.
+    added = listing_tallies(newcomers, _events(warehouse, loaded_through(through)))
+    table.upsert(changed.unionByName(added), check_keys=False, **notes)
     return _with_outcome(table.read(), stored)
 
 
 def _last_load_day(warehouse: Warehouse) -> date:
-    snapshots, counters = (warehouse[table].select(*LOAD_DAY.names) for table in ("listing_snapshots", "event_counters"))
-    return snapshots.union(counters).agg(F.max(partition_date())).first()[0] or date.min
+    days = [warehouse[table].select(*LOAD_DAY.names) for table in ("listing_snapshots", "event_counters")]
+    return DataFrame.union(*days).agg(F.max(partition_date())).first()[0] or date.min
 
 
 def _listings(warehouse: Warehouse, period: Period, loads: Column) -> DataFrame:
@@ -62,16 +64,6 @@ def _events(warehouse: Warehouse, loads: Column) -> DataFrame:
     return trusted_events(warehouse["event_counters"].where(loads), warehouse.market)
 
 
-def _first_tallies(warehouse: Warehouse, newcomers: DataFrame, through: date) -> DataFrame:
-    """Counters can be loaded before their listing is, so older loads are searched too.
-
-    Only events from the newcomers' first day on can count, which lets Parquet statistics skip nearly all of them.
-    """
-    newcomers = reusable(newcomers, "newcomers")
-    first_day = F.lit(newcomers.agg(F.min("date_snapshot")).first()[0]).cast("date")
-    return listing_tallies(newcomers, _events(warehouse, loaded_through(through) & (F.col("date_snapshot") >= first_day)))
-
-
 def _with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     counts = F.struct(*(metric.outcome for metric in METRICS))
     compared = counts_only(after).join(before.select("reference", counts.alias("earlier")), "reference", "left")

@@ -49,6 +49,12 @@ def score_in_two_stages(listings: DataFrame, cascade: Cascade) -> DataFrame:
     return cascade.score(listings).select("line_id", "reference", "lead_probability", "route", "final_prediction")
 
 
+def classify_in_two_stages(listings: DataFrame, cascade: Cascade) -> DataFrame:
+    """The same with classifiers as the second stage: ``final_prediction`` is the chosen one's 0 or 1."""
+    scored = score_in_two_stages(listings, cascade).withColumnRenamed("final_prediction", "target_probability")
+    return scored.withColumn("final_prediction", decide("target_probability"))
+
+
 def score_with_regressor(listings: DataFrame, regressor: Model) -> DataFrame:
     """Each loaded listing's lead count according to a single regressor."""
     return regressor.score(listings, "predicted_leads").select("line_id", "reference", "predicted_leads")

@@ -53,8 +53,8 @@ def _snapshot_checks(warehouse: Warehouse) -> DataFrame:
 
 
 def _counter_checks(warehouse: Warehouse) -> DataFrame:
-    late = F.count_if(F.col("date_snapshot") < partition_date())
-    per_listing = warehouse["event_counters"].groupBy("classified_ref").agg(F.count("*").alias("rows"), late.alias("late"))
+    late = F.count_if(F.col("date_snapshot") < partition_date()).alias("late")
+    per_listing = warehouse["event_counters"].groupBy("classified_ref").agg(F.count("*").alias("rows"), late)
     return _report(
         _with_dangling(per_listing, "classified_ref", warehouse["listing_snapshots"], "reference"),
         counter_late=F.col("late"),

@@ -12,6 +12,7 @@ from forecourt.queries.build import (
     VEHICLE_OPTIONS_SQL,
     listing_table_sql,
 )
+from forecourt.queries.leads import outcomes_sql
 from forecourt.queries.standard import LOAD_DAY_SQL, TRAINING, loaded_during_sql
 from forecourt.reports import audits
 from forecourt.sources.scratch import scratch_path
@@ -84,6 +85,20 @@ SELECT reference, count(*) AS cohort_rows, max(option_rows) AS max_option_rows,
 FROM matches JOIN built USING (reference) WHERE training_rows > 1 GROUP BY ALL"""
 
 
+def label_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show week by week how many leads the training labels miss because the counters stop at the period's end."""
+    return audits.label_truncation_audit(Warehouse(spark, data_dir), TRAINING)
+
+
+LABEL_TRUNCATION_AUDIT_SQL = f"""
+SELECT date_trunc('week', whole.first_online_date)::DATE AS week_start, count(*) AS n_listings,
+    count(*) FILTER (cut.nb_ic <> whole.nb_ic) AS n_changed,
+    count(*) FILTER ((cut.nb_ic = 0) <> (whole.nb_ic = 0)) AS n_flipped,
+    sum(cut.nb_ic)::BIGINT AS labelled_leads, sum(whole.nb_ic)::BIGINT AS full_leads
+FROM ({outcomes_sql(TRAINING)}) whole JOIN ({outcomes_sql(TRAINING, loads=TRAINING)}) cut USING (reference)
+GROUP BY ALL"""
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few listings and dealers that flood the sources."""
     return audits.flooding_keys(Warehouse(spark, data_dir))

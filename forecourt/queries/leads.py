@@ -11,7 +11,7 @@ from forecourt.operators.events import daily_increments
 from forecourt.plans import listing_tables
 from forecourt.plans.outcome_table import refresh_outcomes
 from forecourt.queries.build import DEALER_TIER_SQL, TRUSTED_COUNTERS_SQL, cohort_sql
-from forecourt.queries.standard import LOAD_DAY_SQL, TRAINING
+from forecourt.queries.standard import LOAD_DAY_SQL, TRAINING, loaded_during_sql
 from forecourt.queries.text import DAY_DIFFERENCES_SQL, OPTION_FLAGS_SQL, QUOTED_STRING_PATTERN, cleaned_sql, paints_sql
 from forecourt.reports import lead_rates, lead_timing
 from forecourt.sources.scratch import scratch_path
@@ -27,17 +27,17 @@ def listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_tables.listing_outcomes(Warehouse(spark, data_dir), TRAINING)
 
 
-def outcomes_sql(period: Period, horizon: int = 45, loaded_through: date = date.max) -> str:
-    """Each new listing of a period with all its attributes and its three counts."""
+def outcomes_sql(period: Period, horizon: int = 45, loads: Period = Period(date.min, date.max)) -> str:
+    """Each new listing of a period with all its attributes and its three counts, as far as ``loads`` tell."""
     return f"""
     WITH listings AS (
         SELECT DISTINCT ON (reference) * FROM ({cohort_sql(period)})
-        WHERE first_online_date < DATE '{loaded_through}' ORDER BY first_online_date),
+        WHERE first_online_date < DATE '{loads.end}' ORDER BY first_online_date),
     last_reports AS (
         SELECT reference, metric, nb_occurence_total AS total
         FROM listings JOIN ({TRUSTED_COUNTERS_SQL}) counter ON classified_ref = reference
         WHERE counter.date_snapshot - listings.date_snapshot BETWEEN 0 AND {horizon}
-          AND partition_date <= DATE '{loaded_through}'
+          AND {loaded_during_sql(loads)}
         QUALIFY counter.date_snapshot = max(counter.date_snapshot) OVER (PARTITION BY reference, metric))
     SELECT listings.*,
         ifnull(sum(total) FILTER (metric = 'lead'), 0)::BIGINT AS nb_ic,
@@ -68,7 +68,8 @@ SELECT later.*,
          WHEN (earlier.nb_ic, earlier.nb_listing, earlier.nb_detail) = (later.nb_ic, later.nb_listing, later.nb_detail)
          THEN 'unchanged' ELSE 'updated' END AS outcome
 FROM ({LISTING_OUTCOMES_SQL}) later
-LEFT JOIN ({outcomes_sql(TRAINING, loaded_through=_FIRST_REFRESH)}) earlier ON earlier.reference = later.reference"""
+LEFT JOIN ({outcomes_sql(TRAINING, loads=Period(date.min, _FIRST_REFRESH))}) earlier
+  ON earlier.reference = later.reference"""
 
 
 def leads_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +171,8 @@ _CLEANED_OUTCOMES_SQL = cleaned_sql(OUTCOMES_WITH_ATTRIBUTES_SQL)
 ENGAGEMENT_FUNNEL_SQL = f"""
 SELECT CASE grouping(vehicle_make, vehicle_model) WHEN 0 THEN 'model' WHEN 1 THEN 'make' ELSE 'all' END AS level,
     vehicle_make, vehicle_model, {_LISTING_COUNTS_SQL},
-    sum(nb_listing)::BIGINT AS impressions, sum(nb_detail)::BIGINT AS detail_views, sum(nb_ic)::BIGINT AS leads,
+    ifnull(sum(nb_listing), 0)::BIGINT AS impressions, ifnull(sum(nb_detail), 0)::BIGINT AS detail_views,
+    ifnull(sum(nb_ic), 0)::BIGINT AS leads,
     detail_views / nullif(impressions, 0) AS view_rate, leads / nullif(detail_views, 0) AS lead_rate
 FROM ({_CLEANED_OUTCOMES_SQL}) GROUP BY ROLLUP (vehicle_make, vehicle_model)"""
 

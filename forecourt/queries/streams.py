@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from its stored table in several deliveries with a restart between them."""
+"""The streaming jobs, each backfilled from its stored table in several batches."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import counters, listings, predictions
-from forecourt.streaming.feeds import replay
+from forecourt.streaming.feeds import backfill
 
 
 def stream_listing_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect new listings into the cohort as the daily snapshots arrive, once each."""
-    return _backfill(Warehouse(spark, data_dir)["listing_snapshots"], listings.collect_cohort)
+    return _streamed(Warehouse(spark, data_dir), "listing_snapshots", listings.collect_cohort)
 
 
 STREAM_LISTING_COHORT_SQL = f"SELECT DISTINCT * EXCLUDE (vehicle_first_circulation_date) FROM ({cohort_sql(None)})"
@@ -36,7 +36,7 @@ def stream_listing_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every new listing's 45-day leads, impressions and detail views current while counters arrive."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(counters.track_outcomes, listings=reported_listings(warehouse, TRAINING), market=warehouse.market)
-    return counts_only(_backfill(warehouse["event_counters"], job))
+    return counts_only(_streamed(warehouse, "event_counters", job))
 
 
 STREAM_LISTING_OUTCOMES_SQL = LISTING_OUTCOMES_SQL
@@ -44,7 +44,7 @@ STREAM_LISTING_OUTCOMES_SQL = LISTING_OUTCOMES_SQL
 
 def stream_latest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current value of every counter series from a stream with late, repeated and corrected rows."""
-    return _backfill(Warehouse(spark, data_dir)["event_counters"], counters.track_latest_counters)
+    return _streamed(Warehouse(spark, data_dir), "event_counters", counters.track_latest_counters)
 
 
 STREAM_LATEST_COUNTERS_SQL = f"""
@@ -58,7 +58,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per event day how many listings were shown, viewed and contacted, while counters arrive."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(counters.track_daily_activity, market=warehouse.market)
-    return _backfill(warehouse["event_counters"], job)
+    return _streamed(warehouse, "event_counters", job)
 
 
 STREAM_DAILY_ACTIVITY_SQL = f"""
@@ -72,7 +72,7 @@ def stream_prediction_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of prediction items to the keyed store, so that each listing always holds its newest item."""
     store, rejects = scratch_path(spark, "predictions"), scratch_path(spark, "rejects")
     job = partial(predictions.apply_items, path=store, rejects_path=rejects)
-    replay(Warehouse(spark, data_dir)["prediction_items"], F.col("put_id"), job)
+    backfill(Warehouse(spark, data_dir), "prediction_items", F.col("put_id"), job)
     return Table(spark, store).read()
 
 
@@ -83,11 +83,11 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each new listing with the saved two-stage models as soon as its day-after snapshot arrives."""
     warehouse = Warehouse(spark, data_dir)
     job = partial(listings.score_new_listings, cascade=saved_cascade(warehouse))
-    return _backfill(warehouse["listing_snapshots"], job)
+    return _streamed(warehouse, "listing_snapshots", job)
 
 
-def _backfill(rows: DataFrame, job: Callable[..., DataStreamWriter]) -> DataFrame:
-    """Replay a table through a job in the order of its load days, and read the keyed table that results."""
-    path = scratch_path(rows.sparkSession, "streamed")
-    replay(rows, F.unix_date(partition_date()), partial(job, path=path))
-    return Table(rows.sparkSession, path).read()
+def _streamed(warehouse: Warehouse, table: str, job: Callable[..., DataStreamWriter]) -> DataFrame:
+    """Backfill a job from a table that arrives by load day, and read the keyed table that results."""
+    path = scratch_path(warehouse.spark, "streamed")
+    backfill(warehouse, table, F.unix_date(partition_date()), partial(job, path=path))
+    return Table(warehouse.spark, path).read()

@@ -1,4 +1,4 @@
-"""Audits of the training build: what it drops, what it multiplies, and which keys flood it."""
+"""Audits of the training build: what it drops, what it multiplies or cuts short, and which keys flood it."""
 
 from __future__ import annotations
 
@@ -12,10 +12,18 @@ from forecourt.config import Period
 from forecourt.functions.dates import loaded_during, within_horizon
 from forecourt.functions.text import dealer_key
 from forecourt.operators.cohort import new_listings
-from forecourt.operators.events import has_own_source, has_trusted_quality, metric_flag, with_metric_names
+from forecourt.operators.events import (
+    LEAD,
+    has_own_source,
+    has_trusted_quality,
+    metric_flag,
+    trusted_events,
+    with_metric_names,
+)
 from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.listing_table import option_records
-from forecourt.plans.listing_tables import Subscriptions
+from forecourt.operators.outcomes import counts_only, listing_tallies
+from forecourt.plans.listing_tables import Subscriptions, reported_listings
 from forecourt.sources.scratch import reusable
 from forecourt.sources.warehouse import Warehouse
 
@@ -84,6 +92,29 @@ def fanout_audit(warehouse: Warehouse, period: Period) -> DataFrame:
     return listings.where(F.col("training_rows") > 1)
 
 
+def label_truncation_audit(warehouse: Warehouse, period: Period) -> DataFrame:
+    """Per week of publication, the leads that the labels miss because counters loaded after the period are left out.
+
+    ``n_flipped`` counts the listings for which that changes whether they had any lead. Weeks in which
+    it is high should be kept out of training, or be given a longer event period.
+    """
+    listings = reusable(reported_listings(warehouse, period, ["first_online_date"]), "listings")
+    counters = warehouse["event_counters"]
+
+    def with_leads(rows: DataFrame, loaded: DataFrame, name: str) -> DataFrame:
+        tallies = listing_tallies(rows, trusted_events(loaded, warehouse.market, [LEAD]), [LEAD])
+        return counts_only(tallies).withColumnRenamed(LEAD.outcome, name)
+
+    compared = with_leads(with_leads(listings, counters.where(loaded_during(period)), "labelled"), counters, "full")
+    return compared.groupBy(F.trunc("first_online_date", "week").alias("week_start")).agg(
+        F.count("*").alias("n_listings"),
+        F.count_if(F.col("labelled") != F.col("full")).alias("n_changed"),
+        F.count_if((F.col("labelled") == 0) != (F.col("full") == 0)).alias("n_flipped"),
+        F.sum("labelled").alias("labelled_leads"),
+        F.sum("full").alias("full_leads"),
+    )
+
+
 def flooding_keys(warehouse: Warehouse, share: float = 0.01, keys: Mapping[str, str] = FLOODED_KEYS) -> DataFrame:
     """The values that hold at least ``share`` of their key column's non-null rows."""
     found = (frequent_values(warehouse[table], column, share) for table, column in keys.items())

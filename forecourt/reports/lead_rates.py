@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.config import Period
 from forecourt.functions.colours import base_colour
 from forecourt.functions.dates import DAYS_PER_YEAR
+from forecourt.functions.missing import or_zero
 from forecourt.functions.options import option_names
 from forecourt.functions.text import dealer_key
 from forecourt.operators.events import IMPRESSION, LEAD, METRICS
@@ -33,11 +34,12 @@ def engagement_funnel(warehouse: Warehouse, period: Period) -> DataFrame:
         F.sum("nb_ic").alias("leads"),
     )
     figures = models.columns[len(names) :]
+    sums = [or_zero(F.sum(figure)).alias(figure) for figure in figures]
+    # A rollup of no rows has no overall row; an entry that adds nothing makes sure of one.
+    padded = models.unionByName(warehouse.spark.range(1).drop("id"), allowMissingColumns=True)
     level = F.when(F.grouping("vehicle_make") == 1, "all").when(F.grouping("vehicle_model") == 1, "make")
-    levels = models.rollup(*names).agg(
-        level.otherwise("model").alias("level"), *(F.sum(figure).alias(figure) for figure in figures)
-    )
-    return levels.select(
+    levels = padded.rollup(*names).agg(level.otherwise("model").alias("level"), *sums)
+    return levels.where((F.col("level") == "all") | (F.col("n_listings") > 0)).select(
         "level",
         *names,
         *figures,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def last_name(self, suffix: str) -> str | None:
+        """The last of the :meth:`names` that end in ``suffix``, without fetching the others from the JVM."""
+        folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
+        entries = self._fs.globStatus(self._path_class(f"{folder}/*{suffix}"))
+        return entries[-1].getPath().getName() if entries else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path_class(self._path, name))

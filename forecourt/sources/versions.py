@@ -32,8 +32,8 @@ class Versions:
 
     def latest(self) -> Record | None:
         """The record of the current version, or ``None`` if no write has finished yet."""
-        names = self._record_names()
-        return json.loads(self._records.read_text(names[-1])) if names else None
+        number = self._last_number()
+        return json.loads(self._records.read_text(_record_name(number))) if number else None
 
     def current(self) -> Record:
         """The record of the current version, which must exist."""
@@ -52,9 +52,7 @@ class Versions:
 
     def commit(self, folders: list[str], **facts: Any) -> None:
         """Make ``folders`` the current version, and record ``facts`` in the same step."""
-        names = self._record_names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._records.create_text(f"{number:010d}.json", json.dumps({"folders": folders, **facts}))
+        self._records.create_text(_record_name(self._last_number() + 1), json.dumps({"folders": folders, **facts}))
 
     def superseded(self) -> list[str]:
         """The folders of earlier and unfinished versions, for housekeeping while no job is running."""
@@ -62,5 +60,10 @@ class Versions:
         names = Folder(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in in_use]
 
-    def _record_names(self) -> list[str]:
-        return [name for name in self._records.names() if name.endswith(".json")]
+    def _last_number(self) -> int:
+        name = self._records.last_name(".json")
+        return 0 if name is None else int(name.removesuffix(".json"))
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

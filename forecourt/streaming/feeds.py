@@ -1,8 +1,9 @@
-"""Where streams come from: folders in which Parquet files land, and stored tables replayed into them."""
+"""Where streams come from: folders in which Parquet files land, and the stored tables themselves."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forecourt.sources.scratch import scratch_path
+from forecourt.sources.warehouse import Warehouse
 
 
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -23,16 +25,23 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], deliveries: int = 3) -> None:
-    """Backfill a streaming job from a stored table, in the order of the number ``arrival``.
+def backfill(
+    warehouse: Warehouse, table: str, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
+) -> None:
+    """Feed a whole stored table to a streaming job, in at least ``batches`` batches.
 
-    The rows land unchanged, in ``deliveries`` equal spans of that order. The job is started from its
-    checkpoint for each one and stopped after it, as it would be by a scheduler.
+    A table of many files is streamed where it lies. Spark never divides a file between batches, so one
+    of too few files is delivered to an inbox instead: unchanged, in equal spans of the number
+    ``arrival``, with the job restarted from its checkpoint for each delivery.
     """
-    spark = rows.sparkSession
+    spark, rows = warehouse.spark, warehouse[table]
+    if files_per_batch := len(rows.inputFiles()) // batches:
+        catch_up(job(watch_folder(spark, warehouse.address(table), rows.schema, files_per_batch)))
+        return
+
     inbox = scratch_path(spark, "inbox")
     first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    cuts = [first + (last + 1 - first) * number // deliveries for number in range(deliveries + 1)]
-    for start, stop in zip(cuts, cuts[1:]):
+    cuts = [first + (last + 1 - first) * number // batches for number in range(batches + 1)]
+    for start, stop in pairwise(cuts):
         rows.where(arrival.between(start, stop - 1)).write.mode("append").parquet(inbox)
         catch_up(job(watch_folder(spark, inbox, rows.schema)))

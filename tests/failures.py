@@ -13,7 +13,7 @@ class Stop(Exception):
 
 @contextmanager
 def stopping(
-    owner: type, method: str, when: Callable[..., bool] = lambda *_, **__: True, afterwards: bool = False
+    owner: object, method: str, when: Callable[..., bool] = lambda *_, **__: True, afterwards: bool = False
 ) -> Iterator[None]:
     """Raise :class:`Stop` in place of a method, or right after it, for the calls that ``when`` picks."""
     original = getattr(owner, method)

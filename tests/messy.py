@@ -11,7 +11,9 @@ NAN = float("nan")
 # Days around the edges of the training period, of the first outcome refresh and of the scoring period.
 BUSY_DAYS = [-73, -72, -71, -70, 0, 1, 2, 20, 50, 79, 80, 81, 82, 125, 126, 127, 128, 150, 202, 203, 204, 205]
 
-PAINT_WORDS = "blue Blue GRIS gris grisé bleu bleuté rose_2 dark shiny and et clair mat acier stahl dunkel or été".split()
+PAINT_WORDS = (
+    "blue Blue GRIS gris grisé bleu bleuté rose_2 dark shiny and et clair mat acier stahl dunkel or été"
+).split()
 SPACES = [" ", " ", " ", " ", "  ", "\t", "\u00a0", "\n", "-"]
 OPTION_LISTS = [
     '["gps", "ABS"]',

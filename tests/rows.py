@@ -40,14 +40,18 @@ def snapshot(reference: str, on: int = 0, published: int | None = -1, **columns:
     return row | {"f_status_online": True} | load_day(on) | columns
 
 
-def counter(reference: str | None, on: int | None, total: int | None, loaded: int | None = None, **columns: object) -> dict:
+def counter(
+    reference: str | None, on: int | None, total: int | None, loaded: int | None = None, **columns: object
+) -> dict:
     """A trusted phone-click counter, loaded on its own day."""
     row = {"classified_ref": reference, "date_snapshot": day(on), "nb_occurence_total": total}
-    series = {"event_type": "PHONE_CLICKED", "event_page": "DETAIL", "event_source": "site:web", "completion_quality": "0"}
-    return row | series | load_day((on or 0) if loaded is None else loaded) | columns
+    series = {"event_type": "PHONE_CLICKED", "event_page": "DETAIL", "event_source": "site:web"}
+    return row | series | {"completion_quality": "0"} | load_day((on or 0) if loaded is None else loaded) | columns
 
 
-def contract(dealer: str, product: int | None, start: int | None, end: int | None, price=None, **columns: object) -> dict:
+def contract(
+    dealer: str, product: int | None, start: int | None, end: int | None, price: object = None, **columns: object
+) -> dict:
     """A live line for cars."""
     row = {"ccl_numero": dealer, "pk_produit_id": product, "commande_prix_total": money(price)}
     period = {"commande_date_de_debut": day(start), "commande_date_de_fin": day(end)}

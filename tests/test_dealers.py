@@ -42,7 +42,8 @@ def test_a_line_is_active_on_the_calendar_days_that_it_covers(subscriptions):
     ranges = {"across": (2, 5), "in gap": (3, 4), "open": (1, None), "no start": (None, 5), "reversed": (5, 2)}
     ranges |= {"before": (-9, 0), "after": (8, 99), "overhang": (7, 99)}
     daily = subscriptions([contract(name, PACK_5, *bounds) for name, bounds in ranges.items()]).daily_spend()
-    assert tuples(daily, "ccl_numero", "date_snapshot") == [("across", day(2)), ("across", day(5)), ("overhang", day(7))]
+    expected = [("across", day(2)), ("across", day(5)), ("overhang", day(7))]
+    assert tuples(daily, "ccl_numero", "date_snapshot") == expected
 
 
 def test_an_empty_calendar_covers_nothing(subscriptions):

@@ -30,7 +30,8 @@ def fetch(tables, statement):
 
 def is_near_quantile(value, values, quantile, tolerance):
     ranked, count = sorted(values), len(values)
-    lowest, highest = max(1, floor((quantile - tolerance) * count)), min(count, ceil((quantile + tolerance) * count) + 1)
+    lowest = max(1, floor((quantile - tolerance) * count))
+    highest = min(count, ceil((quantile + tolerance) * count) + 1)
     return value in ranked[lowest - 1 : highest]
 
 
@@ -48,9 +49,10 @@ def test_listing_reach(spark, tables):
 
 def test_outcome_quantiles(spark, tables):
     lists = "vehicle_category, list(nb_ic), list(nb_listing), list(nb_detail)"
+    statement = f"SELECT {lists} FROM ({leads.OUTCOMES_WITH_ATTRIBUTES_SQL}) GROUP BY ALL"
     groups = {
         (category, metric): values
-        for category, *counts in fetch(tables, f"SELECT {lists} FROM ({leads.OUTCOMES_WITH_ATTRIBUTES_SQL}) GROUP BY ALL")
+        for category, *counts in fetch(tables, statement)
         for metric, values in zip(("lead", "impression", "detail"), counts)
     }
     for category, metric, count, *estimates in leads.approx_outcome_quantiles(spark, tables).collect():
@@ -62,8 +64,9 @@ def test_outcome_quantiles(spark, tables):
 
 def test_asking_price_index(spark, tables):
     trims, models = defaultdict(list), defaultdict(list)
-    names = "lower(vehicle_make), lower(vehicle_model), lower(vehicle_commercial_name), lower(concat(vehicle_trim_level))"
-    for *trim, price in fetch(tables, f"SELECT {names}, price FROM listing_snapshots WHERE f_status_online AND price > 0"):
+    statement = """SELECT lower(vehicle_make), lower(vehicle_model), lower(vehicle_commercial_name),
+        lower(ifnull(vehicle_trim_level, '')), price FROM listing_snapshots WHERE f_status_online AND price > 0"""
+    for *trim, price in fetch(tables, statement):
         if None not in trim:
             trims[tuple(trim)].append(float(price))
             models[tuple(trim[:3])].append(float(price))
@@ -107,7 +110,8 @@ def factors_row_by_row(rows, features, sweeps):
 
 def test_lead_rate_factors(spark, tables):
     features = ["vehicle_make", "motor_type", "zip_prefix"]
-    rows = fetch(tables, f"SELECT {', '.join(features)}, nb_ic FROM ({text.cleaned_sql(leads.OUTCOMES_WITH_ATTRIBUTES_SQL)})")
+    cleaned = text.cleaned_sql(leads.OUTCOMES_WITH_ATTRIBUTES_SQL)
+    rows = fetch(tables, f"SELECT {', '.join(features)}, nb_ic FROM ({cleaned})")
     fitted = leads.lead_rate_factors(spark, tables).collect()
     assert {row[:2]: row[2:] for row in fitted} == factors_row_by_row(rows, features, 10)
 
@@ -115,7 +119,8 @@ def test_lead_rate_factors(spark, tables):
 @pytest.mark.parametrize("targets", [(4, 0, 1, 0, 3), (0, 0, 0, 0, 0)])
 def test_factors_with_null_and_leadless_categories(spark, at_any_size, targets):
     rows = list(zip(("a", "a", None, "dead", None), ("x", None, None, "alone", "x"), targets))
-    fitted = fit_factors(spark.createDataFrame(rows, "make string, area string, leads long"), ["make", "area"], "leads", 2)
+    listings = spark.createDataFrame(rows, "make string, area string, leads long")
+    fitted = fit_factors(listings, ["make", "area"], "leads", 2)
     assert {row[:2]: row[2:] for row in fitted.collect()} == factors_row_by_row(rows, ["make", "area"], 2)
 
 

@@ -65,10 +65,13 @@ def test_list_adjectives(spark, lexicon):
 
 def test_the_latest_load_then_the_highest_id_gives_the_list_price(spark):
     entries = [(9, 0, 100.0), (1, 30, 200.0), (2, 30, float("nan"))]
-    catalogue = [CATALOGUE_NAMES | {"v_version_id": i, "v_specs_price": price} | load_day(on) for i, on, price in entries]
-    listings = [snapshot("known", **VERSION), snapshot("other case", **VERSION | {"vehicle_make": "KAVRIX"})]
+    catalogue = [
+        CATALOGUE_NAMES | {"v_version_id": version, "v_specs_price": price} | load_day(on)
+        for version, on, price in entries
+    ]
+    listings = [snapshot("known", **VERSION), snapshot("upper", **VERSION | {"vehicle_make": "KAVRIX"})]
     priced = with_list_price(frame(spark, "listing_snapshots", listings), frame(spark, "catalogue", catalogue))
-    assert tuples(priced, "reference", "v_version_id", "v_specs_price") == [("known", 2, None), ("other case", None, None)]
+    assert tuples(priced, "reference", "v_version_id", "v_specs_price") == [("known", 2, None), ("upper", None, None)]
 
 
 def test_trim_index(spark, at_any_size):
@@ -107,7 +110,9 @@ def test_scoring_uses_the_saved_lookups_and_both_jobs_export_every_column(spark,
     trained_on = warehouse_with(
         listing_snapshots=[snapshot("A", **shown), snapshot("B", **shown)], event_counters=[counter("A", 1, 6)]
     )
-    to_score = warehouse_with(listing_snapshots=[snapshot("C", vehicle_make="KAVRIX"), snapshot("D", vehicle_make="New")])
+    to_score = warehouse_with(
+        listing_snapshots=[snapshot("C", vehicle_make="KAVRIX"), snapshot("D", vehicle_make="New")]
+    )
     lookups = f"{tmp_path}/lookups"
 
     training = prepare_training_features(trained_on, days(0, 9), f"{tmp_path}/training", lookups)

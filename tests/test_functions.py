@@ -40,7 +40,8 @@ def test_load_days_compare_as_dates_whether_text_or_numbers(spark, kind, spell):
         (2024, 12, 1): False,
         (2023, 1, 31): False,
     }
-    rows = spark.createDataFrame([tuple(map(spell, parts)) for parts in inside], f"year {kind}, month {kind}, day {kind}")
+    spelled = [tuple(map(spell, parts)) for parts in inside]
+    rows = spark.createDataFrame(spelled, f"year {kind}, month {kind}, day {kind}")
     verdicts = rows.select(dates.partition_date(), dates.loaded_during(Period.of("2023-11-30", "2024-02-05")))
     assert dict(verdicts.collect()) == {date(*parts): verdict for parts, verdict in inside.items()}
 
@@ -74,12 +75,13 @@ def test_zip_prefix(check):
 
 
 def test_motor_type_needs_exactly_three_words(check):
-    cases = {"1.6 HDI 110": "HDI", " 2.0 TSX\t\t150\n": "TSX", "1.6 HDI": None, "1.6 HDI 110 FAP": None, "": None}
+    cases = {"1.6 HDI 110": "HDI", " 2.0\u00a0TSX\t\t150\n": "TSX", "1.6 HDI": None, "1.6 HDI 110 FAP": None, "": None}
     check(text.motor_type, cases | {None: None})
 
 
 def test_strip_space_knows_all_white_space(check):
-    check(text.strip_space, {"\t a  b \n": "a  b", " \n": "", f"a{' ' * 200_000}b ": f"a{' ' * 200_000}b"})
+    long_gap = "a" + " " * 200_000 + "b"
+    check(text.strip_space, {"\t\u00a0a  b \u00a0\n": "a  b", " \n": "", long_gap + " ": long_gap})
 
 
 def test_find_colour_takes_the_leftmost_whole_word(check):
@@ -101,17 +103,18 @@ def test_base_colour(check):
 
 
 def test_colour_remainder_cuts_every_occurrence_as_written(check):
-    check(colours.colour_remainder, {"bleu bleuté": "té", "Bleu bleuté": "bleuté", "sable clair": "clair", " mat": "mat"})
+    cases = {"bleu bleuté": "té", "Bleu bleuté": "bleuté", "sable clair": "clair", " mat": "mat"}
+    check(colours.colour_remainder, cases)
 
 
 def test_normalise_options(check):
-    check(options.normalise_options, {"['gps']": "['gps']", "[x": "[]", " [1]": "[]", "[1]\n": "[]", "": "[]", None: "[]"})
+    check(options.normalise_options, {"['gps']": "['gps']"} | dict.fromkeys(["[x", " [1]", "[1]\n", "", None], "[]"))
 
 
 def test_has_options_needs_one_well_formed_list(check):
     filled = ["['gps']", '["a", \'b\']', "[\n1\n]", "[null]", '[""]', "[[]]", '["a [b]"]']
-    others = ["[]", "[ ]", "[gps, abs]", '["gps]', '["a",]', '["a"]]', '["a"],["b"]', '["a"] ["b"]', "[NaN]", "{}", None]
-    check(options.has_options, dict.fromkeys(filled, 1) | dict.fromkeys(others, 0))
+    others = ["[]", "[ ]", "[gps, abs]", '["gps]', '["a",]', '["a"]]', '["a"],["b"]', '["a"] ["b"]', "[NaN]", "{}"]
+    check(options.has_options, dict.fromkeys(filled, 1) | dict.fromkeys([*others, None], 0))
 
 
 def test_option_names_are_the_distinct_string_elements(check):

@@ -33,7 +33,8 @@ def test_the_cohort_is_chosen_by_load_day(spark):
         snapshot("last day", on=5, published=4),
     ]
     cohort = new_listings(frame(spark, "listing_snapshots", snapshots), days(0, 5))
-    assert tuples(cohort, "reference", "date_snapshot") == [("daily", day(1)), ("lagging", day(-2)), ("last day", day(5))]
+    expected = [("daily", day(1)), ("lagging", day(-2)), ("last day", day(5))]
+    assert tuples(cohort, "reference", "date_snapshot") == expected
     assert len(cohort.columns) == 54
 
 
@@ -51,8 +52,8 @@ def test_a_null_quality_is_trusted_but_a_null_source_is_not(spark):
     rows = frame(spark, "event_counters", counters)
     kept = [("quality -1",), ("quality None",), ("source PARTNER:WEB",)]
     assert tuples(metric_events(rows, LEAD, days(0, 0), Marketplace()), "classified_ref") == kept
-    open_market = Marketplace(excluded_sources=())
-    assert tuples(metric_events(rows, LEAD, days(0, 0), open_market), "classified_ref") == [*kept, ("source partner:web",)]
+    with_partners = metric_events(rows, LEAD, days(0, 0), Marketplace(excluded_sources=()))
+    assert tuples(with_partners, "classified_ref") == [*kept, ("source partner:web",)]
 
 
 def test_only_the_last_day_in_the_window_counts(spark):
@@ -89,7 +90,7 @@ def test_reports_count_a_listing_once_with_its_full_window(warehouse_with, at_an
 
 
 def test_increments_follow_corrections_and_resets(spark):
-    counters = [counter("L", 1, 5), counter("L", 1, 5), counter("L", 4, 9), counter("L", 4, 7, loaded=6), counter("L", 9, 2)]
+    counters = [*[counter("L", 1, 5)] * 2, counter("L", 4, 9), counter("L", 4, 7, loaded=6), counter("L", 9, 2)]
     increments = daily_increments(frame(spark, "event_counters", counters))
     assert tuples(increments, "event_date", "running_total", "increment") == [
         (day(1), 5, 5),

@@ -48,7 +48,7 @@ class TestTables:
         assert (tuples(table.read()), table.notes()) == ([("a", 1)], {"version": 1})
 
     def test_a_reader_keeps_its_version(self, spark, pairs, tmp_path):
-        table = Table(spark, str(tmp_path))
+        table = Table(spark, f"{tmp_path}/with space")
         earlier = table.replace(pairs(("a", 1)))
         assert tuples(table.replace(pairs())) == []
         assert tuples(earlier) == [("a", 1)]
@@ -89,10 +89,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
 
 class TestCsv:
     # Deliberately awkward texts, made up for the test.
-    TEXTS = ['a,"b"', "line\nbreak", "a\r\nb", "\r", " outer\t", "back\\", '\\"', '"', "#x", "null", "é🚗", "x" * 300_000]
+    TEXTS = ['a,"b"', "line\nbreak", "a\r\nb", "\r", " outer\t", "back\\", '\\"', '"', "#x", "null", "é🚗"]
 
     def test_free_text_survives_and_the_earlier_export_does_not(self, spark, tmp_path):
-        rows = [(number, None, text, money("-0.01")) for number, text in enumerate(self.TEXTS)]
+        rows = [(number, None, text, money("-0.01")) for number, text in enumerate([*self.TEXTS, "x" * 300_000])]
         write_csv(spark.createDataFrame([(99, 1, "earlier", None)], VEHICLES), str(tmp_path))
         write_csv(spark.createDataFrame([*rows, (50, 0, "", None)], VEHICLES), str(tmp_path))
         assert tuples(read_csv(spark, str(tmp_path), VEHICLES)) == [*rows, (50, 0, None, None)]
@@ -172,7 +172,8 @@ def test_catalog_tables_are_appended_to_by_name_and_can_serve_as_a_warehouse(spa
 class TestDatabase:
     def test_no_way_of_dividing_the_read_loses_or_doubles_a_row(self, spark):
         lines = [contract(f"é{number}", number % 7 or None, number * 9 or None, 3, "-0.01") for number in range(20)]
-        rows = frame(spark, "contracts", [*lines, lines[0], contract("", None, None, None, ccl_type_de_bien="x" * 40_000)])
+        odd_line = contract("", None, None, None, ccl_type_de_bien="x" * 40_000)
+        rows = frame(spark, "contracts", [*lines, lines[0], odd_line])
         with in_process_database(spark) as database:
             write_table(rows, database, "lines")
             for split_on in (None, '"pk_produit_id"', '"commande_date_de_debut"', '"commande_quantity"'):
@@ -191,7 +192,8 @@ class TestPublishing:
         paths = f"{tmp_path}/store", f"{tmp_path}/rejects"
         publish_items(frame(spark, "prediction_items", [item(1, "a", 0), item(2, "b", 0)]), *paths)
         valid = [item(3, "b", 2, model=None), item(4, "b", 1), item(5, "c", 1), item(6, "c", 1)]
-        batch = frame(spark, "prediction_items", [*valid, item(7, "a", 3, "2,5"), item(8, "", 3), item(9, None, 3, None)])
+        invalid = [item(7, "a", 3, "2,5"), item(8, "", 3), item(9, None, 3, None)]
+        batch = frame(spark, "prediction_items", valid + invalid)
 
         published = publish_items(batch, *paths)
         assert tuples(published, "reference", "put_id", "model_name", "outcome") == [
@@ -205,7 +207,8 @@ class TestPublishing:
 
     def test_a_failed_push_raises_and_can_be_repeated(self, spark, tmp_path):
         store = FolderStore(spark, f"{tmp_path}/item store", "reference")
-        push_newest_items(frame(spark, "prediction_items", [item(1, "a", 0, "1"), item(2, "b", 0, "2")]), store.writer())
+        earlier = frame(spark, "prediction_items", [item(1, "a", 0, "1"), item(2, "b", 0, "2")])
+        push_newest_items(earlier, store.writer())
         open_writer = store.writer()
 
         @contextmanager

@@ -18,15 +18,16 @@ from forecourt.plans.publishing import publish_items
 from forecourt.plans.training import Trainer, cascade_paths
 from forecourt.queries import streams
 from forecourt.queries.standard import TRAINING
+from forecourt.sources.daily_folders import load_days
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
-from forecourt.streaming import counters, listings, predictions
+from forecourt.streaming import counters, feeds, listings, predictions
 from forecourt.streaming.feeds import catch_up, watch_folder
 from tests.comparing import assert_matches_sql
 from tests.failures import stopping
 from tests.messy import messy_tables
-from tests.rows import as_arrow, frame, item, tuples, write_tables
+from tests.rows import as_arrow, counter, day, frame, item, tuples, write_tables
 
 ROWS = messy_tables(seed=3)
 
@@ -84,10 +85,20 @@ def test_outcomes(warehouse, stream_with_crashes):
 
 
 def test_prediction_items(warehouse, stream_with_crashes, tmp_path):
-    store = stream_with_crashes("prediction_items", partial(predictions.apply_items, rejects_path=f"{tmp_path}/rejects"))
+    job = partial(predictions.apply_items, rejects_path=f"{tmp_path}/rejects")
+    store = stream_with_crashes("prediction_items", job)
     assert_matches_sql(store, streams.STREAM_PREDICTION_UPSERTS_SQL, warehouse.location)
 
 
+def test_a_table_in_daily_folders_is_streamed_where_it_lies(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    reports = frame(spark, "event_counters", [counter("L", on, 10 - on) for on in range(7)])
+    load_days(reports, warehouse.address("event_counters"))
+    with stopping(feeds, "scratch_path"):
+        latest = streams.stream_latest_counters(spark, warehouse.location)
+    assert tuples(latest, "event_date", "partition_date", "running_total") == [(day(6), day(6), 4)]
+
+
 def test_a_late_item_does_not_overwrite_a_published_one_and_rejects_are_kept_once(spark, stream_with_crashes, tmp_path):
     publish_items(frame(spark, "prediction_items", [item(1, "a", 5)]), f"{tmp_path}/table", f"{tmp_path}/none")
     arriving = [item(2, "a", 4), item(3, "b", 1), *[item(4, "b", 9, "error")] * 4]
