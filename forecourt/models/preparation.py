@@ -6,11 +6,12 @@ cannot forget or alter it. It never drops a row.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VECTOR = "_vector"
@@ -21,8 +22,8 @@ _MISSING = -1e30
 # A category's mean label is drawn towards the overall mean as if it had this many more average rows.
 _PRIOR_ROWS = 20
 
-# The most categories per feature that a model remembers. Rarer ones get the overall mean, like unseen ones.
-_VOCABULARY = 2048
+# Categories are hashed into this many slots per feature, so a model has one size however many there are.
+_SLOTS = 8192
 
 # Identifiers and outcomes: a model that saw them would look perfect and forecast nothing.
 _NEVER_FEATURES = frozenset(
@@ -68,11 +69,10 @@ def fit_preparation(examples: DataFrame, features: FeatureSet, label: str, mean_
     A category, in whatever case, becomes the smoothed mean label of its rows. Ordered like that it
     overfits less than a nominal feature, and the number of bins need not grow with the vocabulary.
     """
-    known = _category_means(examples, features.categories, label, mean_label)
     entries = {}
-    for name in features.categories:
-        means = ", ".join(f"{code}L, {mean!r}D" for code, mean in known[name])
-        entries[name] = f"coalesce(try_element_at(map({means}), {_category_code(name)}), {mean_label!r}D)"
+    for name, means in _slot_means(examples, features.categories, label, mean_label).items():
+        table = f"from_json('{json.dumps(means, separators=(',', ':'))}', 'array<double>')"
+        entries[name] = f"coalesce(get({table}, {_slot(name)}), {mean_label!r}D)"
     for name in features.numbers:
         number = f"CAST(`{name}` AS DOUBLE)"
         entries[name] = f"CASE WHEN abs({number}) < {-_MISSING!r}D THEN {number} ELSE {_MISSING!r}D END"
@@ -84,26 +84,19 @@ def fit_preparation(examples: DataFrame, features: FeatureSet, label: str, mean_
     ]
 
 
-def _category_code(name: str) -> str:
-    """Categories are remembered by hash, so no text from the data ends up in a SQL statement."""
-    return f"xxhash64(lower(`{name}`))"
+def _slot(name: str) -> str:
+    """A missing category is one of its own. It equals the empty text, which is what CSV makes of it."""
+    return f"pmod(hash(lower(coalesce(`{name}`, ''))), {_SLOTS})"
 
 
-def _category_means(
+def _slot_means(
     examples: DataFrame, categories: tuple[str, ...], label: str, mean_label: float
-) -> dict[str, list[tuple[int, float]]]:
-    """Per feature, the code and smoothed mean label of its categories, the most frequent first."""
-    if not categories:
-        return {}
-    codes = [F.expr(_category_code(name)).alias(name) for name in categories]
-    smoothed = (F.sum(label) + _PRIOR_ROWS * mean_label) / (F.count("*") + _PRIOR_ROWS)
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("rows"), "code")
-    vocabulary = (
-        examples.unpivot([label], codes, "feature", "code")
-        .groupBy("feature", "code")
-        .agg(F.count("*").alias("rows"), smoothed.alias("mean"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= _VOCABULARY)
-        .collect()
-    )
-    return {name: [(row.code, row.mean) for row in vocabulary if row.feature == name] for name in categories}
+) -> dict[str, list[float | None]]:
+    """Per feature, the smoothed mean label of each slot; ``None`` for those that no example falls into."""
+    means = {name: [None] * _SLOTS for name in categories}
+    if categories:
+        slots = examples.unpivot([label], [F.expr(_slot(name)).alias(name) for name in categories], "feature", "slot")
+        smoothed = (F.sum(label) + _PRIOR_ROWS * mean_label) / (F.count("*") + _PRIOR_ROWS)
+        for feature, slot, mean in slots.groupBy("feature", "slot").agg(smoothed).collect():
+            means[feature][slot] = mean
+    return means

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.missing import or_zero
 from forecourt.functions.text import first_token, words
 from forecourt.operators.joins import Lookup, attach
+from forecourt.sources.scratch import reusable
 
 # The languages whose adjectives are looked for, in order of preference.
 LANGUAGES = ("fr", "en")
@@ -18,29 +20,36 @@ ADJECTIVE_ENDINGS = "é ée és ées ant ante ants antes eux euse euses if ive i
 def tag_words(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
     """Add ``tagged``: the words of ``column`` in order, each with the (lang, pos_tag) pairs that it has.
 
-    The rows of ``texts`` must be distinct. Words travel under a digest of their row rather than with
-    its text, so the shuffle grows with the length of a text and not with its square.
+    The rows of ``texts`` must be distinct. A row travels with its first word only, and the others carry
+    its digest, so the shuffle grows with the length of a text and not with its square.
     """
     tags = F.collect_set(F.struct("lang", "pos_tag")).alias("tags")
     entries = lexicon.groupBy(F.col("word").alias("entry")).agg(tags)
-    keyed = texts.withColumn("_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    split = keyed.select("_digest", F.posexplode(words(F.col(column))).alias("position", "word"))
-    known = attach(split.withColumn("entry", F.lower("word")), Lookup(entries, ["entry"]))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word", "tags")))
-    return keyed.join(known.groupBy("_digest").agg(in_order.alias("tagged")), "_digest", "left").drop("_digest")
+    split = (
+        texts.select(F.struct("*").alias("row"))
+        .withColumn("digest", F.unhex(F.sha2(F.to_json("row"), 256)))
+        .select("*", F.posexplode_outer(words(F.col("row")[column])).alias("position", "word"))
+        .withColumns({"row": F.when(or_zero("position") == 0, F.col("row")), "entry": F.lower("word")})
+    )
+    tagged_word = F.when(F.col("word").isNotNull(), F.struct("position", "word", "tags"))
+    return (
+        attach(split, Lookup(entries, ["entry"]))
+        .groupBy("digest")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sort_array(F.collect_list(tagged_word)).alias("tagged"))
+        .select("row.*", "tagged")
+    )
 
 
 def best_known_language(tagged: Column) -> Column:
     """The language whose lexicon knows most of the words; ties, even at zero, go to French, then English."""
-    preferred = F.lit(list(LANGUAGES))
-    votes = F.flatten(F.array_compact(F.transform(tagged, lambda word: F.array_distinct(word["tags"]["lang"]))))
+    knowing = F.flatten(F.array_compact(tagged["tags"]))["lang"]
+    candidates = F.array_union(F.lit(list(LANGUAGES)), F.sort_array(knowing))
 
     def standing(language: Column, preference: Column) -> Column:
         known = F.size(F.filter(tagged, lambda word: F.array_contains(word["tags"]["lang"], language)))
         return F.struct(known.alias("known"), (-preference).alias("preference"), language.alias("lang"))
 
-    winner = F.array_max(F.transform(F.array_union(preferred, F.sort_array(votes)), standing))
-    return F.coalesce(winner["lang"], F.lit(LANGUAGES[0]))
+    return F.array_max(F.transform(candidates, standing))["lang"]
 
 
 def adjectives(text: Column, tagged: Column, language: Column) -> Column:
@@ -65,8 +74,15 @@ def adjectives(text: Column, tagged: Column, language: Column) -> Column:
 
 
 def list_adjectives(phrases: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per hit in each non-null ``phrase``, read in its own ``lang``: id, ``hit_no`` and ``adjective``."""
-    texts = phrases.where(F.col("phrase").isNotNull()).select("phrase_id", "phrase", "lang")
-    hits = adjectives(F.col("phrase"), F.col("tagged"), F.col("lang"))
-    found = tag_words(texts, "phrase", lexicon).select("phrase_id", F.posexplode(hits).alias("position", "adjective"))
-    return found.select("phrase_id", (F.col("position") + 1).alias("hit_no"), "adjective")
+    """One row per hit in each non-null ``phrase``, read in its own ``lang``: id, ``hit_no`` and ``adjective``.
+
+    Equal phrases are common, so each is read once and its hits are joined back.
+    """
+    texts = phrases.where(F.col("phrase").isNotNull()).fillna({"lang": ""})
+    tagged = tag_words(reusable(texts.select("phrase", "lang").distinct(), "phrases"), "phrase", lexicon)
+    read = tagged.select("phrase", "lang", adjectives(F.col("phrase"), F.col("tagged"), F.col("lang")).alias("hits"))
+    return (
+        attach(texts, Lookup(read, ["phrase", "lang"]))
+        .select("phrase_id", F.posexplode("hits").alias("position", "adjective"))
+        .select("phrase_id", (F.col("position") + 1).alias("hit_no"), "adjective")
+    )

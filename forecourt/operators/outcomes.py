@@ -100,7 +100,9 @@ def advance_tallies(tallies: DataFrame, events: DataFrame, days: int = HORIZON_D
     order in which events arrive does not matter.
     """
     figures = [name for metric in METRICS for name in (metric.outcome, reported_on(metric))]
-    both = listing_tallies(tallies.withColumnsRenamed({name: f"old_{name}" for name in figures}), events, days=days)
+    mentioned = events.select(F.col("classified_ref").alias("reference")).distinct()
+    touched = tallies.join(mentioned, "reference", "left_semi")
+    both = listing_tallies(touched.withColumnsRenamed({name: f"old_{name}" for name in figures}), events, days=days)
 
     merged = {}
     for metric in METRICS:

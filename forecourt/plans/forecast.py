@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import Period
 from forecourt.models.boosting import Boosting
@@ -19,6 +19,8 @@ from forecourt.plans.publishing import prediction_store
 from forecourt.plans.runs import Run
 from forecourt.plans.training import Trainer, cascade_paths
 from forecourt.session import side_by_side
+from forecourt.sources.csv_files import read_csv_columns
+from forecourt.sources.schemas import BIGINT, DOUBLE, TEXT, declare
 from forecourt.sources.warehouse import Warehouse
 
 FORECAST_FEATURES = FeatureSet(
@@ -59,11 +61,25 @@ def forecast_leads(
         return derive_features(listings, warehouse)
 
     cascade, unscored = side_by_side(spark, train, build_unscored)
-    scored = cascade.score(FittedLookups.load(spark, lookups_path).apply(unscored))
+    features = FittedLookups.load(spark, lookups_path).apply(unscored)
+    published = publish_forecasts(features, cascade, f"{folder}/predictions")
+    run.finish()
+    return published
+
 
-    # Several option records or tiers give a listing several rows; its most hopeful forecast is published.
-    forecasts = scored.select("reference", "lead_probability", "route", "final_prediction")
-    store = prediction_store(spark, f"{folder}/predictions")
+def publish_forecasts(features: DataFrame, cascade: Cascade, store_path: str) -> DataFrame:
+    """Score prepared feature rows, upsert one forecast per listing and return the keyed table.
+
+    Several option records or tiers give a listing several rows; its highest forecast is the one published.
+    """
+    forecasts = cascade.score(features).select("reference", "lead_probability", "route", "final_prediction")
+    store = prediction_store(features.sparkSession, store_path)
     store.upsert(greatest_per_key(forecasts, store.keys, ["final_prediction", "lead_probability"]), check_keys=False)
-    run.finish()
     return store.read()
+
+
+def read_exported_features(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
+    """What the models need of a CSV export of training (``labelled``) or scoring features."""
+    texts = dict.fromkeys(("reference", *FORECAST_FEATURES.categories), TEXT)
+    label = {"nb_ic": BIGINT} if labelled else {}
+    return read_csv_columns(spark, path, declare(**texts, **dict.fromkeys(FORECAST_FEATURES.numbers, DOUBLE), **label))

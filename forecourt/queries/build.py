@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.config import Period
+from forecourt.config import Marketplace, Period
 from forecourt.operators.cohort import new_listings, preview
+from forecourt.operators.dealers import CANCELLED_REASONS, PACK_FAMILIES, PAY_PER_AD_FAMILY, TIER_LABELS
 from forecourt.plans import listing_tables, stages
-from forecourt.queries.standard import LOAD_DAY_SQL, SCORING, TRAINING, loaded_during_sql
+from forecourt.queries.standard import LOAD_DAY_SQL, SCORING, TRAINING, list_sql, loaded_during_sql
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
@@ -156,20 +157,19 @@ def dealer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage(spark, data_dir, "dealer_spend")
 
 
-BILLED_LINES_SQL = """
+_TIER_CASES_SQL = " ".join(
+    f"WHEN product_label IN {list_sql(labels)} THEN '{tier}'" for tier, labels in TIER_LABELS.items()
+)
+
+BILLED_LINES_SQL = f"""
 SELECT *, commande_date_de_debut AS starts, commande_date_de_fin AS ends, product_famille_de_produit AS family,
-    family IN ('Pack Annonces', 'PAI', 'Tarif', 'Pack Petits Prix', 'Vitrine') AS is_pack,
-    family = 'Tarif Petits Prix' AS is_per_ad,
+    family IN {list_sql(PACK_FAMILIES)} AS is_pack, family = '{PAY_PER_AD_FAMILY}' AS is_per_ad,
     if(ccl_type_de_bien = 'MOTO', 'Pack MOTO', ifnull(produit_type_vitrine, produit_nom)) AS product_label,
-    CASE WHEN product_label = 'FULL STOCK' THEN 'MOTO'
-         WHEN product_label SIMILAR TO 'Forfait (7|20|50|supérieur à 50) annonces Internet' THEN 'FAI'
-         WHEN product_label SIMILAR TO '(Forfait 2|Pack [258]) annonces' THEN 'FA'
-         WHEN product_label = 'Tarif Petits Prix' THEN 'PETITS PRIX'
-         ELSE product_label END AS niveau_pack
+    CASE {_TIER_CASES_SQL} ELSE product_label END AS niveau_pack
 FROM contracts JOIN products USING (pk_produit_id)
-WHERE commande_site_label = 'main'
-  AND ifnull(commande_motif_de_fermeture, '') NOT IN ('Annulation de commande', 'Annulation de la commande', 'Erreur')
-  AND (is_pack OR is_per_ad OR family IN ('Option de visibilité', 'Call Tracking', 'Livraison', 'Diffusion'))"""
+WHERE commande_site_label = '{Marketplace.site_label}'
+  AND ifnull(commande_motif_de_fermeture, '') NOT IN {list_sql(CANCELLED_REASONS)}
+  AND (is_pack OR is_per_ad OR family IN {list_sql(Marketplace.add_on_families)})"""
 
 
 def calendar_sql(period: Period) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from forecourt.config import Period
@@ -22,3 +24,8 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 def loaded_during_sql(period: Period) -> str:
     """The SQL condition that a row was loaded during ``period``."""
     return f"{LOAD_DAY_SQL} BETWEEN DATE '{period.start}' AND DATE '{period.end}'"
+
+
+def list_sql(texts: Iterable[str]) -> str:
+    """A SQL list of texts."""
+    return "[" + ", ".join("'" + text.replace("'", "''") + "'" for text in texts) + "]"

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.functions.colours import FRENCH_COLOURS
 from forecourt.models.language import LanguageDetector
 from forecourt.operators import row_features
-from forecourt.operators.adjectives import list_adjectives
+from forecourt.operators.adjectives import ADJECTIVE_ENDINGS, list_adjectives
 from forecourt.operators.paints import split_paints
+from forecourt.queries.standard import list_sql
 from forecourt.sources.schemas import LISTING, TEXT
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
@@ -96,7 +98,7 @@ def _adjectives_sql(phrases_sql: str) -> str:
         LEFT JOIN word_tags ON word_tags.word = lower(written) AND word_tags.lang = split.lang),
     hits AS (
         SELECT phrase_id, place, written AS adjective FROM tagged
-        WHERE pos_tag = 'ADJ' OR regexp_matches(written, '(ée?s?|ante?s?|eux|euses?|ifs?|ives?)$')
+        WHERE pos_tag = 'ADJ' OR regexp_matches(written, '({"|".join(ADJECTIVE_ENDINGS)})$')
         UNION
         SELECT a.phrase_id, a.place, concat_ws(' ', a.written, b.written, c.written) FROM tagged a
         JOIN tagged b ON b.phrase_id = a.phrase_id AND b.place = a.place + 1
@@ -120,9 +122,9 @@ def paints_sql(listings_sql: str) -> str:
     """The colour and adjective of each distinct paint name among some listings."""
     return rf"""
     WITH dictionary AS (
-        SELECT unnest(string_split(synonyms, '/')) AS colour_word, string_split(synonyms, '/')[-1] AS french
-        FROM unnest(['blue/bleu', 'red/rouge', 'green/vert', 'yellow/jaune', 'orange', 'purple/violet', 'pink/rose',
-                     'gray/grey/gris', 'black/noir', 'white/blanc', 'brown/marron']) groups(synonyms)),
+        SELECT unnest([english, french]) AS colour_word, french
+        FROM (SELECT unnest({list_sql(FRENCH_COLOURS)}) AS english,
+                     unnest({list_sql(FRENCH_COLOURS.values())}) AS french)),
     paints AS (SELECT DISTINCT vehicle_external_color AS paint FROM ({listings_sql})),
     runs AS (
         SELECT paint, unnest(found) AS run, generate_subscripts(found, 1) AS place

@@ -97,10 +97,11 @@ def price_change_response(warehouse: Warehouse, days: int = 7) -> DataFrame:
         .withColumn("day_no", F.unix_date("change_date"))
     )
     by_day = Window.partitionBy("reference").orderBy("day_no")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return timeline.select(
         "reference",
         "change_date",
-        F.last("new_price", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("old_price"),
+        F.last("new_price", ignorenulls=True).over(earlier_days).alias("old_price"),
         "new_price",
         or_zero(F.sum("leads").over(by_day.rangeBetween(-days, -1))).alias("leads_before"),
         or_zero(F.sum("leads").over(by_day.rangeBetween(0, days - 1))).alias("leads_after"),

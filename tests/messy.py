@@ -49,7 +49,7 @@ LINE_EDITS = [
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for the input tables that keep only the tables' stated promises."""
+    """Rows for the input tables, sound in nothing but their keys and load days."""
     random = Random(seed)
 
     def pick(*choices: object) -> object:
