@@ -11,6 +11,7 @@ from forecourt.config import Marketplace
 from forecourt.operators.calendar import Calendar
 from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.keyed import first_with_ties
+from forecourt.session import shuffle_partitions
 
 # Product families: packs carry a tier, and with pay-per-ad lines they make up a dealer's base plan.
 PACK_FAMILIES = ("Pack Annonces", "PAI", "Tarif", "Pack Petits Prix", "Vitrine")
@@ -36,6 +37,9 @@ TIER_LABELS = {
 START, END = "commande_date_de_debut", "commande_date_de_fin"
 SPEND_FIGURES = ["nb_place_parking", "selection_pack", "total_price", "total_price_hors_option"]
 
+# The amounts behind those figures, and how the amounts of lines that are active together combine.
+_AMOUNTS = {"plan_slots": F.max, "single_ads": F.sum, "has_pack": F.max, "price": F.sum, "base_price": F.sum}
+
 
 def is_cancelled() -> Column:
     """Whether a contract line was cancelled; null where it has no closing reason."""
@@ -79,20 +83,24 @@ def first_day_tiers(packs: DataFrame, calendar: Calendar) -> DataFrame:
 
 def first_day_spend(billed: DataFrame, calendar: Calendar) -> DataFrame:
     """Each dealer's slots, pack flag and spend on the first calendar day on which it is billed."""
-    starts = calendar.place(billed, START, END).groupBy("ccl_numero", "first_position").agg(*_spend_figures())
-    return starts.groupBy("ccl_numero").agg(
+    starts = _merge_amounts(calendar.place(_with_amounts(billed), START, END), "first_position")
+    first = starts.groupBy("ccl_numero").agg(
         calendar.date_at(F.min("first_position")).alias("date_snapshot"),
-        *(F.min_by(figure, "first_position").alias(figure) for figure in SPEND_FIGURES),
+        *(F.min_by(amount, "first_position").alias(amount) for amount in _AMOUNTS),
     )
+    return _spend_figures(first)
 
 
 def daily_spend(billed: DataFrame, calendar: Calendar) -> DataFrame:
     """The same figures for every calendar day on which a dealer is billed.
 
-    Lines are expanded to days and summed again inside the task that reads them, before the shuffle.
+    Lines with the same first and last day are merged, after which the calendar bounds what is left of
+    even the largest dealer. Each dealer is then expanded to days within one task, so no day is shuffled.
     """
-    active = calendar.expand(calendar.place(billed, START, END))
-    return active.groupBy("ccl_numero", "date_snapshot").agg(*_spend_figures())
+    spans = _merge_amounts(calendar.place(_with_amounts(billed), START, END), "first_position", "last_position")
+    # Without a number, Spark would merge these small partitions just before they grow a hundredfold.
+    by_dealer = spans.repartition(shuffle_partitions(spans.sparkSession), "ccl_numero")
+    return _spend_figures(_merge_amounts(calendar.expand(by_dealer), "date_snapshot"))
 
 
 def tier_history(packs: DataFrame, calendar: Calendar) -> DataFrame:
@@ -121,14 +129,31 @@ def tier_history(packs: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def _spend_figures() -> list[Column]:
-    """The aggregates over the lines that are active together. Prices are whole, not prorated."""
+def _with_amounts(billed: DataFrame) -> DataFrame:
+    """Add what each line contributes to its dealer's figures. Prices are whole, not prorated."""
     family, price = F.col("product_famille_de_produit"), F.col("commande_prix_total")
-    plan_slots = F.max("commande_volume_forfait")
-    single_ads = F.sum(F.when(family == PAY_PER_AD_FAMILY, F.col("commande_quantity")).otherwise(0))
-    return [
-        F.when(plan_slots > 0, plan_slots).otherwise(single_ads).alias("nb_place_parking"),
-        F.bool_or(family.isin(*PACK_FAMILIES)).cast("int").alias("selection_pack"),
-        F.sum(price).alias("total_price"),
-        F.sum(F.when(family.isin(*BASE_FAMILIES), price)).alias("total_price_hors_option"),
-    ]
+    return billed.withColumns(
+        {
+            "plan_slots": F.col("commande_volume_forfait"),
+            "single_ads": F.when(family == PAY_PER_AD_FAMILY, F.col("commande_quantity")).otherwise(0),
+            "has_pack": family.isin(*PACK_FAMILIES),
+            "price": price,
+            "base_price": F.when(family.isin(*BASE_FAMILIES), price),
+        }
+    )
+
+
+def _merge_amounts(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy("ccl_numero", *keys).agg(*(merge(name).alias(name) for name, merge in _AMOUNTS.items()))
+
+
+def _spend_figures(dealer_days: DataFrame) -> DataFrame:
+    slots = F.when(F.col("plan_slots") > 0, F.col("plan_slots")).otherwise(F.col("single_ads"))
+    return dealer_days.select(
+        "ccl_numero",
+        "date_snapshot",
+        slots.alias("nb_place_parking"),
+        F.col("has_pack").cast("int").alias("selection_pack"),
+        F.col("price").cast("decimal(28,2)").alias("total_price"),
+        F.col("base_price").cast("decimal(28,2)").alias("total_price_hors_option"),
+    )

@@ -101,6 +101,11 @@ def series_reports(counters: DataFrame) -> DataFrame:
     return usable.select(*SERIES, F.col("date_snapshot").alias("event_date"), report.alias("report"))
 
 
+def daily_reports(reports: DataFrame) -> DataFrame:
+    """One report per series and event date: a later load corrects an earlier one, and copies count once."""
+    return reports.groupBy(*SERIES, "event_date").agg(F.max("report").alias("report"))
+
+
 def current_values(reports: DataFrame) -> DataFrame:
     """Each series' last report: latest event date, then latest load, then largest total. Works on streams too."""
     last = reports.groupBy(*SERIES).agg(F.max("report").alias("report"))
@@ -112,10 +117,10 @@ def current_values(reports: DataFrame) -> DataFrame:
 def daily_increments(counters: DataFrame) -> DataFrame:
     """Each series' total per reported day and its change since the report before, which can be summed.
 
-    A later load corrects an earlier one. Resets show as negative increments.
+    Resets show as negative increments.
     """
-    corrected = packed_total(F.max("report")).alias("running_total")
-    days = series_reports(counters).groupBy(*SERIES, "event_date").agg(corrected)
+    total = packed_total(F.col("report")).alias("running_total")
+    days = daily_reports(series_reports(counters)).select(*SERIES, "event_date", total)
     # A series now has one row per day, however often it was reported. Leading with a hash spares the
     # sort from comparing listing ids, which all begin alike.
     history = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("event_date")

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.session import side_by_side
+from forecourt.session import shuffle_partitions, side_by_side
 from forecourt.sources.scratch import materialise, reusable
-from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_scan
+from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_scan, is_unshuffled_scan
 
 
 @dataclass(frozen=True)
@@ -51,21 +50,27 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
     A lookup of unknown size is stored first, to measure it. If it is under the session's broadcast
     threshold, Spark broadcasts it and the rows stay where they are. Otherwise the key columns of
-    ``rows`` are read once more to find the hot keys, so pass rows that are cheap to read again (see
-    ``scratch.reusable``).
+    ``rows`` are read once more to find the hot keys, and those are salted.
     """
-    row_count = cache(rows.count)
+    measured = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
+    needs_shuffle = [not is_broadcastable(lookup.table) for lookup in measured]
     joined = rows
-    for lookup in side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups)):
+    if any(needs_shuffle):
+        # Salts come from a row's place in its stored file. That separates even identical rows and,
+        # unlike a random salt or a place after a shuffle, is the same when a lost task is run again.
+        rows = rows if is_unshuffled_scan(rows) else materialise(rows)
+        joined, row_count = rows.withColumn("_place", F.monotonically_increasing_id()), rows.count()
+
+    for lookup, shuffles in zip(measured, needs_shuffle):
         table, keys = lookup.table, list(lookup.keys)
-        if not is_broadcastable(table):
-            if lookup.may_flood:
-                joined, table = _divide_entries(joined, table, lookup.keys)
-                keys.append("_part")
-            joined, table = _spread_rows(joined, table, lookup.keys, hot_keys(rows, lookup.keys, row_count()))
+        if shuffles and lookup.may_flood:
+            joined, table = _divide_entries(joined, table, lookup.keys)
+            keys.append("_part")
+        if shuffles:
+            joined, table = _spread_rows(joined, table, lookup.keys, hot_keys(rows, lookup.keys, row_count))
             keys.append("_salt")
         joined = _left_join(joined, table, keys, lookup.condition).drop("_part", "_salt")
-    return joined
+    return joined.drop("_place")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -88,18 +93,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     Fewer keys than there are shuffle partitions can exceed that share, and their ways add up to less
     than twice that number. The result is therefore safe to broadcast, whatever the size of the rows.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.ceil(F.count("*") * tasks / max(row_count, 1)).cast("int")
+    ways = F.ceil(F.count("*") * shuffle_partitions(rows.sparkSession) / max(row_count, 1)).cast("int")
     return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
 def _spread_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value.
-
-    The salt comes from the partition number. That separates even identical rows and, unlike a random
-    salt, comes out the same when a lost task is run again.
-    """
-    spread = _with_ways(rows, keys, hot).withColumn("_salt", F.pmod(F.spark_partition_id(), "_ways"))
+    """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value."""
+    spread = _with_ways(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64("_place"), "_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
     return spread.drop("_ways"), _with_ways(table, keys, hot).withColumn("_salt", every_salt).drop("_ways")
 

@@ -45,7 +45,7 @@ def catalogue_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _priced_publications(warehouse: Warehouse) -> DataFrame:
     listings = publications(new_listings(warehouse["listing_snapshots"], TRAINING), [*VERSION_NAMES, TRIM])
-    return with_list_price(reusable(listings, "publications"), warehouse["catalogue"])
+    return with_list_price(listings, warehouse["catalogue"])
 
 
 LIST_PRICE_SQL = "if(isnan(v_specs_price), NULL, v_specs_price) AS v_specs_price"

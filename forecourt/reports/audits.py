@@ -78,7 +78,7 @@ def fanout_audit(warehouse: Warehouse, period: Period) -> DataFrame:
     options = option_records(warehouse["vehicles"]).groupBy("vehicle_id").agg(F.count("*").alias("option_rows"))
     tiers = Subscriptions.during(warehouse, period).first_day_tiers()
     matched = attach(
-        reusable(copies, "copies"),
+        copies,
         Lookup(options, ["vehicle_id"]),
         Lookup(tiers.groupBy("ccl_numero").agg(F.count("*").alias("tier_rows")), ["ccl_numero"]),
     ).fillna({"option_rows": 0, "tier_rows": 0})

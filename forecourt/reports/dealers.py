@@ -14,7 +14,7 @@ from forecourt.operators.dealers import END, SPEND_FIGURES, START, billed_lines
 from forecourt.operators.events import LEAD
 from forecourt.operators.joins import Lookup, attach, with_group_aggregates
 from forecourt.plans.listing_tables import Subscriptions, listing_outcomes
-from forecourt.sources.scratch import materialise, reusable
+from forecourt.sources.scratch import materialise
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def subscription_on_listing_day(warehouse: Warehouse, period: Period) -> DataFra
     cohort = new_listings(warehouse["listing_snapshots"], period).withColumn("ccl_numero", dealer_key())
     figures = F.struct(*SPEND_FIGURES)
     matched = attach(
-        reusable(publications(cohort, ["ccl_numero", "date_snapshot"]), "publications"),
+        publications(cohort, ["ccl_numero", "date_snapshot"]),
         Lookup(subscriptions.daily_spend(), ["ccl_numero", "date_snapshot"]),
         Lookup(subscriptions.first_day_spend().select("ccl_numero", figures.alias("first_day")), ["ccl_numero"]),
     )

@@ -17,7 +17,7 @@ from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.paints import PAINT
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_text_codes
 from forecourt.plans.listing_tables import Subscriptions, listing_outcomes
-from forecourt.sources.scratch import materialise, reusable
+from forecourt.sources.scratch import materialise
 from forecourt.sources.warehouse import Warehouse
 
 _TEXT_CODE_INPUTS = ["zip_code", "vehicle_motorization"]
@@ -76,7 +76,7 @@ def lead_rate_by_option(warehouse: Warehouse, period: Period) -> DataFrame:
     lists = warehouse["vehicles"].select("vehicle_id", "options").distinct()
     named = lists.select("vehicle_id", F.explode(option_names(F.col("options"))).alias("option_name")).distinct()
     options = (
-        attach(reusable(named, "options"), Lookup(vehicles, ["vehicle_id"]))
+        attach(named, Lookup(vehicles, ["vehicle_id"]))
         .where(F.col("n_listings").isNotNull())
         .groupBy("option_name")
         .agg(*(F.sum(name).alias(name) for name in ("n_listings", "n_with_lead")), mean_leads.alias("mean_leads"))

@@ -15,6 +15,7 @@ from forecourt.operators.events import (
     LEAD,
     current_values,
     daily_increments,
+    daily_reports,
     series_reports,
     trusted_counters,
     trusted_events,
@@ -44,9 +45,8 @@ def leads_by_series(warehouse: Warehouse, period: Period) -> DataFrame:
     listings = reusable(listing_outcomes(warehouse, period, metrics=[LEAD]), "listings")
     reports = series_reports(trusted_counters(warehouse["event_counters"], warehouse.market, [LEAD]))
     windows = listings.select(F.col("reference").alias("classified_ref"), "date_snapshot")
-    in_window = attach(near_windows(reports, listings), Lookup(windows, ["classified_ref"])).where(
-        within_horizon(F.col("event_date"), F.col("date_snapshot"))
-    )
+    dated = attach(daily_reports(near_windows(reports, listings)), Lookup(windows, ["classified_ref"]))
+    in_window = dated.where(within_horizon(F.col("event_date"), F.col("date_snapshot")))
     series = (
         current_values(in_window)
         .groupBy(F.col("classified_ref").alias("reference"))

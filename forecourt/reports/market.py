@@ -13,7 +13,6 @@ from forecourt.operators.events import trusted_events, with_metric_names
 from forecourt.operators.row_features import lowercase_text
 from forecourt.operators.trim_index import TRIM_GROUP, estimate_asking_index
 from forecourt.sources.schemas import LISTING_SNAPSHOTS
-from forecourt.sources.scratch import reusable
 from forecourt.sources.warehouse import Warehouse
 
 # A stored query for run_query, with the parameters start_date and end_date.
@@ -70,6 +69,6 @@ def retained_value(warehouse: Warehouse, period: Period) -> DataFrame:
     """Each publication's price as a share of the list price that was valid when the vehicle was first registered."""
     cohort = new_listings(warehouse["listing_snapshots"], period, LISTING_SNAPSHOTS.names)
     listings = publications(cohort, [*VERSION_NAMES, "date_snapshot", "vehicle_first_circulation_date", "price"])
-    priced = with_price_when_registered(reusable(listings, "publications"), warehouse["catalogue"])
+    priced = with_price_when_registered(listings, warehouse["catalogue"])
     share = F.when(F.col("v_specs_price") > 0, F.col("price") / F.col("v_specs_price"))
     return priced.select(*PUBLICATION, "v_version_id", "v_specs_price", share.alias("retained_share"))

@@ -1,4 +1,4 @@
-"""Size checks that start no job. "Small" means at most ``spark.sql.autoBroadcastJoinThreshold``."""
+"""What a plan tells without running. "Small" means at most ``spark.sql.autoBroadcastJoinThreshold``."""
 
 from __future__ import annotations
 
@@ -22,5 +22,13 @@ def is_plain_scan(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
 
 
+def is_unshuffled_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` derive from one stored table row by row, and so come in the same order on every read."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
