@@ -1,21 +1,22 @@
 """Joins and group statistics that stay balanced when one key holds a large share of the rows.
 
-One dealer, make or colour can own a third of all listings. Spark's adaptive skew handling does not
-help when the other side of the join is an aggregate, which every lookup here is, so hot keys are
-measured and salted explicitly wherever Spark would shuffle.
+One dealer, make or colour can own a third of all listings. Spark's adaptive skew handling goes by
+compressed bytes, so it overlooks a flood of copies, and it cannot divide the right side of a left join.
+Hot keys are therefore counted and salted explicitly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions, side_by_side
 from forecourt.sources.scratch import materialise, reusable
-from forecourt.sources.sizes import has_small_input, is_broadcastable, is_plain_scan, is_unshuffled_scan
+from forecourt.sources.sizes import has_small_input, is_small_in_memory, is_tiny, is_unshuffled_scan
 
 
 @dataclass(frozen=True)
@@ -38,38 +39,28 @@ class Lookup:
         if self.may_flood and self.condition is not None:
             raise ValueError("The entries of a key cannot be divided when a condition may reject some of them")
 
-    def measured(self) -> Lookup:
-        """The same lookup, stored unless Spark can already tell how large it is."""
-        if is_broadcastable(self.table) or is_plain_scan(self.table):
-            return self
-        return replace(self, table=materialise(self.table, "lookup"))
-
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup to ``rows``.
 
-    A lookup of unknown size is stored first, to measure it. If it is under the session's broadcast
-    threshold, Spark broadcasts it and the rows stay where they are. Otherwise the key columns of
-    ``rows`` are read once more to find the hot keys, and those are salted.
+    A lookup that measures at most the session's broadcast threshold is broadcast, and the rows stay
+    where they are. For a larger one, the key columns of ``rows`` are read once more to find the hot
+    keys, and those are salted.
     """
-    measured = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
-    needs_shuffle = [not is_broadcastable(lookup.table) for lookup in measured]
+    measured = side_by_side(rows.sparkSession, *(partial(_measure, lookup.table) for lookup in lookups))
     joined = rows
-    if any(needs_shuffle):
+    if not all(is_small for _, is_small in measured):
         # Salts come from a row's place in its stored file. That separates even identical rows and,
         # unlike a random salt or a place after a shuffle, is the same when a lost task is run again.
-        rows = rows if is_unshuffled_scan(rows) else materialise(rows)
-        joined, row_count = rows.withColumn("_place", F.monotonically_increasing_id()), rows.count()
-
-    for lookup, shuffles in zip(measured, needs_shuffle):
-        table, keys = lookup.table, list(lookup.keys)
-        if shuffles and lookup.may_flood:
-            joined, table = _divide_entries(joined, table, lookup.keys)
-            keys.append("_part")
-        if shuffles:
-            joined, table = _spread_rows(joined, table, lookup.keys, hot_keys(rows, lookup.keys, row_count))
-            keys.append("_salt")
-        joined = _left_join(joined, table, keys, lookup.condition).drop("_part", "_salt")
+        rows = _stored(rows)
+        joined = rows.withColumn("_place", F.monotonically_increasing_id())
+    row_count = cache(rows.count)
+
+    for lookup, (table, is_small) in zip(lookups, measured):
+        if is_small:
+            joined = _left_join(joined, F.broadcast(table), lookup.keys, lookup.condition)
+        else:
+            joined = _salted_join(joined, replace(lookup, table=table), hot_keys(rows, lookup.keys, row_count()))
     return joined.drop("_place")
 
 
@@ -97,11 +88,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
-def _spread_rows(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows if is_unshuffled_scan(rows) else materialise(rows, "join")
+
+
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """A lookup in a form that need not be computed again, and whether it is small enough to broadcast."""
+    if is_tiny(table):
+        return table, True
+    stored = _stored(table)
+    return stored, is_small_in_memory(stored)
+
+
+def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
     """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value."""
-    spread = _with_ways(rows, keys, hot).withColumn("_salt", F.pmod(F.xxhash64("_place"), "_ways"))
+    table, extra_keys = lookup.table, ["_salt"]
+    if lookup.may_flood:
+        rows, table = _divide_entries(rows, table, lookup.keys)
+        extra_keys.append("_part")
+    spread = _with_ways(rows, lookup.keys, hot).withColumn("_salt", F.pmod(F.xxhash64("_place"), "_ways"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    return spread.drop("_ways"), _with_ways(table, keys, hot).withColumn("_salt", every_salt).drop("_ways")
+    repeated = _with_ways(table, lookup.keys, hot).withColumn("_salt", every_salt)
+
+    # The hint keeps Spark from broadcasting the lookup after all because its files look small.
+    sides = spread.drop("_ways"), repeated.drop("_ways").hint("merge")
+    return _left_join(*sides, [*lookup.keys, *extra_keys], lookup.condition).drop(*extra_keys)
 
 
 def _divide_entries(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

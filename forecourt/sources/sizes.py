@@ -1,20 +1,38 @@
-"""What a plan tells without running. "Small" means at most ``spark.sql.autoBroadcastJoinThreshold``."""
+"""How large a DataFrame is and how it is read. "Small" means at most ``spark.sql.autoBroadcastJoinThreshold``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+# Spark estimates sizes from compressed files. Repetitive rows take up to about this many times more in memory.
+_WORST_EXPANSION = 100
+
+_BYTES_PER_FIELD = 8
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is derived from is small. Unknown sizes count as large."""
+    """Whether every table that ``rows`` is derived from is small on disk. Unknown sizes count as large."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     limit = _threshold(rows)
     return all(int(leaves.apply(index).stats().sizeInBytes()) <= limit for index in range(leaves.size()))
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` to be small, and so broadcasts them of its own accord."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _threshold(rows)
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of ``rows`` is so low that they are small however well they were compressed."""
+    return _estimated_bytes(rows) * _WORST_EXPANSION <= _threshold(rows)
+
+
+def is_small_in_memory(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small once unpacked. This runs a job, which reads their text and nested columns."""
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
+    )
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long"))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _threshold(rows)
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -30,5 +48,9 @@ def is_unshuffled_scan(rows: DataFrame) -> bool:
     return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def _threshold(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
