@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from forecourt.cli.options import (
     Commands,
     day,
+    deliver,
     option,
+    output_options,
     pairs,
     path,
     period_of,
@@ -19,6 +21,7 @@ from forecourt.cli.options import (
     warehouse_options,
 )
 from forecourt.config import Period
+from forecourt.operators.target_means import lookup_coverage
 from forecourt.plans import features, listing_tables, outcome_table, stages, validation
 from forecourt.sources import daily_folders
 from forecourt.sources.csv_files import write_csv
@@ -31,6 +34,7 @@ commands = Commands()
 
 _TARGET = path("--target", "table to write, replacing an earlier one")
 _EXPORT = path("--export", "folder for the CSV files, replacing an earlier export")
+_SAVED_LOOKUPS = path("--lookups", "the lookups saved in training")
 _TABLE = path("--table", "stored table")
 
 
@@ -85,13 +89,21 @@ def prepare_training_features(spark: SparkSession, options: Namespace) -> None:
     features.prepare_training_features(warehouse, period_of(options), options.export, options.lookups)
 
 
-@commands.add(warehouse_options, period_options, _EXPORT, path("--lookups", "the lookups saved in training"))
+@commands.add(warehouse_options, period_options, _EXPORT, _SAVED_LOOKUPS)
 def prepare_scoring_features(spark: SparkSession, options: Namespace) -> None:
     """Export the features of the listings to score as CSV."""
     warehouse = warehouse_of(spark, options)
     features.prepare_scoring_features(warehouse, period_of(options), options.export, options.lookups)
 
 
+@commands.add(warehouse_options, period_options, _SAVED_LOOKUPS, output_options)
+def check_lookups(spark: SparkSession, options: Namespace) -> None:
+    """Count per week the listings whose categories the saved lookups do not know, as a signal to retrain."""
+    means = features.FittedLookups.load(spark, options.lookups).target_means
+    categories = features.scoring_categories(warehouse_of(spark, options), period_of(options))
+    deliver(lookup_coverage(categories, means), options)
+
+
 @commands.add(
     warehouse_options, period_options, _TABLE, day("--through", "last complete load day to merge", required=False)
 )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.config import Period
 from forecourt.functions.missing import or_zero
 from forecourt.operators.catalogue import with_list_price
+from forecourt.operators.events import LEAD
 from forecourt.operators.joins import Lookup, attach
 from forecourt.operators.paints import PAINT, split_paints
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_option_flag, with_text_codes
@@ -23,12 +24,13 @@ from forecourt.sources.scratch import materialise
 from forecourt.sources.versions import Versions
 from forecourt.sources.warehouse import Warehouse
 
-# The snapshot columns that the features need: the cohort's own and the date of first registration.
 _REGISTERED = "vehicle_first_circulation_date"
+
+# The snapshot columns that the features need: the cohort's own and the date of first registration.
 FEATURE_INPUTS = [*LISTING.names, _REGISTERED]
 
 # The snapshot columns that suffice to build the listing table and its categories alone.
-CATEGORY_INPUTS = [
+_CATEGORY_INPUTS = [
     "reference",
     "date_snapshot",
     "first_online_date",
@@ -125,3 +127,16 @@ def prepare_scoring_features(warehouse: Warehouse, period: Period, export: str,
     features = fitted.apply(derive_features(listings, warehouse))
     write_csv(features, export)
     return features
+
+
+def category_means(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The target means alone, which need few listing columns, no catalogue and only the lead counters."""
+    listings = training_rows(warehouse, period, _CATEGORY_INPUTS, [LEAD]).select(*_CATEGORY_INPUTS, LEAD.outcome)
+    rows = with_categories(materialise(listings, "training"), warehouse["word_tags"])
+    return fit_target_means(with_target(rows), TARGET)
+
+
+def scoring_categories(warehouse: Warehouse, period: Period) -> DataFrame:
+    """The categories of the rows to score, without their other features."""
+    listings = inference_rows(warehouse, period, _CATEGORY_INPUTS).select(*_CATEGORY_INPUTS)
+    return with_categories(materialise(listings, "inference"), warehouse["word_tags"])

@@ -1,4 +1,4 @@
-"""The training and inference tables, each built as one plan, and the warehouse views they share with reports."""
+"""The training and inference tables, and the views of the warehouse that they share with the reports."""
 
 from __future__ import annotations
 
@@ -54,7 +54,11 @@ class Subscriptions:
 
 
 def training_rows(
-    warehouse: Warehouse, period: Period, columns: Sequence[str] = LISTING.names, event_period: Period | None = None
+    warehouse: Warehouse,
+    period: Period,
+    columns: Sequence[str] = LISTING.names,
+    metrics: Sequence[Metric] = METRICS,
+    event_period: Period | None = None,
 ) -> DataFrame:
     """The period's new listings with their options, 45-day outcomes and seller subscription.
 
@@ -63,7 +67,8 @@ def training_rows(
     """
     cohort = reusable(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
     counters = warehouse["event_counters"].where(loaded_during(event_period or period))
-    return _widen(warehouse, period, cohort, cohort_totals(cohort, trusted_events(counters, warehouse.market)))
+    outcomes = cohort_totals(cohort, trusted_events(counters, warehouse.market, metrics), metrics)
+    return _widen(warehouse, period, cohort, outcomes)
 
 
 def inference_rows(warehouse: Warehouse, period: Period, columns: Sequence[str] = LISTING.names) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.config import Period
 from forecourt.operators.catalogue import VERSION_NAMES, with_list_price
 from forecourt.operators.cohort import PUBLICATION, new_listings, publications
-from forecourt.operators.target_means import ENCODINGS, fit_target_means, lookup_coverage
+from forecourt.operators.target_means import ENCODINGS, lookup_coverage
 from forecourt.operators.trim_index import TRIM, fit_trim_index, with_trim_index
 from forecourt.plans import features
-from forecourt.plans.listing_tables import inference_rows, training_rows
 from forecourt.queries.build import LISTING_COHORT_SQL, TECHNICAL_DETAILS, TRAINING_ROWS_SQL, listing_table_sql
 from forecourt.queries.standard import SCORING, TRAINING, stored
 from forecourt.queries.text import DAY_DIFFERENCES_SQL, HAS_OPTIONS_SQL, NORMAL_OPTIONS_SQL, cleaned_sql, paints_sql
-from forecourt.sources.scratch import materialise, reusable, scratch_path
+from forecourt.session import side_by_side
+from forecourt.sources.scratch import reusable, scratch_path
 from forecourt.sources.warehouse import Warehouse
 
 # Columns that the feature tables export but that their queries leave out of the result.
@@ -96,14 +98,7 @@ FROM ({_trim_indexed_sql("priced", "priced")})"""
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the mean lead count per commercial name, model, paint adjective, motor type and make."""
-    warehouse = Warehouse(spark, data_dir)
-    rows = _categories(training_rows(warehouse, TRAINING, features.CATEGORY_INPUTS), "nb_ic", warehouse)
-    return stored(fit_target_means(features.with_target(rows), features.TARGET), "target_means")
-
-
-def _categories(listings: DataFrame, measure: str, warehouse: Warehouse) -> DataFrame:
-    narrow = materialise(listings.select(*dict.fromkeys([*features.CATEGORY_INPUTS, measure])), "listings")
-    return features.with_categories(narrow, warehouse["word_tags"])
+    return stored(features.category_means(Warehouse(spark, data_dir), TRAINING), "target_means")
 
 
 def _derived_sql(listings_sql: str) -> str:
@@ -132,9 +127,8 @@ FROM ({_stacked_sql("labelled")}) WHERE category IS NOT NULL GROUP BY ALL"""
 
 def scoring_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show week by week how many listings to score fall outside the saved target means, as a signal to retrain."""
-    warehouse = Warehouse(spark, data_dir)
-    rows = _categories(inference_rows(warehouse, SCORING, features.CATEGORY_INPUTS), "first_online_date", warehouse)
-    return lookup_coverage(rows, target_encode(spark, data_dir))
+    categories = partial(features.scoring_categories, Warehouse(spark, data_dir), SCORING)
+    return lookup_coverage(*side_by_side(spark, categories, partial(target_encode, spark, data_dir)))
 
 
 SCORING_LOOKUP_COVERAGE_SQL = f"""

@@ -17,7 +17,8 @@ from forecourt.sources.warehouse import Warehouse
 def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream."""
     limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limits).parquet(path)
+    # By default Spark ignores a file that was last modified a week before the newest one.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limits).parquet(path)
 
 
 def catch_up(job: DataStreamWriter) -> None:

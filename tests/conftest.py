@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from forecourt import Warehouse, build_session
 from tests.rows import write_tables
+from tests.tuning import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the better deal.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -53,10 +52,8 @@ def warehouse_with(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Lets no table count as small, so that jobs take the paths that they take on a cluster."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

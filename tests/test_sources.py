@@ -27,6 +27,7 @@ from forecourt.sources.tables import KeyedTable, Table
 from forecourt.sources.warehouse import CatalogWarehouse
 from tests.messy import GOOD_LINE
 from tests.rows import as_arrow, contract, counter, days, frame, item, money, tuples
+from tests.tuning import settings
 
 
 @pytest.fixture
@@ -120,11 +121,8 @@ class TestScoringFiles:
     def test_lines_are_numbered_across_the_blocks_of_a_file(self, spark, tmp_path):
         for name in ("a", "b"):
             (tmp_path / f"{name}.csv").write_text("".join(f"{name}{number}\n" for number in range(1, 301)))
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
-        try:
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
             lines = read_lines(spark, str(tmp_path))
-        finally:
-            spark.conf.unset("spark.sql.files.maxPartitionBytes")
         rows = lines.collect()
         assert len({row.line_id for row in rows}) == len(rows) == 600
         assert all(row.line_text == f"{Path(row.file_name).stem}{row.line_no}" for row in rows)

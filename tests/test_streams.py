@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from functools import partial
 from random import Random
 
@@ -27,7 +29,7 @@ from forecourt.streaming.feeds import catch_up, watch_folder
 from tests.comparing import assert_matches_sql
 from tests.failures import stopping
 from tests.messy import messy_tables
-from tests.rows import as_arrow, counter, day, frame, item, tuples, write_tables
+from tests.rows import as_arrow, counter, day, frame, item, snapshot, tuples, write_tables
 
 ROWS = messy_tables(seed=3)
 
@@ -99,6 +101,16 @@ def test_a_table_in_daily_folders_is_streamed_where_it_lies(spark, tmp_path):
     assert tuples(latest, "event_date", "partition_date", "running_total") == [(day(6), day(6), 4)]
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_still_read(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", f"{tmp_path}/table"
+    inbox.mkdir()
+    for reference, age_in_days in (("fresh", 0), ("delayed", 60)):
+        pq.write_table(as_arrow("listing_snapshots", [snapshot(reference)]), inbox / f"{reference}.parquet")
+        os.utime(inbox / f"{reference}.parquet", (time.time() - age_in_days * 86_400,) * 2)
+        catch_up(listings.collect_cohort(watch_folder(spark, str(inbox), TABLES["listing_snapshots"]), target))
+    assert tuples(Table(spark, target).read(), "reference") == [("delayed",), ("fresh",)]
+
+
 def test_a_late_item_does_not_overwrite_a_published_one_and_rejects_are_kept_once(spark, stream_with_crashes, tmp_path):
     publish_items(frame(spark, "prediction_items", [item(1, "a", 5)]), f"{tmp_path}/table", f"{tmp_path}/none")
     arriving = [item(2, "a", 4), item(3, "b", 1), *[item(4, "b", 9, "error")] * 4]
