@@ -25,8 +25,12 @@ def first_with_ties(rows: DataFrame, keys: Sequence[str], order: Column) -> Data
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is not among the ``others``."""
+    taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+
+
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``incoming`` rows, and those ``stored`` rows whose key is not among them."""
-    replaced = incoming.select(*(F.col(key).alias(f"_incoming_{key}") for key in keys))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_incoming_{key}")) for key in keys]
-    return stored.join(replaced, same_key, "left_anti").unionByName(incoming)
+    return without_keys_of(stored, incoming, keys).unionByName(incoming)

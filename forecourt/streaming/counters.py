@@ -18,8 +18,10 @@ from forecourt.operators.events import (
     with_metric_names,
 )
 from forecourt.operators.outcomes import advance_tallies, listing_tallies
+from forecourt.sources.scratch import materialise
 from forecourt.sources.tables import KeyedTable
-from forecourt.streaming.sinks import upsert_batches
+from forecourt.streaming.ledgers import first_sightings
+from forecourt.streaming.sinks import last_batch, upsert_batches
 
 ACTIVITY_KEY = ["event_date", "metric"]
 _ACTIVITY_FIGURES = ["n_reports", "n_late", "n_listings"]
@@ -46,39 +48,24 @@ def track_outcomes(counters: DataFrame, path: str, listings: DataFrame, market:
 def track_daily_activity(counters: DataFrame, path: str, market: Marketplace) -> DataStreamWriter:
     """Keep the exact number of distinct reports, late reports and listings per event day and metric.
 
-    Each row states two facts: that this very report exists, and that its listing was active that day.
-    A fact counts in the batch in which it is first seen, so the stored figures only need adding to.
+    A report, and a listing's being active on a day, each count in the batch that first brings them, so the
+    stored figures only need adding to. What has been seen is kept in two ledgers inside the table's folder.
     """
+    table = KeyedTable(counters.sparkSession, path, ACTIVITY_KEY)
     trusted = trusted_counters(counters, market).where(all_present("classified_ref", "date_snapshot"))
-    report = F.struct(*SERIES[1:], "nb_occurence_total", partition_date().alias("loaded_on"))
-    facts = trusted.select(
-        F.col("date_snapshot").alias("event_date"),
-        "metric",
-        "classified_ref",
-        F.explode(F.array(report, F.lit(None))).alias("report"),
-    )
-
-    def merge(new_facts: DataFrame, stored: DataFrame | None) -> DataFrame:
-        added = with_metric_names(new_facts).groupBy(*ACTIVITY_KEY).agg(
-            F.count("report").alias("n_reports"),
-            F.count_if(F.col("report.loaded_on") > F.col("event_date")).alias("n_late"),
-            F.count_if(F.col("report").isNull()).alias("n_listings"),
-        )
-        if stored is None:
-            return added
-        both = stored.unionByName(added)
+    dated = trusted.withColumns({"event_date": F.col("date_snapshot"), "loaded_on": partition_date()})
+
+    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        number = last_batch(table) + 1
+        reports = materialise(first_sightings(batch, "loaded_on", f"{path}/seen_reports", number), "reports")
+        active = reports.select(*ACTIVITY_KEY, "classified_ref")
+        listings = first_sightings(active, "event_date", f"{path}/seen_listings", number)
+
+        is_late = (F.col("loaded_on") > F.col("event_date")).cast("int")
+        per_report = reports.select(*ACTIVITY_KEY, F.lit(1), is_late, F.lit(0))
+        per_listing = listings.select(*ACTIVITY_KEY, F.lit(0), F.lit(0), F.lit(1))
+        added = with_metric_names(per_report.union(per_listing).toDF(*ACTIVITY_KEY, *_ACTIVITY_FIGURES))
+        both = added if stored is None else stored.unionByName(added)
         return both.groupBy(*ACTIVITY_KEY).agg(*(F.sum(figure).alias(figure) for figure in _ACTIVITY_FIGURES))
 
-    return upsert_batches(first_sightings(facts), KeyedTable(counters.sparkSession, path, ACTIVITY_KEY), merge)
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives; for update mode.
-
-    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges copies
-    before the shuffle. The timestamp is constant within a batch and logged with it, so a row is new
-    exactly when all its sightings have the same one.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    return upsert_batches(dated.select(*ACTIVITY_KEY, *SERIES, "nb_occurence_total", "loaded_on"), table, merge)

@@ -13,6 +13,11 @@ from forecourt.sources.tables import KeyedTable
 Merge = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
+def last_batch(table: KeyedTable) -> int:
+    """The number of the last batch that was stored in the table; -1 before the first."""
+    return table.notes().get("batch", -1)
+
+
 def upsert_batches(stream: DataFrame, table: KeyedTable, merge: Merge | None = None) -> DataStreamWriter:
     """A writer that upserts each batch, or what ``merge`` makes of it.
 
@@ -22,7 +27,7 @@ def upsert_batches(stream: DataFrame, table: KeyedTable, merge: Merge | None = N
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.notes().get("batch", -1):
+        if batch_id <= last_batch(table):
             # Stateful operators still have to see the batch in order to commit their state.
             batch.write.format("noop").mode("append").save()
             return

@@ -26,6 +26,7 @@ from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
 from forecourt.streaming import counters, feeds, listings, predictions
 from forecourt.streaming.feeds import catch_up, watch_folder
+from forecourt.streaming.ledgers import first_sightings
 from tests.comparing import assert_matches_sql
 from tests.failures import stopping
 from tests.messy import messy_tables
@@ -111,6 +112,19 @@ def test_a_file_that_lands_long_after_it_was_written_is_still_read(spark, tmp_pa
     assert tuples(Table(spark, target).read(), "reference") == [("delayed",), ("fresh",)]
 
 
+def test_a_ledger_gives_a_repeated_batch_the_same_answer_and_reads_only_its_months(spark, tmp_path):
+    def new_in(batch_number, *rows):
+        batch = spark.createDataFrame([(key, day(on)) for key, on in rows], "key string, on date")
+        return tuples(first_sightings(batch, "on", str(tmp_path), batch_number))
+
+    assert new_in(0) == []
+    assert new_in(1, (None, 0), (None, 0), ("a", 60)) == [(None, day(0)), ("a", day(60))]
+    # The file of another month is deliberately damaged; reading it would fail.
+    next(tmp_path.glob("month=2024-03-01/*.parquet")).write_bytes(b"not parquet")
+    for _ in range(2):
+        assert new_in(2, (None, 0), ("a", 0)) == [("a", day(0))]
+
+
 def test_a_late_item_does_not_overwrite_a_published_one_and_rejects_are_kept_once(spark, stream_with_crashes, tmp_path):
     publish_items(frame(spark, "prediction_items", [item(1, "a", 5)]), f"{tmp_path}/table", f"{tmp_path}/none")
     arriving = [item(2, "a", 4), item(3, "b", 1), *[item(4, "b", 9, "error")] * 4]
