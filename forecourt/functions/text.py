@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 _SPACE = r"\p{IsWhite_Space}"
 
 
+def lower_case(text: Column | str) -> Column:
+    """The text in lower case by the Unicode rules; plain ``lower`` would follow the machine's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: Column | str) -> Column:
+    """The text in upper case by the Unicode rules, whatever the machine's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def words(text: Column) -> Column:
     """The words of a text, as an array."""
     return F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
@@ -35,7 +45,7 @@ def strip_space(text: Column) -> Column:
 
 def dealer_key(owner: Column | str = "owner_correlation_id") -> Column:
     """A listing's seller, spelled the way contracts spell ``ccl_numero``."""
-    return F.upper(owner)
+    return upper_case(owner)
 
 
 def zip_prefix(zip_code: Column) -> Column:

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions, side_by_side
-from forecourt.sources.scratch import materialise, reusable
-from forecourt.sources.sizes import has_small_input, is_small_in_memory, is_tiny, is_unshuffled_scan
+from forecourt.sources.scratch import reusable
+from forecourt.sources.sizes import broadcast_threshold, bytes_in_memory
 
 
 @dataclass(frozen=True)
@@ -28,51 +28,73 @@ class Lookup:
         keys: The columns to match, named alike on both sides.
         condition: Restricts the matches further.
         may_flood: Whether a single key can hold a large share of the entries.
+        broadcast_bytes: The size up to which the entries are broadcast; by default the session's threshold.
+        size: The entries' size in memory, once :meth:`measured`.
     """
 
     table: DataFrame
     keys: Sequence[str]
     condition: Column | None = None
     may_flood: bool = False
+    broadcast_bytes: int | None = None
+    size: int | None = None
 
     def __post_init__(self) -> None:
         if self.may_flood and self.condition is not None:
             raise ValueError("The entries of a key cannot be divided when a condition may reject some of them")
 
+    def measured(self) -> Lookup:
+        """The lookup with its entries stored and sized, so that it can serve many joins at no further cost."""
+        if self.size is not None:
+            return self
+        table = reusable(self.table, "lookup")
+        return replace(self, table=table, size=bytes_in_memory(table))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured entries may be broadcast."""
+        limit = self.broadcast_bytes
+        return self.size <= (broadcast_threshold(self.table.sparkSession) if limit is None else limit)
+
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Left-join each lookup to ``rows``.
 
-    A lookup that measures at most the session's broadcast threshold is broadcast, and the rows stay
-    where they are. For a larger one, the key columns of ``rows`` are read once more to find the hot
-    keys, and those are salted.
+    Every lookup is measured. A small one is broadcast, and the rows stay where they are. For a larger
+    one, the key columns of ``rows`` are read once more to find the hot keys, and those are salted.
     """
-    measured = side_by_side(rows.sparkSession, *(partial(_measure, lookup.table) for lookup in lookups))
+    lookups = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
     joined = rows
-    if not all(is_small for _, is_small in measured):
+    if not all(lookup.is_small for lookup in lookups):
         # Salts come from a row's place in its stored file. That separates even identical rows and,
         # unlike a random salt or a place after a shuffle, is the same when a lost task is run again.
-        rows = _stored(rows)
+        rows = reusable(rows, "join")
         joined = rows.withColumn("_place", F.monotonically_increasing_id())
     row_count = cache(rows.count)
 
-    for lookup, (table, is_small) in zip(lookups, measured):
-        if is_small:
-            joined = _left_join(joined, F.broadcast(table), lookup.keys, lookup.condition)
+    for lookup in lookups:
+        if lookup.is_small:
+            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys, lookup.condition)
         else:
-            joined = _salted_join(joined, replace(lookup, table=table), hot_keys(rows, lookup.keys, row_count()))
+            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.keys, row_count()))
     return joined.drop("_place")
 
 
+def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Inner-join the lookup to ``rows``, as evenly as :func:`attach` does."""
+    return _flagged(rows, lookup).where(F.col("_matched").isNotNull()).drop("_matched")
+
+
+def not_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    """Those of ``rows`` for which the lookup has no entry."""
+    return _flagged(rows, lookup).where(F.col("_matched").isNull()).select(*rows.columns)
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row the named aggregates of its group. The keys must not be null.
 
-    A window does this in one shuffle but sends a whole group to one task, so it is used for small
-    inputs only; larger ones are aggregated and joined back.
+    A window would send a whole group to one task, so the groups are aggregated and joined back.
     """
-    if has_small_input(rows):
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
     rows = reusable(rows, "grouped")
     totals = rows.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return attach(rows, Lookup(totals, keys))
@@ -88,16 +110,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return rows if is_unshuffled_scan(rows) else materialise(rows, "join")
-
-
-def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """A lookup in a form that need not be computed again, and whether it is small enough to broadcast."""
-    if is_tiny(table):
-        return table, True
-    stored = _stored(table)
-    return stored, is_small_in_memory(stored)
+def _flagged(rows: DataFrame, lookup: Lookup) -> DataFrame:
+    return attach(rows, replace(lookup, table=lookup.table.withColumn("_matched", F.lit(True))))
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from forecourt.functions.dates import within_horizon
 from forecourt.functions.missing import or_zero
 from forecourt.operators.events import METRICS, Metric
 from forecourt.sources.scratch import reusable
-from forecourt.sources.sizes import has_small_input
 
 
 def reported_on(metric: Metric) -> str:
@@ -41,11 +40,8 @@ def daily_counts(events: DataFrame, metrics: Sequence[Metric] = METRICS) -> Data
 def near_windows(events: DataFrame, listings: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """Drop the events dated before the first of the listings' windows or after the last.
 
-    The bounds reach the scan, where Parquet statistics skip the rest of a long history. For small
-    inputs, finding the bounds would cost more than it saves.
+    The bounds reach the scan, where Parquet statistics skip the rest of a long history.
     """
-    if has_small_input(events):
-        return events
     bounds = listings.agg(F.min("date_snapshot"), F.max("date_snapshot")).first()
     first, last = (F.lit(day).cast("date") for day in bounds)
     return events.where(F.col("event_date").between(first, F.date_add(last, days)))

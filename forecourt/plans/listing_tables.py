@@ -16,7 +16,7 @@ from forecourt.operators.events import METRICS, Metric, trusted_events
 from forecourt.operators.listing_table import assemble, option_records
 from forecourt.operators.outcomes import cohort_totals, counts_only, listing_tallies
 from forecourt.sources.schemas import LISTING, LISTING_SNAPSHOTS
-from forecourt.sources.scratch import reusable
+from forecourt.sources.scratch import materialise
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def training_rows(
     Only counters loaded during the period count, so that nothing later can leak into a model; the last
     listings get a shortened window. Pass a longer ``event_period`` to give them their full 45 days.
     """
-    cohort = reusable(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
+    cohort = materialise(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
     counters = warehouse["event_counters"].where(loaded_during(event_period or period))
     outcomes = cohort_totals(cohort, trusted_events(counters, warehouse.market, metrics), metrics)
     return _widen(warehouse, period, cohort, outcomes)
@@ -73,7 +73,8 @@ def training_rows(
 
 def inference_rows(warehouse: Warehouse, period: Period, columns: Sequence[str] = LISTING.names) -> DataFrame:
     """The same rows without outcomes, for listings that are yet to be scored. No counters are read."""
-    return _widen(warehouse, period, reusable(new_listings(warehouse["listing_snapshots"], period, columns), "cohort"))
+    cohort = materialise(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
+    return _widen(warehouse, period, cohort)
 
 
 def build_training_table(

@@ -7,8 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.sizes import has_small_input, is_plain_scan
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -45,5 +43,13 @@ def materialise(rows: DataFrame, purpose: str = "rows") -> DataFrame:
 
 
 def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """``rows`` in a form that is cheap to read several times: stored, unless they are already or are few."""
-    return rows if has_small_input(rows) or is_plain_scan(rows) else materialise(rows, purpose)
+    """``rows`` in a form that can be read several times, always in the same order: stored, unless they already are."""
+    return rows if is_unshuffled_scan(rows) else materialise(rows, purpose)
+
+
+def is_unshuffled_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` derive from one stored table row by row."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"

@@ -1,56 +1,29 @@
-"""How large a DataFrame is and how it is read. "Small" means at most ``spark.sql.autoBroadcastJoinThreshold``."""
+"""How much memory a DataFrame would take if it were broadcast, and how much it may take."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-# Spark estimates sizes from compressed files. Repetitive rows take up to about this many times more in memory.
-_WORST_EXPANSION = 100
-
 _BYTES_PER_FIELD = 8
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every table that ``rows`` is derived from is small on disk. Unknown sizes count as large."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    limit = _threshold(rows)
-    return all(int(leaves.apply(index).stats().sizeInBytes()) <= limit for index in range(leaves.size()))
-
-
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of ``rows`` is so low that they are small however well they were compressed."""
-    return _estimated_bytes(rows) * _WORST_EXPANSION <= _threshold(rows)
-
-
-def is_small_in_memory(rows: DataFrame) -> bool:
-    """Whether ``rows`` are small once unpacked. This runs a job, which reads their text and nested columns."""
+def bytes_in_memory(rows: DataFrame) -> int:
+    """The size of ``rows`` once unpacked. This runs a job, which reads their text and nested columns."""
     lengths = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
     )
     row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _threshold(rows)
-
-
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` are a stored table just as it is read, so that a copy would gain nothing."""
-    return rows._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
-
-
-def is_unshuffled_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` derive from one stored table row by row, and so come in the same order on every read."""
-    plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
