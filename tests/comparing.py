@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forecourt.sources.schemas import TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which each input table of the folder is a view."""
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
