@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A local rename replaces its target instead of failing, so threads take turns between the check and the rename.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder on any file system or object store that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -26,6 +34,16 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder with a new name, and delete it on leaving the block. Nothing else is ever deleted."""
+        child = Folder(self._spark, f"{self.path}/temporary-{uuid4().hex}")
+        child.create()
+        try:
+            yield child.path
+        finally:
+            self._fs.delete(child._path, True)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._path):
@@ -34,26 +52,39 @@ class Folder:
 
     def last_name(self, suffix: str) -> str | None:
         """The last of the :meth:`names` that end in ``suffix``, without fetching the others from the JVM."""
-        folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path)
-        entries = self._fs.globStatus(self._path_class(f"{folder}/*{suffix}"))
+        entries = self._fs.globStatus(self._path_class(f"{_without_wildcards(self.path)}/*{suffix}"))
         return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path_class(self._path, name))
-        try:
+        with closing(self._fs.open(self._path_class(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Add a small UTF-8 file, which appears whole or not at all. An existing one is an error."""
         draft = self._path_class(self._path, f".{name}.{uuid4().hex}")
         final = self._path_class(self._path, name)
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by someone else")
+        with _RENAMING:
+            if self._fs.exists(final) or not self._fs.rename(draft, final):
+                raise FileExistsError(f"{final.toString()} was written by someone else")
+
+
+def first_line(spark: SparkSession, uri: str) -> str | None:
+    """The first line of a UTF-8 file, compressed or not, without reading the rest; ``None`` if it is empty."""
+    java, hadoop, settings = spark._jvm.java, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(java.net.URI(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    with closing(path.getFileSystem(settings).open(path)) as stored:
+        plain = stored if codec is None else codec.createInputStream(stored)
+        return java.io.BufferedReader(java.io.InputStreamReader(plain, "UTF-8")).readLine()
+
+
+def literal_path(uri: str) -> str:
+    """A file's address as Spark lists it, spelled so that Spark's readers take it for just that file."""
+    return _without_wildcards(unquote(uri))
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for intermediate results; Spark's own checkpoints are pointed at it too.
@@ -28,18 +36,31 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses, grouped by application for housekeeping."""
-    application = spark.sparkContext.applicationId
-    return f"{checkpoint_folder(spark)}/forecourt-{application}/{purpose}-{uuid4().hex[:12]}"
+    return _new_path(_application_folder(spark), purpose)
 
 
 def materialise(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
 
-    Unlike a row checkpoint, the Parquet copy can be read column by column and has a known size.
+    Unlike a row checkpoint, the Parquet copy can be read column by column and has a known size. Inside a
+    :func:`workspace`, it lasts as long as that does.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(_current_folder(rows.sparkSession), rows, purpose)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block whose intermediate results are deleted at its end.
+
+    It yields a variant of :func:`materialise` for the results that are to outlive the block.
+    """
+    outer = _current_folder(spark)
+    with Folder(spark, outer).temporary_child() as inner:
+        token = _workspace.set(inner)
+        try:
+            yield partial(_store, outer)
+        finally:
+            _workspace.reset(token)
 
 
 def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
@@ -53,3 +74,21 @@ def is_unshuffled_scan(rows: DataFrame) -> bool:
     while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias"):
         plan = plan.child()
     return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{checkpoint_folder(spark)}/forecourt-{spark.sparkContext.applicationId}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _workspace.get() or _application_folder(spark)
+
+
+def _new_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid4().hex[:12]}"
+
+
+def _store(folder: str, rows: DataFrame, purpose: str) -> DataFrame:
+    path = _new_path(folder, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

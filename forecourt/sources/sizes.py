@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from forecourt.functions.names import column_named
 
 _BYTES_PER_FIELD = 8
 
 
 def bytes_in_memory(rows: DataFrame) -> int:
-    """The size of ``rows`` once unpacked. This runs a job, which reads their text and nested columns."""
-    lengths = (
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-        for field in rows.schema
-        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType)
-    )
-    row_bytes = sum(lengths, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long"))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    """The size of ``rows`` once unpacked. This runs a job, which reads their columns of varying length."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+
+
+def row_bytes(schema: StructType) -> Column:
+    """The unpacked size of a row."""
+    return sum((_bytes(column_named(field.name), field.dataType) for field in schema), _BYTES_PER_FIELD + _zero())
 
 
 def broadcast_threshold(spark: SparkSession) -> int:
@@ -27,3 +28,22 @@ def broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _bytes(value: Column, kind: DataType) -> Column | int:
+    match kind:
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), _BYTES_PER_FIELD)
+        case StringType() | BinaryType():
+            length = F.octet_length(value)
+        case ArrayType():
+            length = F.aggregate(value, _zero(), lambda total, element: total + _bytes(element, kind.elementType))
+        case MapType():
+            length = F.octet_length(value.cast("string"))
+        case _:
+            return _BYTES_PER_FIELD
+    return F.coalesce(length, _zero()) + _BYTES_PER_FIELD
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("long")
