@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import first_token, strip_space
+from forecourt.functions.text import first_token, lower_case, strip_space
 
 # The English colour words and their French names. The French names are colour words themselves.
 FRENCH_COLOURS = {
@@ -47,7 +47,7 @@ def base_colour(paint: Column) -> Column:
 
     A name without a space is looked up whole and as written.
     """
-    found = F.coalesce(translate_colour(F.lower(find_colour(paint))), first_token(paint))
+    found = F.coalesce(translate_colour(lower_case(find_colour(paint))), first_token(paint))
     return F.when(paint.contains(" "), found).otherwise(translate_colour(paint))
 
 

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import lower_case
+
 _JSON_DIALECT = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
+# A string in either kind of quotes, closed or not, as its opening quote and the rest.
+_STRING = "|".join(rf"({quote})((?:[^{quote}\\]++|\\.)*+{quote}?)" for quote in "\"'")
+
 
 def normalise_options(options: Column) -> Column:
     """The text itself if it is enclosed in square brackets, otherwise the empty list."""
@@ -15,23 +20,26 @@ def normalise_options(options: Column) -> Column:
 
 def has_options(options: Column) -> Column:
     """1 if the text is one well-formed list with at least one element, else 0."""
+    return F.when(F.size(_elements(normalise_options(options))) > 0, 1).otherwise(0)
+
+
+def option_names(options: Column) -> Column:
+    """The distinct names in a well-formed list, lower-cased and trimmed; null for a malformed one."""
+    # The parser gives numbers and objects as text too. A space put in front of each string tells them apart.
+    marked = F.regexp_replace(normalise_options(options), _STRING, "$1$3 $2$4")
+    strings = F.filter(_elements(marked), lambda element: element.startswith(" "))
+    return F.array_remove(F.array_distinct(F.transform(strings, lambda text: F.trim(lower_case(text)))), "")
+
+
+def _elements(text: Column) -> Column:
+    """The elements of a list, each as text; null unless the text is exactly one well-formed list."""
     # Spark's JSON reader ignores whatever follows the first value. Nesting the text in an outer list,
     # ahead of an end mark that the text cannot hold, shows whether it was consumed exactly.
-    text = normalise_options(options)
     end_mark = F.xxhash64(text).cast("string")
     nested = F.concat(F.lit("["), text, F.lit(",["), end_mark, F.lit("]]"))
 
-    def is_filled_list(parsed: Column) -> Column:
-        return (F.get(F.get(parsed, 1), 0) == end_mark) & (F.size(F.get(parsed, 0)) > 0)
+    def if_consumed(parsed: Column) -> Column:
+        return F.when(F.get(F.get(parsed, 1), 0) == end_mark, F.get(parsed, 0))
 
     # The one-element array binds the parsed value to a name, so the text is parsed once.
-    parsed = F.array(F.from_json(nested, "array<array<string>>", _JSON_DIALECT))
-    return F.when(F.exists(parsed, is_filled_list), 1).otherwise(0)
-
-
-def option_names(options: Column) -> Column:
-    """The distinct names in a well-formed list, lower-cased and trimmed; null for any other text."""
-    elements = F.from_json(options, "array<variant>", _JSON_DIALECT)
-    texts = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    names = F.transform(texts, lambda text: F.trim(F.lower(text.cast("string"))))
-    return F.when(has_options(options) == 1, F.array_remove(F.array_distinct(names), ""))
+    return F.transform(F.array(F.from_json(nested, "array<array<string>>", _JSON_DIALECT)), if_consumed)[0]

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import all_present
+from forecourt.functions.text import upper_case
 from forecourt.sources.scratch import materialise
 from forecourt.sources.versions import Versions
 
 UNKNOWN = "Unknown"
 
-_SLOTS = 1 << 14
-
 
 @dataclass(frozen=True)
 class LanguageDetector:
@@ -31,8 +30,12 @@ class LanguageDetector:
     model: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, phrases: DataFrame) -> LanguageDetector:
-        """Learn from the rows that have a ``phrase`` and a ``lang`` and are not ``held_out``."""
+    def fit(cls, phrases: DataFrame, slots: int = 1 << 14) -> LanguageDetector:
+        """Learn from the rows that have a ``phrase`` and a ``lang`` and are not ``held_out``.
+
+        Trigrams that hash to the same of the ``slots`` share a weight. The default suits a handful of
+        languages in one alphabet; give more for many scripts. The model has ``slots`` weights per language.
+        """
         labelled = phrases.where(~F.col("held_out") & all_present("phrase", "lang"))
         # Trigrams are cut once per distinct word, weighted by its count, rather than once per phrase.
         words = labelled.select("lang", F.explode(_words(F.col("phrase"))).alias("word"))
@@ -44,7 +47,7 @@ class LanguageDetector:
 
         numbered = vocabulary.withColumn("_language", F.array_position(F.lit(languages), F.col("lang")) - 1)
         learner = NaiveBayes(featuresCol="_slots", labelCol="_language", weightCol="count", predictionCol="_choice")
-        model = learner.setRawPredictionCol("").setProbabilityCol("").fit(_with_slots(numbered, "word"))
+        model = learner.setRawPredictionCol("").setProbabilityCol("").fit(_with_slots(numbered, "word", slots))
         return cls(tuple(languages), "".join(alphabet), model)
 
     def detect(self, rows: DataFrame, column: str) -> DataFrame:
@@ -54,7 +57,8 @@ class LanguageDetector:
         has_known_letter = _fold_case(F.col(column)).rlike(f"[{self.alphabet}]")
         language = F.get(F.lit(list(self.languages)), F.col("_choice").cast("int"))
         detected = F.when(has_known_letter, language).otherwise(UNKNOWN)
-        return self.model.transform(_with_slots(rows, column)).select(*rows.columns, detected.alias("detected_lang"))
+        hashed = _with_slots(rows, column, self.model.numFeatures)
+        return self.model.transform(hashed).select(*rows.columns, detected.alias("detected_lang"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the detector at ``path``."""
@@ -74,16 +78,16 @@ class LanguageDetector:
 
 def _fold_case(text: Column) -> Column:
     """Upper case, because only there do ``weiß`` and ``WEISS`` become equal."""
-    return F.replace(F.upper(text), F.lit("ẞ"), F.lit("SS"))
+    return F.replace(upper_case(text), F.lit("ẞ"), F.lit("SS"))
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(_fold_case(text), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
-def _with_slots(rows: DataFrame, column: str) -> DataFrame:
+def _with_slots(rows: DataFrame, column: str, slots: int) -> DataFrame:
     """Add the hashed counts of the trigrams of the text's words, in which a space marks a word's ends."""
     spaced = F.concat_ws(" ", F.lit(""), _words(F.col(column)), F.lit(""))
     trigrams = F.regexp_extract_all(spaced, F.lit("(?=(.[^ ].))"), 1)
-    hashing = HashingTF(inputCol="_trigrams", outputCol="_slots", numFeatures=_SLOTS)
+    hashing = HashingTF(inputCol="_trigrams", outputCol="_slots", numFeatures=slots)
     return hashing.transform(rows.withColumn("_trigrams", trigrams))

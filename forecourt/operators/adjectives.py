@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import or_zero
-from forecourt.functions.text import first_token, words
+from forecourt.functions.text import first_token, lower_case, words
 from forecourt.operators.joins import Lookup, attach
 from forecourt.sources.scratch import reusable
 
@@ -29,7 +29,7 @@ def tag_words(texts: DataFrame, column: str, lexicon: DataFrame) -> DataFrame:
         texts.select(F.struct("*").alias("row"))
         .withColumn("digest", F.unhex(F.sha2(F.to_json("row"), 256)))
         .select("*", F.posexplode_outer(words(F.col("row")[column])).alias("position", "word"))
-        .withColumns({"row": F.when(or_zero("position") == 0, F.col("row")), "entry": F.lower("word")})
+        .withColumns({"row": F.when(or_zero("position") == 0, F.col("row")), "entry": lower_case("word")})
     )
     tagged_word = F.when(F.col("word").isNotNull(), F.struct("position", "word", "tags"))
     return (

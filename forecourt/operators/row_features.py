@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import vehicle_age_days, warranty_days
 from forecourt.functions.options import has_options, normalise_options
-from forecourt.functions.text import motor_type, zip_prefix
+from forecourt.functions.text import lower_case, motor_type, zip_prefix
 
 LISTING_DATES = ("date_snapshot", "constructor_warranty_end_date", "vehicle_first_circulation_date")
 
@@ -17,7 +17,7 @@ LISTING_DATES = ("date_snapshot", "constructor_warranty_end_date", "vehicle_firs
 def lowercase_text(rows: DataFrame, keep: Sequence[str] = ("reference",)) -> DataFrame:
     """Lower-case every text column but the identifiers in ``keep``."""
     texts = [name for name, kind in rows.dtypes if kind == "string" and name not in keep]
-    return rows.withColumns({name: F.lower(name) for name in texts})
+    return rows.withColumns({name: lower_case(name) for name in texts})
 
 
 def with_text_codes(listings: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt import Period
 from forecourt.functions import colours, dates, options, packing, parsing, prices, text
 from forecourt.operators.dealers import tier_of
+from forecourt.operators.row_features import lowercase_text
 from forecourt.sources.schemas import DATE, DOUBLE, FLAG, INT, MONEY
 
 
@@ -97,6 +98,25 @@ def test_find_colour_takes_the_leftmost_whole_word(check):
     check(colours.find_colour, cases)
 
 
+def test_every_colour_word_has_its_french_name(check):
+    english = "blue red green yellow orange purple pink gray grey black white brown".split()
+    french = "bleu rouge vert jaune orange violet rose gris gris noir blanc marron".split()
+    names = dict(zip(english + french, french + french))
+    check(colours.base_colour, names | {f"mat {word.upper()}": name for word, name in names.items()})
+
+
+def test_case_is_mapped_alike_in_a_turkish_locale(spark, check):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(text.dealer_key, {"délorin": "DÉLORIN"})
+        check(options.option_names, {'["DÉLORIN"]': ["délorin"]})
+        assert lowercase_text(spark.createDataFrame([("DÉLORIN",)], "vehicle_make string")).first()[0] == "délorin"
+    finally:
+        locales.setDefault(usual)
+
+
 def test_base_colour(check):
     cases = {"blue": "bleu", "Blue": "Blue", "bleu\tnuit": "bleu\tnuit", "DARK BLUE": "bleu", "sable clair": "sable"}
     check(colours.base_colour, cases | {" sable": "", "": "", None: None})
@@ -121,7 +141,9 @@ def test_option_names_are_the_distinct_string_elements(check):
     cases = {
         '["GPS", " gps ", "si\\u00e8ges", "", null, 7, ["nested"]]': ["gps", "sièges"],
         "['écran 10\"', 'd\\'angle']": ['écran 10"', "d'angle"],
+        '["gps", {"a":1,"a":2}, "7", 1e999, true, "[x]"]': ["gps", "7", "[x]"],
         '["gps"] ["abs"]': None,
+        '["' + '\\"' * 100_000 + "]": None,
     }
     check(options.option_names, cases)
 
@@ -129,7 +151,13 @@ def test_option_names_are_the_distinct_string_elements(check):
 def test_tier_of(check):
     cases = {
         "FULL STOCK": "MOTO",
+        "Forfait 7 annonces Internet": "FAI",
+        "Forfait 20 annonces Internet": "FAI",
+        "Forfait 50 annonces Internet": "FAI",
         "Forfait supérieur à 50 annonces Internet": "FAI",
+        "Forfait 2 annonces": "FA",
+        "Pack 2 annonces": "FA",
+        "Pack 5 annonces": "FA",
         "Pack 8 annonces": "FA",
         "Tarif Petits Prix": "PETITS PRIX",
     }
