@@ -1,29 +1,39 @@
 """Turning listing columns into the vectors that trees are grown on.
 
-The preparation is made of ordinary Spark ML stages, so it is saved with the model and a scoring job
-cannot forget or alter it. It never drops a row.
+A category, in whatever case, becomes the smoothed mean label of its rows. Ordered like that it needs no
+more bins however large the vocabulary is. The means are a table with a row per category, which is saved
+with the model and joined to the rows, so a scoring job cannot forget or alter them. No row is ever dropped.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from forecourt.functions.names import column_named
+from forecourt.functions.text import lower_case
+from forecourt.operators.joins import Lookup, attach
+from forecourt.sources.schemas import DOUBLE, TEXT
+from forecourt.sources.scratch import materialise
+from forecourt.sources.sizes import row_bytes
 
 VECTOR = "_vector"
 
+# The table of means. ``feature`` is a place in the model's categories.
+MEANS_SCHEMA = "feature int, category string, mean double"
+
 # Lower than any real value, so that a tree can split the missing ones off and learn from their absence.
 _MISSING = -1e30
 
 # A category's mean label is drawn towards the overall mean as if it had this many more average rows.
 _PRIOR_ROWS = 20
 
-# Categories are hashed into this many slots per feature, so a model has one size however many there are.
-_SLOTS = 8192
+_FOLDS = 5
 
 # Identifiers and outcomes: a model that saw them would look perfect and forecast nothing.
 _NEVER_FEATURES = frozenset(
@@ -34,13 +44,19 @@ _NEVER_FEATURES = frozenset(
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """The text and number columns that a model learns from."""
+    """The text and number columns that a model learns from.
+
+    The marketplace's identifiers and outcomes are refused, unless they are the caller's ``own_choice``.
+    """
 
     categories: tuple[str, ...]
     numbers: tuple[str, ...]
+    own_choice: bool = False
 
     def __post_init__(self) -> None:
-        if leaking := sorted(_NEVER_FEATURES.intersection(self.columns)):
+        if not self.columns:
+            raise ValueError("A model needs at least one feature")
+        if not self.own_choice and (leaking := sorted(_NEVER_FEATURES.intersection(self.columns))):
             raise ValueError(f"Identifiers and outcomes cannot be features: {', '.join(leaking)}")
 
     @property
@@ -48,6 +64,11 @@ class FeatureSet:
         """All features, in the order of the vector."""
         return self.categories + self.numbers
 
+    @property
+    def types(self) -> dict[str, DataType]:
+        """The type as which each feature is read from text."""
+        return dict.fromkeys(self.categories, TEXT) | dict.fromkeys(self.numbers, DOUBLE)
+
 
 # What is known about a listing both in the labelled examples and in the files to score.
 BASIC_FEATURES = FeatureSet(
@@ -63,40 +84,81 @@ BASIC_FEATURES = FeatureSet(
 )
 
 
-def fit_preparation(examples: DataFrame, features: FeatureSet, label: str, mean_label: float) -> list[Transformer]:
-    """The stages that add the feature vector, which has one entry per feature.
+@dataclass(frozen=True)
+class Preparation:
+    """How ``features`` become numbers.
 
-    A category, in whatever case, becomes the smoothed mean label of its rows. Ordered like that it
-    overfits less than a nominal feature, and the number of bins need not grow with the vocabulary.
+    Attributes:
+        prior: The mean label of all examples, which stands in for an unseen category.
+        means: The table of means, or ``None`` if no category is looked up.
+        sizes: What each feature's means take in memory, by its name. That decides how they are joined.
     """
-    entries = {}
-    for name, means in _slot_means(examples, features.categories, label, mean_label).items():
-        table = f"from_json('{json.dumps(means, separators=(',', ':'))}', 'array<double>')"
-        entries[name] = f"coalesce(get({table}, {_slot(name)}), {mean_label!r}D)"
-    for name in features.numbers:
-        number = f"CAST(`{name}` AS DOUBLE)"
-        entries[name] = f"CASE WHEN abs({number}) < {-_MISSING!r}D THEN {number} ELSE {_MISSING!r}D END"
-
-    derived = ", ".join(f"{entry} AS `_feature_{name}`" for name, entry in entries.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
-        VectorAssembler(inputCols=[f"_feature_{name}" for name in entries], outputCol=VECTOR),
-    ]
-
-
-def _slot(name: str) -> str:
+
+    features: FeatureSet
+    prior: float
+    means: DataFrame | None
+    sizes: Mapping[str, int]
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vector, which has one entry per feature."""
+        return _with_entries(self, rows, F.col("mean")).withColumn(VECTOR, array_to_vector(VECTOR))
+
+
+def fit_preparation(
+    examples: DataFrame, features: FeatureSet, label: str, prior: float
+) -> tuple[Preparation, DataFrame]:
+    """The preparation, and the examples with the entries of their vectors as an array.
+
+    An example gets means that leave out its own fifth of the examples, which holds all its copies too.
+    Otherwise a rare category's mean would give away the very labels that it was made of.
+    """
+    if not features.categories:
+        preparation = Preparation(features, prior, None, {})
+        return preparation, _with_entries(preparation, examples, F.col("mean"))
+
+    categories = list(map(_category, features.categories))
+    fold = F.pmod(F.xxhash64(*categories, *map(_number, features.numbers)), F.lit(_FOLDS)).cast("int")
+    stacked = examples.select(label, fold.alias("fold"), F.array(*categories).alias("categories")).select(
+        label, "fold", F.posexplode("categories").alias("feature", "category")
+    )
+
+    def mean_where(counts: Column) -> Column:
+        total = F.sum(F.when(counts, F.col(label)).otherwise(0))
+        return (total + _PRIOR_ROWS * prior) / (F.count_if(counts) + _PRIOR_ROWS)
+
+    by_fold = F.array(*(mean_where(F.col("fold") != number) for number in range(_FOLDS)))
+    grouped = stacked.groupBy("feature", "category")
+    means = grouped.agg(mean_where(F.lit(True)).alias("mean"), by_fold.alias("without_fold"))
+    means = materialise(means.sortWithinPartitions("feature"), "means")
+    sizes = means.groupBy("feature").agg(F.sum(row_bytes(means.schema))).collect()
+
+    preparation = Preparation(features, prior, means, {features.categories[place]: size for place, size in sizes})
+    return preparation, _with_entries(preparation, examples, F.col("without_fold"), fold)
+
+
+def _with_entries(preparation: Preparation, rows: DataFrame, wanted: Column, fold: Column | None = None) -> DataFrame:
+    """Add the array of entries. A category's is the ``wanted`` column of its means, or that column's ``fold``."""
+    features = preparation.features
+    keys = {f"_category_{place}": _category(name) for place, name in enumerate(features.categories)}
+    found = [f"_mean_{place}" for place in range(len(keys))]
+    lookups = (
+        Lookup(
+            preparation.means.where(F.col("feature") == place).select(F.col("category").alias(key), wanted.alias(mean)),
+            [key],
+            size=preparation.sizes[name],
+        )
+        for place, (name, key, mean) in enumerate(zip(features.categories, keys, found))
+    )
+    means = (F.col(mean) if fold is None else F.get(mean, fold) for mean in found)
+    entries = F.array(*(F.coalesce(mean, F.lit(preparation.prior)) for mean in means), *map(_number, features.numbers))
+    return attach(rows.withColumns(keys), *lookups).withColumn(VECTOR, entries).drop(*keys, *found)
+
+
+def _category(name: str) -> Column:
     """A missing category is one of its own. It equals the empty text, which is what CSV makes of it."""
-    return f"pmod(hash(lower(coalesce(`{name}`, ''))), {_SLOTS})"
-
-
-def _slot_means(
-    examples: DataFrame, categories: tuple[str, ...], label: str, mean_label: float
-) -> dict[str, list[float | None]]:
-    """Per feature, the smoothed mean label of each slot; ``None`` for those that no example falls into."""
-    means = {name: [None] * _SLOTS for name in categories}
-    if categories:
-        slots = examples.unpivot([label], [F.expr(_slot(name)).alias(name) for name in categories], "feature", "slot")
-        smoothed = (F.sum(label) + _PRIOR_ROWS * mean_label) / (F.count("*") + _PRIOR_ROWS)
-        for feature, slot, mean in slots.groupBy("feature", "slot").agg(smoothed).collect():
-            means[feature][slot] = mean
-    return means
+    return F.coalesce(lower_case(column_named(name).cast("string")), F.lit(""))
+
+
+def _number(name: str) -> Column:
+    number = column_named(name).cast("double")
+    return F.when(F.abs(number) < -_MISSING, number).otherwise(_MISSING)
