@@ -22,7 +22,7 @@ from forecourt.models.cascade import Cascade
 from forecourt.plans.listing_tables import reported_listings
 from forecourt.sources.schemas import TABLES
 from forecourt.streaming import counters, listings, predictions
-from forecourt.streaming.feeds import catch_up, watch_folder
+from forecourt.streaming.feeds import BATCH_BYTES, catch_up, watch_folder
 
 commands = Commands()
 
@@ -30,7 +30,7 @@ commands = Commands()
 def _stream_options(parser: ArgumentParser) -> None:
     path("--inbox", "folder in which the Parquet files land")(parser)
     path("--table", "keyed table to maintain; it also holds the stream's checkpoint")(parser)
-    parser.add_argument("--files-per-batch", type=int, help="most files to take at once")
+    parser.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes of files to take at once")
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; else catch up and stop")
 
 
@@ -77,7 +77,7 @@ def stream_predictions(spark: SparkSession, options: Namespace) -> None:
 
 
 def _arrivals(spark: SparkSession, options: Namespace, table: str) -> DataFrame:
-    return watch_folder(spark, options.inbox, TABLES[table], options.files_per_batch)
+    return watch_folder(spark, options.inbox, TABLES[table], options.batch_bytes)
 
 
 def _run(job: DataStreamWriter, options: Namespace) -> None:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.joins import Lookup
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, one row with the greatest values of the ``order`` columns. The keys come first in the result.
@@ -25,12 +27,38 @@ def first_with_ties(rows: DataFrame, keys: Sequence[str], order: Column) -> Data
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose key is among the ``others``, which are taken to be far fewer.
+
+    The range of their first key column reaches the scan of ``rows``. If they measure small enough
+    to be broadcast, ``rows`` are not shuffled either.
+    """
+    wanted = Lookup(others.select(*keys), keys).measured()
+    lowest, highest = wanted.table.agg(F.min(keys[0]), F.max(keys[0])).first()
+    nearby = rows.where(F.col(keys[0]).between(lowest, highest) | F.col(keys[0]).isNull())
+    hinted = _as_others(wanted.table, keys).hint("broadcast" if wanted.is_small else "merge")
+    return nearby.join(hinted, _same_key(keys), "left_semi")
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose key is not among the ``others``."""
-    taken = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], "left_anti")
+    return rows.join(_as_others(others, keys), _same_key(keys), "left_anti")
+
+
+def greater_than(rows: DataFrame, others: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` whose values of the ``order`` columns exceed those of any of the ``others`` with their key."""
+    theirs = F.struct(*(F.col(f"_other_{name}").alias(name) for name in order))
+    return rows.join(_as_others(others, [*keys, *order]), [*_same_key(keys), theirs >= F.struct(*order)], "left_anti")
 
 
 def replace_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``incoming`` rows, and those ``stored`` rows whose key is not among them."""
     return without_keys_of(stored, incoming, keys).unionByName(incoming)
+
+
+def _as_others(others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return others.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
+
+
+def _same_key(keys: Sequence[str]) -> list[Column]:
+    return [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]

@@ -89,6 +89,11 @@ def listing_tallies(
     )
 
 
+def mentioned_listings(events: DataFrame) -> DataFrame:
+    """The ``reference`` of each listing whose tally the events may change."""
+    return events.select(F.col("classified_ref").alias("reference")).distinct()
+
+
 def advance_tallies(tallies: DataFrame, events: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
     """The final tallies that newly arrived ``events`` change, with those events counted in.
 
@@ -96,9 +101,7 @@ def advance_tallies(tallies: DataFrame, events: DataFrame, days: int = HORIZON_D
     order in which events arrive does not matter.
     """
     figures = [name for metric in METRICS for name in (metric.outcome, reported_on(metric))]
-    mentioned = events.select(F.col("classified_ref").alias("reference")).distinct()
-    touched = tallies.join(mentioned, "reference", "left_semi")
-    both = listing_tallies(touched.withColumnsRenamed({name: f"old_{name}" for name in figures}), events, days=days)
+    both = listing_tallies(tallies.withColumnsRenamed({name: f"old_{name}" for name in figures}), events, days=days)
 
     merged = {}
     for metric in METRICS:

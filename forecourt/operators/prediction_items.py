@@ -15,8 +15,8 @@ RECENCY = ["put_at", "put_id"]
 
 
 def rejected_items(items: DataFrame) -> DataFrame:
-    """The items that cannot be stored, each with its ``reason``."""
-    return items.withColumn("reason", _rejection()).where(F.col("reason").isNotNull())
+    """The items that cannot be stored, each once and with its ``reason``."""
+    return items.withColumn("reason", _rejection()).where(F.col("reason").isNotNull()).distinct()
 
 
 def newest_items(items: DataFrame) -> DataFrame:
@@ -24,13 +24,6 @@ def newest_items(items: DataFrame) -> DataFrame:
     return greatest_per_key(items.where(_rejection().isNull()), ITEM_KEY, RECENCY)
 
 
-def newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Those of the ``newest`` items for whose listing nothing as recent is stored."""
-    held = stored.select(F.col("reference").alias("held_for"), F.struct(*RECENCY).alias("held"))
-    is_outdated = (F.col("reference") == F.col("held_for")) & (F.col("held") >= F.struct(*RECENCY))
-    return newest.join(held, is_outdated, "left_anti")
-
-
 def _rejection() -> Column:
     has_key = F.coalesce("reference", F.lit("")) != ""
     has_number = matches_whole(F.coalesce("item_value", F.lit("")), PLAIN_NUMBER)

@@ -2,58 +2,68 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import Period
-from forecourt.functions.dates import loaded_during, loaded_through, partition_date
+from forecourt.functions.dates import loaded_through, partition_date
 from forecourt.operators.cohort import first_publications, new_listings
 from forecourt.operators.events import METRICS, trusted_events
-from forecourt.operators.outcomes import advance_tallies, counts_only, listing_tallies
-from forecourt.sources.schemas import LOAD_DAY
-from forecourt.sources.tables import KeyedTable
+from forecourt.operators.outcomes import advance_tallies, counts_only, listing_tallies, mentioned_listings
+from forecourt.sources.scratch import materialise, workspace
+from forecourt.sources.tables import Find, KeyedTable
 from forecourt.sources.warehouse import Warehouse
 
+_SNAPSHOTS, _COUNTERS = _SOURCES = "listing_snapshots", "event_counters"
+
 
 def refresh_outcomes(warehouse: Warehouse, period: Period, path: str, through: date | None = None) -> DataFrame:
-    """Bring the outcomes of the period's listings up to the loads of ``through``; the first call builds the table.
+    """Merge the new loads, up to ``through``, into the outcomes of the period's listings. The first call builds them.
 
-    The last merged load day is committed together with the rows, and only later loads are merged, so a
-    stopped or repeated refresh counts nothing twice. ``through`` must therefore be completely loaded; it
-    defaults to the last day found in the sources.
+    Each source's last merged load day is committed together with the rows, and only its later loads are
+    merged. A stopped or repeated refresh therefore counts nothing twice, and one source may lag the
+    other. The days of one source must land whole and in order; ``through`` holds back one that has not.
 
     Returns the table with each listing's ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    through = through or _last_load_day(warehouse)
+
+    def merge_new_loads(find: Find | None, notes: dict[str, Any]) -> tuple[DataFrame, dict[str, str]] | None:
+        if notes.get("period", str(period)) != str(period):
+            raise ValueError(f"{path} holds the listings of {notes['period']}, not of {period}")
+        merged = {source: date.fromisoformat(notes[source]) if find else date.min for source in _SOURCES}
+        landed = {source: _last_load_day(warehouse[source], day, through or date.max) for source, day in merged.items()}
+        if find and landed == merged:
+            return None
+
+        is_new = {source: _loaded_between(merged[source], landed[source]) for source in _SOURCES}
+        newcomers = materialise(_listings(warehouse, period, is_new[_SNAPSHOTS]), "listings")
+        if find:
+            newcomers = newcomers.join(find(newcomers), "reference", "left_anti")
+        # Counters can be loaded before their listing is. Searching all loads for them is cheap, because
+        # only the files with events in the newcomers' windows are read.
+        tallies = listing_tallies(newcomers, _events(warehouse, loaded_through(landed[_COUNTERS])))
+        if find:
+            events = _events(warehouse, is_new[_COUNTERS])
+            tallies = tallies.unionByName(advance_tallies(find(mentioned_listings(events)), events))
+        return tallies, {"period": str(period)} | {source: day.isoformat() for source, day in landed.items()}
+
     table = KeyedTable(warehouse.spark, path, ["reference"])
-    notes = {"period": str(period), "through": through.isoformat()}
-    if not table.exists():
-        loads = loaded_through(through)
-        tallies = listing_tallies(_listings(warehouse, period, loads), _events(warehouse, loads))
-        return counts_only(table.replace(tallies, **notes)).withColumn("outcome", F.lit("inserted"))
-
-    stored, merged = table.read(), table.notes()
-    if merged["period"] != notes["period"]:
-        raise ValueError(f"{path} holds the listings of {merged['period']}, not of {period}")
-    first_new_day = date.fromisoformat(merged["through"]) + timedelta(days=1)
-    if through < first_new_day:
-        return counts_only(stored).withColumn("outcome", F.lit("unchanged"))
-
-    new_loads = loaded_during(Period(first_new_day, through))
-    changed = advance_tallies(stored, _events(warehouse, new_loads))
-    newcomers = _listings(warehouse, period, new_loads).join(stored, "reference", "left_anti")
-    # Counters can be loaded before their listing is. Searching all loads for them is cheap, because
-    # only the files with events in the newcomers' windows are read.
-    added = listing_tallies(newcomers, _events(warehouse, loaded_through(through)))
-    table.upsert(changed.unionByName(added), check_keys=False, **notes)
-    return _with_outcome(table.read(), stored)
-
-
-def _last_load_day(warehouse: Warehouse) -> date:
-    days = [warehouse[table].select(*LOAD_DAY.names) for table in ("listing_snapshots", "event_counters")]
-    return DataFrame.union(*days).agg(F.max(partition_date())).first()[0] or date.min
+    before = table.read() if table.exists() else None
+    with workspace(warehouse.spark):
+        table.merge(merge_new_loads)
+    after = table.read()
+    return _with_outcome(after, after.limit(0) if before is None else before)
+
+
+def _loaded_between(after: date, through: date) -> Column:
+    return ~loaded_through(after) & loaded_through(through)
+
+
+def _last_load_day(rows: DataFrame, after: date, through: date) -> date:
+    return rows.where(_loaded_between(after, through)).agg(F.max(partition_date())).first()[0] or after
 
 
 def _listings(warehouse: Warehouse, period: Period, loads: Column) -> DataFrame:

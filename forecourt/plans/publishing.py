@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.prediction_items import ITEM_KEY, newest_items, rejected_items
 from forecourt.sources.item_stores import OpenWriter, push_items
-from forecourt.sources.tables import KeyedTable, Table
+from forecourt.sources.tables import KeyedTable
 
 
 def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -15,15 +15,18 @@ def prediction_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ITEM_KEY)
 
 
+def set_aside_invalid(items: DataFrame, rejects_path: str) -> None:
+    """Add the invalid items, each with a reason, to those of earlier batches."""
+    KeyedTable(items.sparkSession, rejects_path, ["put_id"]).upsert(rejected_items(items), check_keys=False)
+
+
 def publish_items(items: DataFrame, store_path: str, rejects_path: str) -> DataFrame:
     """Upsert each listing's newest valid item of the batch, and set the invalid ones aside with a reason.
 
     Returns the store afterwards, with the ``outcome`` ``kept``, ``replaced`` or ``inserted`` per listing.
     """
-    spark = items.sparkSession
-    store = prediction_store(spark, store_path)
-    Table(spark, rejects_path).replace(rejected_items(items))
-
+    set_aside_invalid(items, rejects_path)
+    store = prediction_store(items.sparkSession, store_path)
     before = store.read() if store.exists() else None
     incoming = store.upsert(newest_items(items), check_keys=False)
     if before is None:

@@ -22,7 +22,7 @@ def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the items made before the scoring period, then the later ones, and show what became of each listing."""
     items, folder = Warehouse(spark, data_dir)["prediction_items"], scratch_path(spark, "predictions")
     is_earlier = F.col("put_at") < F.lit(SCORING.start).cast("timestamp_ntz")
-    publish_items(items.where(is_earlier), f"{folder}/store", f"{folder}/earlier_rejects")
+    publish_items(items.where(is_earlier), f"{folder}/store", f"{folder}/rejects")
     return publish_items(items.where(~is_earlier), f"{folder}/store", f"{folder}/rejects")
 
 

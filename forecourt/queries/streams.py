@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from its stored table in several batches."""
+"""The streaming jobs, each replaying its stored table in three deliveries with a restart between them."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import counters, listings, predictions
-from forecourt.streaming.feeds import backfill
+from forecourt.streaming.feeds import Redelivery, backfill
 
 
 def stream_listing_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def stream_prediction_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a stream of prediction items to the keyed store, so that each listing always holds its newest item."""
     store, rejects = scratch_path(spark, "predictions"), scratch_path(spark, "rejects")
     job = partial(predictions.apply_items, path=store, rejects_path=rejects)
-    backfill(Warehouse(spark, data_dir), "prediction_items", F.col("put_id"), job)
+    backfill(Warehouse(spark, data_dir), "prediction_items", job, redelivery=Redelivery(F.col("put_id")))
     return Table(spark, store).read()
 
 
@@ -89,5 +89,5 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _streamed(warehouse: Warehouse, table: str, job: Callable[..., DataStreamWriter]) -> DataFrame:
     """Backfill a job from a table that arrives by load day, and read the keyed table that results."""
     path = scratch_path(warehouse.spark, "streamed")
-    backfill(warehouse, table, F.unix_date(partition_date()), partial(job, path=path))
+    backfill(warehouse, table, partial(job, path=path), redelivery=Redelivery(F.unix_date(partition_date())))
     return Table(warehouse.spark, path).read()

@@ -1,21 +1,30 @@
 """Stored results: Parquet tables that are replaced, trimmed or upserted in one step.
 
 A stopped write leaves the earlier rows in place. Each write can carry ``notes``, such as the last
-batch applied, which become visible together with the rows; restartable jobs rely on that.
+batch applied, which become visible together with the rows; restartable jobs rely on that. A change that
+another writer overtakes is applied again to the newer rows, so neither of the two is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.keyed import greatest_per_key, replace_by_key
-from forecourt.sources.versions import Record, Versions
+from forecourt.operators.keyed import greatest_per_key, replace_by_key, with_keys_of
+from forecourt.sources.versions import Record, VersionConflict, Versions
+
+T = TypeVar("T")
+
+# Takes rows with distinct keys, which it reads more than once, and returns the stored rows that have those keys.
+Find = Callable[[DataFrame], DataFrame]
+
+_ATTEMPTS = 20
 
 
 class Table:
@@ -36,20 +45,33 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now, upserts included. Later writes do not change the returned frame."""
-        record = self.versions.current()
-        base, *upserts = (self._read_folder(folder, record["schema"]) for folder in record["folders"])
-        return replace_by_key(base, _latest_of(upserts, record["keys"]), record["keys"]) if upserts else base
+        return self._rows_of(self.versions.current())
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Replace the table with ``rows``, which may be derived from it, and return them read back."""
-        folder, schema = self._write_folder(rows), rows.schema.jsonValue()
-        self.versions.commit([folder], schema=schema, notes=notes)
-        return self._read_folder(folder, schema)
+        """Replace the table with ``rows``, whatever it holds by then, and return them read back."""
+        return self._replace(rows, notes, after=None)
 
     def delete_where(self, condition: Column | str) -> DataFrame:
         """Delete the rows for which ``condition`` is true; those for which it is null stay."""
         doomed = F.expr(condition) if isinstance(condition, str) else condition
-        return self.replace(self.read().where(~doomed.eqNullSafe(True)), **self.notes())
+        return _until_unopposed(partial(self._rewrite, ~doomed.eqNullSafe(True)))
+
+    def _rewrite(self, stays: Column) -> DataFrame:
+        record = self.versions.current()
+        return self._replace(self._rows_of(record).where(stays), record["notes"], record["number"])
+
+    def _replace(self, rows: DataFrame, notes: dict[str, Any], after: int | None) -> DataFrame:
+        folder, schema = self._write_folder(rows), rows.schema.jsonValue()
+        self.versions.commit([folder], after=after, schema=schema, notes=notes)
+        return self._read_folder(folder, schema)
+
+    def _rows_of(self, record: Record) -> DataFrame:
+        base, *upserts = self._layers(record)
+        keys = record.get("keys")
+        return replace_by_key(base, _latest_of(upserts, keys), keys) if upserts else base
+
+    def _layers(self, record: Record) -> list[DataFrame]:
+        return [self._read_folder(folder, record["schema"]) for folder in record["folders"]]
 
     def _write_folder(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
@@ -64,7 +86,8 @@ class KeyedTable(Table):
     """A table with one row per key, a null being a key value like any other.
 
     An upsert writes only the incoming rows, and reads lay them over the older ones. The table is
-    rewritten once per ``compact_after`` upserts instead of on each.
+    rewritten once per ``compact_after`` upserts instead of on each. Its files are sorted by key, so a
+    search for some keys skips the parts that lie outside their range.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
@@ -78,23 +101,50 @@ class KeyedTable(Table):
         A key that comes twice raises and changes nothing. Callers that have just grouped by the key
         can spare that check with ``check_keys=False``.
         """
-        record = self.versions.latest() or {"folders": [], "schema": rows.schema.jsonValue(), "notes": {}}
-        self._check_fit(rows, record)
         folder = self._write_folder(rows)
-        written = self._read_folder(folder, record["schema"])
+        written = self._read_folder(folder, rows.schema.jsonValue())
         if check_keys:
             self._reject_repeated_keys(written)
+        _until_unopposed(lambda: self._lay_over(self.versions.latest(), folder, rows.schema, notes))
+        return written
+
+    def merge(self, change: Callable[[Find | None, dict[str, Any]], tuple[DataFrame, dict[str, Any]] | None]) -> None:
+        """Upsert rows that depend on the stored ones.
+
+        ``change`` gets a way to find stored rows, unless there is no table yet, and the table's notes. It
+        returns at most one row per key together with new notes, or ``None`` to leave the table as it is.
+        If another writer commits meanwhile, it is called again.
+        """
+
+        def attempt() -> None:
+            record = self.versions.latest()
+            if changed := change(partial(self._find, record), record["notes"]) if record else change(None, {}):
+                rows, notes = changed
+                self._lay_over(record, self._write_folder(rows), rows.schema, notes)
+
+        _until_unopposed(attempt)
 
-        notes = {**record["notes"], **notes}
-        self.versions.commit([*record["folders"], folder], schema=record["schema"], keys=self.keys, notes=notes)
+    def _find(self, record: Record, wanted: DataFrame) -> DataFrame:
+        """The layers are cut down to the wanted keys before they are merged."""
+        return _latest_of(self._layers(record), self.keys, partial(with_keys_of, others=wanted, keys=self.keys))
+
+    def _lay_over(self, record: Record | None, folder: str, schema: StructType, notes: dict[str, Any]) -> None:
+        record = record or {"number": 0, "folders": [], "schema": schema.jsonValue(), "notes": {}}
+        self._check_fit(schema, record)
+        facts = {"schema": record["schema"], "keys": self.keys, "notes": record["notes"] | notes}
+        self.versions.commit([*record["folders"], folder], after=record["number"], **facts)
         if len(record["folders"]) >= self.compact_after:
-            self.replace(self.read(), **notes)
-        return written
+            # If another upsert overtakes the compaction, that one compacts in its turn.
+            with suppress(VersionConflict):
+                self._rewrite(F.lit(True))
+
+    def _write_folder(self, rows: DataFrame) -> str:
+        return super()._write_folder(rows.sortWithinPartitions(self.keys[0]))
 
-    def _check_fit(self, rows: DataFrame, record: Record) -> None:
+    def _check_fit(self, schema: StructType, record: Record) -> None:
         stored = StructType.fromJson(record["schema"])
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:
-            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {rows.schema.simpleString()}")
+        if {field.simpleString() for field in schema} != {field.simpleString() for field in stored}:
+            raise ValueError(f"{self.path} holds {stored.simpleString()}, not {schema.simpleString()}")
         if record.get("keys", self.keys) != self.keys:
             raise ValueError(f"{self.path} is keyed by {record['keys']}, not by {self.keys}")
 
@@ -105,9 +155,18 @@ class KeyedTable(Table):
             raise ValueError(f"The rows for {self.path} hold the key {repeated.asDict()} more than once")
 
 
-def _latest_of(upserts: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Per key, the row of the last upsert that has it."""
-    if len(upserts) == 1:
-        return upserts[0]
-    numbered = (rows.withColumn("_upsert", F.lit(number)) for number, rows in enumerate(upserts))
-    return greatest_per_key(reduce(DataFrame.unionByName, numbered), keys, ["_upsert"]).drop("_upsert")
+def _until_unopposed(write: Callable[[], T]) -> T:
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(VersionConflict):
+            return write()
+    return write()
+
+
+def _latest_of(
+    layers: list[DataFrame], keys: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Per key that ``narrow`` leaves, the row of the last layer that has it."""
+    if len(layers) == 1:
+        return narrow(layers[0])
+    numbered = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+    return greatest_per_key(narrow(reduce(DataFrame.unionByName, numbered)), keys, ["_layer"]).drop("_layer")

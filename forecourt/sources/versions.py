@@ -3,8 +3,8 @@
 Spark's overwrite mode deletes the old files before it writes the new ones, so a job that dies leaves
 nothing. Here every write goes to a folder of its own, and a small numbered record in ``_versions``,
 added last, makes it the current one. Nothing is renamed in bulk or deleted, so readers of the earlier
-version are undisturbed and the scheme is as cheap on an object store as on a file system. One writer
-per path at a time is assumed.
+version are undisturbed and the scheme is as cheap on an object store as on a file system. A write
+that builds on a version takes the very next number, so it fails if another writer got there first.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ Record = dict[str, Any]
 _DATA_PREFIX = "data-"
 
 
+class VersionConflict(FileExistsError):
+    """Another writer has stored a newer version than the one that a write was built on."""
+
+
 class Versions:
     """The successive versions of whatever is stored under ``path``."""
 
@@ -33,7 +37,7 @@ class Versions:
     def latest(self) -> Record | None:
         """The record of the current version, or ``None`` if no write has finished yet."""
         number = self._last_number()
-        return json.loads(self._records.read_text(_record_name(number))) if number else None
+        return json.loads(self._records.read_text(_record_name(number))) | {"number": number} if number else None
 
     def current(self) -> Record:
         """The record of the current version, which must exist."""
@@ -50,9 +54,16 @@ class Versions:
         """The name of a folder under ``path`` to write the next version to."""
         return f"{_DATA_PREFIX}{uuid4().hex[:12]}"
 
-    def commit(self, folders: list[str], **facts: Any) -> None:
-        """Make ``folders`` the current version, and record ``facts`` in the same step."""
-        self._records.create_text(_record_name(self._last_number() + 1), json.dumps({"folders": folders, **facts}))
+    def commit(self, folders: list[str], *, after: int | None = None, **facts: Any) -> None:
+        """Make ``folders`` the current version, and record ``facts`` in the same step.
+
+        ``after`` is the number of the version that they build on, 0 for none. It must still be the current one.
+        """
+        number = (self._last_number() if after is None else after) + 1
+        try:
+            self._records.create_text(_record_name(number), json.dumps({"folders": folders, **facts}))
+        except FileExistsError as error:
+            raise VersionConflict(f"Another writer has stored version {number} of {self.path}") from error
 
     def superseded(self) -> list[str]:
         """The folders of earlier and unfinished versions, for housekeeping while no job is running."""

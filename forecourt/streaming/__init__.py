@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep keyed tables current.
 
-None sets a watermark: counters arrive weeks late and still have to count. All can be stopped at any
-point and restarted from their checkpoint without losing or doubling a row.
+None sets a watermark, because counters arrive weeks late and still have to count, and none keeps state on
+the executors: a batch is reduced to a row per key and compared with the stored rows of just those keys.
+All can be stopped at any point and restarted from their checkpoint without losing or doubling a row.
 """

@@ -17,29 +17,36 @@ from forecourt.operators.events import (
     trusted_events,
     with_metric_names,
 )
-from forecourt.operators.outcomes import advance_tallies, listing_tallies
+from forecourt.operators.outcomes import advance_tallies, listing_tallies, mentioned_listings
 from forecourt.sources.scratch import materialise
 from forecourt.sources.tables import KeyedTable
 from forecourt.streaming.ledgers import first_sightings
-from forecourt.streaming.sinks import last_batch, upsert_batches
+from forecourt.streaming.sinks import Batch, newer_than_stored, upsert_batches
 
 ACTIVITY_KEY = ["event_date", "metric"]
 _ACTIVITY_FIGURES = ["n_reports", "n_late", "n_listings"]
 
 
 def track_latest_counters(counters: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the current value of every counter series. The state holds one report per series."""
-    return upsert_batches(current_values(series_reports(counters)), KeyedTable(counters.sparkSession, path, SERIES))
+    """Keep the current value of every counter series."""
+
+    def merge(batch: Batch) -> DataFrame:
+        recency = ["event_date", "partition_date", "running_total"]
+        return newer_than_stored(current_values(batch.rows), batch, SERIES, recency)
+
+    return upsert_batches(series_reports(counters), KeyedTable(counters.sparkSession, path, SERIES), merge)
 
 
 def track_outcomes(counters: DataFrame, path: str, listings: DataFrame, market: Marketplace) -> DataStreamWriter:
     """Keep the 45-day tallies of ``listings``, which hold ``reference`` and ``date_snapshot``, current.
 
-    The table itself is the state: the first batch stores all listings, later ones only those that change.
+    The first batch stores all listings, later ones only those that change.
     """
 
-    def merge(events: DataFrame, tallies: DataFrame | None) -> DataFrame:
-        return listing_tallies(listings, events) if tallies is None else advance_tallies(tallies, events)
+    def merge(batch: Batch) -> DataFrame:
+        if batch.find is None:
+            return listing_tallies(listings, batch.rows)
+        return advance_tallies(batch.find(mentioned_listings(batch.rows)), batch.rows)
 
     table = KeyedTable(counters.sparkSession, path, ["reference"])
     return upsert_batches(trusted_events(counters, market), table, merge)
@@ -51,21 +58,25 @@ def track_daily_activity(counters: DataFrame, path: str, market: Marketplace) ->
     A report, and a listing's being active on a day, each count in the batch that first brings them, so the
     stored figures only need adding to. What has been seen is kept in two ledgers inside the table's folder.
     """
-    table = KeyedTable(counters.sparkSession, path, ACTIVITY_KEY)
     trusted = trusted_counters(counters, market).where(all_present("classified_ref", "date_snapshot"))
     dated = trusted.withColumns({"event_date": F.col("date_snapshot"), "loaded_on": partition_date()})
 
-    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        number = last_batch(table) + 1
-        reports = materialise(first_sightings(batch, "loaded_on", f"{path}/seen_reports", number), "reports")
+    def summed(figures: DataFrame) -> DataFrame:
+        return figures.groupBy(*ACTIVITY_KEY).agg(*(F.sum(figure).alias(figure) for figure in _ACTIVITY_FIGURES))
+
+    def merge(batch: Batch) -> DataFrame:
+        reports = first_sightings(batch.rows, "loaded_on", f"{path}/seen_reports", batch.number)
         active = reports.select(*ACTIVITY_KEY, "classified_ref")
-        listings = first_sightings(active, "event_date", f"{path}/seen_listings", number)
+        listings = first_sightings(active, "event_date", f"{path}/seen_listings", batch.number)
 
         is_late = (F.col("loaded_on") > F.col("event_date")).cast("int")
         per_report = reports.select(*ACTIVITY_KEY, F.lit(1), is_late, F.lit(0))
         per_listing = listings.select(*ACTIVITY_KEY, F.lit(0), F.lit(0), F.lit(1))
-        added = with_metric_names(per_report.union(per_listing).toDF(*ACTIVITY_KEY, *_ACTIVITY_FIGURES))
-        both = added if stored is None else stored.unionByName(added)
-        return both.groupBy(*ACTIVITY_KEY).agg(*(F.sum(figure).alias(figure) for figure in _ACTIVITY_FIGURES))
+        added = with_metric_names(summed(per_report.union(per_listing).toDF(*ACTIVITY_KEY, *_ACTIVITY_FIGURES)))
+        if batch.find is None:
+            return added
+        added = materialise(added, "activity")
+        return summed(added.unionByName(batch.find(added)))
 
+    table = KeyedTable(counters.sparkSession, path, ACTIVITY_KEY)
     return upsert_batches(dated.select(*ACTIVITY_KEY, *SERIES, "nb_occurence_total", "loaded_on"), table, merge)

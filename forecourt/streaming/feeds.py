@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,24 @@ from pyspark.sql.types import StructType
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
+BATCH_BYTES = 64 << 30
 
-def watch_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream."""
-    limits = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+@dataclass(frozen=True)
+class Redelivery:
+    """Handing a table over unchanged in ``count`` deliveries, which are equal spans of the number ``arrival``."""
+
+    arrival: Column
+    count: int = 3
+
+
+def watch_folder(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, as a stream.
+
+    A batch takes as many whole files as fit into ``batch_bytes``, and at least one.
+    """
     # By default Spark ignores a file that was last modified a week before the newest one.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limits).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -27,22 +40,24 @@ def catch_up(job: DataStreamWriter) -> None:
 
 
 def backfill(
-    warehouse: Warehouse, table: str, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3
+    warehouse: Warehouse,
+    table: str,
+    job: Callable[[DataFrame], DataStreamWriter],
+    batch_bytes: int = BATCH_BYTES,
+    redelivery: Redelivery | None = None,
 ) -> None:
-    """Feed a whole stored table to a streaming job, in at least ``batches`` batches.
+    """Feed a whole stored table to a streaming job, from the folder where it lies.
 
-    A table of many files is streamed where it lies. Spark never divides a file between batches, so one
-    of too few files is delivered to an inbox instead: unchanged, in equal spans of the number
-    ``arrival``, with the job restarted from its checkpoint for each delivery.
+    With a ``redelivery``, the rows are copied to an inbox instead, and the job is restarted from its
+    checkpoint for each delivery. That replays history in its order, and divides a table that is one file.
     """
     spark, rows = warehouse.spark, warehouse[table]
-    if files_per_batch := len(rows.inputFiles()) // batches:
-        catch_up(job(watch_folder(spark, warehouse.address(table), rows.schema, files_per_batch)))
+    if redelivery is None:
+        catch_up(job(watch_folder(spark, warehouse.address(table), rows.schema, batch_bytes)))
         return
 
-    inbox = scratch_path(spark, "inbox")
+    inbox, arrival, count = scratch_path(spark, "inbox"), redelivery.arrival, redelivery.count
     first, last = (bound or 0 for bound in rows.agg(F.min(arrival), F.max(arrival)).first())
-    cuts = [first + (last + 1 - first) * number // batches for number in range(batches + 1)]
-    for start, stop in pairwise(cuts):
+    for start, stop in pairwise(first + (last + 1 - first) * number // count for number in range(count + 1)):
         rows.where(arrival.between(start, stop - 1)).write.mode("append").parquet(inbox)
-        catch_up(job(watch_folder(spark, inbox, rows.schema)))
+        catch_up(job(watch_folder(spark, inbox, rows.schema, batch_bytes)))

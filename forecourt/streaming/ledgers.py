@@ -11,20 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.keyed import without_keys_of
-from forecourt.sources.scratch import materialise
+from forecourt.sources.files import Folder
 
 
 def first_sightings(rows: DataFrame, day: str, ledger: str, batch_number: int) -> DataFrame:
     """The distinct ``rows`` that no batch with a lower number has entered in the ``ledger``; they are entered now.
 
-    ``day`` names a date column without nulls. A batch that is run again gets the same answer, because it
-    disregards the entries of its own earlier attempt.
+    ``day`` names a date column without nulls. Only what the ledger lacks is added, and the answer is read
+    back from it. A batch that is run again thus completes its earlier attempt and gets the same answer.
     """
-    arrived = materialise(rows.distinct(), "arrived")
-    entries = arrived.withColumns({"batch": F.lit(batch_number).cast("long"), "month": F.trunc(day, "month")})
-    entries.sortWithinPartitions("month", day).write.mode("append").partitionBy("month").parquet(ledger)
-
-    first, last = (F.lit(bound).cast("date") for bound in arrived.agg(F.min(day), F.max(day)).first())
-    touched = F.col("month").between(F.trunc(first, "month"), last) & F.col(day).between(first, last)
-    entered = rows.sparkSession.read.schema(entries.schema).parquet(ledger)
-    return without_keys_of(arrived, entered.where(touched & (F.col("batch") < batch_number)), rows.columns)
+    days = sorted(rows.agg(F.collect_set(day)).first()[0])
+    if not days:
+        return rows
+    months = [Folder(rows.sparkSession, f"{ledger}/month={month}") for month in {on.replace(day=1) for on in days}]
+    for month in months:
+        month.create()
+    entries = rows.distinct().withColumn("batch", F.lit(batch_number).cast("long"))
+
+    def entered() -> DataFrame:
+        reader = rows.sparkSession.read.schema(entries.schema)
+        return reader.parquet(*(month.path for month in months)).where(F.col(day).isin(days))
+
+    new = without_keys_of(entries, entered().hint("merge"), rows.columns).withColumn("month", F.trunc(day, "month"))
+    new.sortWithinPartitions("month", day).write.mode("append").partitionBy("month").parquet(ledger)
+    return entered().where(F.col("batch") == batch_number).drop("batch")

@@ -8,21 +8,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.models.cascade import Cascade
 from forecourt.operators.cohort import PUBLICATION, new_listings
 from forecourt.sources.tables import KeyedTable
-from forecourt.streaming.sinks import upsert_batches
+from forecourt.streaming.sinks import Batch, upsert_batches
 
 
 def collect_cohort(snapshots: DataFrame, path: str) -> DataStreamWriter:
     """Add each publication's day-after snapshot to the table at ``path``, once.
 
-    Repeats are exact copies, so upserting them is harmless and the stream needs no state.
+    Repeats are exact copies, so upserting them is harmless and no stored row has to be read.
     """
     table = KeyedTable(snapshots.sparkSession, path, PUBLICATION)
-    return upsert_batches(new_listings(snapshots, None), table, lambda batch, _: batch.distinct())
+    return upsert_batches(new_listings(snapshots, None), table, lambda batch: batch.rows.distinct())
 
 
 def score_new_listings(snapshots: DataFrame, path: str, cascade: Cascade) -> DataStreamWriter:
     """Store each publication's two-stage forecast as soon as its day-after snapshot arrives."""
-    scored = cascade.score(new_listings(snapshots, None))
-    forecasts = scored.select(*PUBLICATION, "lead_probability", "route", "final_prediction")
+
+    def score(batch: Batch) -> DataFrame:
+        scored = cascade.score(batch.rows.distinct())
+        return scored.select(*PUBLICATION, "lead_probability", "route", "final_prediction")
+
+    needed = list(dict.fromkeys([*PUBLICATION, *cascade.columns]))
     table = KeyedTable(snapshots.sparkSession, path, PUBLICATION)
-    return upsert_batches(forecasts, table, lambda batch, _: batch.distinct())
+    return upsert_batches(new_listings(snapshots, None, needed), table, score)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.operators.prediction_items import newer_than_stored, newest_items, rejected_items
-from forecourt.plans.publishing import prediction_store
-from forecourt.sources.tables import KeyedTable
-from forecourt.streaming.sinks import upsert_batches
+from forecourt.operators.prediction_items import ITEM_KEY, RECENCY, newest_items
+from forecourt.plans.publishing import prediction_store, set_aside_invalid
+from forecourt.streaming.sinks import Batch, newer_than_stored, upsert_batches
 
 
 def apply_items(items: DataFrame, path: str, rejects_path: str) -> DataStreamWriter:
@@ -16,11 +15,9 @@ def apply_items(items: DataFrame, path: str, rejects_path: str) -> DataStreamWri
 
     Batch jobs publish to the same store, so an item is compared with what is stored, not with stream state.
     """
-    rejects = KeyedTable(items.sparkSession, rejects_path, ["put_id"])
 
-    def merge(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        rejects.upsert(rejected_items(batch).distinct(), check_keys=False)
-        newest = newest_items(batch)
-        return newest if stored is None else newer_than_stored(newest, stored)
+    def merge(batch: Batch) -> DataFrame:
+        set_aside_invalid(batch.rows, rejects_path)
+        return newer_than_stored(newest_items(batch.rows), batch, ITEM_KEY, RECENCY)
 
     return upsert_batches(items, prediction_store(items.sparkSession, path), merge)

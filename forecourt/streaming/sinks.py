@@ -2,37 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.sources.tables import KeyedTable
+from forecourt.operators.keyed import greater_than
+from forecourt.sources.files import Folder
+from forecourt.sources.scratch import materialise, workspace
+from forecourt.sources.tables import Find, KeyedTable
 
-# Turns a batch and the stored rows, if there are any yet, into the rows to upsert: at most one per key.
-Merge = Callable[[DataFrame, DataFrame | None], DataFrame]
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` and the ``number`` of a batch, and a way to ``find`` stored rows unless the table is new."""
 
-def last_batch(table: KeyedTable) -> int:
-    """The number of the last batch that was stored in the table; -1 before the first."""
-    return table.notes().get("batch", -1)
+    rows: DataFrame
+    number: int
+    find: Find | None
 
 
-def upsert_batches(stream: DataFrame, table: KeyedTable, merge: Merge | None = None) -> DataStreamWriter:
-    """A writer that upserts each batch, or what ``merge`` makes of it.
+def upsert_batches(stream: DataFrame, table: KeyedTable, merge: Callable[[Batch], DataFrame]) -> DataStreamWriter:
+    """A writer that upserts what ``merge`` makes of each batch: at most one row per key.
 
-    The batch number is committed with the rows. A batch that Spark offers again after a crash is
-    recognised and skipped, which makes even additive merges safe. The checkpoint lies inside the
-    table's folder, because neither is of use without the other.
+    The stream's id and the batch number are committed with the rows. A batch that Spark offers again after
+    a crash is recognised and skipped, which makes even additive merges safe. A stream with another id has
+    lost its checkpoint and cannot tell what is stored already, so it is refused. The checkpoint lies inside
+    the table's folder for that reason. A batch's intermediate results are deleted once it is stored.
     """
+    checkpoint = Folder(table.spark, f"{table.path}/_checkpoint")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= last_batch(table):
-            # Stateful operators still have to see the batch in order to commit their state.
-            batch.write.format("noop").mode("append").save()
-            return
-        rows = batch if merge is None else merge(batch, table.read() if table.exists() else None)
-        table.upsert(rows, check_keys=False, batch=batch_id)
+    def apply(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
+        def merge_once(find: Find | None, notes: dict[str, Any]) -> tuple[DataFrame, dict[str, Any]] | None:
+            if notes.get("stream", stream_id) != stream_id:
+                raise RuntimeError(f"{table.path} was fed from another checkpoint; restore it, or fill a new table")
+            if number <= notes.get("batch", -1):
+                return None
+            return merge(Batch(rows, number, find)), {"stream": stream_id, "batch": number}
+
+        with workspace(table.spark):
+            table.merge(merge_once)
+
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint.path)
+
+
+def newer_than_stored(newest: DataFrame, batch: Batch, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """Those of a batch's ``newest`` rows, one per key, for whose key nothing as recent is stored."""
+    if batch.find is None:
+        return newest
+    newest = materialise(newest, "newest")
+    return greater_than(newest, batch.find(newest), keys, recency)

@@ -134,6 +134,16 @@ class TestRefresh:
         for _ in range(2):
             assert tuples(refresh_outcomes(warehouse, self.PERIOD, str(tmp_path)), "reference", "nb_ic") == self.FINAL
 
+    @pytest.mark.parametrize("lagging", ["listing_snapshots", "event_counters"])
+    def test_a_source_that_lands_a_day_late_is_still_merged(self, warehouse_with, tmp_path, lagging):
+        tables = {
+            "listing_snapshots": [snapshot("old", 4, 3), snapshot("new", 5, 4)],
+            "event_counters": [counter("old", 4, 2), counter("old", 5, 9), counter("new", 5, 3)],
+        }
+        refresh_outcomes(warehouse_with(**tables | {lagging: tables[lagging][:1]}), self.PERIOD, str(tmp_path))
+        refreshed = refresh_outcomes(warehouse_with(**tables), self.PERIOD, str(tmp_path))
+        assert tuples(refreshed, "reference", "nb_ic") == [("new", 3), ("old", 9)]
+
     def test_refuses_a_table_of_another_period(self, warehouse, tmp_path):
         refresh_outcomes(warehouse, self.PERIOD, str(tmp_path), through=day(10))
         with pytest.raises(ValueError, match="holds the listings of"):

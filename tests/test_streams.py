@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import time
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -22,6 +24,7 @@ from forecourt.queries import streams
 from forecourt.queries.standard import TRAINING
 from forecourt.sources.daily_folders import load_days
 from forecourt.sources.schemas import TABLES
+from forecourt.sources.scratch import checkpoint_folder
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
 from forecourt.streaming import counters, feeds, listings, predictions
@@ -42,7 +45,10 @@ def warehouse(spark, tmp_path_factory):
 
 @pytest.fixture
 def stream_with_crashes(spark, tmp_path):
-    """Feeds rows to a job in three shuffled batches. It crashes just before, then just after storing the second."""
+    """Feeds rows to a job in three shuffled batches. It crashes just before, then just after storing the second.
+
+    The job must leave neither stream state nor intermediate results behind.
+    """
 
     def run(table, job, rows=None):
         rows = ROWS[table] if rows is None else rows
@@ -52,15 +58,19 @@ def stream_with_crashes(spark, tmp_path):
         for number in range(3):
             pq.write_table(as_arrow(table, shuffled[number::3]), inbox / f"{number}.parquet")
 
+        scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+        before = set(scratch.rglob("*.parquet"))
+
         def start():
-            catch_up(job(watch_folder(spark, str(inbox), TABLES[table], files_per_batch=1), target))
+            catch_up(job(watch_folder(spark, str(inbox), TABLES[table], batch_bytes=1), target))
 
         for afterwards in (False, True):
             with stopping(Versions, "commit", lambda *_, notes, **__: notes.get("batch") == 1, afterwards):
                 with pytest.raises(StreamingQueryException, match="Stop"):
                     start()
         start()
-        assert Table(spark, target).notes() == {"batch": 2}
+        assert Table(spark, target).notes()["batch"] == 2
+        assert set(scratch.rglob("*.parquet")) == before and not Path(target, "_checkpoint", "state").exists()
         return Table(spark, target).read()
 
     return run
@@ -94,12 +104,26 @@ def test_prediction_items(warehouse, stream_with_crashes, tmp_path):
 
 
 def test_a_table_in_daily_folders_is_streamed_where_it_lies(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse, latest = Warehouse(spark, str(tmp_path)), Table(spark, f"{tmp_path}/latest")
     reports = frame(spark, "event_counters", [counter("L", on, 10 - on) for on in range(7)])
     load_days(reports, warehouse.address("event_counters"))
     with stopping(feeds, "scratch_path"):
-        latest = streams.stream_latest_counters(spark, warehouse.location)
-    assert tuples(latest, "event_date", "partition_date", "running_total") == [(day(6), day(6), 4)]
+        feeds.backfill(warehouse, "event_counters", partial(counters.track_latest_counters, path=latest.path), 8_000)
+    assert tuples(latest.read(), "event_date", "partition_date", "running_total") == [(day(6), day(6), 4)]
+    assert latest.notes()["batch"] > 0
+
+
+def test_a_table_without_its_checkpoint_is_refused_instead_of_losing_batches(spark, tmp_path):
+    def deliver(reference, table):
+        (inbox := tmp_path / reference).mkdir(exist_ok=True)
+        pq.write_table(as_arrow("listing_snapshots", [snapshot(reference)]), inbox / "0.parquet")
+        catch_up(listings.collect_cohort(watch_folder(spark, str(inbox), TABLES["listing_snapshots"]), str(table)))
+
+    deliver("first", tmp_path / "table")
+    shutil.copytree(tmp_path / "table", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="fed from another checkpoint"):
+            deliver("second", tmp_path / "copy")
 
 
 def test_a_file_that_lands_long_after_it_was_written_is_still_read(spark, tmp_path):
@@ -123,6 +147,7 @@ def test_a_ledger_gives_a_repeated_batch_the_same_answer_and_reads_only_its_mont
     next(tmp_path.glob("month=2024-03-01/*.parquet")).write_bytes(b"not parquet")
     for _ in range(2):
         assert new_in(2, (None, 0), ("a", 0)) == [("a", day(0))]
+    assert pq.read_table(tmp_path / "month=2024-01-01").num_rows == 2
 
 
 def test_a_late_item_does_not_overwrite_a_published_one_and_rejects_are_kept_once(spark, stream_with_crashes, tmp_path):
