@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import partition_date
@@ -36,9 +36,38 @@ def with_price_when_registered(listings: DataFrame, catalogue: DataFrame) -> Dat
     """
     registered = F.col("vehicle_first_circulation_date")
     valid = registered.between(F.col("v_start_date"), F.coalesce("v_end_date", registered))
-    known = F.col("loaded_on") <= F.col("date_snapshot")
-    candidates = attach(listings, Lookup(_entries(catalogue).distinct(), VERSION_NAMES, valid & known))
-    return candidates.groupBy(*listings.columns).agg(*_newest_entry())
+    day = F.col("date_snapshot")
+    known = (F.col("known_from") <= day) & (day <= F.coalesce("known_until", day))
+    candidates = attach(listings, Lookup(entry_history(catalogue), VERSION_NAMES, valid & known))
+    # The entries of the latest load all count as of the listing's day. Older ones rank by when they dropped out.
+    dated = candidates.withColumn("loaded_on", F.least("listed_until", day))
+    return dated.groupBy(*listings.columns).agg(*_newest_entry())
+
+
+def entry_history(catalogue: DataFrame) -> DataFrame:
+    """One row per unbroken run of its version's loads in which an entry stayed the same.
+
+    The run is ``known_from`` its first load and ``listed_until`` the day before the load that ended it. It
+    is the entry's latest state until ``known_until``. Open ends are null. A listing thus meets each entry
+    once, however often it was loaded. No window below has more than a row per load day.
+    """
+    entries = _entries(catalogue).distinct()
+    next_load = F.lead("loaded_on").over(Window.partitionBy(*VERSION_NAMES).orderBy("loaded_on"))
+    loads = entries.select(*VERSION_NAMES, "loaded_on").distinct().withColumn("next_load", next_load)
+
+    entry = [*VERSION_NAMES, "v_version_id", "v_start_date", "v_end_date"]
+    by_load = Window.partitionBy(*entry).orderBy("loaded_on")
+    follows_on = F.lag("next_load").over(by_load).eqNullSafe(F.col("loaded_on"))
+    is_unchanged = follows_on & F.lag("v_specs_price").over(by_load).eqNullSafe(F.col("v_specs_price"))
+    runs = (
+        attach(entries, Lookup(loads, [*VERSION_NAMES, "loaded_on"]))
+        .withColumn("opens_run", ~is_unchanged)
+        .withColumn("known_from", F.max(F.when(F.col("opens_run"), F.col("loaded_on"))).over(by_load))
+        .groupBy(*entry, "known_from", "v_specs_price")
+        .agg((F.max_by("next_load", "loaded_on") - 1).alias("listed_until"))
+    )
+    replaced_on = F.lead("known_from").over(Window.partitionBy(*entry).orderBy("known_from", "v_specs_price"))
+    return runs.withColumn("known_until", replaced_on - 1)
 
 
 def _entries(catalogue: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import mul
 
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import or_zero
-from forecourt.operators.joins import with_group_aggregates
-from forecourt.sources.scratch import materialise
+from forecourt.operators.joins import Lookup, attach
+from forecourt.sources.scratch import materialise, workspace
 
 
 def fit_factors(rows: DataFrame, features: Sequence[str], target: str, sweeps: int) -> DataFrame:
@@ -19,29 +20,36 @@ def fit_factors(rows: DataFrame, features: Sequence[str], target: str, sweeps: i
 
     A row is expected to reach the overall mean times the factors of its categories. A sweep takes the
     features in turn and sets each factor so that its category's expected and actual totals agree. The
-    rows are read once: the sweeps run over one cell per combination of categories.
+    rows are reduced to one cell per combination of categories, and those are stored once; a step writes
+    only the factors of one feature.
     """
+    if sweeps < 1:
+        raise ValueError("The factors need at least one sweep")
     # Wrapped in a struct, a null category is an ordinary join key.
     categories = (F.struct(F.col(feature).alias("category")).alias(feature) for feature in features)
     sums = F.count("*").alias("rows"), F.sum(target).alias("total")
-    cells = materialise(rows.groupBy(*categories).agg(*sums), "cells")
-    mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
-
-    factor_of = {feature: f"{feature}_factor" for feature in features}
-    cells = cells.withColumns({factor: F.lit(1.0) for factor in factor_of.values()})
-    for _ in range(sweeps):
-        for feature, factor in factor_of.items():
-            others = (F.col(other) for other in factor_of.values() if other != factor)
-            expected = F.sum(reduce(mul, others, F.col("rows") * mean))
-            totals = with_group_aggregates(cells.drop(factor), [feature], actual=F.sum("total"), expected=expected)
-            cells = totals.withColumn(factor, or_zero(F.try_divide("actual", "expected"))).drop("actual", "expected")
-
-    fitted = [
-        F.struct(f"{feature}.category", F.col(factor).alias("factor")).alias(feature)
-        for feature, factor in factor_of.items()
-    ]
-    return (
-        cells.unpivot(["rows", "total"], fitted, "feature", "fitted")
-        .groupBy("feature", F.col("fitted.category").alias("category"))
-        .agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"), F.max("fitted.factor").alias("factor"))
-    )
+    with workspace(rows.sparkSession) as keep:
+        cells = materialise(rows.groupBy(*categories).agg(*sums), "cells")
+        mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
+
+        fitted: dict[str, DataFrame] = {}
+        lookups: dict[str, Lookup] = {}
+        for feature in list(features) * sweeps:
+            others = {other: lookup for other, lookup in lookups.items() if other != feature}
+            fitted[feature] = materialise(_refit(cells, feature, others, mean), "factors")
+            factors = fitted[feature].select(feature, F.col("factor").alias(f"{feature}_factor"))
+            # Every sweep has the same categories, so the size that the first one measures stays true.
+            lookups[feature] = replace(lookups.get(feature) or Lookup(factors, [feature]).measured(), table=factors)
+
+        named = (
+            table.select(F.lit(feature).alias("feature"), f"{feature}.category", "rows", "total", "factor")
+            for feature, table in fitted.items()
+        )
+        return keep(reduce(DataFrame.union, named), "factors")
+
+
+def _refit(cells: DataFrame, feature: str, others: dict[str, Lookup], mean: float) -> DataFrame:
+    expected = reduce(mul, (F.col(f"{other}_factor") for other in others), F.col("rows") * mean)
+    factor = or_zero(F.try_divide(F.sum("total"), F.sum(expected)))
+    categories = attach(cells, *others.values()).groupBy(feature)
+    return categories.agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"), factor.alias("factor"))

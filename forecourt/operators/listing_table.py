@@ -2,32 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from forecourt.functions.text import dealer_key
 from forecourt.operators.dealers import SPEND_FIGURES
-from forecourt.operators.joins import Lookup, attach
+from forecourt.operators.joins import Lookup, attach, matching
 from forecourt.sources.schemas import VEHICLES
 
+DEALER = "ccl_numero"
+
+
+def option_records(vehicles: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """The distinct option records, of all vehicles or only of those of ``listings``.
 
-def option_records(vehicles: DataFrame) -> DataFrame:
-    """The distinct option records. A vehicle whose records disagree keeps all of them."""
+    A vehicle whose records disagree keeps all of them.
+    """
+    if listings is not None:
+        vehicles = matching(vehicles, Lookup(listings.select("vehicle_id").distinct(), ["vehicle_id"]))
     return vehicles.select(*VEHICLES.names).distinct()
 
 
-def assemble(
-    cohort: DataFrame, options: DataFrame, tiers: DataFrame, spend: DataFrame, outcomes: DataFrame | None = None
-) -> DataFrame:
-    """Attach options, outcomes if given, and the seller's subscription to every cohort row.
+@dataclass(frozen=True)
+class ListingParts:
+    """A listing table before its joins: the wide ``rows``, and the narrow ``lookups`` that complete them."""
 
-    What is not found stays null. Several option records or tiers repeat a listing once for each.
-    """
+    rows: DataFrame
+    lookups: Sequence[Lookup] = ()
+
+    def joined(self) -> DataFrame:
+        """The table. What is not found stays null. Several option records or tiers repeat a listing once for each."""
+        return attach(self.rows, *self.lookups).drop(DEALER)
+
+
+def listing_parts(
+    cohort: DataFrame, options: DataFrame, tiers: DataFrame, spend: DataFrame, outcomes: DataFrame | None = None
+) -> ListingParts:
+    """The cohort, to be given its options, its outcomes if there are any, and its sellers' subscriptions."""
     lookups = [Lookup(options, ["vehicle_id"], may_flood=True)]
     if outcomes is not None:
         lookups.append(Lookup(outcomes, ["reference"]))
     # Packs are billed, so each dealer with a tier has spend. Joining the two narrow tables first
     # spares the wide rows a shuffle.
-    subscriptions = spend.drop("date_snapshot").join(tiers.drop("date_snapshot"), "ccl_numero", "left")
-    in_order = subscriptions.select("ccl_numero", "ccl_type_de_bien", "niveau_pack", *SPEND_FIGURES)
-    lookups.append(Lookup(in_order, ["ccl_numero"]))
-    return attach(cohort.withColumn("ccl_numero", dealer_key()), *lookups).drop("ccl_numero")
+    subscriptions = spend.drop("date_snapshot").join(tiers.drop("date_snapshot"), DEALER, "left")
+    lookups.append(Lookup(subscriptions.select(DEALER, "ccl_type_de_bien", "niveau_pack", *SPEND_FIGURES), [DEALER]))
+    return ListingParts(cohort.withColumn(DEALER, dealer_key()), lookups)

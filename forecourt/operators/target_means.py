@@ -35,14 +35,19 @@ def fit_target_means(rows: DataFrame, target: str, encodings: Mapping[str, str]
     )
 
 
-def with_target_means(rows: DataFrame, means: DataFrame, encodings: Mapping[str, str] = ENCODINGS) -> DataFrame:
-    """Add the encoded columns from fitted ``means``. A null or unseen category gives null."""
+def mean_lookups(means: DataFrame, encodings: Mapping[str, str] = ENCODINGS) -> list[Lookup]:
+    """One lookup per encoded column of the fitted ``means``."""
 
     def lookup(encoded: str, source: str) -> Lookup:
         own = means.where(F.col("encoded_column") == encoded)
         return Lookup(own.select(F.col("category").alias(source), F.col("target_mean").alias(encoded)), [source])
 
-    return attach(rows, *(lookup(encoded, source) for encoded, source in encodings.items()))
+    return [lookup(encoded, source) for encoded, source in encodings.items()]
+
+
+def with_target_means(rows: DataFrame, means: DataFrame, encodings: Mapping[str, str] = ENCODINGS) -> DataFrame:
+    """Add the encoded columns from fitted ``means``. A null or unseen category gives null."""
+    return attach(rows, *mean_lookups(means, encodings))
 
 
 def lookup_coverage(rows: DataFrame, means: DataFrame) -> DataFrame:

@@ -43,12 +43,6 @@ def with_trim_index(listings: DataFrame, index: DataFrame) -> DataFrame:
     return indexed.fillna({"trim_level_normalized": NEUTRAL_RATIO})
 
 
-def replace_trim_name(listings: DataFrame, index: DataFrame) -> DataFrame:
-    """Put the fitted ratio in the place of each listing's trim name."""
-    indexed = with_trim_index(listings, index)
-    return indexed.withColumn(TRIM, F.col("trim_level_normalized")).select(*listings.columns)
-
-
 def estimate_asking_index(listings: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The same ratio from asking prices, which take too many values for an exact median.
 

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.config import Period
 from forecourt.functions.missing import or_zero
-from forecourt.operators.catalogue import with_list_price
-from forecourt.operators.events import LEAD
+from forecourt.functions.prices import NEUTRAL_RATIO
+from forecourt.operators.catalogue import VERSION_NAMES, latest_versions
+from forecourt.operators.events import LEAD, METRICS, Metric
 from forecourt.operators.joins import Lookup, attach
+from forecourt.operators.listing_table import DEALER, ListingParts
 from forecourt.operators.paints import PAINT, split_paints
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_option_flag, with_text_codes
-from forecourt.operators.target_means import fit_target_means, with_target_means
-from forecourt.operators.trim_index import fit_trim_index, replace_trim_name
-from forecourt.plans.listing_tables import inference_rows, training_rows
+from forecourt.operators.target_means import ENCODINGS, fit_target_means, mean_lookups, with_target_means
+from forecourt.operators.trim_index import TRIM, TRIM_GROUP, fit_trim_index
+from forecourt.plans.listing_tables import table_parts
 from forecourt.session import side_by_side
-from forecourt.sources.csv_files import write_csv
+from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.schemas import LISTING
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, workspace
 from forecourt.sources.versions import Versions
 from forecourt.sources.warehouse import Warehouse
 
@@ -46,6 +50,15 @@ _CATEGORY_INPUTS = [
 
 TARGET = "new_target"
 
+# The catalogue's names are compared as written, so copies of them escape the lower-casing.
+_AS_WRITTEN = {name: f"_written_{name}" for name in VERSION_NAMES}
+
+# What follows the listing table's own columns, in the order of the export.
+_DERIVED = [
+    *(_REGISTERED, "v_specs_price", "zip_prefix", "motor_type", "color", "adjectives"),
+    *("has_options", "diff_warranty", "diff_circulation", *ENCODINGS),
+]
+
 
 @dataclass(frozen=True)
 class FittedLookups:
@@ -54,11 +67,6 @@ class FittedLookups:
     trim_index: DataFrame
     target_means: DataFrame
 
-    @classmethod
-    def fit(cls, rows: DataFrame) -> FittedLookups:
-        """Learn both from :func:`derive_features` rows that carry ``nb_ic``."""
-        return cls(fit_trim_index(rows), fit_target_means(with_target(rows), TARGET))
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FittedLookups:
         """Read saved lookups."""
@@ -77,66 +85,103 @@ class FittedLookups:
         side_by_side(versions.spark, *writes)
         versions.commit([folder], schemas={name: rows.schema.toDDL() for name, rows in tables.items()})
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace the trim name by its index and add the five encoded columns."""
-        return with_target_means(replace_trim_name(rows, self.trim_index), self.target_means)
 
+@dataclass(frozen=True)
+class FeatureParts:
+    """What the features of a listing table are made of, not yet joined.
 
-def with_target(rows: DataFrame) -> DataFrame:
-    """Add the label: the lead count, a listing without lead events having none."""
-    return rows.withColumn(TARGET, or_zero("nb_ic"))
+    Fitting joins only the few columns that it needs. The wide rows are read once, by :meth:`features`, which
+    attaches everything in one pass.
+    """
 
+    listings: DataFrame
+    paints: Lookup
+    lookups: Sequence[Lookup]
 
-def with_categories(listings: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Lower-case the text and add the categories cut from it: postcode area, motor type, colour and adjective."""
-    rows = with_text_codes(lowercase_text(listings))
-    return attach(rows, Lookup(split_paints(rows, lexicon).drop("detected_lang"), [PAINT]))
+    @classmethod
+    def of(cls, table: ListingParts, warehouse: Warehouse) -> FeatureParts:
+        """Add the lookups of paints and list prices to those of a ``table`` whose rows are stored."""
+        kept = table.rows.withColumns({copy: F.col(name) for name, copy in _AS_WRITTEN.items()})
+        listings = with_text_codes(lowercase_text(kept, ["reference", DEALER, *_AS_WRITTEN.values()]))
+        prices = latest_versions(warehouse["catalogue"]).drop("v_version_id").withColumnsRenamed(_AS_WRITTEN)
+        lookups = (lookup.measured for lookup in (*table.lookups, Lookup(prices, list(_AS_WRITTEN.values()))))
+        paints, *lookups = side_by_side(warehouse.spark, partial(_paint_lookup, listings, warehouse), *lookups)
+        return cls(listings.fillna({TRIM: ""}), paints, lookups)
 
+    @classmethod
+    def during(cls, warehouse: Warehouse, period: Period, metrics: Sequence[Metric] = ()) -> FeatureParts:
+        """The parts for the new listings of a period, with the outcomes of ``metrics``."""
+        return cls.of(table_parts(warehouse, period, FEATURE_INPUTS, metrics), warehouse)
+
+    def fit(self, path: str) -> FittedLookups:
+        """Learn the lookups from listings that have ``nb_ic``, save them at ``path`` and return them reloaded."""
+        needed = dict.fromkeys([*TRIM_GROUP, "v_specs_price", *ENCODINGS.values(), TARGET])
+        rows = materialise(with_target(attach(self.listings, *self.lookups, self.paints)).select(*needed), "categories")
+        FittedLookups(fit_trim_index(rows), fit_target_means(rows, TARGET)).save(path)
+        return FittedLookups.load(rows.sparkSession, path)
+
+    def features(self, fitted: FittedLookups) -> DataFrame:
+        """The listing table with its text lower-cased, the trim index for the trim name, and all derived columns."""
+        # An adjective is known only with its paint, so its mean is given to the paints beforehand.
+        of_paints = {encoded: source for encoded, source in ENCODINGS.items() if source in self.paints.table.columns}
+        of_listings = {encoded: source for encoded, source in ENCODINGS.items() if encoded not in of_paints}
+        joined = attach(
+            self.listings,
+            *self.lookups,
+            Lookup(with_target_means(self.paints.table, fitted.target_means, of_paints), [PAINT]),
+            Lookup(fitted.trim_index.select(*TRIM_GROUP, "trim_level_normalized"), TRIM_GROUP),
+            *mean_lookups(fitted.target_means, of_listings),
+        )
+        rows = with_day_differences(with_option_flag(lowercase_text(joined, keep=self.listings.columns)))
+        rows = rows.withColumn(TRIM, F.coalesce("trim_level_normalized", F.lit(NEUTRAL_RATIO)))
+        left_out = {DEALER, "trim_level_normalized", *_AS_WRITTEN.values(), *_DERIVED}
+        return rows.select(*(name for name in rows.columns if name not in left_out), *_DERIVED)
 
-def derive_features(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add every feature that needs no fitting to a stored listing table, and store the result.
 
-    The catalogue is matched first, because its names are compared as written.
-    """
-    in_order = listings.select(*listings.drop(_REGISTERED).columns, _REGISTERED)
-    priced = with_list_price(in_order, warehouse["catalogue"]).drop("v_version_id")
-    rows = with_day_differences(with_option_flag(with_categories(priced, warehouse["word_tags"])))
-    return materialise(rows, "features")
+def with_target(rows: DataFrame) -> DataFrame:
+    """Add the label: the lead count, a listing without lead events having none."""
+    return rows.withColumn(TARGET, or_zero("nb_ic"))
 
 
-def fit_lookups(warehouse: Warehouse, period: Period, lookups: str) -> DataFrame:
-    """Fit the ``lookups`` on the period's training rows and save them; returns the rows they were fitted on."""
-    listings = materialise(training_rows(warehouse, period, FEATURE_INPUTS), "training")
-    rows = derive_features(listings, warehouse)
-    FittedLookups.fit(rows).save(lookups)
-    return rows
+def fit_lookups(warehouse: Warehouse, period: Period, lookups: str) -> FittedLookups:
+    """Fit the ``lookups`` on the period's training rows and save them, without building the features."""
+    with workspace(warehouse.spark):
+        return FeatureParts.during(warehouse, period, [LEAD]).fit(lookups)
 
 
 def prepare_training_features(warehouse: Warehouse, period: Period, export: str, lookups: str) -> DataFrame:
-    """Build the period's labelled features, export them as CSV and save the fitted ``lookups``."""
-    rows = fit_lookups(warehouse, period, lookups)
-    features = with_target(FittedLookups.load(warehouse.spark, lookups).apply(rows))
-    write_csv(features, export)
-    return features
+    """Save the ``lookups`` fitted on a period, export its labelled features as CSV and return them read back."""
+    with workspace(warehouse.spark):
+        parts = FeatureParts.during(warehouse, period, METRICS)
+        return _exported(with_target(parts.features(parts.fit(lookups))), export)
 
 
 def prepare_scoring_features(warehouse: Warehouse, period: Period, export: str, lookups: str) -> DataFrame:
-    """Build the features of the period's listings from saved ``lookups``, and export them as CSV."""
+    """Export the features of a period's listings, by saved ``lookups``, as CSV and return them read back."""
     fitted = FittedLookups.load(warehouse.spark, lookups)
-    listings = materialise(inference_rows(warehouse, period, FEATURE_INPUTS), "inference")
-    features = fitted.apply(derive_features(listings, warehouse))
-    write_csv(features, export)
-    return features
+    with workspace(warehouse.spark):
+        return _exported(FeatureParts.during(warehouse, period).features(fitted), export)
 
 
 def category_means(warehouse: Warehouse, period: Period) -> DataFrame:
     """The target means alone, which need few listing columns, no catalogue and only the lead counters."""
-    listings = training_rows(warehouse, period, _CATEGORY_INPUTS, [LEAD]).select(*_CATEGORY_INPUTS, LEAD.outcome)
-    rows = with_categories(materialise(listings, "training"), warehouse["word_tags"])
-    return fit_target_means(with_target(rows), TARGET)
+    return fit_target_means(with_target(_categories(warehouse, period, [LEAD])), TARGET)
 
 
 def scoring_categories(warehouse: Warehouse, period: Period) -> DataFrame:
     """The categories of the rows to score, without their other features."""
-    listings = inference_rows(warehouse, period, _CATEGORY_INPUTS).select(*_CATEGORY_INPUTS)
-    return with_categories(materialise(listings, "inference"), warehouse["word_tags"])
+    return _categories(warehouse, period, [])
+
+
+def _categories(warehouse: Warehouse, period: Period, metrics: Sequence[Metric]) -> DataFrame:
+    table = table_parts(warehouse, period, _CATEGORY_INPUTS, metrics)
+    listings = with_text_codes(lowercase_text(table.rows, ["reference", DEALER]))
+    return attach(listings, *table.lookups, _paint_lookup(listings, warehouse))
+
+
+def _paint_lookup(listings: DataFrame, warehouse: Warehouse) -> Lookup:
+    return Lookup(split_paints(listings, warehouse["word_tags"]).drop("detected_lang"), [PAINT]).measured()
+
+
+def _exported(features: DataFrame, export: str) -> DataFrame:
+    return read_csv(features.sparkSession, write_csv(features, export), features.schema, keep_empty=True)

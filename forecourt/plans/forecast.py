@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,20 @@ from forecourt.config import Period
 from forecourt.models.boosting import Boosting
 from forecourt.models.cascade import Cascade
 from forecourt.models.preparation import BASIC_FEATURES, FeatureSet
+from forecourt.operators.events import METRICS, Metric
 from forecourt.operators.keyed import greatest_per_key
+from forecourt.operators.listing_table import ListingParts
 from forecourt.operators.target_means import ENCODINGS
 from forecourt.operators.trim_index import TRIM
-from forecourt.plans.features import FEATURE_INPUTS, FittedLookups, derive_features
-from forecourt.plans.listing_tables import inference_rows, training_rows
+from forecourt.plans.features import FEATURE_INPUTS, FeatureParts, FittedLookups
+from forecourt.plans.listing_tables import table_parts
 from forecourt.plans.publishing import prediction_store
 from forecourt.plans.runs import Run
 from forecourt.plans.training import Trainer, cascade_paths
 from forecourt.session import side_by_side
 from forecourt.sources.csv_files import read_csv_columns
 from forecourt.sources.schemas import BIGINT, DOUBLE, TEXT, declare
+from forecourt.sources.scratch import workspace
 from forecourt.sources.warehouse import Warehouse
 
 FORECAST_FEATURES = FeatureSet(
@@ -46,23 +50,22 @@ def forecast_leads(
     run = Run(spark, folder, (warehouse, training_period, scoring_period, boosting), resume)
     lookups_path = f"{folder}/lookups"
 
+    def stored_parts(name: str, period: Period, metrics: Sequence[Metric]) -> FeatureParts:
+        listings = run.table(name, lambda: table_parts(warehouse, period, FEATURE_INPUTS, metrics).joined())
+        return FeatureParts.of(ListingParts(listings), warehouse)
+
     def build_examples() -> DataFrame:
-        listings = run.table("training_table", partial(training_rows, warehouse, training_period, FEATURE_INPUTS))
-        rows = derive_features(listings, warehouse)
-        FittedLookups.fit(rows).save(lookups_path)
-        return FittedLookups.load(spark, lookups_path).apply(rows).select(*FORECAST_FEATURES.columns, "nb_ic")
+        parts = stored_parts("training_table", training_period, METRICS)
+        return parts.features(parts.fit(lookups_path)).select(*FORECAST_FEATURES.columns, "nb_ic")
 
     def train() -> Cascade:
         examples = run.table("examples", build_examples)
         return Trainer(examples, boosting, FORECAST_FEATURES, run).cascade(*cascade_paths(folder))
 
-    def build_unscored() -> DataFrame:
-        listings = run.table("inference_table", partial(inference_rows, warehouse, scoring_period, FEATURE_INPUTS))
-        return derive_features(listings, warehouse)
-
-    cascade, unscored = side_by_side(spark, train, build_unscored)
-    features = FittedLookups.load(spark, lookups_path).apply(unscored)
-    published = publish_forecasts(features, cascade, f"{folder}/predictions")
+    with workspace(spark):
+        cascade, unscored = side_by_side(spark, train, partial(stored_parts, "inference_table", scoring_period, ()))
+        features = unscored.features(FittedLookups.load(spark, lookups_path))
+        published = publish_forecasts(features, cascade, f"{folder}/predictions")
     run.finish()
     return published
 
@@ -72,7 +75,8 @@ def publish_forecasts(features: DataFrame, cascade: Cascade, store_path: str) ->
 
     Several option records or tiers give a listing several rows; its highest forecast is the one published.
     """
-    forecasts = cascade.score(features).select("reference", "lead_probability", "route", "final_prediction")
+    scored = cascade.score(features.select("reference", *cascade.columns))
+    forecasts = scored.select("reference", "lead_probability", "route", "final_prediction")
     store = prediction_store(features.sparkSession, store_path)
     store.upsert(greatest_per_key(forecasts, store.keys, ["final_prediction", "lead_probability"]), check_keys=False)
     return store.read()

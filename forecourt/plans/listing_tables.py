@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +14,11 @@ from forecourt.operators import dealers
 from forecourt.operators.calendar import Calendar
 from forecourt.operators.cohort import first_publications, new_listings
 from forecourt.operators.events import METRICS, Metric, trusted_events
-from forecourt.operators.listing_table import assemble, option_records
+from forecourt.operators.listing_table import ListingParts, listing_parts, option_records
 from forecourt.operators.outcomes import cohort_totals, counts_only, listing_tallies
+from forecourt.session import side_by_side
 from forecourt.sources.schemas import LISTING, LISTING_SNAPSHOTS
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, workspace
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
@@ -33,8 +35,9 @@ class Subscriptions:
     def during(cls, warehouse: Warehouse, period: Period) -> Subscriptions:
         """Read the lines and find the calendar, once for all the views below."""
         lines = warehouse["contracts"], warehouse["products"], warehouse.market
-        calendar = Calendar.of_snapshots(warehouse["listing_snapshots"], period)
-        return cls(dealers.pack_lines(*lines), dealers.billed_lines(*lines), calendar)
+        views = partial(dealers.pack_lines, *lines), partial(dealers.billed_lines, *lines)
+        calendar = partial(Calendar.of_snapshots, warehouse["listing_snapshots"], period)
+        return cls(*side_by_side(warehouse.spark, *views, calendar))
 
     def first_day_tiers(self) -> DataFrame:
         """Each dealer's tiers on its first day with a pack."""
@@ -53,40 +56,52 @@ class Subscriptions:
         return dealers.tier_history(self.packs, self.calendar)
 
 
-def training_rows(
+def table_parts(
     warehouse: Warehouse,
     period: Period,
-    columns: Sequence[str] = LISTING.names,
-    metrics: Sequence[Metric] = METRICS,
+    columns: Sequence[str],
+    metrics: Sequence[Metric] = (),
     event_period: Period | None = None,
-) -> DataFrame:
+) -> ListingParts:
+    """The period's new listings, stored once, and the lookups of their options, ``metrics`` and subscriptions."""
+
+    def read_listings() -> tuple[DataFrame, DataFrame]:
+        cohort = materialise(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
+        return cohort, option_records(warehouse["vehicles"], cohort)
+
+    reads = read_listings, partial(Subscriptions.during, warehouse, period)
+    (cohort, options), subscriptions = side_by_side(warehouse.spark, *reads)
+    counters = warehouse["event_counters"].where(loaded_during(event_period or period))
+    outcomes = cohort_totals(cohort, trusted_events(counters, warehouse.market, metrics), metrics) if metrics else None
+    return listing_parts(cohort, options, subscriptions.first_day_tiers(), subscriptions.first_day_spend(), outcomes)
+
+
+def training_rows(warehouse: Warehouse, period: Period, event_period: Period | None = None) -> DataFrame:
     """The period's new listings with their options, 45-day outcomes and seller subscription.
 
     Only counters loaded during the period count, so that nothing later can leak into a model; the last
     listings get a shortened window. Pass a longer ``event_period`` to give them their full 45 days.
     """
-    cohort = materialise(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
-    counters = warehouse["event_counters"].where(loaded_during(event_period or period))
-    outcomes = cohort_totals(cohort, trusted_events(counters, warehouse.market, metrics), metrics)
-    return _widen(warehouse, period, cohort, outcomes)
+    return table_parts(warehouse, period, LISTING.names, METRICS, event_period).joined()
 
 
-def inference_rows(warehouse: Warehouse, period: Period, columns: Sequence[str] = LISTING.names) -> DataFrame:
+def inference_rows(warehouse: Warehouse, period: Period) -> DataFrame:
     """The same rows without outcomes, for listings that are yet to be scored. No counters are read."""
-    cohort = materialise(new_listings(warehouse["listing_snapshots"], period, columns), "cohort")
-    return _widen(warehouse, period, cohort)
+    return table_parts(warehouse, period, LISTING.names).joined()
 
 
 def build_training_table(
     warehouse: Warehouse, period: Period, target: str, event_period: Period | None = None
 ) -> DataFrame:
     """Store :func:`training_rows` at ``target`` and return them read back."""
-    return Table(warehouse.spark, target).replace(training_rows(warehouse, period, event_period=event_period))
+    with workspace(warehouse.spark):
+        return Table(warehouse.spark, target).replace(training_rows(warehouse, period, event_period))
 
 
 def build_inference_table(warehouse: Warehouse, period: Period, target: str) -> DataFrame:
     """Store :func:`inference_rows` at ``target`` and return them read back."""
-    return Table(warehouse.spark, target).replace(inference_rows(warehouse, period))
+    with workspace(warehouse.spark):
+        return Table(warehouse.spark, target).replace(inference_rows(warehouse, period))
 
 
 def reported_listings(warehouse: Warehouse, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
@@ -104,9 +119,3 @@ def listing_outcomes(
     """
     events = trusted_events(warehouse["event_counters"], warehouse.market, metrics)
     return counts_only(listing_tallies(reported_listings(warehouse, period, attributes), events, metrics))
-
-
-def _widen(warehouse: Warehouse, period: Period, cohort: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
-    subscriptions = Subscriptions.during(warehouse, period)
-    options = option_records(warehouse["vehicles"])
-    return assemble(cohort, options, subscriptions.first_day_tiers(), subscriptions.first_day_spend(), outcomes)

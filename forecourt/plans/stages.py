@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.config import Period
 from forecourt.operators.cohort import new_listings
 from forecourt.operators.events import DETAIL, IMPRESSION, LEAD, metric_events
-from forecourt.operators.listing_table import assemble, option_records
+from forecourt.operators.listing_table import listing_parts, option_records
 from forecourt.operators.outcomes import cohort_totals
 from forecourt.plans.listing_tables import Subscriptions
 from forecourt.plans.runs import Run
@@ -111,7 +111,7 @@ def _stage_rows(warehouse: Warehouse, period: Period, stored: Mapping[str, DataF
             return Subscriptions.during(warehouse, period).first_day_spend()
         case "build_training_table":
             parts = map(earlier, ("listing_cohort", "vehicle_options", "dealer_tier", "dealer_spend"))
-            return assemble(*parts, _merged_totals(earlier))
+            return listing_parts(*parts, _merged_totals(earlier)).joined()
     raise ValueError(f"There is no stage {stage!r}; choose from {', '.join(STAGES)}")
 
 

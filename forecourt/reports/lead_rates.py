@@ -13,7 +13,7 @@ from forecourt.functions.options import option_names
 from forecourt.functions.text import dealer_key
 from forecourt.operators.events import IMPRESSION, LEAD, METRICS
 from forecourt.operators.factors import fit_factors
-from forecourt.operators.joins import Lookup, attach
+from forecourt.operators.joins import Lookup, matching
 from forecourt.operators.paints import PAINT
 from forecourt.operators.row_features import lowercase_text, with_day_differences, with_text_codes
 from forecourt.plans.listing_tables import Subscriptions, listing_outcomes
@@ -73,14 +73,10 @@ def lead_rate_by_option(warehouse: Warehouse, period: Period) -> DataFrame:
     vehicles = materialise(listings.groupBy("vehicle_id").agg(*_listing_counts(), F.sum("nb_ic").alias("leads")))
     mean_leads = F.sum("leads") / F.sum("n_listings")
 
-    lists = warehouse["vehicles"].select("vehicle_id", "options").distinct()
-    named = lists.select("vehicle_id", F.explode(option_names(F.col("options"))).alias("option_name")).distinct()
-    options = (
-        attach(named, Lookup(vehicles, ["vehicle_id"]))
-        .where(F.col("n_listings").isNotNull())
-        .groupBy("option_name")
-        .agg(*(F.sum(name).alias(name) for name in ("n_listings", "n_with_lead")), mean_leads.alias("mean_leads"))
-    )
+    lists = matching(warehouse["vehicles"].select("vehicle_id", "options"), Lookup(vehicles, ["vehicle_id"])).distinct()
+    named = lists.withColumn("option_name", F.explode(option_names(F.col("options")))).drop("options").distinct()
+    counts = (F.sum(name).alias(name) for name in ("n_listings", "n_with_lead"))
+    options = named.groupBy("option_name").agg(*counts, mean_leads.alias("mean_leads"))
     return options.withColumn("lift", F.try_divide("mean_leads", vehicles.agg(mean_leads).scalar()))
 
 

@@ -15,16 +15,20 @@ from forecourt.operators.trim_index import TRIM_GROUP, estimate_asking_index
 from forecourt.sources.schemas import LISTING_SNAPSHOTS
 from forecourt.sources.warehouse import Warehouse
 
-# A stored query for run_query, with the parameters start_date and end_date.
+# A stored query for run_query, with the parameters start_date and end_date. It compares the parts of the
+# load day one by one, because only such bounds reach the Parquet statistics.
 ONLINE_STOCK_QUERY = """
-SELECT partition_date, customer_type, count(*) AS n_rows, count(DISTINCT reference) AS n_listings
-FROM (
-    SELECT make_date(int(year), int(month), int(day)) AS partition_date, customer_type, reference
-    FROM listing_snapshots
-    WHERE f_status_online
-)
-WHERE partition_date BETWEEN :start_date AND :end_date
-GROUP BY partition_date, customer_type
+SELECT make_date(int(year), int(month), int(day)) AS partition_date, customer_type,
+    count(*) AS n_rows, count(DISTINCT reference) AS n_listings
+FROM listing_snapshots
+WHERE f_status_online
+    AND (year > date_format(:start_date, 'yyyy') OR year = date_format(:start_date, 'yyyy')
+        AND (month > date_format(:start_date, 'MM') OR month = date_format(:start_date, 'MM')
+            AND day >= date_format(:start_date, 'dd')))
+    AND (year < date_format(:end_date, 'yyyy') OR year = date_format(:end_date, 'yyyy')
+        AND (month < date_format(:end_date, 'MM') OR month = date_format(:end_date, 'MM')
+            AND day <= date_format(:end_date, 'dd')))
+GROUP BY ALL
 """
 
 

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forecourt.operators.adjectives import list_adjectives
 from forecourt.operators.catalogue import with_list_price
 from forecourt.operators.paints import split_paints
 from forecourt.operators.row_features import with_day_differences
 from forecourt.operators.target_means import fit_target_means, with_target_means
-from forecourt.operators.trim_index import fit_trim_index, replace_trim_name
+from forecourt.operators.trim_index import fit_trim_index, with_trim_index
 from forecourt.plans.features import prepare_scoring_features, prepare_training_features
 from forecourt.sources.csv_files import read_csv
-from tests.rows import WORD_TAGS, counter, days, frame, load_day, snapshot, tuples
-
-VERSION = {"vehicle_make": "Kavrix", "vehicle_model": "T9", "vehicle_commercial_name": "I", "vehicle_version": "a"}
-CATALOGUE_NAMES = dict(zip(("r_make", "r_model", "r_commercial_model", "v_label"), VERSION.values()))
+from tests.rows import CATALOGUE_NAMES, VERSION, WORD_TAGS, counter, days, frame, load_day, snapshot, tuples
 
 
 @pytest.fixture
@@ -63,6 +63,13 @@ def test_list_adjectives(spark, lexicon):
     ]
 
 
+def test_each_french_ending_marks_an_adjective(spark, lexicon):
+    marked = "doré dorée dorés dorées luisant luisante luisants luisantes soyeux soyeuse soyeuses".split()
+    marked += "sportif sportive sportifs sportives".split()
+    phrases = [{"phrase_id": 1, "phrase": " ".join(["sable", "argent", "dore", "bleus", *marked]), "lang": "fr"}]
+    assert [word for *_, word in tuples(list_adjectives(frame(spark, "paint_phrases", phrases), lexicon))] == marked
+
+
 def test_the_latest_load_then_the_highest_id_gives_the_list_price(spark):
     entries = [(9, 0, 100.0), (1, 30, 200.0), (2, 30, float("nan"))]
     catalogue = [
@@ -84,8 +91,8 @@ def test_trim_index(spark, at_any_size):
 
     known = [("K", "A", 10.0), ("K", "A", 20.0), ("K", None, 60.0), ("K", "C", float("nan")), (None, "A", 900.0)]
     asked = [("K", "A", None), ("K", "", None), ("K", "C", None), ("K", "unseen", 5.0), (None, "A", 900.0)]
-    indexed = replace_trim_name(listings(*asked), fit_trim_index(listings(*known)))
-    assert [ratio for _, ratio in tuples(indexed, "id", "vehicle_trim_level")] == pytest.approx([0.5, 2, 1, 1, 1])
+    indexed = with_trim_index(listings(*asked), fit_trim_index(listings(*known)))
+    assert [ratio for _, ratio in tuples(indexed, "id", "trim_level_normalized")] == pytest.approx([0.5, 2, 1, 1, 1])
 
 
 def test_target_means(spark, at_any_size):
@@ -125,6 +132,25 @@ def test_scoring_uses_the_saved_lookups_and_both_jobs_export_every_column(spark,
         assert tuples(read_csv(spark, f"{tmp_path}/{export}", features.schema)) == tuples(features)
 
 
+def test_wide_rows_are_stored_once_and_nothing_intermediate_stays(warehouse_with, as_if_large, tmp_path, monkeypatch):
+    warehouse = warehouse_with(
+        listing_snapshots=[snapshot("A", vehicle_id=1, vehicle_external_color="dark blue", zip_code="", **VERSION)],
+        vehicles=[{"vehicle_id": number, "options": "['gps']"} for number in range(50)],
+    )
+    write, stored = DataFrameWriter.parquet, {}
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        stored[path] = pq.read_table(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    features = prepare_training_features(warehouse, days(0, 9), f"{tmp_path}/export", f"{tmp_path}/lookups")
+    assert tuples(features, "zip_code", "vehicle_energy", "adjectives", "has_options") == [("", None, "dark", 1)]
+    assert [table.num_columns for table in stored.values() if table.num_columns > 10] == [55]
+    assert {table.num_rows for table in stored.values() if "options" in table.column_names} == {1}
+    assert all(path.startswith(str(tmp_path)) for path in stored if Path(path.removeprefix("file:")).exists())
+
+
 def test_scoring_without_saved_lookups_is_an_error(warehouse_with, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         prepare_scoring_features(warehouse_with(), days(0, 9), f"{tmp_path}/scoring", f"{tmp_path}/lookups")
