@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from argparse import Namespace
+from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
@@ -22,10 +24,10 @@ from forecourt.cli.options import (
 )
 from forecourt.config import Period
 from forecourt.operators.target_means import lookup_coverage
-from forecourt.plans import features, listing_tables, outcome_table, stages, validation
+from forecourt.plans import extracts, features, listing_tables, outcome_table, stages, validation
 from forecourt.sources import daily_folders
-from forecourt.sources.csv_files import write_csv
-from forecourt.sources.database import Database, read_query
+from forecourt.sources.csv_files import current_files, write_csv
+from forecourt.sources.database import Database, Value, read_query
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
@@ -37,6 +39,17 @@ _EXPORT = path("--export", "folder for the CSV files, replacing an earlier expor
 _SAVED_LOOKUPS = path("--lookups", "the lookups saved in training")
 _TABLE = path("--table", "stored table")
 
+_VALUE_TYPES = {"text": str, "number": Decimal, "date": date.fromisoformat}
+_DATABASE_QUERY = (
+    option("--url", "JDBC address", required=True),
+    option("--query", "SQL for the database to run", required=True),
+    *(pairs(f"--{kind}", f"the {kind} that :NAME stands for in the query") for kind in _VALUE_TYPES),
+    option("--split-on", "numeric or date column by which to read in parallel"),
+    option("--connections", "most connections at once", type=int, default=Database.connections),
+    pairs("--setting", "a JDBC option, such as user=analyst"),
+    pairs("--secret", "a JDBC option whose value is in the named environment variable"),
+)
+
 
 @commands.add(warehouse_options, _TARGET)
 def validate_sources(spark: SparkSession, options: Namespace) -> None:
@@ -124,26 +137,31 @@ def load_days(spark: SparkSession, options: Namespace) -> None:
     daily_folders.load_days(spark.read.schema(TABLES[options.source]).parquet(options.input), options.folders)
 
 
-@commands.add(
-    option("--url", "JDBC address", required=True),
-    option("--query", "SQL for the database to run", required=True),
-    option("--split-on", "numeric or date column by which to read in parallel"),
-    option("--connections", "most connections at once", type=int, default=Database.connections),
-    pairs("--setting", "a JDBC option, such as user=analyst"),
-    pairs("--secret", "a JDBC option whose value is in the named environment variable"),
-    _TARGET,
-)
+@commands.add(*_DATABASE_QUERY, _TARGET)
 def extract_table(spark: SparkSession, options: Namespace) -> None:
     """Store the result of a query on a relational database."""
-    secrets = {name: os.environ[variable] for name, variable in options.secret}
-    database = Database(options.url, dict(options.setting) | secrets, options.connections)
-    Table(spark, options.target).replace(read_query(spark, database, options.query, options.split_on))
+    rows = read_query(spark, _database_of(options), options.query, options.split_on, _values_of(options))
+    Table(spark, options.target).replace(rows)
+
+
+@commands.add(*_DATABASE_QUERY, _EXPORT)
+def export_query(spark: SparkSession, options: Namespace) -> None:
+    """Replace a CSV export with the result of a query on a relational database, and print where the files are."""
+    database = _database_of(options)
+    extracts.export_query(spark, database, options.query, _values_of(options), options.export, options.split_on)
+    print(current_files(spark, options.export))
 
 
 @commands.add(_TABLE, _EXPORT)
 def export_csv(spark: SparkSession, options: Namespace) -> None:
-    """Hand a stored table over as CSV."""
-    write_csv(Table(spark, options.table).read(), options.export)
+    """Hand a stored table over as CSV, and print where the files are."""
+    print(write_csv(Table(spark, options.table).read(), options.export))
+
+
+@commands.add(path("--export", "folder of a CSV export"))
+def locate_export(spark: SparkSession, options: Namespace) -> None:
+    """Print where the current files of a CSV export are, for tools that read them."""
+    print(current_files(spark, options.export))
 
 
 @commands.add(_TABLE, option("--where", "SQL condition of the rows to delete", required=True))
@@ -158,7 +176,16 @@ def preview_table(spark: SparkSession, options: Namespace) -> None:
     Table(spark, options.table).read().show(options.rows, truncate=40)
 
 
-@commands.add(path("--path", "stored table, lookups or model"))
+@commands.add(path("--path", "stored table, CSV export, lookups or model"))
 def list_superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders of earlier versions, which are no longer read."""
     print(*Versions(spark, options.path).superseded(), sep="\n")
+
+
+def _database_of(options: Namespace) -> Database:
+    secrets = {name: os.environ[variable] for name, variable in options.secret}
+    return Database(options.url, dict(options.setting) | secrets, options.connections)
+
+
+def _values_of(options: Namespace) -> dict[str, Value]:
+    return {name: read(text) for kind, read in _VALUE_TYPES.items() for name, text in getattr(options, kind)}

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.boosting import Model
 from forecourt.models.cascade import Cascade, ModelSet, decide
 from forecourt.session import side_by_side
-from forecourt.sources.schemas import SCORING_FIELDS, SCORING_LINES
+from forecourt.sources.csv_files import read_csv_columns
+from forecourt.sources.schemas import SCORING_FIELDS, SCORING_LINES, TEXT, declare
 from forecourt.sources.scoring_files import parse_lines
 from forecourt.sources.scratch import materialise
 from forecourt.sources.tables import Table
@@ -31,10 +32,13 @@ class LoadedLines:
         return good.unionByName(self.quarantine.select("line_id", "status"), allowMissingColumns=True)
 
 
-def load_lines(lines: DataFrame, folder: str) -> LoadedLines:
-    """Parse raw CSV lines, once, into the tables ``listings`` and ``quarantine`` under ``folder``."""
+def load_lines(lines: DataFrame, folder: str, check_headers: bool = True) -> LoadedLines:
+    """Parse raw CSV lines, once, into the tables ``listings`` and ``quarantine`` under ``folder``.
+
+    Unless ``check_headers`` is off, a file whose header names other fields or another order is set aside whole.
+    """
     spark = lines.sparkSession
-    parsed = materialise(parse_lines(lines), "parsed")
+    parsed = materialise(parse_lines(lines, check_headers), "parsed")
     is_good = F.col("status") == "ok"
     tables = {
         "listings": parsed.where(is_good).select("line_id", *SCORING_FIELDS.names),
@@ -44,6 +48,19 @@ def load_lines(lines: DataFrame, folder: str) -> LoadedLines:
     return LoadedLines(*side_by_side(spark, *writes))
 
 
+def score_csv(
+    spark: SparkSession, path: str, model_path: str, keep: Sequence[str] = (), multiline: bool = True
+) -> DataFrame:
+    """Score CSV files with a saved model: the ``keep`` columns, the model's features and its ``prediction``.
+
+    The model names the columns that it needs and their types; other kept columns are texts. Each file is
+    read by its own header.
+    """
+    model = Model.load(spark, model_path)
+    wanted = declare(**dict.fromkeys(keep, TEXT) | model.features.types)
+    return model.score(read_csv_columns(spark, path, wanted, multiline), "prediction")
+
+
 def score_in_two_stages(listings: DataFrame, cascade: Cascade) -> DataFrame:
     """Each loaded listing's lead probability, the route that it picks and that route's forecast."""
     return cascade.score(listings).select("line_id", "reference", "lead_probability", "route", "final_prediction")

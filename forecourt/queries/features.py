@@ -13,8 +13,9 @@ from forecourt.operators.target_means import ENCODINGS, lookup_coverage
 from forecourt.operators.trim_index import TRIM, fit_trim_index, with_trim_index
 from forecourt.plans import features
 from forecourt.queries.build import LISTING_COHORT_SQL, TECHNICAL_DETAILS, TRAINING_ROWS_SQL, listing_table_sql
-from forecourt.queries.standard import SCORING, TRAINING, stored
+from forecourt.queries.standard import SCORING, TRAINING, list_sql, stored
 from forecourt.queries.text import DAY_DIFFERENCES_SQL, HAS_OPTIONS_SQL, NORMAL_OPTIONS_SQL, cleaned_sql, paints_sql
+from forecourt.reports import drift
 from forecourt.session import side_by_side
 from forecourt.sources.scratch import reusable, scratch_path
 from forecourt.sources.warehouse import Warehouse
@@ -169,3 +170,45 @@ def _features_sql(period: Period) -> str:
 
 TRAINING_FEATURES_SQL = _features_sql(TRAINING)
 SCORING_FEATURES_SQL = _features_sql(SCORING)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each model feature's distribution has moved from the training rows to the rows to score."""
+    return drift.feature_drift(Warehouse(spark, data_dir), TRAINING, SCORING)
+
+
+_DRIFT_NUMBERS = """
+price good_deal_rate vehicle_mileage vehicle_year vehicle_power_din pictures_data_count_valid vehicle_trim_level
+diff_warranty diff_circulation vehicle_commercial_name_encoded vehicle_model_encoded vehicle_adj_encoded
+vehicle_motor_encoded vehicle_make_encoded""".split()
+_DRIFT_VALUES = [(name, f"nullif({name}::DOUBLE, 'NaN')", "NULL") for name in _DRIFT_NUMBERS]
+_DRIFT_VALUES += [(name, "NULL", f"{name}::VARCHAR") for name in ("customer_type", "has_options")]
+_DRIFT_ENTRIES_SQL = " UNION ALL ".join(
+    f"SELECT is_training, '{name}' AS feature, {number} AS number, {category} AS category FROM sides"
+    for name, number, category in _DRIFT_VALUES
+)
+
+FEATURE_DRIFT_SQL = f"""
+WITH sides AS MATERIALIZED (
+    SELECT true AS is_training, * FROM ({TRAINING_FEATURES_SQL})
+    UNION ALL BY NAME SELECT false AS is_training, * FROM ({SCORING_FEATURES_SQL})),
+entries AS ({_DRIFT_ENTRIES_SQL}),
+deciles AS (
+    SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (SELECT feature, list_sort(list(number)) AS sorted FROM entries WHERE is_training AND number IS NOT NULL
+          GROUP BY ALL)),
+bins AS (
+    SELECT feature, category, if(number IS NULL, NULL, ifnull(len([cut FOR cut IN cuts IF cut < number]), 0)) AS bin,
+        count(*) FILTER (is_training) AS trained, count(*) FILTER (NOT is_training) AS scored
+    FROM entries LEFT JOIN deciles USING (feature) GROUP BY 1, 2, 3),
+shares AS (
+    SELECT *, category IS NULL AND bin IS NULL AS is_missing,
+        (trained + 0.5::DOUBLE) / sum(trained + 0.5::DOUBLE) OVER (PARTITION BY feature) AS t,
+        (scored + 0.5::DOUBLE) / sum(scored + 0.5::DOUBLE) OVER (PARTITION BY feature) AS s
+    FROM bins)
+SELECT feature, ifnull(sum(trained), 0)::BIGINT AS n_train, ifnull(sum(scored), 0)::BIGINT AS n_score,
+    ifnull(sum(trained) FILTER (is_missing), 0)::BIGINT AS train_missing,
+    ifnull(sum(scored) FILTER (is_missing), 0)::BIGINT AS score_missing, count(trained) AS n_bins,
+    if(n_train > 0 AND n_score > 0, sum((s - t) * ln(s / t)), NULL) AS stability_index
+FROM (SELECT unnest({list_sql(name for name, _, _ in _DRIFT_VALUES)}) AS feature) LEFT JOIN shares USING (feature)
+GROUP BY feature"""

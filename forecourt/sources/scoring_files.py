@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.parsing import csv_fields, parse_strictly
+from forecourt.operators.joins import Lookup, attach
 from forecourt.sources.schemas import SCORING_FIELDS, SCORING_LINES, TEXT
 from forecourt.sources.scratch import materialise
 
@@ -37,18 +38,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*SCORING_LINES.names)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     """Add ``status`` and the typed fields to every line but the headers.
 
-    The status is ``bad_shape``, ``no_reference``, ``bad_value`` or ``ok``, whichever applies first.
-    Only ``ok`` lines have their fields filled.
+    The status is ``bad_shape``, ``no_reference``, ``bad_value`` or ``ok``, whichever applies first. With
+    ``check_headers``, it is ``bad_header`` throughout a file whose first line does not name the fields in
+    their order. Only ``ok`` lines have their fields filled.
     """
-    split = lines.where(F.col("line_no") != 1).withColumn("fields", csv_fields(F.col("line_text")))
+    is_header = F.col("line_no") == 1
+    split = lines.where(~is_header).withColumn("fields", csv_fields(F.col("line_text")))
+    if check_headers:
+        names = csv_fields(F.ltrim("line_text", F.lit("\ufeff")))
+        wrong = lines.where(is_header & ~names.eqNullSafe(F.lit(SCORING_FIELDS.names))).select("file_name").distinct()
+        split = attach(split, Lookup(wrong.withColumn("has_bad_header", F.lit(True)), ["file_name"]))
     texts = [(field, F.get("fields", index)) for index, field in enumerate(SCORING_FIELDS)]
     typed = split.withColumns({field.name: parse_strictly(text, field.dataType) for field, text in texts})
     unreadable = (text.isNotNull() & F.col(field.name).isNull() for field, text in texts if field.dataType != TEXT)
     status = (
-        F.when(~F.size("fields").eqNullSafe(len(SCORING_FIELDS)), "bad_shape")
+        F.when(F.col("has_bad_header") if check_headers else F.lit(False), "bad_header")
+        .when(~F.size("fields").eqNullSafe(len(SCORING_FIELDS)), "bad_shape")
         .when(F.col("reference").isNull(), "no_reference")
         .when(reduce(or_, unreadable), "bad_value")
         .otherwise("ok")

@@ -28,6 +28,10 @@ OPTION_LISTS = [
     "",
     None,
 ]
+HEADER = (
+    "reference,date_snapshot,zip_code,vehicle_version,vehicle_make,vehicle_model,vehicle_energy,customer_type,"
+    "price,good_deal_rate,vehicle_mileage,vehicle_year,vehicle_power_din,pictures_data_count_valid"
+)
 GOOD_LINE = 'N1,2024-05-17,01250,"1.4 ""GT"", long",Velmora,T9,DIESEL,PRO,9500.5,-0.04,52720,2013,190,8'
 LINE_EDITS = [
     ("", ""),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from math import ceil, floor, prod
+from math import ceil, floor, log, prod
 from random import Random
 
 import pytest
@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.factors import fit_factors
+from forecourt.operators.stability import stability_indexes
 from forecourt.queries import build, leads, market, text
 from forecourt.reports.audits import frequent_values
 from tests.comparing import connect
 from tests.messy import messy_tables
 from tests.rows import tuples, write_tables
+from tests.tuning import settings
 
 
 @pytest.fixture(scope="module", params=["sample", "messy"])
@@ -124,6 +126,37 @@ def test_factors_with_null_and_leadless_categories(spark, at_any_size, targets):
     assert {row[:2]: row[2:] for row in fitted.collect()} == factors_row_by_row(rows, ["make", "area"], 2)
 
 
+class TestStability:
+    SCHEMA = "size double, kind string"
+
+    def indexes(self, spark, training, scoring):
+        sides = (spark.createDataFrame(rows, self.SCHEMA) for rows in (training, scoring))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            return tuples(stability_indexes(*sides, ["size"], ["kind"]))
+
+    def index_of(self, *bins):
+        """Each bin is its training rows and its scoring rows."""
+        train, score = (sum(side) + len(bins) / 2 for side in zip(*bins))
+        shares = [((trained + 0.5) / train, (scored + 0.5) / score) for trained, scored in bins]
+        return pytest.approx(sum((s - t) * log(s / t) for t, s in shares), abs=1e-12)
+
+    def test_a_value_at_a_cut_falls_below_it_and_missing_values_share_a_bin(self, spark):
+        # The cuts are six times 1, then 2, 3 and 4.
+        training = [(size, "a") for size in (*[1.0] * 6, 2.0, 3.0, 4.0, 5.0, None)]
+        scoring = [(-9.0, "a"), (1.5, ""), (2.0, ""), (4.5, None), (99.0, None), (float("nan"), None), (None, None)]
+        assert self.indexes(spark, training, scoring) == [
+            ("kind", 11, 7, 0, 4, 3, self.index_of((11, 1), (0, 2), (0, 4))),
+            ("size", 11, 7, 1, 2, 6, self.index_of((6, 1), (1, 2), (1, 0), (1, 0), (1, 2), (1, 2))),
+        ]
+
+    def test_an_empty_side_has_no_index(self, spark):
+        assert self.indexes(spark, [], [(1.0, "a"), (2.0, "b")]) == [
+            ("kind", 0, 2, 0, 0, 2, None),
+            ("size", 0, 2, 0, 0, 1, None),
+        ]
+        assert self.indexes(spark, [], []) == [(name, 0, 0, 0, 0, 0, None) for name in ("kind", "size")]
+
+
 def test_components_equal_repeated_merging(spark, at_any_size):
     random = Random(5)
     chain = random.sample(range(1000, 2000), 150)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import csv
+import gzip
 from contextlib import contextmanager
+from datetime import date, datetime
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,21 +14,24 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from forecourt.plans.extracts import export_query
 from forecourt.plans.publishing import publish_items, push_newest_items
 from forecourt.plans.scoring import load_lines
+from forecourt.plans.training import read_examples
 from forecourt.plans.validation import validate_sources
+from forecourt.session import side_by_side
 from forecourt.sources import catalog
-from forecourt.sources.csv_files import read_csv, write_csv
+from forecourt.sources.csv_files import read_csv, read_csv_columns, write_csv
 from forecourt.sources.daily_folders import load_days, read_days
-from forecourt.sources.database import Database, in_process_database, read_query, write_table
+from forecourt.sources.database import Database, in_process_database, read_query, with_values, write_table
 from forecourt.sources.item_stores import FolderStore
 from forecourt.sources.schemas import EVENT_COUNTERS, VEHICLES, SchemaMismatch
 from forecourt.sources.scoring_files import read_lines
-from forecourt.sources.scratch import checkpoint_folder, materialise
+from forecourt.sources.scratch import checkpoint_folder, materialise, workspace
 from forecourt.sources.stored_queries import run_query
 from forecourt.sources.tables import KeyedTable, Table
 from forecourt.sources.warehouse import CatalogWarehouse
-from tests.messy import GOOD_LINE
+from tests.messy import GOOD_LINE, HEADER
 from tests.rows import as_arrow, contract, counter, days, frame, item, money, tuples
 from tests.tuning import settings
 
@@ -71,6 +77,42 @@ class TestTables:
         assert tuples(Table(spark, str(tmp_path)).read()) == [(None, 5), ("a", 1), ("b", 3), ("c", None)]
         assert (len(table.versions.current()["folders"]), table.notes()) == (folders, {"first": True})
 
+    @pytest.mark.parametrize("change", ["upsert", "merge", "delete", "compact"])
+    def test_a_change_that_is_overtaken_loses_neither_writers_rows(self, spark, pairs, tmp_path, monkeypatch, change):
+        table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1 if change == "compact" else 16)
+        table.upsert(pairs(("a", 1), ("b", 2)))
+        commit, calls = table.versions.commit, count()
+
+        def commit_after_a_rival(*arguments, **facts):
+            if next(calls) == (change == "compact"):
+                KeyedTable(spark, str(tmp_path), ["key"]).upsert(pairs(("b", 20), ("rival", 0)))
+            commit(*arguments, **facts)
+
+        monkeypatch.setattr(table.versions, "commit", commit_after_a_rival)
+        if change == "merge":
+            table.merge(lambda find, _: (find(pairs(("b", None))).withColumn("value", F.col("value") + 1), {}))
+        elif change == "delete":
+            table.delete_where("key = 'a'")
+        else:
+            table.upsert(pairs(("a", 10)))
+        expected = {"merge": [("a", 1), ("b", 21)], "delete": [("b", 20)]}.get(change, [("a", 10), ("b", 20)])
+        assert tuples(table.read()) == [*expected, ("rival", 0)]
+
+    def test_a_merge_finds_just_the_wanted_keys_before_it_combines_layers(self, spark, pairs, tmp_path, capsys):
+        table = KeyedTable(spark, str(tmp_path), ["key"])
+        table.upsert(pairs(("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)))
+        table.upsert(pairs(("b", 20), ("z", 26)))
+
+        def look(find, _):
+            found = find(pairs(("b", 0), ("d", 0), ("e", 0), (None, 0)))
+            found.explain("formatted")
+            assert tuples(found) == [(None, 5), ("b", 20), ("d", 4)]
+
+        table.merge(look)
+        plan = capsys.readouterr().out
+        assert plan.count("GreaterThanOrEqual(key,b),LessThanOrEqual(key,e)") == 2
+        assert plan.index("Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+
     def test_rows_that_do_not_fit_are_refused(self, spark, pairs, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"])
         table.upsert(pairs(("a", 1)))
@@ -88,6 +130,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, pairs):
     assert files and all(checkpoint_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_workspace_deletes_its_own_results_and_no_others(spark, pairs):
+    earlier = materialise(pairs(("a", 1)))
+    with workspace(spark) as keep:
+        (inner,) = side_by_side(spark, lambda: materialise(earlier))
+        kept, files = keep(inner, "kept"), inner.inputFiles()
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)
+    assert tuples(kept) == tuples(earlier) == [("a", 1)]
+
+
 class TestCsv:
     # Deliberately awkward texts, made up for the test.
     TEXTS = ['a,"b"', "line\nbreak", "a\r\nb", "\r", " outer\t", "back\\", '\\"', '"', "#x", "null", "é🚗"]
@@ -99,18 +150,43 @@ class TestCsv:
         assert tuples(read_csv(spark, str(tmp_path), VEHICLES)) == [*rows, (50, 0, None, None)]
 
     def test_other_tools_can_read_the_export(self, spark, pairs, tmp_path):
-        write_csv(pairs(('a,"b"\n\\', 1)).coalesce(1), str(tmp_path))
-        with next(tmp_path.glob("*.csv")).open(newline="", encoding="utf-8") as file:
+        files = write_csv(pairs(('a,"b"\n\\', 1)).coalesce(1), str(tmp_path))
+        with next(Path(files).glob("*.csv")).open(newline="", encoding="utf-8") as file:
             assert list(csv.reader(file)) == [["key", "value"], ['a,"b"\n\\', "1"]]
         assert read_csv(spark, str(tmp_path)).dtypes == [("key", "string"), ("value", "int")]
 
-    def test_a_folder_with_other_content_is_not_overwritten(self, pairs, tmp_path):
+    def test_empty_texts_can_be_told_from_nulls(self, spark, pairs, tmp_path):
+        rows = pairs(("", None), (None, 1), *((text, 2) for text in self.TEXTS))
+        write_csv(rows, str(tmp_path))
+        assert tuples(read_csv(spark, str(tmp_path), rows.schema, keep_empty=True)) == tuples(rows)
+
+    def test_a_failed_export_leaves_the_earlier_one_and_other_content_is_never_touched(self, spark, pairs, tmp_path):
         (tmp_path / "notes.txt").write_text("keep me")
-        for target in (tmp_path, tmp_path / "notes.txt"):
-            with pytest.raises(FileExistsError, match="notes.txt"):
-                write_csv(pairs(("a", 1)), str(target))
+        write_csv(pairs(("a", 1)), str(tmp_path))
+        with pytest.raises(Exception, match="disk full"):
+            write_csv(failing_on(pairs(("a", 2), ("b", 3)), "b"), str(tmp_path))
+        with pytest.raises(Exception, match="notes.txt"):
+            write_csv(pairs(("a", 4)), f"{tmp_path}/notes.txt")
+        assert tuples(read_csv(spark, str(tmp_path))) == [("a", 1)]
         assert (tmp_path / "notes.txt").read_text() == "keep me"
 
+    def test_one_large_file_is_shared_by_tasks_on_request(self, spark, tmp_path):
+        examples = frame(spark, "training_examples", [{"example_id": number} for number in range(2_000)])
+        write_csv(examples.coalesce(1), str(tmp_path))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+            whole, shared = (read_examples(spark, str(tmp_path), multiline) for multiline in (True, False))
+            assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+            assert tuples(shared) == tuples(examples)
+
+    def test_each_file_is_read_by_its_own_header(self, spark, pairs, tmp_path):
+        (tmp_path / "a [1] 100%.csv").write_text('﻿key,extra.one,value\r\na,"x\r\ny",1\r\n', newline="")
+        (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"value",key\n2,b\n,\n'))
+        (tmp_path / "empty.csv").write_text("")
+        assert tuples(read_csv_columns(spark, str(tmp_path), pairs().schema)) == [(None, None), ("a", 1), ("b", 2)]
+        (tmp_path / "short.csv").write_text("key\nc\n")
+        with pytest.raises(ValueError, match="short.csv has no column value"):
+            read_csv_columns(spark, str(tmp_path), pairs().schema)
+
     def test_a_header_in_another_order_is_an_error(self, spark, pairs, tmp_path):
         (tmp_path / "swapped.csv").write_text("value,key\n1,2\n")
         with pytest.raises(Exception, match="FAILED_READ_FILE|header"):
@@ -130,13 +206,24 @@ class TestScoringFiles:
     def test_bad_lines_are_quarantined_with_their_place(self, spark, tmp_path):
         # The damaged lines are made up for the test.
         bad = {'N2,"cut': "bad_shape", GOOD_LINE.replace("N1", ""): "no_reference", GOOD_LINE + "x": "bad_value"}
-        (tmp_path / "new.csv").write_text("\n".join(["header", GOOD_LINE, *bad]))
+        (tmp_path / "new.csv").write_text("\n".join([HEADER, GOOD_LINE, *bad]))
         loaded = load_lines(read_lines(spark, f"{tmp_path}/new.csv"), f"{tmp_path}/loaded")
         assert tuples(loaded.listings, "zip_code", "vehicle_version", "price") == [("01250", '1.4 "GT", long', 9500.5)]
         assert tuples(loaded.quarantine, "line_no", "line_text", "status") == [
             (number, *entry) for number, entry in enumerate(bad.items(), start=3)
         ]
 
+    def test_a_file_whose_columns_are_swapped_is_set_aside_whole(self, spark, tmp_path):
+        swapped = HEADER.replace("vehicle_mileage,vehicle_year", "vehicle_year,vehicle_mileage")
+        quoted = '﻿"' + HEADER.replace(",", '","') + '"'
+        for name, header in (("swapped", swapped), ("quoted", quoted)):
+            (tmp_path / f"{name}.csv").write_text(f"{header}\n{GOOD_LINE}")
+        loaded = load_lines(read_lines(spark, f"{tmp_path}/*.csv"), f"{tmp_path}/loaded")
+        assert loaded.listings.count() == 1
+        assert [(Path(name).stem, status) for name, status in tuples(loaded.quarantine, "file_name", "status")] == [
+            ("swapped", "bad_header")
+        ]
+
 
 def test_a_load_replaces_only_its_own_days_and_a_read_opens_only_those_asked_for(spark, tmp_path):
     load_days(frame(spark, "event_counters", [counter("first", on, 1) for on in (0, 1, 1, 30)]), str(tmp_path))
@@ -180,6 +267,29 @@ class TestDatabase:
             sliced = read_query(spark, database, 'SELECT "commande_date_de_debut" AS Since FROM lines', "since")
             assert (sliced.columns, sliced.rdd.getNumPartitions()) == (["since"], database.connections)
 
+    def test_the_database_gets_typed_values_that_cannot_alter_the_statement(self, spark):
+        # An injection attempt, made up for the test.
+        values = {"text": "x' OR 'a' = :day --", "day": date(2024, 2, 29), "price": money("-0.01"), "rate": 0.1}
+        values |= {"flag": True, "low": -3, "moment": datetime(2024, 2, 29, 1, 2, 3, 4)}
+        listed = ", ".join(f":{name} AS the_{name}" for name in values)
+        statement = f"SELECT {listed} FROM (VALUES 4) four (n) WHERE n = 1-:low AND ':none' <> '' -- it's :unused"
+        with in_process_database(spark) as database:
+            assert tuples(read_query(spark, database, statement, values=values)) == [tuple(values.values())]
+
+    @pytest.mark.parametrize("values", [{}, {"x": None}, {"x": "\\"}, {"x": float("nan")}, {"x": [1]}])
+    def test_a_missing_or_unsafe_value_is_an_error(self, values):
+        with pytest.raises(ValueError, match="needs a value for :x|cannot be passed"):
+            with_values("SELECT n::int FROM t WHERE n = :x", values)
+
+    def test_an_export_that_the_database_breaks_off_leaves_the_earlier_one(self, spark, tmp_path):
+        statement = 'SELECT 12 / ("id" - :missing) AS share FROM numbers'
+        with in_process_database(spark) as database:
+            write_table(spark.range(3), database, "numbers")
+            exported = export_query(spark, database, statement, {"missing": -1}, str(tmp_path))
+            with pytest.raises(Exception, match="divide by zero"):
+                export_query(spark, database, statement, {"missing": 2}, str(tmp_path))
+        assert tuples(read_csv(spark, str(tmp_path))) == tuples(exported) == [(4,), (6,), (12,)]
+
     def test_connection_details_are_not_printed(self):
         # The address and the password are made up for the test.
         assert "invented" not in repr(Database("jdbc:postgresql://invented/db", {"password": "invented"}))
@@ -203,6 +313,12 @@ class TestPublishing:
         assert tuples(rejects, "put_id", "reason") == [(7, "bad_value"), (8, "no_reference"), (9, "no_reference")]
         assert tuples(publish_items(batch, *paths).drop("outcome")) == tuples(published.drop("outcome"))
 
+    def test_the_rejects_of_earlier_batches_stay(self, spark, tmp_path):
+        for batch in ([item(1, None, 0)], [item(2, "a", 1, "error")] * 2, [item(1, None, 0)]):
+            publish_items(frame(spark, "prediction_items", batch), f"{tmp_path}/store", f"{tmp_path}/rejects")
+        rejects = Table(spark, f"{tmp_path}/rejects").read()
+        assert tuples(rejects, "put_id", "reason") == [(1, "no_reference"), (2, "bad_value")]
+
     def test_a_failed_push_raises_and_can_be_repeated(self, spark, tmp_path):
         store = FolderStore(spark, f"{tmp_path}/item store", "reference")
         earlier = frame(spark, "prediction_items", [item(1, "a", 0, "1"), item(2, "b", 0, "2")])
