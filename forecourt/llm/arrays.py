@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +29,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Each pass doubles the reach, so n elements take log n passes; appending to an array would take n.
     """
 
-    def widen(partial: Column, reach: Column) -> Column:
+    def widen(so_far: Column, reach: Column) -> Column:
         return F.transform(
-            partial,
-            lambda value, index: F.when(index >= reach, combine(partial[index - reach], value)).otherwise(value),
+            so_far,
+            lambda value, index: F.when(index >= reach, combine(so_far[index - reach], value)).otherwise(value),
         )
 
     def scan(start: Column) -> Column:
@@ -41,6 +42,19 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
+def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """One result per run of ``width`` elements, put together from those of two shorter runs that may overlap."""
+
+    def widen(shorter: Column, step: int) -> Column:
+        count = F.greatest(F.size(shorter) - step, F.lit(0))
+        return F.zip_with(F.slice(shorter, 1, count), F.slice(shorter, step + 1, count), lambda a, b: combine(a, b))
+
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = let(values, partial(widen, step=step)), covered + step
+    return values
+
+
 def ranges(numbers: Column) -> Column:
     """Ascending distinct numbers merged into ranges with a ``start`` and an ``end``, which is excluded."""
     following = F.transform(numbers, lambda number: number + 1)

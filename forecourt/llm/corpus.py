@@ -20,6 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import lower_case
 from forecourt.operators.joins import Lookup, not_matching
 
 
@@ -47,7 +48,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), lower_case(text)).otherwise(letter_by_letter)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -6,77 +6,89 @@ picks the same hash wherever it stands, so no shared window is missed, although
 the hashes are joined. Each hit is then extended to the windows around it, which are compared word by
 word, and overlapping windows merge into the whole shared span. Everything runs in Spark SQL.
 
+The items' fingerprints are joined as bits of a table of bounded size, which can always be broadcast. The
+corpus is therefore read once and never shuffled; only the few words around each hit go further.
+
 Words are runs of digits, letters and non-ASCII characters, with A to Z in lower case. An item with
 fewer words than a window is one window. A null text has no words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import let, ranges, tabulate
+from forecourt.llm.arrays import let, ranges, sliding
 from forecourt.llm.corpus import keyed_texts, lower_ascii, whole_text, without_rows
 from forecourt.operators.joins import Lookup, attach, matching
 from forecourt.sources.scratch import materialise
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
-# A benchmark that measures no more than this is broadcast, which spares shuffling the corpus' fingerprints.
-BROADCAST_BYTES = 64 << 20
+# At 64 bits a row, a benchmark of three million words lets about one in 500 unrelated fingerprints through.
+SIEVE_ROWS = 1 << 20
 
 # The low bits of a ranked hash hold its position, so that ties go to the leftmost.
 _POSITION = (1 << 31) - 1
 
 
-def shared_windows(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Every occurrence of an item's window: ``row``, ``item_id``, ``start`` and ``end`` in words from 0.
+@dataclass(frozen=True)
+class _Winnowing:
+    """Picks a fingerprint in every ``span`` words, and so in every window of the ``lengths``, which are no shorter."""
 
-    ``benchmark`` has ``item_id`` and ``text``. Repeated rows count as one document.
-    """
-    if window_words < 1:
-        raise ValueError("A window needs at least one word")
-    items = benchmark.select("item_id", _words(whole_text()).alias("words")).where(F.size("words") > 0)
-    items = materialise(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))), "items")
-    lengths = [length for (length,) in items.select("length").distinct().collect()] or [window_words]
-    # Short items need a finer winnowing. Rounding down to a power of two keeps the extra passes few.
-    spans = {length: length if length == window_words else 1 << length.bit_length() - 1 for length in lengths}
+    span: int
+    lengths: Sequence[int]
 
-    texts = keyed_texts(docs)
-    selected = texts.select("row", F.inline(let(_words("text"), lambda words: _winnow(words, set(spans.values())))))
-    sought = Lookup(_item_fingerprints(items, spans), ["fingerprint"], broadcast_bytes=broadcast_bytes)
-    candidates = _extend(texts, matching(selected, sought))
+    @property
+    def gram_words(self) -> int:
+        """The k. Shorter grams give fewer fingerprints but more chance hits."""
+        return min(self.span, max(3, self.span // 2))
 
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start")
-    wording = _wording(F.col("words"), F.col("start"), F.col("length"))
-    windows = items.select("*", starts).select("item_id", wording).distinct()
-    confirmed = matching(candidates, Lookup(windows, ["wording"], broadcast_bytes=broadcast_bytes))
-    return confirmed.select("row", "item_id", "start", "end").distinct()
+    def select(self, words: Column) -> Column:
+        """Each pick's ``position`` and ``fingerprint``, and the words ``around`` it from the ``first`` in reach."""
+        k, longest = self.gram_words, max(self.lengths)
+
+        def describe(rank: Column) -> Column:
+            position = rank.bitwiseAND(_POSITION).cast("int")
+            first = F.greatest(position - (longest - k), F.lit(0))
+            around = F.slice(words, first + 1, 2 * longest - k)
+            return _pick(F.lit(self.span), position, rank.bitwiseAND(~_POSITION), first, around)
+
+        grams = sliding(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
+        ranked = F.transform(grams, lambda gram, position: gram.bitwiseAND(~_POSITION).bitwiseOR(position))
+        return F.transform(F.array_distinct(sliding(ranked, self.span - k + 1, F.least)), describe)
+
+    def extend(self, hits: DataFrame) -> DataFrame:
+        """The ``start``, ``end`` and ``wording`` of each window that holds the k-gram of one of its hits."""
+        position, first, start, length = map(F.col, ("position", "first", "start", "length"))
+        sized = hits.where(F.col("span") == self.span).withColumn("length", F.explode(F.lit(list(self.lengths))))
+        placed = sized.withColumn("start", F.explode(F.sequence(position + self.gram_words - length, position)))
+        inside = placed.where((start >= 0) & (start + length <= first + F.size("around")))
+        return inside.select("row", start, (start + length).alias("end"), _wording("around", start - first, length))
 
 
 def contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sieve_rows: int = SIEVE_ROWS
 ) -> DataFrame:
     """One row per input row: ``row``, ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
-    A word is hit if it lies in one of the :func:`shared_windows`. ``spans`` are the longest runs of hit
-    words, the end excluded. ``item_ids`` are sorted and distinct; an item without an id hits words but
-    is not listed.
+    ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in an occurrence of an item's window.
+    ``spans`` are the longest runs of hit words, counted from 0 with the end excluded. ``item_ids`` are
+    sorted and distinct; an item without an id hits words but is not listed. Repeated rows fare alike.
+    ``sieve_rows`` bounds the broadcast. It decides how many windows are compared, never the result.
     """
-    windows = shared_windows(docs, benchmark, window_words, broadcast_bytes)
+    word_counts, windows = _search(docs, benchmark, window_words, sieve_rows)
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
     per_document = windows.groupBy("row").agg(
         F.sort_array(F.array_distinct(covered)).alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
-    counted = materialise(keyed_texts(docs).select("row", n_words), "word-counts")
     hit, item_ids = (F.coalesce(name, F.array()) for name in ("hit", "item_ids"))
-    return attach(counted, Lookup(per_document, ["row"])).select(
+    return attach(word_counts, Lookup(per_document, ["row"])).select(
         "row",
         "row.doc_id",
         "n_words",
@@ -86,70 +98,71 @@ def contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows that hold no window of any item, with all their columns."""
-    return without_rows(docs, shared_windows(docs, benchmark, window_words))
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
-
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sieve_rows: int = SIEVE_ROWS
+) -> DataFrame:
+    """The rows in which :func:`contamination` finds no hit, with all their columns."""
+    _, windows = _search(docs, benchmark, window_words, sieve_rows)
+    return without_rows(docs, windows)
 
-def _gram_words(span: int) -> int:
-    """The k for windows of ``span`` words. Shorter grams give fewer fingerprints but more chance hits."""
-    return min(span, max(3, span // 2))
 
+def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, sieve_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``n_words``, and each occurrence of a window: ``row``, ``start``, ``end``, ``item_id``."""
+    if min(window_words, sieve_rows) < 1:
+        raise ValueError("A window needs at least one word, and the sieve at least one row")
+    items = benchmark.select("item_id", _words(whole_text()).alias("words")).where(F.size("words") > 0)
+    items = materialise(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))), "items")
+    winnowings = _winnowings(items, window_words)
 
-def _winnow(words: Column, spans: Iterable[int]) -> Column:
-    """The ``position`` and ``fingerprint`` of each k-gram that is the smallest in some window of a span."""
+    def picks_and_end(words: Column) -> Column:
+        """A last entry without a span marks the end of the text, so this pass counts the words too."""
+        end = _pick(F.lit(None), F.size(words), *[F.lit(None)] * 3)
+        return F.concat(*(winnowing.select(words) for winnowing in winnowings), F.array(end))
 
-    def select(span: int) -> Column:
-        k = _gram_words(span)
+    picks = keyed_texts(docs).select("row", F.inline(let(_words("text"), picks_and_end)))
+    sieved = _in_sieve(picks, sieve_rows).join(F.broadcast(_sieve(items, winnowings, sieve_rows)), "sieve_row", "left")
+    is_end, is_hit = F.col("span").isNull(), F.col("sought").bitwiseAND(F.col("bits")) == F.col("bits")
+    found = materialise(sieved.where(is_end | is_hit).select("row", "span", "position", "first", "around"), "hits")
 
-        def gram(position: Column) -> Column:
-            return F.xxhash64(F.lit(span), F.slice(words, position + 1, k))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start")
+    windows = items.select("*", starts).select("item_id", _wording("words", F.col("start"), F.col("length")))
+    candidates = reduce(DataFrame.union, (winnowing.extend(found) for winnowing in winnowings))
+    word_counts = found.where(is_end).select("row", F.col("position").cast("long").alias("n_words"))
+    return word_counts, matching(candidates, Lookup(windows.distinct(), ["wording"]))
 
-        def smallest(ranked: Column) -> Column:
-            windows = F.size(words) - span + 1
-            return tabulate(windows, lambda start: F.array_min(F.slice(ranked, start + 1, span - k + 1)))
 
-        def describe(rank: Column) -> Column:
-            position = rank.bitwiseAND(_POSITION).cast("int")
-            return F.struct(position.alias("position"), gram(position).alias("fingerprint"))
-
-        ranked = tabulate(F.size(words) - k + 1, lambda place: gram(place).bitwiseAND(~_POSITION).bitwiseOR(place))
-        return F.transform(F.array_distinct(let(ranked, smallest)), describe)
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
 
-    return F.concat(*map(select, sorted(spans)))
 
+def _winnowings(items: DataFrame, window_words: int) -> list[_Winnowing]:
+    """Short items need a finer winnowing. Rounding their length down to a power of two keeps the extra ones few."""
+    lengths = sorted(length for (length,) in items.select("length").distinct().collect()) or [window_words]
+    by_span = groupby(lengths, lambda length: length if length == window_words else 1 << length.bit_length() - 1)
+    return [_Winnowing(span, list(served)) for span, served in by_span]
 
-def _item_fingerprints(items: DataFrame, spans: dict[int, int]) -> DataFrame:
-    """Each ``fingerprint``, the ``length`` of its windows and the ``reach`` by which they can start before it."""
-    per_length = (
-        items.where(F.col("length") == length).select(
-            "length", F.lit(length - _gram_words(span)).alias("reach"), F.inline(_winnow(F.col("words"), [span]))
-        )
-        for length, span in spans.items()
-    )
-    return reduce(DataFrame.union, per_length).drop("position").distinct()
 
+def _pick(*values: Column) -> Column:
+    names = "span", "position", "fingerprint", "first", "around"
+    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
 
-def _extend(texts: DataFrame, hits: DataFrame) -> DataFrame:
-    """The ``start``, ``end`` and ``wording`` of each window that holds a hit. Only texts with hits are split again."""
-    start = F.explode(F.sequence(F.greatest(F.col("position") - F.col("reach"), F.lit(0)), "position")).alias("start")
-    around = F.collect_set(F.struct("start", "length")).alias("around")
-    wanted = hits.select("row", "length", start).groupBy("row").agg(around)
 
-    def read(words: Column, window: Column) -> Column:
-        start, length = window["start"], window["length"]
-        return F.struct(start.alias("start"), (start + length).alias("end"), _wording(words, start, length))
+def _in_sieve(picks: DataFrame, sieve_rows: int) -> DataFrame:
+    """Add the ``sieve_row`` of each fingerprint and the two ``bits`` that stand for it there."""
+    mixed = picks.withColumn("mixed", F.xxhash64("span", "fingerprint"))
+    bits = F.expr("shiftleft(1L, int(mixed & 63)) | shiftleft(1L, int(shiftright(mixed, 6) & 63))")
+    return mixed.withColumns({"sieve_row": F.shiftrightunsigned("mixed", 12) % sieve_rows, "bits": bits})
 
-    def read_all(words: Column) -> Column:
-        inside = F.filter("around", lambda window: window["start"] + window["length"] <= F.size(words))
-        return F.transform(inside, lambda window: read(words, window))
 
-    return matching(texts, Lookup(wanted, ["row"])).select("row", F.inline(let(_words("text"), read_all)))
+def _sieve(items: DataFrame, winnowings: Sequence[_Winnowing], sieve_rows: int) -> DataFrame:
+    """Per ``sieve_row``, the ``sought`` bits of all the items' fingerprints."""
+    picks = (
+        items.where(F.col("length").isin(*winnowing.lengths)).select(F.inline(winnowing.select(F.col("words"))))
+        for winnowing in winnowings
+    )
+    placed = _in_sieve(reduce(DataFrame.union, picks), sieve_rows)
+    return placed.groupBy("sieve_row").agg(F.bit_or("bits").alias("sought"))
 
 
-def _wording(words: Column, start: Column, length: Column) -> Column:
+def _wording(words: str, start: Column, length: Column) -> Column:
     return F.array_join(F.slice(words, start + 1, length), " ").alias("wording")

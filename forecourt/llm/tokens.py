@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import os
 import string
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 from typing import Any
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.normalizers import ByteLevel
 
 from forecourt.llm.tasks import bounded, offsets_of
 
@@ -27,6 +29,7 @@ from forecourt.llm.tasks import bounded, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 6 << 20
+_PIECES_AT_ONCE = 128
 _REMEMBERED_BYTES = 16 << 20
 
 # The steps of a tokenizer that are known to cut wherever :func:`_cut_points` does, or to be unaffected by it.
@@ -40,6 +43,9 @@ _WORD_LEVEL_STEPS = [
     {"type": "ByteLevel", "add_prefix_space": False},
 ]
 
+# A piece that those steps leave as one word: Latin-1 letters, perhaps after a space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
 # Classes of UTF-8 bytes. A solid byte begins neither white space, as C2 and E1 to E3 can, nor a special token.
 _SOLID, _GAP, _LINE_FEED, _LETTER, _STOP = 1, 2, 4, 8, 16
 _BYTE_CLASSES = bytes(
@@ -89,7 +95,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = plain_specials
         self._end_id = end_id
-        self.cuts_words = _cuts_words(json.loads(definition))
+        self._steps = _familiar_steps(json.loads(definition))
+        self.cuts_words = self._steps is not None
         self._pieces = pa.array([], pa.large_string())
         self._ids = np.zeros(0, ID_TYPE)
         self._offsets = np.zeros(1, np.int64)
@@ -120,17 +127,38 @@ class Encoder:
             self._offsets = self._offsets[: len(self._pieces) + 1]
             self._ids = self._ids[: self._offsets[-1]]
 
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        new = [
-            encoding.ids
-            for group in batched(numbered.dictionary[known:].to_pylist(), 1024)
-            for encoding in self._tokenizer.encode_batch_fast(group, add_special_tokens=False)
-        ]
-        ends = self._offsets[-1] + np.fromiter(map(len, new), np.int64).cumsum()
-        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), ID_TYPE)])
-        self._pieces, self._ids, self._offsets = numbered.dictionary, ids, np.concatenate([self._offsets, ends])
-        return numbered.indices[known:].to_numpy()
+        numbered = pieces.dictionary_encode()
+        distinct, numbers = numbered.dictionary, np.full(len(numbered.dictionary), -1)
+        # The remembered pieces are sought among the distinct ones, which keeps the hash table small.
+        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = np.flatnonzero(numbers < 0)
+        is_plain = self.cuts_words & np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+        for chosen, encode in ((new[is_plain], self._encode_words), (new[~is_plain], self._encode_any)):
+            numbers[chosen] = self._remember(distinct.take(chosen), encode)
+        return numbers[numbered.indices.to_numpy()]
+
+    def _remember(self, pieces: pa.Array, encode: Callable[[Sequence[str]], list[list[int]]]) -> np.ndarray:
+        """Encode new pieces and return the numbers that they get."""
+        ids, counts, known = array("I"), array("q"), len(self._pieces)
+        for encoded in map(encode, batched(pieces.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE)):
+            ids.extend(chain.from_iterable(encoded))
+            counts.extend(map(len, encoded))
+        self._pieces = pa.concat_arrays([self._pieces, pieces])
+        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
+        return np.arange(known, len(self._pieces))
+
+    def _encode_any(self, pieces: Sequence[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _encode_words(self, words: Sequence[str]) -> list[list[int]]:
+        """Plain words need no splitting, so they go straight to the tokenizer's model at a quarter of the cost."""
+        lines, spell, tokenize = "\n".join(words), ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        if self._steps == _WORD_LEVEL_STEPS:
+            lines = lines.lower().replace(" ", "")
+        return [[token.id for token in tokenize(word)] for word in spell(lines).split(spell("\n"))]
 
 
 def _cut_points(data: bytes) -> np.ndarray:
@@ -150,18 +178,19 @@ def _cut_points(data: bytes) -> np.ndarray:
     return cuts
 
 
-def _cuts_words(definition: dict[str, Any]) -> bool:
-    """Whether encoding the pieces of a text is known to give the ids of the whole."""
-    stages = filter(None, (definition.get("normalizer"), definition.get("pre_tokenizer")))
-    steps = [step for stage in stages for step in stage.get("normalizers") or stage.get("pretokenizers") or [stage]]
-    is_familiar = any(
-        len(steps) == len(known) and all(wanted.items() <= step.items() for wanted, step in zip(known, steps))
-        for known in (_BYTE_LEVEL_STEPS, _WORD_LEVEL_STEPS)
-    )
+def _familiar_steps(definition: dict[str, Any]) -> list[dict[str, Any]] | None:
+    """Which known steps the tokenizer has; ``None`` unless the pieces of a text are sure to give its ids."""
     # A special token has to lie in one piece together with the white space before it.
     stay_whole = all(
         not (token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,;:!?"))
         and token["content"].startswith("<")
         for token in definition.get("added_tokens", ())
     )
-    return is_familiar and stay_whole and not definition["model"].get("dropout")
+    if not stay_whole or definition["model"].get("dropout"):
+        return None
+    stages = filter(None, (definition.get("normalizer"), definition.get("pre_tokenizer")))
+    steps = [step for stage in stages for step in stage.get("normalizers") or stage.get("pretokenizers") or [stage]]
+    for known in (_BYTE_LEVEL_STEPS, _WORD_LEVEL_STEPS):
+        if len(steps) == len(known) and all(wanted.items() <= step.items() for wanted, step in zip(known, steps)):
+            return known
+    return None

@@ -38,8 +38,8 @@ def brute_force(docs, benchmark, size):
         yield doc_id, len(words), len(hit), tuple(sorted(found))
 
 
-@pytest.mark.parametrize("size, broadcast_bytes", [(10, 1 << 26), (6, -1)])
-def test_winnowing_misses_no_window_even_among_ties(spark, size, broadcast_bytes):
+@pytest.mark.parametrize("size, sieve_rows", [(10, 1 << 20), (6, 1)])
+def test_winnowing_misses_no_window_even_among_ties(spark, size, sieve_rows, at_any_size):
     random = Random(size)
 
     def babble(count):
@@ -48,7 +48,7 @@ def test_winnowing_misses_no_window_even_among_ties(spark, size, broadcast_bytes
     benchmark = list(enumerate([*map(babble, (5, 7, 8, 9, 10, 11, 14, 30, 60)), "rare", "rare Pair", "a " * 12]))
     docs = [(number, babble(number % 70)) for number in range(300)]
     docs += [(300 + number, f"{babble(number)}{text} {babble(number % 3)}") for number, text in benchmark]
-    found = contamination(documents(spark, docs), items(spark, benchmark), size, broadcast_bytes)
+    found = contamination(documents(spark, docs), items(spark, benchmark), size, sieve_rows)
     assert bag(found, "doc_id", "n_words", "n_hit", "item_ids") == Counter(brute_force(docs, benchmark, size))
 
 

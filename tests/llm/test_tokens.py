@@ -60,6 +60,12 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert encoded(encoder(name), texts) == [plain_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_words_with_any_latin_character_equal_encoding_whole_texts(name):
+    texts = [f"{letter} {letter}a\nB{letter}{letter}. Ab{letter}\n" for letter in map(chr, range(0x250))]
+    assert encoded(encoder(name), texts) == [plain_ids(name, text) for text in texts]
+
+
 def test_forgetting_pieces_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 300)
     for text in (prose(seed, 100) for seed in (1, 2, 1, 3, 2)):
