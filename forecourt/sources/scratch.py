@@ -9,7 +9,9 @@ from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources.files import Folder
 
@@ -68,12 +70,42 @@ def reusable(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     return rows if is_unshuffled_scan(rows) else materialise(rows, purpose)
 
 
+def with_addresses(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Add where each row lies: a hash of its Parquet ``file`` and its ``place`` there. Derived rows are stored first.
+
+    No two rows share an address, not even identical ones. Unlike a number that a task hands out, it is the
+    same in every job, however the files are split among the executors that are left.
+    """
+    stored = rows if _is_parquet_selection(rows) else materialise(rows, purpose)
+    origin = stored.metadataColumn("_metadata")
+    return stored.select("*", F.xxhash64(origin["file_path"]).alias("file"), origin["row_index"].alias("place"))
+
+
 def is_unshuffled_scan(rows: DataFrame) -> bool:
     """Whether ``rows`` derive from one stored table row by row."""
+    return _files_below(rows, "Project", "Filter", "Generate", "SubqueryAlias") is not None
+
+
+def _is_parquet_selection(rows: DataFrame) -> bool:
+    """Whether ``rows`` are always the same rows of one Parquet table, none of them twice."""
+    files, plan = _files_below(rows, "Project", "Filter", "SubqueryAlias"), rows._jdf.queryExecution().analyzed()
+    return (
+        files is not None
+        and files.fileFormat().toString() == "Parquet"
+        and plan.deterministic()
+        and plan.metadataOutput().nonEmpty()
+        and len(files.inputFiles()) == len(rows._jdf.inputFiles())
+    )
+
+
+def _files_below(rows: DataFrame, *steps: str) -> JavaObject | None:
+    """The table of files from which ``rows`` derive by nothing but the named ``steps``, if there is one."""
     plan = rows._jdf.queryExecution().analyzed()
-    while plan.nodeName() in ("Project", "Filter", "Generate", "SubqueryAlias"):
+    while plan.nodeName() in steps:
         plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    if plan.nodeName() == "LogicalRelation" and plan.relation().getClass().getSimpleName() == "HadoopFsRelation":
+        return plan.relation()
+    return None
 
 
 def _application_folder(spark: SparkSession) -> str:
