@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from forecourt.llm.corpus import whole_text
 from forecourt.llm.tasks import bounded
 from forecourt.session import shuffle_partitions
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, workspace
 from forecourt.sources.versions import Versions
 
 # Bytes saved by the toxic dictionary, from which on a window is counted.
 _GAINS = (1, 2, 3, 4, 6, 8)
-_WINDOW_WORDS = 10
+
+# A window holds as many whole words as fit into 56 bytes. From 64 unmatched bytes on, Zstandard would
+# start to code them by frequency, and that saving would drown the one from the dictionary.
+_WINDOW = re.compile(rb"\S.{0,55}(?<=\S)(?!\S)|\S{56}")
 
 # Words stand between double spaces, so that even a short one makes a match that is worth coding.
 _GAP = b"  "
@@ -64,12 +67,9 @@ class Dictionaries:
         with_toxic, with_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         tallies = []
         for text in texts:
-            tally = [0] * (_GAINS[-1] + 1)
-            for words in batched(_words(text), _WINDOW_WORDS):
-                window = _GAP + _GAP.join(words) + _TAIL
-                gain = len(with_ordinary(window)) - len(with_toxic(window))
-                tally[min(gain, _GAINS[-1]) if gain > 0 else 0] += 1
-            tallies.append(tally)
+            windows = (_GAP + words + _TAIL for words in _WINDOW.findall(_GAP.join(_words(text))))
+            gains = np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows], int)
+            tallies.append(np.bincount(gains.clip(0, _GAINS[-1]), minlength=_GAINS[-1] + 1))
         at_least = np.array(tallies).reshape(-1, _GAINS[-1] + 1)[:, ::-1].cumsum(axis=1)[:, ::-1]
         windows, counts = np.maximum(at_least[:, :1], 1), at_least[:, _GAINS]
         return np.hstack([np.ones_like(windows), np.log(windows), np.log1p(counts), 5 * np.sqrt(counts / windows)])
@@ -93,17 +93,11 @@ class ToxicityModel:
         labels of one id or text disagree, toxic wins. A model that has seen no toxic example rejects
         nothing.
         """
-        examples = _examples(docs, labels, max_examples)
-        *by_fold, final = _train_dictionaries(examples, max_words)
-
-        def unseen_features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for fold, rows in batch.groupby("fold"):
-                    yield pd.DataFrame({"toxic": rows["toxic"], "features": list(by_fold[fold].features(rows["text"]))})
-
-        # The empty text counts as one ordinary example, which settles the case of having no others.
-        rows = [(0, final.features([""])[0].tolist())]
-        rows += sorted(examples.mapInPandas(unseen_features, "toxic int, features array<double>").collect())
+        with workspace(docs.sparkSession):
+            examples = _examples(docs, labels, max_examples)
+            *by_fold, final = _train_dictionaries(examples, max_words)
+            # The empty text counts as one ordinary example, which settles the case of having no others.
+            rows = [(0, final.features([""])[0].tolist()), *sorted(_unseen_features(examples, by_fold).collect())]
         toxic, features = map(np.array, zip(*rows))
         return cls(final, _logistic_regression(features, toxic).tolist())
 
@@ -246,6 +240,17 @@ def _shared(entry: bytes, fragments: set[bytes]) -> Iterator[bytes]:
             stop += 1
 
 
+def _unseen_features(examples: DataFrame, by_fold: Sequence[Dictionaries]) -> DataFrame:
+    """Each example's label and its features by the dictionaries that were trained without its fold."""
+
+    def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                yield pd.DataFrame({"toxic": rows["toxic"], "features": list(by_fold[fold].features(rows["text"]))})
+
+    return examples.mapInPandas(measure, "toxic int, features array<double>")
+
+
 def _logistic_regression(features: np.ndarray, labels: np.ndarray, penalty: float = 0.3) -> np.ndarray:
     """Ridge-penalised weights by Newton's method, with steps short enough not to overshoot."""
     weights = np.zeros(features.shape[1])
