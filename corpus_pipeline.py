@@ -16,7 +16,7 @@ from forecourt.llm.exact_dedup import drop_exact_duplicates
 from forecourt.llm.queries import standard_packing, standard_toxicity_model
 from forecourt.llm.simhash import drop_near_duplicates
 from forecourt.llm.toxicity import drop_toxic
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import workspace
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        with workspace(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir), name)
     return docs

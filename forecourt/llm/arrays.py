@@ -55,6 +55,12 @@ def sliding(values: Column, width: int, combine: Callable[[Column, Column], Colu
     return values
 
 
+def covered_by(spans: Column) -> Column:
+    """The ascending distinct numbers that lie in any of the ``spans``, each a ``start`` below an excluded ``end``."""
+    numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))
+    return F.sort_array(F.array_distinct(numbers))
+
+
 def ranges(numbers: Column) -> Column:
     """Ascending distinct numbers merged into ranges with a ``start`` and an ``end``, which is excluded."""
     following = F.transform(numbers, lambda number: number + 1)

@@ -4,13 +4,14 @@ A table of documents has an integer ``doc_id`` and a ``text``.
 
 - A null text counts as empty.
 - A null id is an id like any other and ranks after all the others.
-- Ids need not be unique. Rows are told apart by their *row key*, a struct of the id and a hash of the
-  text, which results carry as ``row`` so that they can be joined back. Row keys sort by id.
-- Rows with the same id and the same text are *repeated rows*. Unless an operator says otherwise, each
-  of them gets the result that it would get alone.
+- Ids need not be unique. Every row is a document of its own, *repeated rows* too, and rows that tie on
+  their id rank by where they are stored.
 - Other columns are never read by name, so they cannot clash with an operator's own. Filters return
   them unchanged, and reports leave them out.
 - An empty table gives an empty result with the usual columns.
+
+Inside the operators, a document is known by its ``row`` key: its id followed by its address in the Parquet
+files. That key is unique, so no join on it can be skewed, and it can be had without reading the text.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import lower_case
-from forecourt.operators.joins import Lookup, not_matching
+from forecourt.operators.joins import Lookup
+from forecourt.sources.scratch import with_addresses
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,42 +30,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def row_key() -> Column:
-    """The row key of a document, named ``row``."""
-    doc_id = F.col("doc_id").cast("long")
-    fields = doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    return F.struct(*fields).alias("row")
-
-
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text of a document, empty for null."""
-    return F.coalesce(F.col("text"), F.lit(""))
-
-
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Just the ``row`` key and the ``text`` of each document."""
-    return docs.select(row_key(), whole_text().alias("text"))
+    return F.coalesce(F.col(column), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:
     """The text with A to Z in lower case and all other characters as they are."""
-    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(text) == F.octet_length(text), lower_case(text)).otherwise(letter_by_letter)
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
 
+def keyed_texts(docs: DataFrame, *extras: Column) -> DataFrame:
+    """The ``row`` key and the ``text`` of each document, and the named ``extras``."""
+    return _keyed(docs.select("doc_id", whole_text().alias("text"), *extras))
 
-def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row key is not in ``rejected``, with all their columns."""
-    records = docs.select(row_key(), F.struct("*").alias("record"))
-    return not_matching(records, Lookup(rejected.select("row").distinct(), ["row"])).select("record.*")
 
+def keyed_records(docs: DataFrame) -> DataFrame:
+    """The ``row`` key and the ``text`` of each document, and all its columns as ``record``."""
+    records = _keyed(docs.select("doc_id", F.struct("*").alias("record")))
+    return records.withColumn("text", whole_text("record.text"))
 
-def one_row_each(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One document, with all its columns, for each row key in ``keepers``.
 
-    Of repeated rows, the one whose other columns come first as text stays. Repeats collapse before the
-    shuffle, and the join reuses that shuffle, so the texts move once.
+def join_by_row(texts: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join ``findings``, at most one per row key, to ``texts``.
+
+    The findings are measured first. If they can be broadcast, the texts stay where they are; otherwise
+    they are shuffled once.
     """
-    records = docs.select(row_key(), F.struct("*").alias("record"))
-    other_columns = F.col("record").dropFields("text").cast("string")
-    single = records.groupBy("row").agg(F.min_by("record", other_columns).alias("record"))
-    return single.join(keepers.select("row").hint("merge"), "row", "left_semi").select("record.*")
+    lookup = Lookup(findings, ["row"]).measured()
+    return texts.join(lookup.table.hint("broadcast" if lookup.is_small else "merge"), "row", how)
+
+
+def without_rows(records: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents among the keyed ``records`` whose key is not ``rejected``, with all their columns."""
+    return join_by_row(records, rejected.select("row"), "left_anti").select("record.*")
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long")
+    row = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), "file", "place")
+    return with_addresses(rows, "documents").select(row.alias("row"), *rows.columns[1:])

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import let, ranges, sliding
-from forecourt.llm.corpus import keyed_texts, lower_ascii, whole_text, without_rows
+from forecourt.llm.corpus import keyed_records, keyed_texts, lower_ascii, whole_text, without_rows
 from forecourt.operators.joins import Lookup, attach, matching
 from forecourt.sources.scratch import materialise
 
@@ -82,7 +82,7 @@ def contamination(
     sorted and distinct; an item without an id hits words but is not listed. Repeated rows fare alike.
     ``sieve_rows`` bounds the broadcast. It decides how many windows are compared, never the result.
     """
-    word_counts, windows = _search(docs, benchmark, window_words, sieve_rows)
+    word_counts, windows = _search(keyed_texts(docs), benchmark, window_words, sieve_rows)
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
     per_document = windows.groupBy("row").agg(
         F.sort_array(F.array_distinct(covered)).alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
@@ -102,11 +102,12 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sieve_rows: int = SIEVE_ROWS
 ) -> DataFrame:
     """The rows in which :func:`contamination` finds no hit, with all their columns."""
-    _, windows = _search(docs, benchmark, window_words, sieve_rows)
-    return without_rows(docs, windows)
+    records = keyed_records(docs)
+    _, windows = _search(records, benchmark, window_words, sieve_rows)
+    return without_rows(records, windows.select("row").distinct())
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, sieve_rows: int) -> tuple[DataFrame, DataFrame]:
+def _search(texts: DataFrame, benchmark: DataFrame, window_words: int, sieve_rows: int) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` with its ``n_words``, and each occurrence of a window: ``row``, ``start``, ``end``, ``item_id``."""
     if min(window_words, sieve_rows) < 1:
         raise ValueError("A window needs at least one word, and the sieve at least one row")
@@ -119,7 +120,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, sieve_rows
         end = _pick(F.lit(None), F.size(words), *[F.lit(None)] * 3)
         return F.concat(*(winnowing.select(words) for winnowing in winnowings), F.array(end))
 
-    picks = keyed_texts(docs).select("row", F.inline(let(_words("text"), picks_and_end)))
+    picks = texts.select("row", F.inline(let(_words("text"), picks_and_end)))
     sieved = _in_sieve(picks, sieve_rows).join(F.broadcast(_sieve(items, winnowings, sieve_rows)), "sieve_row", "left")
     is_end, is_hit = F.col("span").isNull(), F.col("sought").bitwiseAND(F.col("bits")) == F.col("bits")
     found = materialise(sieved.where(is_end | is_hit).select("row", "span", "position", "first", "around"), "hits")

@@ -1,8 +1,12 @@
 """Exact deduplication: of texts that are equal but for the amount of white space, the smallest id stays.
 
-Documents are grouped by a 128-bit content hash. Most are alone in their group, which settles them from
-the hash alone. The texts of the others are compared byte by byte, so a collision can never drop a
-document. Everything runs in Spark SQL.
+Documents are grouped by a 128-bit content hash, and the texts inside each group are compared byte by
+byte, so a collision can never drop a document. Everything runs in Spark SQL.
+
+Texts are equal if they are identical once each run of ASCII white space is one space; a null text is
+empty. Exactly one row of equal texts stays, also among repeated rows. A null id stays only if its group
+has no other. The content hash is the first ``hash_bytes`` of the SHA-256; its width changes how many
+texts are compared, never the result.
 """
 
 from __future__ import annotations
@@ -10,76 +14,73 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import keyed_texts, one_row_each
-from forecourt.operators.joins import Lookup, not_matching
+from forecourt.llm.corpus import join_by_row, keyed_records, keyed_texts
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialise
 
 # A run of ASCII white space other than a lone space, which needs no replacing.
-_UNEVEN_SPACE = r"[\x09-\x0D\x20](?:[\x09-\x0D\x20]+|(?<!\x20))"
+_UNEVEN_SPACE = r"\s(?:\s+|(?<!\x20))"
 
 
 def exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are equal if they are identical once each run of ASCII white space is one space; a null text is
-    empty. Exactly one row of each group is ``kept``, also among repeated rows, and it has the smallest
-    id. A null id is kept only if its group has no other. The content hash is the first ``hash_bytes``
-    of the SHA-256; its width changes how many texts are compared, never the result.
+    Most documents are alone in their group, which settles them from the hash. Only the others are compared.
     """
     texts = keyed_texts(docs)
-    hashed = texts.select("row", F.sha2(_normalised("text"), 256).alias("text_sha256"))
-    groups = hashed.groupBy(_content_hash(hash_bytes)).agg(
+    groups = _hashed(texts, hash_bytes).groupBy("content_hash").agg(
         F.min("row").alias("row"), F.min("text_sha256").alias("text_sha256"), F.count("*").alias("group_size")
     )
     alone = materialise(groups.where(F.col("group_size") == 1).drop("content_hash"), "alone")
 
-    others = not_matching(texts, Lookup(alone.select("row"), ["row"]))
-    compared = _compare_bytes(others, hash_bytes)
-    verdicts = alone.withColumns({"keep_id": F.col("row.doc_id"), "kept": F.lit(True)}).unionByName(compared)
-    return verdicts.select("row", "row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    suspects = texts.select("row").join(alone.hint("merge"), "row", "left_anti")
+    compared = _compare_bytes(_hashed(join_by_row(texts, suspects, "left_semi"), hash_bytes))
+    return compared.unionByName(alone.withColumn("keeper", F.col("row"))).select(
+        "row.doc_id",
+        F.col("keeper.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("row") == F.col("keeper")).alias("kept"),
+        "text_sha256",
+    )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns."""
-    return one_row_each(docs, exact_duplicates(docs).where("kept"))
+def drop_exact_duplicates(docs: DataFrame, hash_bytes: int = 16) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns, in one scan and one shuffle.
+
+    Spark applies the ranking before the shuffle as well, so even a huge group sends one row from each task.
+    """
+    equal_texts = Window.partitionBy("content_hash", "text").orderBy("row")
+    ranked = _hashed(keyed_records(docs), hash_bytes).withColumn("rank", F.row_number().over(equal_texts))
+    return ranked.where(F.col("rank") == 1).select("record.*")
 
 
-def _normalised(text: Column | str) -> Column:
-    return F.regexp_replace(text, _UNEVEN_SPACE, " ")
+def _hashed(texts: DataFrame, hash_bytes: int) -> DataFrame:
+    """Normalise the ``text``, and add its ``text_sha256`` and its ``content_hash``."""
+    normalised = texts.withColumn("text", F.regexp_replace("text", _UNEVEN_SPACE, " ")).select("*", _sha256())
+    return normalised.withColumn("content_hash", F.unhex(F.substring("text_sha256", 1, 2 * hash_bytes)))
 
 
-def _content_hash(hash_bytes: int) -> Column:
-    return F.unhex(F.substring("text_sha256", 1, 2 * hash_bytes)).alias("content_hash")
+def _sha256() -> Column:
+    return F.sha2("text", 256).alias("text_sha256")
 
 
-def _compare_bytes(texts: DataFrame, hash_bytes: int) -> DataFrame:
-    """Divide the hash groups into classes of identical bytes.
+def _compare_bytes(members: DataFrame) -> DataFrame:
+    """Divide the hash groups into classes of identical bytes, and give each ``row`` the ``keeper`` of its class.
 
     A group may hold a third of the corpus. Its members are therefore dealt over all tasks and compared
     there, and only one lead per task and text goes on to meet the other leads.
     """
-    member = F.struct("row", F.monotonically_increasing_id().alias("copy")).alias("member")
-    normalised = texts.select(member, _normalised("text").alias("text"))
-    members = materialise(normalised.withColumn("text_sha256", F.sha2("text", 256)), "suspects")
-
-    salt = F.pmod(F.xxhash64("member"), F.lit(shuffle_partitions(texts.sparkSession))).alias("salt")
+    salt = F.pmod(F.xxhash64("row"), F.lit(shuffle_partitions(members.sparkSession)))
     in_task = Window.partitionBy("content_hash", "salt", "text")
-    led = members.select("*", _content_hash(hash_bytes), salt).withColumns(
-        {"lead": F.min("member").over(in_task), "followers": F.count("*").over(in_task)}
+    led = members.withColumn("salt", salt).withColumns(
+        {"lead": F.min("row").over(in_task), "followers": F.count("*").over(in_task)}
     )
 
     overall = Window.partitionBy("content_hash", "text")
-    classes = led.where(F.col("member") == F.col("lead")).select(
+    classes = led.where(F.col("row") == F.col("lead")).select(
         "lead",
-        "text_sha256",
         F.min("lead").over(overall).alias("keeper"),
-        F.sum("followers").over(overall).alias("size"),
-    )
-    return led.select("member", "lead").join(classes.hint("merge"), "lead").select(
-        "member.row",
-        "text_sha256",
-        F.col("size").alias("group_size"),
-        F.col("keeper.row.doc_id").alias("keep_id"),
-        (F.col("member") == F.col("keeper")).alias("kept"),
+        F.sum("followers").over(overall).alias("group_size"),
+        _sha256(),
     )
+    return led.select("row", "lead").join(classes.hint("merge"), "lead").drop("lead")

@@ -10,36 +10,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import let, ranges, tabulate
-from forecourt.llm.corpus import keyed_texts
-from forecourt.llm.occurrences import later_occurrences, ranked_texts
-from forecourt.operators.joins import Lookup, attach
+from forecourt.llm.arrays import covered_by, let, ranges, tabulate
+from forecourt.llm.occurrences import ranked_texts, with_repeats
 
 _BLANKS = " \t\v\f\r"
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3, rank: Column | str | None = None) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, ``text``, ``n_lines``, ``n_removed`` and ``removed``.
+    """One row per input row: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and ``removed``.
 
     A window is ``window_lines`` consecutive lines, compared without their outer white space and with
     blank lines skipped. It first occurs in the document with the least ``rank``, then the least id, and
     there at its earliest line. All lines that any later occurrence covers are removed, blank ones inside
     it included. ``removed`` holds them as merged ranges of line numbers from 0, the end excluded.
 
-    A text with fewer lines than a window is left alone, and a null text comes back empty. Repeated rows
-    count as one document.
+    A text with fewer lines than a window is left alone, and a null text comes back empty. Of repeated
+    rows, one is the first and the others are copies of it.
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
-    lines = F.split("text", "\n")
-    windows = ranked_texts(docs, rank).select("rank", "row", F.inline(_windows(lines, window_lines)))
-    covered = later_occurrences(windows).select("row", F.explode(F.sequence("start", F.col("end") - 1)).alias("line"))
-    per_document = covered.groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("covered"))
-
-    gone = F.coalesce("covered", F.array().cast("array<int>"))
-    return attach(keyed_texts(docs), Lookup(per_document, ["row"])).select(
-        "row",
-        "row.doc_id",
+    texts, lines, gone = ranked_texts(docs, rank), F.split("text", "\n"), F.col("gone")
+    marked = with_repeats(texts, texts.select("rank", "row", F.inline(_windows(lines, window_lines))))
+    return marked.withColumn("gone", F.coalesce(covered_by(F.col("repeats")), F.array())).select(
+        "doc_id",
         F.when(F.size(gone) == 0, F.col("text")).otherwise(_without(lines, gone)).alias("text"),
         F.when(F.col("text") == "", 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed"),

@@ -2,34 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.corpus import row_key, whole_text
-from forecourt.operators.joins import Lookup, matching, with_group_aggregates
-from forecourt.sources.scratch import materialise
+from forecourt.llm.corpus import join_by_row, keyed_texts
+from forecourt.session import shuffle_partitions
+from forecourt.sources.scratch import materialise, workspace
+
+_BUCKETS_PER_TASK = 16
 
 
 def ranked_texts(docs: DataFrame, rank: Column | str | None) -> DataFrame:
-    """``rank``, ``row`` and ``text``. Documents come in the order of ``rank``, nulls last, and then of their ids."""
-    value = F.lit(0) if rank is None else F.col(rank) if isinstance(rank, str) else rank
-    order = F.struct(value.isNull().alias("missing"), value.alias("value"))
-    return docs.select((value if rank is None else order).alias("rank"), row_key(), whole_text().alias("text"))
+    """``row``, ``text`` and ``rank``. Documents come in the order of ``rank``, nulls last, and then of their ids."""
+    if rank is None:
+        return keyed_texts(docs, F.lit(0).alias("rank"))
+    value = F.col(rank) if isinstance(rank, str) else rank
+    return keyed_texts(docs, F.struct(value.isNull().alias("missing"), value.alias("value")).alias("rank"))
 
 
 def later_occurrences(units: DataFrame) -> DataFrame:
     """``row``, ``start``, ``end`` and ``first_doc_id`` of every unit whose digest has an earlier occurrence.
 
-    ``units`` has ``rank``, ``row``, ``start``, ``end`` and ``digest``. Most units occur once, so a count
-    by a short hash weeds them out before the full digests are grouped. Both steps aggregate before they
-    shuffle and salt their joins, so a unit may occur in any share of the documents.
+    ``units`` has ``rank``, ``row``, ``start``, ``end`` and ``digest``. They are shuffled once, by digest.
+    A digest that is too frequent for one task gets its first place by aggregation instead, and its units
+    are scattered over all tasks.
     """
-    units = materialise(units, "units").withColumn("short_hash", F.xxhash64("digest"))
-    recurring = units.groupBy("short_hash").count().where(F.col("count") > 1).select("short_hash")
-    shared = matching(units, Lookup(recurring, ["short_hash"])).drop("short_hash")
-
-    place = F.struct("rank", "row", "start")
-    ranked = with_group_aggregates(shared, ["digest"], first=F.min(place))
+    place = F.col("place")
+    units = materialise(units, "units").withColumn("place", F.struct("rank", "row", "start"))
+    marked = units.select("digest", "place", "end").join(F.broadcast(_frequent_digests(units)), "digest", "left")
+    salt = F.when(F.col("first").isNotNull(), F.hash(place))
+    ranked = marked.withColumn("first", F.coalesce("first", F.min(place).over(Window.partitionBy("digest", salt))))
     return ranked.where(place != F.col("first")).select(
-        "row", "start", "end", F.col("first.row.doc_id").alias("first_doc_id")
+        "place.row", "place.start", "end", F.col("first.row.doc_id").alias("first_doc_id")
     )
+
+
+def with_repeats(texts: DataFrame, units: DataFrame) -> DataFrame:
+    """Each document's ``doc_id`` and ``text``, and as ``repeats`` the ``start`` and ``end`` of its later occurrences.
+
+    The repeats are sorted, and null where there are none.
+    """
+    repeats = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
+    with workspace(texts.sparkSession) as keep:
+        per_document = keep(later_occurrences(units).groupBy("row").agg(repeats), "repeats")
+    return join_by_row(texts, per_document, "left").select("row.doc_id", "text", "repeats")
+
+
+def _frequent_digests(units: DataFrame) -> DataFrame:
+    """The ``first`` place of each ``digest`` with more than a task's share of the units: fewer rows than tasks.
+
+    Such a digest fills its bucket too. Counting the buckets shuffles next to nothing and leaves few
+    digests to be counted one by one.
+    """
+    tasks = shuffle_partitions(units.sparkSession)
+    is_frequent = F.col("count") > units.count() / tasks
+    bucketed = units.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(_BUCKETS_PER_TASK * tasks)))
+    crowded = bucketed.join(F.broadcast(bucketed.groupBy("bucket").count().where(is_frequent)), "bucket", "left_semi")
+    counted = crowded.groupBy("digest").agg(F.count("*").alias("count"), F.min("place").alias("first"))
+    return counted.where(is_frequent).select("digest", "first")

@@ -11,7 +11,7 @@ by their content, which makes them line up in every copy of a passage wherever i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from zlib import crc32
@@ -21,12 +21,11 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from forecourt.llm.corpus import keyed_texts
-from forecourt.llm.occurrences import later_occurrences, ranked_texts
+from forecourt.llm.occurrences import later_occurrences, ranked_texts, with_repeats
 from forecourt.llm.tasks import bounded
-from forecourt.operators.joins import Lookup, attach
 
 Span = tuple[int, int]
 
@@ -35,6 +34,7 @@ _BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*+\n")}
 # Whether a code point is white space. None above U+3000 is, so the last entry stands for all the rest.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
@@ -91,51 +91,54 @@ class Units:
 
 
 def repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
-    """Every unit that occurred before: ``row``, ``start``, ``end`` and ``first_doc_id``, where it stays.
+    """Every unit that occurred before: ``doc_id``, ``start``, ``end`` and ``first_doc_id``, where it stays.
 
     The earliest occurrence is in the document with the least ``rank``, then the least id, and there the
-    one that starts first. Offsets count code points of the original text from 0, the end excluded.
+    one that starts first. Offsets count code points of the original text from 0, the end excluded. Of
+    repeated rows, one is the first and the others are copies of it.
     """
-
-    def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 4 << 20):
-            found = zip(*map(units.of, batch["text"].to_pylist()))
-            starts, ends, digests = map(pa.array, found, map(pa.list_, (pa.int32(), pa.int32(), pa.binary())))
-            owners = batch.select(["rank", "row"]).take(starts.value_parent_indices())
-            columns = [*owners.columns, starts.flatten(), ends.flatten(), digests.flatten()]
-            yield pa.record_batch(columns, ["rank", "row", "start", "end", "digest"])
-
-    texts = ranked_texts(docs, rank)
-    schema = texts.drop("text").schema.add("start", "integer").add("end", "integer").add("digest", "binary")
-    return later_occurrences(texts.mapInArrow(hash_units, schema))
+    repeated = later_occurrences(_hashed_units(ranked_texts(docs, rank), units))
+    return repeated.select("row.doc_id", "start", "end", "first_doc_id")
 
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``removed``.
+    """One row per input row: ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``removed``.
 
     ``removed`` holds the merged spans of :func:`repeated_passages` in the offsets of the original text,
-    each with the white space after it. A null text comes back empty. Repeated rows count as one document.
+    each with the white space after it. A null text comes back empty.
     """
 
-    def cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, "text", 4 << 20):
-            texts, removed = zip(*map(_cut, batch["text"].to_pylist(), batch["spans"].to_pylist()))
-            columns = [batch["row"], pa.array(texts, pa.string()), pa.array(removed, _SPANS)]
-            yield pa.record_batch(columns, ["row", "text", "removed"])
+    def cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+            texts, removed = zip(*map(_cut, batch["text"].to_pylist(), batch["repeats"].to_pylist()))
+            columns = [batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, _SPANS)]
+            yield pa.record_batch(columns, ["doc_id", "text", "removed"])
 
-    repeated = repeated_passages(docs, units, rank)
-    spans = repeated.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("spans"))
-    marked = attach(keyed_texts(docs), Lookup(spans, ["row"]))
-    shape = marked.select("row", "text", F.lit(None).cast("array<struct<start: int, end: int>>").alias("removed"))
+    ranked = ranked_texts(docs, rank)
+    marked = with_repeats(ranked, _hashed_units(ranked, units))
+    cleaned = marked.mapInArrow(cut_repeats, "doc_id long, text string, removed array<struct<start: int, end: int>>")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    cleaned = marked.mapInArrow(cut_spans, shape.schema)
-    return cleaned.select("row", "row.doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
+    return cleaned.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
+
+
+def _hashed_units(texts: DataFrame, units: Units) -> DataFrame:
+    def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
+            found = zip(*map(units.of, batch["text"].to_pylist()))
+            starts, ends, digests = map(pa.array, found, map(pa.list_, (pa.int32(), pa.int32(), pa.binary())))
+            owners = batch.select(["row", "rank"]).take(starts.value_parent_indices())
+            columns = [*owners.columns, starts.flatten(), ends.flatten(), digests.flatten()]
+            yield pa.record_batch(columns, ["row", "rank", "start", "end", "digest"])
+
+    keys = StructType([texts.schema["row"], texts.schema["rank"]])
+    return texts.mapInArrow(hash_units, keys.add("start", "integer").add("end", "integer").add("digest", "binary"))
 
 
-def _cut(text: str, spans: Sequence[Span] | None) -> tuple[str, list[Span]]:
-    """The text without the spans and the white space after them, and the merged spans that went."""
+def _cut(text: str, repeats: Iterable[Mapping[str, int]] | None) -> tuple[str, list[Span]]:
+    """The text without the sorted ``repeats`` and the white space after them, and the merged spans that went."""
     merged: list[Span] = []
-    for start, end in sorted(spans or ()):
+    for repeat in repeats or ():
+        start, end = repeat["start"], repeat["end"]
         while text[end : end + 1].isspace():
             end += 1
         if merged and start <= merged[-1][1]:

@@ -90,17 +90,30 @@ class Bootstrap:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """One row per span: ``row``, ``doc_id``, ``kind``, ``start``, ``end``, ``value``, ``confidence`` and ``pattern``.
+    """One row per input row: ``doc_id`` and its ``spans``, ordered by kind as in :data:`FORMS` and then by start.
 
-    Offsets count code points from 0, the end excluded. Matches of the :data:`FORMS` always stay; they
-    have confidence 1 and ``by_form`` set. Any other identifier that is trusted is reported wherever it
-    stands, unless it overlaps such a match; ``pattern`` is the context that gave it away. ``seeds`` may
-    add known identifiers as ``value`` and ``kind``, such as customer numbers.
+    A span has ``kind``, ``start``, ``end``, ``value``, ``confidence``, ``pattern`` and ``by_form``. Offsets
+    count code points from 0, the end excluded. Matches of the :data:`FORMS` always stay; they have
+    confidence 1 and ``by_form`` set. Any other identifier that is trusted is reported wherever it stands,
+    unless it overlaps such a match; ``pattern`` is the context that gave it away. ``seeds`` may add known
+    identifiers as ``value`` and ``kind``, such as customer numbers.
 
     A null or empty text has no spans, and each of several repeated rows has all of them.
     """
-    texts = keyed_texts(docs).where(F.col("text").rlike("[0-9@_]"))
-    mentions = materialise(texts.select("row", F.inline(_mentions(F.col("text")))), "mentions")
+    texts = keyed_texts(docs)
+    listed = F.array_position(F.lit([form.kind for form in FORMS]), F.col("kind"))
+    order = F.when(listed > 0, listed).otherwise(len(FORMS) + 1).alias("order")
+    span = F.struct("kind", "start", "end", "value", "confidence", "pattern", "by_form").alias("span")
+    gathered = F.sort_array(F.collect_list(F.struct(order, span)))["span"].alias("spans")
+    per_document = _spans(texts, seeds, bootstrap).groupBy("row").agg(gathered)
+    joined = texts.select("row").join(per_document.hint("merge"), "row", "left")
+    return joined.select("row.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
+    """One row per span, with the ``row`` key of its document. This is the only pass over the texts."""
+    may_mention = texts.where(F.col("text").rlike("[0-9@_]"))
+    mentions = materialise(may_mention.select("row", F.inline(_mentions(F.col("text")))), "mentions")
     by_form = F.col("kind").isNotNull()
     known = mentions.where(by_form).select("value", "kind")
     if seeds is not None:
@@ -110,18 +123,7 @@ def find_personal_data(
     trusted = _trusted_identifiers(mentions, known.withColumns(certain), bootstrap)
     found = matching(mentions.where(~by_form).drop("kind"), Lookup(trusted, ["value"]))
     spans = mentions.where(by_form).withColumns(certain | {"by_form": F.lit(True)})
-    return spans.unionByName(found.withColumn("by_form", F.lit(False))).select(
-        "row", "row.doc_id", "kind", "start", "end", "value", "confidence", "pattern", "by_form"
-    )
-
-
-def personal_data_per_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """One row per input row: ``doc_id`` and its ``spans``, ordered by kind as in :data:`FORMS` and then by start."""
-    listed = F.array_position(F.lit([form.kind for form in FORMS]), F.col("kind"))
-    order = F.when(listed > 0, listed).otherwise(len(FORMS) + 1).alias("order")
-    gathered = F.sort_array(F.collect_set(F.struct(order, "kind", "start", "end", "by_form"))).alias("spans")
-    joined = attach(keyed_texts(docs).select("row"), Lookup(spans.groupBy("row").agg(gathered), ["row"]))
-    return joined.select("row.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return spans.unionByName(found.withColumn("by_form", F.lit(False)))
 
 
 def _mentions(text: Column, forms: Sequence[Form] = FORMS) -> Column:

@@ -16,7 +16,7 @@ from forecourt.llm.exact_dedup import exact_duplicates
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.packing import pack_sequences, sequence_pieces
 from forecourt.llm.passage_dedup import remove_repeated_passages
-from forecourt.llm.personal_data import FORMS, find_personal_data, personal_data_per_document
+from forecourt.llm.personal_data import FORMS, find_personal_data
 from forecourt.llm.simhash import near_duplicates
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.tokens import ID_TYPE, Vocabulary, tokenizer_path
@@ -39,12 +39,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages of 25 words or more that a document before it has too."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("row")
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three lines that occurred before."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents")).drop("row")
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the spans of a known form, and all spans, learnt ones included."""
-    docs = read_table(spark, data_dir, "documents")
     by_form = F.filter("spans", lambda span: span["by_form"])
 
     def listed(spans: Column | str) -> Column:
@@ -67,7 +66,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_form, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return personal_data_per_document(docs, find_personal_data(docs)).select(
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(count(form.kind) for form in FORMS),
         F.sha2(listed(by_form), 256).alias("base_sha256"),
@@ -91,7 +90,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id and the number of the texts that equal it but for white space."""
-    return exact_duplicates(read_table(spark, data_dir, "documents")).drop("row")
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
 EXACT_DUPLICATES_SQL = r"""

@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from forecourt.llm.corpus import keyed_texts, one_row_each
+from forecourt.llm.corpus import keyed_records, keyed_texts, without_rows
 from forecourt.llm.pigeonhole import BITS, spanning_links
 from forecourt.operators.components import smallest_connected
 from forecourt.operators.joins import Lookup, attach, with_group_aggregates
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, workspace
 
 _SEED = 42
 
@@ -28,44 +29,20 @@ _SHINGLES_AT_ONCE = 65_535
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, ``fingerprint``, ``component_id`` and ``kept``.
+    """One row per input row: ``doc_id``, ``fingerprint``, ``component_id`` and ``kept``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and every link is found. The
     ``component_id`` is the smallest id that links lead to, null only if the whole group has no id.
-    ``kept`` marks the row with that id, and its repeats. Null and wordless texts have fingerprint 0 and
-    link like any other.
+    ``kept`` marks one row with that id, also among repeated rows. Null and wordless texts have
+    fingerprint 0 and link like any other.
     """
-    prints = materialise(fingerprints(docs, shingle_words), "simhashes")
-    roots = smallest_connected(spanning_links(prints, max_distance), "left", "right")
-    rooted = attach(prints, Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]))
-    grouped = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    return with_group_aggregates(grouped, ["root"], keeper=F.min("row")).select(
-        "row",
-        "row.doc_id",
-        "fingerprint",
-        F.col("keeper.doc_id").alias("component_id"),
-        (F.col("row") == F.col("keeper")).alias("kept"),
-    )
+    return _groups(keyed_texts(docs), shingle_words, max_distance).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each group of :func:`near_duplicates`, with all its columns."""
-    keepers = near_duplicates(docs, shingle_words, max_distance).where("kept")
-    return one_row_each(docs, keepers.select("row").distinct())
-
-
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """The ``row`` key and the ``fingerprint`` of each document; see :func:`simhash`."""
-    if shingle_words < 1:
-        raise ValueError("A shingle needs at least one word")
-
-    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [simhash(text.as_py(), shingle_words) for text in batch["text"].cast(pa.large_binary())]
-            yield pa.record_batch([batch["row"], pa.array(values, pa.int64())], ["row", "fingerprint"])
-
-    texts = keyed_texts(docs)
-    return texts.mapInArrow(fingerprint, texts.select("row").schema.add("fingerprint", "long"))
+    """The rows that :func:`near_duplicates` keeps, with all their columns."""
+    records = keyed_records(docs)
+    return without_rows(records, _groups(records, shingle_words, max_distance).where(~F.col("kept")))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -85,3 +62,32 @@ def simhash(text: bytes, shingle_words: int) -> int:
         block = np.fromiter(hashes, "<u8", min(_SHINGLES_AT_ONCE, count - done))
         votes += np.unpackbits(block.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(2 * votes > count), "little", signed=True)
+
+
+def _groups(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    with workspace(texts.sparkSession) as keep:
+        prints = materialise(_fingerprints(texts, shingle_words), "simhashes")
+        roots = smallest_connected(spanning_links(prints, max_distance), "left", "right")
+        rooted = attach(prints, Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]))
+        grouped = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+        verdicts = with_group_aggregates(grouped, ["root"], keeper=F.min("row")).select(
+            "row",
+            "row.doc_id",
+            "fingerprint",
+            F.col("keeper.doc_id").alias("component_id"),
+            (F.col("row") == F.col("keeper")).alias("kept"),
+        )
+        return keep(verdicts, "near-duplicates")
+
+
+def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
+    if shingle_words < 1:
+        raise ValueError("A shingle needs at least one word")
+
+    def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [simhash(text.as_py(), shingle_words) for text in batch["text"].cast(pa.large_binary())]
+            yield pa.record_batch([batch["row"], pa.array(values, pa.int64())], ["row", "fingerprint"])
+
+    schema = StructType([texts.schema["row"]]).add("fingerprint", "long")
+    return texts.select("row", "text").mapInArrow(fingerprint, schema)

@@ -29,7 +29,6 @@ from forecourt.llm.corpus import keyed_texts
 from forecourt.llm.manifests import FileSet
 from forecourt.llm.tasks import as_blobs, attempt_name, locate, offsets_of
 from forecourt.llm.tokens import ID_TYPE, Vocabulary
-from forecourt.sources.scratch import reusable
 
 Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
@@ -63,9 +62,7 @@ def write_token_files(
                 facts = _write_file(stream, chain([first], encoded), bits, block_ids, file_ids)
             yield pa.record_batch({"file": [name]} | {key: pa.array([fact], pa.int64()) for key, fact in facts.items()})
 
-    # The place in the input comes last in the order so that a flood of repeated rows can be divided too.
-    texts = reusable(keyed_texts(docs), "texts").withColumn("place", F.monotonically_increasing_id())
-    ordered = texts.repartitionByRange("row", "place").sortWithinPartitions("row").select("row.doc_id", "text")
+    ordered = keyed_texts(docs).repartitionByRange("row").sortWithinPartitions("row").select("row.doc_id", "text")
     written = ordered.mapInArrow(
         encode_and_write, "file string, n_ids long, n_docs long, first_doc_id long, last_doc_id long"
     )

@@ -46,14 +46,21 @@ def test_colliding_hashes_drop_nothing(spark, hash_bytes):
 
 
 def test_the_filter_keeps_one_whole_row_per_text(spark):
-    docs = documents(spark, [(2, "a b", "x"), (1, "a\nb", "z"), (1, "a\nb", "y"), (None, None, None)])
+    docs = documents(spark, [(2, "a b", "x"), (1, "a\nb", "z"), (1, "a\nb", "y"), (None, None, None)], partitions=1)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text", "source", "row") == Counter([(1, "a\nb", "y", "row"), (None, None, None, "row")])
+    assert bag(kept, "doc_id", "text", "source", "row") == Counter([(1, "a\nb", "z", "row"), (None, None, None, "row")])
 
 
-def test_an_empty_table(spark):
-    assert exact_duplicates(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("hash_bytes", [0, 16])
+def test_the_filter_keeps_what_the_report_does(spark, hash_bytes):
+    kept = drop_exact_duplicates(documents(spark, ODD), hash_bytes)
+    assert bag(kept, "doc_id") == Counter((doc_id,) for doc_id in (3, 4, 5, 6, 10, 12, 20, 20, None, -2, -3))
+
+
+@pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])
+def test_an_empty_table(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_a_huge_group_is_compared_in_many_tasks(spark, unmerged):

@@ -7,8 +7,10 @@ from collections import Counter
 from hashlib import sha256
 from random import Random
 
+from pyspark.sql import functions as F
+
 from forecourt.llm import queries
-from forecourt.llm.personal_data import Bootstrap, find_personal_data, personal_data_per_document
+from forecourt.llm.personal_data import Bootstrap, find_personal_data
 from tests.llm.texts import bag, documents, prose, sample_rows
 
 PLAIN_FORMS = {
@@ -34,8 +36,12 @@ def plain_spans(text):
                 yield kind, *match.span()
 
 
+def spans_in(docs, *arguments, **options):
+    return find_personal_data(docs, *arguments, **options).select("doc_id", F.inline("spans"))
+
+
 def learnt(spark, texts, *arguments, **options):
-    spans = find_personal_data(documents(spark, enumerate(texts)), *arguments, **options).where("NOT by_form").collect()
+    spans = spans_in(documents(spark, enumerate(texts)), *arguments, **options).where("NOT by_form").collect()
     assert all(texts[span.doc_id][span.start : span.end] == span.value for span in spans)
     return Counter((span.kind, span.value) for span in spans)
 
@@ -46,7 +52,7 @@ def test_the_forms_match_like_their_plain_patterns(spark):
     rows = [(number, "".join(random.choices(parts, k=number % 40))) for number in range(2_000)]
     expected = Counter((number, *span) for number, text in rows for span in plain_spans(text))
     assert {kind for _, kind, _, _ in expected} == set(PLAIN_FORMS)
-    spans = find_personal_data(documents(spark, rows), bootstrap=Bootstrap(min_confidence=0.1, max_rounds=1))
+    spans = spans_in(documents(spark, rows), bootstrap=Bootstrap(min_confidence=0.1, max_rounds=1))
     assert bag(spans.where("by_form"), "doc_id", "kind", "start", "end") == expected
 
     taken = {(number, place) for number, _, start, end in expected for place in range(start, end)}
@@ -75,8 +81,7 @@ def test_odd_rows(spark):
     endless = [(5, "1 " * 300_000), (6, "a" * 600_000 + "1"), (7, "a." * 200_000 + "1"), (8, "9" * 300_000)]
     rows = [*[(1, "é a@b.c 1.1.1.1 d@e.f")] * 2, (None, "+49 30 123456"), (2, None), (3, ""), *endless]
     docs = documents(spark, [*rows, (4, "x@y" + ".z" * 50_000), (9, "a@b.c, " * 5_000)])
-    found = personal_data_per_document(docs, find_personal_data(docs))
-    assert bag(found, "doc_id", "spans.kind", "spans.end") == Counter(
+    assert bag(find_personal_data(docs), "doc_id", "spans.kind", "spans.end") == Counter(
         [
             *[(1, ("email", "email", "ip"), (7, 21, 15))] * 2,
             (None, ("phone",), (13,)),
@@ -88,8 +93,7 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table(spark):
-    docs = documents(spark, [])
-    assert personal_data_per_document(docs, find_personal_data(docs)).collect() == []
+    assert find_personal_data(documents(spark, [])).collect() == []
 
 
 def test_the_query_lists_every_span_of_a_known_form(spark, data_dir):

@@ -8,11 +8,13 @@ from random import Random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.passage_dedup import Units, remove_repeated_passages, repeated_passages
 from tests.llm.texts import bag, documents, prose, sample_rows
+from tests.tuning import settings
 
 
 def without_repeated_lines(rows):
@@ -46,7 +48,7 @@ class TestLines:
                 (2, "x\ny", 10, ((1, 6), (7, 10))),
                 (3, rows[2][1], 6, ()),
                 (4, "z", 5, ((1, 5),)),
-                *[(5, "p\nq\nr", 3, ())] * 2,
+                *((5, "p\nq\nr", 3, ()), (5, "", 3, ((0, 3),))),
                 (None, "", 4, ((0, 3),)),
                 *((6, "", 0, ()), (7, "", 0, ()), (8, "\n\n\n\n\n", 6, ())),
             ]
@@ -83,7 +85,7 @@ class TestPassages:
             [
                 (2, "🚗 new\n  end\nend\n", 29, ((8, 23), (31, 45))),
                 (1, "short\nGROSSE STRASSE", 0, ()),
-                *[(3, "one two\nshort", 8, ((8, 16),))] * 2,
+                *((3, "one two\nshort", 8, ((8, 16),)), (3, "short", 16, ((0, 16),))),
                 *((None, "", 7, ((0, 7),)), (4, "", 0, ()), (5, "", 0, ())),
             ]
         )
@@ -91,7 +93,7 @@ class TestPassages:
     def test_paragraphs_and_ranks(self, spark):
         rows = [(1, "a b\nc\n \nd", "second"), (2, "x\n\na\nb c\n\nd e", "first"), (0, "a b c", None)]
         found = repeated_passages(documents(spark, rows), Units("paragraph", 1, None), rank="source")
-        assert bag(found, "row.doc_id", "start", "end", "first_doc_id") == Counter([(1, 0, 5, 2), (0, 0, 5, 2)])
+        assert bag(found, "doc_id", "start", "end", "first_doc_id") == Counter([(1, 0, 5, 2), (0, 0, 5, 2)])
 
     @given(st.lists(st.text("ab", min_size=1, max_size=2), min_size=7, max_size=7), *[st.text("ab \n ")] * 4)
     def test_every_long_enough_passage_holds_a_shared_unit(self, words, a, b, c, d):
@@ -134,6 +136,16 @@ class TestPassages:
                 Units(**wrong)
 
 
+def test_a_unit_in_a_third_of_the_documents_is_spread_over_all_tasks(spark, unmerged):
+    text = F.when(F.col("id") % 3 == 1, "the same").otherwise(F.concat_ws(" ", "id", "id"))
+    docs = spark.range(6_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        later = repeated_passages(docs, Units(min_words=2, passage_words=None))
+        found = later.select("doc_id", "first_doc_id", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(doc_id, 1) for doc_id in range(4, 6_000, 3)]
+    assert 4 * max(Counter(task for _, _, task in found).values()) < len(found)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_lines, remove_repeated_passages])
 def test_an_empty_table(spark, operator):
     assert operator(documents(spark, [])).collect() == []

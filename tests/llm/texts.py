@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING = ("row", "record", "rank", "start", "fingerprint", "kept", "_salt", "_place", "_matched", "score", "a.b")
+CLASHING = "row record rank start file place fingerprint kept score _salt _place _matched _metadata a.b".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
