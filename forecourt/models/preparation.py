@@ -105,12 +105,13 @@ class Preparation:
 
 
 def fit_preparation(
-    examples: DataFrame, features: FeatureSet, label: str, prior: float
+    examples: DataFrame, features: FeatureSet, label: str, prior: float, leaf_rows: float
 ) -> tuple[Preparation, DataFrame]:
     """The preparation, and the examples with the entries of their vectors as an array.
 
-    An example gets means that leave out its own fifth of the examples, which holds all its copies too.
-    Otherwise a rare category's mean would give away the very labels that it was made of.
+    A rare category's mean would give away the very labels that it was made of. Its examples therefore get a
+    mean that leaves out their own fifth of the examples, which holds all their copies too. A category with
+    ``leaf_rows`` examples may have a leaf to itself anyway, so the trees see the mean that scoring will use.
     """
     if not features.categories:
         preparation = Preparation(features, prior, None, {})
@@ -126,14 +127,14 @@ def fit_preparation(
         total = F.sum(F.when(counts, F.col(label)).otherwise(0))
         return (total + _PRIOR_ROWS * prior) / (F.count_if(counts) + _PRIOR_ROWS)
 
-    by_fold = F.array(*(mean_where(F.col("fold") != number) for number in range(_FOLDS)))
-    grouped = stacked.groupBy("feature", "category")
-    means = grouped.agg(mean_where(F.lit(True)).alias("mean"), by_fold.alias("without_fold"))
+    mean, is_common = mean_where(F.lit(True)), F.count("*") >= leaf_rows
+    by_fold = (F.when(is_common, mean).otherwise(mean_where(F.col("fold") != number)) for number in range(_FOLDS))
+    means = stacked.groupBy("feature", "category").agg(mean.alias("mean"), F.array(*by_fold).alias("by_fold"))
     means = materialise(means.sortWithinPartitions("feature"), "means")
     sizes = means.groupBy("feature").agg(F.sum(row_bytes(means.schema))).collect()
 
     preparation = Preparation(features, prior, means, {features.categories[place]: size for place, size in sizes})
-    return preparation, _with_entries(preparation, examples, F.col("without_fold"), fold)
+    return preparation, _with_entries(preparation, examples, F.col("by_fold"), fold)
 
 
 def _with_entries(preparation: Preparation, rows: DataFrame, wanted: Column, fold: Column | None = None) -> DataFrame:
