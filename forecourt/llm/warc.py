@@ -37,14 +37,16 @@ def archive_pages(
     payload = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = with_group_aggregates(_captures(payloads, date), ["content"], original=F.max("capture"))
+    captures = _captures(payloads, date, min_revisit_bytes)
+    captures = with_group_aggregates(captures, ["content"], original=F.max("capture"))
 
-    # Copies collapse before the shuffle, and revisits need no payload, so each payload moves once.
+    # Copies collapse before the shuffle and only their original fetches the payload, so that join has no hot key.
     bodies = payloads.groupBy("content").agg(F.first("payload").alias("payload"))
-    is_revisit = (F.col("capture") != F.col("original")) & (F.col("size") >= min_revisit_bytes)
-    responses = captures.where(~is_revisit).drop("original").join(bodies.hint("merge"), "content")
-    revisits = captures.where(is_revisit).withColumn("payload", F.lit(b""))
-    records = responses.unionByName(revisits, allowMissingColumns=True)
+    is_stored_once = F.col("size") >= min_revisit_bytes
+    is_original = is_stored_once & (F.col("capture") == F.col("original"))
+    originals = captures.where(is_original).drop("original", "payload").join(bodies.hint("merge"), "content")
+    others = captures.where(~is_original).withColumn("original", F.when(is_stored_once, F.col("original")))
+    records = originals.unionByName(others, allowMissingColumns=True)
     return write_chunks(_chunks(records, date, chunk_bytes), folder, in_order=True)
 
 
@@ -84,8 +86,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _captures(payloads: DataFrame, date: str) -> DataFrame:
-    """Everything about each page but its payload. It is stored, so that a record keeps its id when a task is rerun."""
+def _captures(payloads: DataFrame, date: str, min_revisit_bytes: int) -> DataFrame:
+    """Each page, with its payload only if that is small. They are stored, so a rerun task keeps the record ids."""
     page_id, url = F.col("page_id").cast("long"), F.coalesce("url", F.lit("about:blank"))
     name = F.md5(F.concat_ws(" ", F.lit(date), url, F.hex("content"), F.monotonically_increasing_id()))
     record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
@@ -94,6 +96,7 @@ def _captures(payloads: DataFrame, date: str) -> DataFrame:
         F.struct(page_id.alias("page_id"), url.alias("url"), record_id.alias("record_id")).alias("capture"),
         F.octet_length("payload").alias("size"),
         let(F.sha1("payload"), _base32).alias("digest"),
+        F.when(F.octet_length("payload") < min_revisit_bytes, F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
     )
     return materialise(described, "captures")
 
