@@ -181,7 +181,7 @@ _DRIFT_NUMBERS = """
 price good_deal_rate vehicle_mileage vehicle_year vehicle_power_din pictures_data_count_valid vehicle_trim_level
 diff_warranty diff_circulation vehicle_commercial_name_encoded vehicle_model_encoded vehicle_adj_encoded
 vehicle_motor_encoded vehicle_make_encoded""".split()
-_DRIFT_VALUES = [(name, f"nullif({name}::DOUBLE, 'NaN')", "NULL") for name in _DRIFT_NUMBERS]
+_DRIFT_VALUES = [(name, f"if(isnan({name}), NULL, {name}::DOUBLE)", "NULL") for name in _DRIFT_NUMBERS]
 _DRIFT_VALUES += [(name, "NULL", f"{name}::VARCHAR") for name in ("customer_type", "has_options")]
 _DRIFT_ENTRIES_SQL = " UNION ALL ".join(
     f"SELECT is_training, '{name}' AS feature, {number} AS number, {category} AS category FROM sides"
