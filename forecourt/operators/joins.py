@@ -7,17 +7,21 @@ Hot keys are therefore counted and salted explicitly.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import partial
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.session import shuffle_partitions, side_by_side
 from forecourt.sources.scratch import reusable
 from forecourt.sources.sizes import broadcast_threshold, bytes_in_memory
 
+_BUCKETS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -63,21 +67,21 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     Every lookup is measured. A small one is broadcast, and the rows stay where they are. For a larger
     one, the key columns of ``rows`` are read once more to find the hot keys, and those are salted.
     """
-    lookups = side_by_side(rows.sparkSession, *(lookup.measured for lookup in lookups))
-    joined = rows
-    if not all(lookup.is_small for lookup in lookups):
+    spark = rows.sparkSession
+    lookups = side_by_side(spark, *(lookup.measured for lookup in lookups))
+    large = [lookup for lookup in lookups if not lookup.is_small]
+    if large:
         # Salts come from a row's place in its stored file. That separates even identical rows and,
         # unlike a random salt or a place after a shuffle, is the same when a lost task is run again.
-        rows = reusable(rows, "join")
-        joined = rows.withColumn("_place", F.monotonically_increasing_id())
-    row_count = cache(rows.count)
+        rows = reusable(rows, "join").withColumn("_place", F.monotonically_increasing_id())
+    ways = iter(side_by_side(spark, *(partial(ways_to_split, rows, lookup.keys) for lookup in large)))
 
     for lookup in lookups:
         if lookup.is_small:
-            joined = _left_join(joined, F.broadcast(lookup.table), lookup.keys, lookup.condition)
+            rows = _left_join(rows, F.broadcast(lookup.table), lookup.keys, lookup.condition)
         else:
-            joined = _salted_join(joined, lookup, hot_keys(rows, lookup.keys, row_count()))
-    return joined.drop("_place")
+            rows = _salted_join(rows, lookup, next(ways))
+    return rows.drop("_place")
 
 
 def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
@@ -100,52 +104,56 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     return attach(rows, Lookup(totals, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """The keys that hold more than one task's share of the rows, with the ``_ways`` to split each.
+def ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """As an expression of the ``keys``: over how many tasks the rows of a key have to be spread, mostly 1.
 
-    Fewer keys than there are shuffle partitions can exceed that share, and their ways add up to less
-    than twice that number. The result is therefore safe to broadcast, whatever the size of the rows.
+    Keys are counted in a fixed number of hash buckets per task, so the count is small however many keys
+    there are. Those that share a bucket with a hot key are split with it, which repeats at most an eighth
+    of a lookup's entries on average.
     """
-    ways = F.ceil(F.count("*") * shuffle_partitions(rows.sparkSession) / max(row_count, 1)).cast("int")
-    return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
+    tasks = shuffle_partitions(rows.sparkSession)
+    # Equal keys must hash alike in a lookup that has them in another type.
+    typed = (F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed), F.lit(_BUCKETS_PER_TASK * tasks)).cast("int")
+    sizes = dict(rows.groupBy(bucket).count().collect())
+
+    total, hot = sum(sizes.values()), defaultdict(list)
+    for number, size in sizes.items():
+        if size * tasks > total:
+            hot[ceil(size * tasks / total)].append(number)
+    return F.coalesce(*(F.when(bucket.isin(numbers), ways) for ways, numbers in hot.items()), F.lit(1))
 
 
 def _flagged(rows: DataFrame, lookup: Lookup) -> DataFrame:
     return attach(rows, replace(lookup, table=lookup.table.withColumn("_matched", F.lit(True))))
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: DataFrame) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, ways: Column) -> DataFrame:
     """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value."""
     table, extra_keys = lookup.table, ["_salt"]
     if lookup.may_flood:
         rows, table = _divide_entries(rows, table, lookup.keys)
         extra_keys.append("_part")
-    spread = _with_ways(rows, lookup.keys, hot).withColumn("_salt", F.pmod(F.xxhash64("_place"), "_ways"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
-    repeated = _with_ways(table, lookup.keys, hot).withColumn("_salt", every_salt)
+    spread = rows.withColumn("_salt", F.pmod(F.hash("_place"), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
 
     # The hint keeps Spark from broadcasting the lookup after all because its files look small.
-    sides = spread.drop("_ways"), repeated.drop("_ways").hint("merge")
-    return _left_join(*sides, [*lookup.keys, *extra_keys], lookup.condition).drop(*extra_keys)
+    joined = _left_join(spread, repeated.hint("merge"), [*lookup.keys, *extra_keys], lookup.condition)
+    return joined.drop(*extra_keys)
 
 
 def _divide_entries(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The converse: give the entries of each hot key different values of ``_part``, and repeat its rows for each.
 
-    Only parts that got an entry are handed out, so no repeat of a row stays unmatched.
+    Only parts that got an entry are handed out, so no repeat of a row stays unmatched. Fewer keys than there
+    are tasks can exceed a task's share, and their parts are fewer than twice as many, which bounds both broadcasts.
     """
-    hot = hot_keys(table, keys, table.count())
-    divided = _with_ways(table, keys, hot).withColumn("_part", F.pmod(F.xxhash64(*table.columns), "_ways"))
-    parts = F.broadcast(divided.where(F.col("_ways") > 1).select(*keys, "_part").distinct())
-    return _left_join(rows, parts, keys).fillna({"_part": 0}), divided.drop("_ways")
-
-
-def _with_ways(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the ``_ways`` of each row's key. Null keys match nothing but would share a task, so they count too."""
-    renamed = {key: f"_hot_{key}" for key in keys}
-    is_hot = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    marked = rows.join(F.broadcast(hot.withColumnsRenamed(renamed)), is_hot, "left")
-    return marked.drop(*renamed.values()).fillna({"_ways": 1})
+    parts = F.ceil(F.count("*") * shuffle_partitions(table.sparkSession) / max(table.count(), 1))
+    hot = table.groupBy(*keys).agg(parts.alias("_parts")).where(F.col("_parts") > 1)
+    part = F.pmod(F.xxhash64(*table.columns), "_parts")
+    divided = _left_join(table, F.broadcast(hot), keys).withColumn("_part", part).drop("_parts")
+    filled = F.broadcast(divided.select(*keys, "_part").dropna(subset="_part").distinct())
+    return _left_join(rows, filled, keys).fillna({"_part": 0}), divided.fillna({"_part": 0})
 
 
 def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], condition: Column | None = None) -> DataFrame:
