@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.corpus import whole_text
 from forecourt.llm.tasks import bounded
-from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialise, workspace
 from forecourt.sources.versions import Versions
 
@@ -153,8 +152,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     per_id = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    spread = per_id.repartition(shuffle_partitions(docs.sparkSession), "text")
-    distinct = spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    distinct = per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
     return materialise(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")), "examples")
 
 
