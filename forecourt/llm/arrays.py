@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,19 +41,6 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """One result per run of ``width`` elements, put together from those of two shorter runs that may overlap."""
-
-    def widen(shorter: Column, step: int) -> Column:
-        count = F.greatest(F.size(shorter) - step, F.lit(0))
-        return F.zip_with(F.slice(shorter, 1, count), F.slice(shorter, step + 1, count), lambda a, b: combine(a, b))
-
-    covered = 1
-    while step := min(covered, width - covered):
-        values, covered = let(values, partial(widen, step=step)), covered + step
-    return values
-
-
 def covered_by(spans: Column) -> Column:
     """The ascending distinct numbers that lie in any of the ``spans``, each a ``start`` below an excluded ``end``."""
     numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))

@@ -23,18 +23,22 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import let, ranges, sliding
+from forecourt.functions.text import lower_case
+from forecourt.llm.arrays import covered_by, ranges
 from forecourt.llm.corpus import keyed_records, keyed_texts, lower_ascii, whole_text, without_rows
-from forecourt.operators.joins import Lookup, attach, matching
+from forecourt.operators.joins import Lookup, matching
 from forecourt.sources.scratch import materialise
 
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # At 64 bits a row, a benchmark of three million words lets about one in 500 unrelated fingerprints through.
 SIEVE_ROWS = 1 << 20
 
-# The low bits of a ranked hash hold its position, so that ties go to the leftmost.
-_POSITION = (1 << 31) - 1
+# Texts are winnowed in overlapping blocks, so that the cost of a window does not depend on the length of its text.
+_BLOCK_WORDS = 512
+
+# The low bits of a ranked hash hold its position in the block, so that ties go to the leftmost.
+_POSITION = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
@@ -49,121 +53,155 @@ class _Winnowing:
         """The k. Shorter grams give fewer fingerprints but more chance hits."""
         return min(self.span, max(3, self.span // 2))
 
-    def select(self, words: Column) -> Column:
-        """Each pick's ``position`` and ``fingerprint``, and the words ``around`` it from the ``first`` in reach."""
-        k, longest = self.gram_words, max(self.lengths)
+    def ranked_grams(self) -> dict[str, Column]:
+        """The hashes of the k-grams in the window at ``start`` and in the one before it, by column name."""
+
+        def ranked(first: int) -> Column:
+            gram = reduce(lambda a, b: a.bitwiseXOR(b), (F.shiftleft(f"word_{first + n}", n) for n in range(k)))
+            return gram.bitwiseAND(~_POSITION).bitwiseOR(F.col("start") + (first - 1))
 
-        def describe(rank: Column) -> Column:
-            position = rank.bitwiseAND(_POSITION).cast("int")
-            first = F.greatest(position - (longest - k), F.lit(0))
-            around = F.slice(words, first + 1, 2 * longest - k)
-            return _pick(F.lit(self.span), position, rank.bitwiseAND(~_POSITION), first, around)
+        k = self.gram_words
+        return {f"gram_{self.span}_{first}": ranked(first) for first in range(self.span - k + 2)}
 
-        grams = sliding(F.transform(words, lambda word: F.xxhash64(word)), k, F.xxhash64)
-        ranked = F.transform(grams, lambda gram, position: gram.bitwiseAND(~_POSITION).bitwiseOR(position))
-        return F.transform(F.array_distinct(sliding(ranked, self.span - k + 1, F.least)), describe)
+    def new_pick(self) -> Column:
+        """The smallest ranked gram of the window at ``start``; null if the window before picked it already."""
+        grams, start = list(map(F.col, self.ranked_grams())), F.col("start")
+        pick, earlier = reduce(F.least, grams[1:]), reduce(F.least, grams[:-1])
+        return F.when((start + self.span <= F.size("words")) & ((start == 0) | (pick != earlier)), pick)
 
     def extend(self, hits: DataFrame) -> DataFrame:
-        """The ``start``, ``end`` and ``wording`` of each window that holds the k-gram of one of its hits."""
-        position, first, start, length = map(F.col, ("position", "first", "start", "length"))
-        sized = hits.where(F.col("span") == self.span).withColumn("length", F.explode(F.lit(list(self.lengths))))
+        """The ``span`` and the ``wording`` of each window that holds the k-gram of one of its hits."""
+        position, start, length = map(F.col, ("position", "start", "length"))
+        sized = hits.where(F.col("winnowing") == self.span).withColumn("length", F.explode(F.lit(list(self.lengths))))
         placed = sized.withColumn("start", F.explode(F.sequence(position + self.gram_words - length, position)))
-        inside = placed.where((start >= 0) & (start + length <= first + F.size("around")))
-        return inside.select("row", start, (start + length).alias("end"), _wording("around", start - first, length))
+        inside = placed.where((start >= 0) & (start + length <= F.size("words")))
+        span = F.struct((F.col("offset") + start).alias("start"), (F.col("offset") + start + length).alias("end"))
+        return inside.select("row", span.alias("span"), _wording())
+
+
+@dataclass(frozen=True)
+class _Benchmark:
+    """The ``items`` with their ``words`` and the ``length`` of their windows, and how they are winnowed."""
+
+    items: DataFrame
+    winnowings: Sequence[_Winnowing]
+    sieve_rows: int
+
+    @classmethod
+    def of(cls, benchmark: DataFrame, window_words: int, sieve_rows: int) -> _Benchmark:
+        """Short items need a finer winnowing. Rounding their length down to a power of two keeps the extra ones few."""
+        if min(window_words, sieve_rows) < 1:
+            raise ValueError("A window needs at least one word, and the sieve at least one row")
+        items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
+        items = materialise(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))), "items")
+        lengths = sorted(length for (length,) in items.select("length").distinct().collect()) or [window_words]
+        by_span = groupby(lengths, lambda length: length if length == window_words else 1 << length.bit_length() - 1)
+        return cls(items, [_Winnowing(span, list(served)) for span, served in by_span], sieve_rows)
+
+    def hits(self, texts: DataFrame) -> DataFrame:
+        """Each pick that passes the sieve, with the ``words`` in reach, their ``offset`` and its ``position`` there.
+
+        Every document has at least one row, if need be without words, so this pass yields ``n_words`` too.
+        """
+        counted = texts.select("row", _words()).withColumn("n_words", F.size("words").cast("long"))
+        sieved = self._picks(counted).join(F.broadcast(self._sieve()), "sieve_row", "left")
+        is_hit = F.col("sought").bitwiseAND(F.col("bits")) == F.col("bits")
+
+        reach = max(max(winnowing.lengths) - winnowing.gram_words for winnowing in self.winnowings)
+        first = F.greatest(F.col("position") - reach, F.lit(0))
+        found = sieved.where(is_hit | (F.col("start") == 0)).select(
+            *("row", "n_words", "winnowing"),
+            F.when(is_hit, F.slice("words", first + 1, reach + self._longest)).alias("words"),
+            (F.col("offset") + first).alias("offset"),
+            (F.col("position") - first).alias("position"),
+        )
+        return materialise(found, "hits")
+
+    def shared_windows(self, hits: DataFrame, *item_columns: str) -> DataFrame:
+        """The ``row`` and ``span`` of each occurrence of an item's window, with the given columns of the item."""
+        starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length")))
+        windows = self.items.withColumn("start", starts).select(_wording(), *item_columns).distinct()
+        candidates = (winnowing.extend(hits.dropna(subset="words")) for winnowing in self.winnowings)
+        return matching(reduce(DataFrame.union, candidates), Lookup(windows, ["wording"])).drop("wording")
+
+    @property
+    def _longest(self) -> int:
+        return self.winnowings[-1].lengths[-1]
+
+    def _sieve(self) -> DataFrame:
+        """Per ``sieve_row``, the ``sought`` bits of the fingerprints that each item gets from its own winnowing."""
+        spans = (F.when(F.col("length").isin(*winnowing.lengths), winnowing.span) for winnowing in self.winnowings)
+        own = self._picks(self.items).where(F.col("winnowing") == F.coalesce(*spans))
+        return own.groupBy("sieve_row").agg(F.bit_or("bits").alias("sought"))
+
+    def _picks(self, texts: DataFrame) -> DataFrame:
+        """A row per fingerprint: its block of ``words``, its ``position`` there and its ``bits`` in a ``sieve_row``.
+
+        A block's first window has a row even without a pick. The rows for the other windows exist only
+        as steps of a generated loop, which is several times faster than array functions are.
+        """
+        offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(_BLOCK_WORDS))
+        block = F.slice("words", F.col("offset") + 1, _BLOCK_WORDS + self._longest - 1)
+        windows = (
+            texts.withColumn("offset", F.explode(offsets))
+            .withColumn("words", block)
+            # Folding the case of all letters is quicker than that of A to Z alone, and can only add hits.
+            .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(lower_case(word))))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"))))
+            .withColumns({f"word_{n}": F.get("hashes", F.col("start") + (n - 1)) for n in range(self._longest + 1)})
+        )
+        for winnowing in self.winnowings:
+            windows = windows.withColumns(winnowing.ranked_grams())
+
+        new_picks = F.posexplode(F.array(*(winnowing.new_pick() for winnowing in self.winnowings)))
+        pick, spans = F.col("pick"), F.lit([winnowing.span for winnowing in self.winnowings])
+        picks = windows.select("*", new_picks.alias("number", "pick")).where(pick.isNotNull() | (F.col("start") == 0))
+        mixed = F.when(pick.isNotNull(), F.xxhash64("number", pick.bitwiseAND(~_POSITION)))
+        return picks.withColumn("mixed", mixed).withColumns(
+            {
+                "winnowing": spans[F.col("number")],
+                "position": pick.bitwiseAND(_POSITION).cast("int"),
+                "sieve_row": F.shiftrightunsigned("mixed", 12) % self.sieve_rows,
+                "bits": F.expr("shiftleft(1L, int(mixed & 63)) | shiftleft(1L, int(shiftright(mixed, 6) & 63))"),
+            }
+        )
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sieve_rows: int = SIEVE_ROWS
 ) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
+    """One row per input row: ``doc_id``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. A word is hit if it lies in an occurrence of an item's window.
     ``spans`` are the longest runs of hit words, counted from 0 with the end excluded. ``item_ids`` are
     sorted and distinct; an item without an id hits words but is not listed. Repeated rows fare alike.
     ``sieve_rows`` bounds the broadcast. It decides how many windows are compared, never the result.
     """
-    word_counts, windows = _search(keyed_texts(docs), benchmark, window_words, sieve_rows)
-    covered = F.flatten(F.collect_set(F.sequence("start", F.col("end") - 1)))
-    per_document = windows.groupBy("row").agg(
-        F.sort_array(F.array_distinct(covered)).alias("hit"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    )
-    hit, item_ids = (F.coalesce(name, F.array()) for name in ("hit", "item_ids"))
-    return attach(word_counts, Lookup(per_document, ["row"])).select(
-        "row",
-        "row.doc_id",
-        "n_words",
-        F.size(hit).cast("long").alias("n_hit"),
-        ranges(hit).alias("spans"),
-        item_ids.alias("item_ids"),
+    sought = _Benchmark.of(benchmark, window_words, sieve_rows)
+    hits = sought.hits(keyed_texts(docs))
+    windows = sought.shared_windows(hits, "item_id")
+    findings = hits.select("row", "n_words").unionByName(windows, allowMissingColumns=True)
+    per_document = findings.groupBy("row").agg(
+        F.max("n_words").alias("n_words"),
+        covered_by(F.collect_set("span")).alias("hit"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
+    n_hit, spans = F.size("hit").cast("long").alias("n_hit"), ranges(F.col("hit")).alias("spans")
+    return per_document.select("row.doc_id", "n_words", n_hit, spans, "item_ids")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, sieve_rows: int = SIEVE_ROWS
 ) -> DataFrame:
     """The rows in which :func:`contamination` finds no hit, with all their columns."""
-    records = keyed_records(docs)
-    _, windows = _search(records, benchmark, window_words, sieve_rows)
-    return without_rows(records, windows.select("row").distinct())
-
-
-def _search(texts: DataFrame, benchmark: DataFrame, window_words: int, sieve_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``row`` with its ``n_words``, and each occurrence of a window: ``row``, ``start``, ``end``, ``item_id``."""
-    if min(window_words, sieve_rows) < 1:
-        raise ValueError("A window needs at least one word, and the sieve at least one row")
-    items = benchmark.select("item_id", _words(whole_text()).alias("words")).where(F.size("words") > 0)
-    items = materialise(items.withColumn("length", F.least(F.size("words"), F.lit(window_words))), "items")
-    winnowings = _winnowings(items, window_words)
-
-    def picks_and_end(words: Column) -> Column:
-        """A last entry without a span marks the end of the text, so this pass counts the words too."""
-        end = _pick(F.lit(None), F.size(words), *[F.lit(None)] * 3)
-        return F.concat(*(winnowing.select(words) for winnowing in winnowings), F.array(end))
+    sought, records = _Benchmark.of(benchmark, window_words, sieve_rows), keyed_records(docs)
+    return without_rows(records, sought.shared_windows(sought.hits(records)).select("row").distinct())
 
-    picks = texts.select("row", F.inline(let(_words("text"), picks_and_end)))
-    sieved = _in_sieve(picks, sieve_rows).join(F.broadcast(_sieve(items, winnowings, sieve_rows)), "sieve_row", "left")
-    is_end, is_hit = F.col("span").isNull(), F.col("sought").bitwiseAND(F.col("bits")) == F.col("bits")
-    found = materialise(sieved.where(is_end | is_hit).select("row", "span", "position", "first", "around"), "hits")
 
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))).alias("start")
-    windows = items.select("*", starts).select("item_id", _wording("words", F.col("start"), F.col("length")))
-    candidates = reduce(DataFrame.union, (winnowing.extend(found) for winnowing in winnowings))
-    word_counts = found.where(is_end).select("row", F.col("position").cast("long").alias("n_words"))
-    return word_counts, matching(candidates, Lookup(windows.distinct(), ["wording"]))
-
-
-def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
-
-
-def _winnowings(items: DataFrame, window_words: int) -> list[_Winnowing]:
-    """Short items need a finer winnowing. Rounding their length down to a power of two keeps the extra ones few."""
-    lengths = sorted(length for (length,) in items.select("length").distinct().collect()) or [window_words]
-    by_span = groupby(lengths, lambda length: length if length == window_words else 1 << length.bit_length() - 1)
-    return [_Winnowing(span, list(served)) for span, served in by_span]
-
-
-def _pick(*values: Column) -> Column:
-    names = "span", "position", "fingerprint", "first", "around"
-    return F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
-
-
-def _in_sieve(picks: DataFrame, sieve_rows: int) -> DataFrame:
-    """Add the ``sieve_row`` of each fingerprint and the two ``bits`` that stand for it there."""
-    mixed = picks.withColumn("mixed", F.xxhash64("span", "fingerprint"))
-    bits = F.expr("shiftleft(1L, int(mixed & 63)) | shiftleft(1L, int(shiftright(mixed, 6) & 63))")
-    return mixed.withColumns({"sieve_row": F.shiftrightunsigned("mixed", 12) % sieve_rows, "bits": bits})
-
-
-def _sieve(items: DataFrame, winnowings: Sequence[_Winnowing], sieve_rows: int) -> DataFrame:
-    """Per ``sieve_row``, the ``sought`` bits of all the items' fingerprints."""
-    picks = (
-        items.where(F.col("length").isin(*winnowing.lengths)).select(F.inline(winnowing.select(F.col("words"))))
-        for winnowing in winnowings
-    )
-    placed = _in_sieve(reduce(DataFrame.union, picks), sieve_rows)
-    return placed.groupBy("sieve_row").agg(F.bit_or("bits").alias("sought"))
+def _words() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words")
 
 
-def _wording(words: str, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(words, start + 1, length), " ").alias("wording")
+def _wording() -> Column:
+    """The ``length`` words from ``start`` on, as they are compared."""
+    return lower_ascii(F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")).alias("wording")

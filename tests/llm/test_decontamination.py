@@ -73,6 +73,18 @@ def test_odd_rows(spark, as_if_large):
     assert bag(clean, "doc_id", "text") == Counter([(2, None), (3, ""), (1, nine_words)])
 
 
+def test_windows_across_the_edge_of_a_block_are_found_and_only_a_to_z_is_folded(spark):
+    question, essay = f"É {prose('question', 9)}", prose("essay", 1_100).split()
+    benchmark = [(1, question), (2, " ".join(essay))]
+    docs = [(before, f"{prose(before, before)} {question} end") for before in range(500, 515)]
+    docs += [(-start, " ".join(essay[start : start + 10])) for start in range(500, 515)]
+    docs += [(1, question.replace("a", "A")), (2, question.lower())]
+    report = contamination(documents(spark, docs), items(spark, benchmark))
+    found = bag(report, "doc_id", "n_words", "n_hit", "item_ids")
+    assert found == Counter(brute_force(docs, benchmark, 10))
+    assert [doc_id for doc_id, _, n_hit, _ in found if n_hit != 10] == [2]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), items(spark, [(1, "a b")])).collect() == []
     assert bag(contamination(documents(spark, [(1, "a b")]), items(spark, [])), "n_words", "n_hit") == {(2, 0): 1}
