@@ -70,14 +70,14 @@ def _groups(texts: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         roots = smallest_connected(spanning_links(prints, max_distance), "left", "right")
         rooted = attach(prints, Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"]))
         grouped = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-        verdicts = with_group_aggregates(grouped, ["root"], keeper=F.min("row")).select(
+        groups = with_group_aggregates(grouped, ["root"], keeper=F.min("row")).select(
             "row",
             "row.doc_id",
             "fingerprint",
             F.col("keeper.doc_id").alias("component_id"),
             (F.col("row") == F.col("keeper")).alias("kept"),
         )
-        return keep(verdicts, "near-duplicates")
+        return keep(groups, "near-duplicates")
 
 
 def _fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -58,7 +58,8 @@ def test_every_sequence_has_the_target_mix_until_a_source_runs_dry(spark, vocabu
 
 def test_odd_rows_and_more_sources_than_queues_lose_no_token(spark, vocabulary, unmerged):
     rows = [(number, prose(number, 5), f"source {number}") for number in range(30)]
-    rows += [(40, None, None), (41, "", ""), *[(42, "twice", "a")] * 2, (None, "no id", "a"), (43, prose(0, 30_000), "a")]
+    rows += [(40, None, None), (41, "", ""), *[(42, "twice", "a")] * 2]
+    rows += [(None, "no id", "a"), (43, prose(0, 30_000), "a")]
     pieces = sequence_pieces(pack_sequences(documents(spark, rows), vocabulary, 128, max_queues=2, run_sequences=16))
     found = Counter(
         (row.doc_id, row.source, row.start + place, token)
@@ -73,7 +74,7 @@ def test_odd_rows_and_more_sources_than_queues_lose_no_token(spark, vocabulary,
 @pytest.mark.parametrize("count, lengths", [(0, []), (11, [(8, 8), (3, 8)]), (12, [(8, 8), (4, 4)])])
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, vocabulary, count, lengths):
     packed = pack_sequences(documents(spark, [(number, "") for number in range(count)]), vocabulary, 8, pad_id=9)
-    expected = [(number, used, as_bytes([2] * used + [9] * (size - used))) for number, (used, size) in enumerate(lengths)]
+    expected = [(n, used, as_bytes([2] * used + [9] * (size - used))) for n, (used, size) in enumerate(lengths)]
     assert bag(packed, "sequence_id", "n_tokens", "ids") == Counter(expected)
 
 
@@ -88,7 +89,8 @@ def assert_packs_exactly(pieces, rows):
     ids, done, filled = {doc_id: plain_ids(NAME, text) for doc_id, text in rows}, Counter(), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
         own = ids[piece.doc_id]
-        assert (piece.start, piece.offset, piece.doc_tokens) == (done[piece.doc_id], filled[piece.sequence_id], len(own))
+        assert (piece.start, piece.offset) == (done[piece.doc_id], filled[piece.sequence_id])
+        assert piece.doc_tokens == len(own)
         assert piece.ids_crc32 == crc32(as_bytes(own[piece.start : piece.start + piece.length]))
         done[piece.doc_id] += piece.length
         filled[piece.sequence_id] += piece.length

@@ -31,7 +31,8 @@ def folder(spark, tmp_path_factory):
     sourced = [(*row, [None, "web", "books"][number % 3]) for number, row in enumerate(rows)]
     documents(spark, sourced).write.parquet(f"{folder}/documents.parquet")
     labelled = [*range(300), *range(400, 480)]
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(n >= 400) for n in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "toxic": [int(number >= 400) for number in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), folder / "benchmark.parquet")
     return str(folder)
 

@@ -136,5 +136,6 @@ def test_an_empty_table(spark):
 def test_the_query_equals_comparing_all_pairs(spark, data_dir):
     prints = {doc_id: plain_simhash(text) for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text")}
     near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
-    expected = Counter((doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in smallest_reachable(prints, near).items())
+    roots = smallest_reachable(prints, near)
+    expected = Counter((doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in roots.items())
     assert bag(queries.simhash_groups(spark, data_dir), "doc_id", "fingerprint", "component_id") == expected

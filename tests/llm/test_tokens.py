@@ -121,8 +121,9 @@ class TestFiles:
         docs = documents(spark, [(1, "kept")])
         write_token_files(docs, vocabulary, str(tmp_path))
         (tmp_path / "files" / "part-0000000-00000-lost.tok").write_bytes(b"left by a lost task")
+        failing = docs.withColumn("text", F.raise_error("disk full").cast("string"))
         with pytest.raises(Exception, match="disk full"):
-            write_token_files(docs.withColumn("text", F.raise_error("disk full").cast("string")), vocabulary, str(tmp_path))
+            write_token_files(failing, vocabulary, str(tmp_path))
         assert bag(read_token_files(spark, str(tmp_path)), "doc_id") == {(1,): 1}
         write_token_files(documents(spark, []), vocabulary, str(tmp_path))
         assert read_token_files(spark, str(tmp_path)).collect() == []
@@ -131,5 +132,5 @@ class TestFiles:
         rows = sorted(sample_rows(data_dir, "documents", "doc_id", "text"))
         ids = [plain_ids(NAMES[0], text) for _, text in rows]
         starts = accumulate(map(len, ids), initial=0)
-        expected = Counter((row[0], start, len(own), crc32(as_bytes(own))) for row, start, own in zip(rows, starts, ids))
-        assert bag(queries.token_file_round_trip(spark, data_dir)) == expected
+        expected = ((row[0], start, len(own), crc32(as_bytes(own))) for row, start, own in zip(rows, starts, ids))
+        assert bag(queries.token_file_round_trip(spark, data_dir)) == Counter(expected)
