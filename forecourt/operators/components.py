@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.joins import with_group_aggregates
-from forecourt.sources.scratch import materialise
+from forecourt.sources.scratch import materialise, workspace
 
 
 def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,7 +19,8 @@ def smallest_connected(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     links = materialise(links.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _forms_stars(links):
-        links = materialise(_small_star(_large_star(links)), "links")
+        with workspace(edges.sparkSession) as keep:
+            links = keep(_small_star(_large_star(links)), "links")
     return links
 
 

@@ -86,12 +86,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """Inner-join the lookup to ``rows``, as evenly as :func:`attach` does."""
-    return _flagged(rows, lookup).where(F.col("_matched").isNotNull()).drop("_matched")
-
-
-def not_matching(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    """Those of ``rows`` for which the lookup has no entry."""
-    return _flagged(rows, lookup).where(F.col("_matched").isNull()).select(*rows.columns)
+    flagged = replace(lookup, table=lookup.table.withColumn("_matched", F.lit(True)))
+    return attach(rows, flagged).where(F.col("_matched").isNotNull()).drop("_matched")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -124,10 +120,6 @@ def ways_to_split(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(bucket.isin(numbers), ways) for ways, numbers in hot.items()), F.lit(1))
 
 
-def _flagged(rows: DataFrame, lookup: Lookup) -> DataFrame:
-    return attach(rows, replace(lookup, table=lookup.table.withColumn("_matched", F.lit(True))))
-
-
 def _salted_join(rows: DataFrame, lookup: Lookup, ways: Column) -> DataFrame:
     """Give the rows of each hot key different values of ``_salt``, and repeat its entries for each value."""
     table, extra_keys = lookup.table, ["_salt"]
