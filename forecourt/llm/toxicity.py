@@ -71,7 +71,8 @@ class Dictionaries:
             tallies.append(np.bincount(gains.clip(0, _GAINS[-1]), minlength=_GAINS[-1] + 1))
         at_least = np.array(tallies).reshape(-1, _GAINS[-1] + 1)[:, ::-1].cumsum(axis=1)[:, ::-1]
         windows, counts = np.maximum(at_least[:, :1], 1), at_least[:, _GAINS]
-        return np.hstack([np.ones_like(windows), np.log(windows), np.log1p(counts), 5 * np.sqrt(counts / windows)])
+        # The constant is large so that the calibration's penalty does not push its weight onto the length.
+        return np.hstack([np.full_like(windows, 10), np.log(windows), np.log1p(counts), 5 * np.sqrt(counts / windows)])
 
 
 @dataclass(frozen=True)
@@ -177,7 +178,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     """Per ``word``, its ``toxic`` and its ``ordinary`` uses without each fold and, last, in all examples.
 
     A document uses a word once. Uses between the same neighbours count as one, so near copies and
-    shared passages do not multiply the evidence.
+    shared passages do not multiply the evidence. Toxic uses have to differ on both sides, which also
+    rules out the word next to a template's blank.
     """
 
     def list_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,13 +195,17 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     uses = examples.mapInArrow(list_uses, "before string, word string, after string, toxic int, fold int")
     short = uses.where(F.octet_length("word") <= _MAX_WORD_BYTES)
     only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold")
-    distinct = short.groupBy("word", "toxic", F.hash("before", "after")).agg(only_fold)
+    each_side, both_sides = F.array(F.hash("before"), F.hash("after")), F.array(F.hash("before", "after"))
+    contexts = F.posexplode(F.when(F.col("toxic") == 1, each_side).otherwise(both_sides)).alias("side", "context")
+    distinct = short.select("*", contexts).groupBy("word", "toxic", "side", "context").agg(only_fold)
 
-    def counts(label: int) -> Column:
-        outside = (~F.col("only_fold").eqNullSafe(fold) for fold in range(_FOLDS + 1))
-        return F.array(*(F.count_if((F.col("toxic") == label) & condition) for condition in outside))
+    def count(label: int, side: int, fold: int) -> Column:
+        return F.count_if((F.col("toxic") == label) & (F.col("side") == side) & ~F.col("only_fold").eqNullSafe(fold))
 
-    return distinct.groupBy("word").agg(counts(1).alias("toxic"), counts(0).alias("ordinary"))
+    return distinct.groupBy("word").agg(
+        F.array(*(F.least(count(1, 0, fold), count(1, 1, fold)) for fold in range(_FOLDS + 1))).alias("toxic"),
+        F.array(*(count(0, 0, fold) for fold in range(_FOLDS + 1))).alias("ordinary"),
+    )
 
 
 def _look_alikes(uses: DataFrame, toxic: Sequence[Sequence[str]]) -> list[list[str]]:
