@@ -1,9 +1,9 @@
 """Toxicity by compression: toxic text is shorter when compressed with a dictionary learnt from toxic text.
 
-Two Zstandard dictionaries are trained. The toxic one gets the words that set toxic examples apart; the
-ordinary one gets the words of ordinary examples that resemble them in part. Those look-alikes also go
-into the toxic dictionary, so that they compress equally well with both. Zstandard's own trainer is no
-help here: it picks what is frequent, and even toxic documents consist mostly of ordinary words.
+Two Zstandard dictionaries are trained. The toxic one gets the words and stems that set toxic examples
+apart; the ordinary one gets the words of ordinary examples that resemble them in part. Those look-alikes
+also go into the toxic dictionary, so that they compress equally well with both. Zstandard's own trainer is
+no help here: it picks what is frequent, and even toxic documents consist mostly of ordinary words.
 
 Every window of a text is compressed with both dictionaries. The numbers of windows whose gain reaches
 each of several thresholds are calibrated into a probability, on examples that the dictionaries have
@@ -48,6 +48,9 @@ _TAIL = _GAP + bytes(24)
 # Dictionaries learn from no longer words; a longer run of letters is data rather than vocabulary.
 _MAX_WORD_BYTES = 40
 
+# The lengths of the word beginnings that may enter the toxic dictionary.
+_STEM_LETTERS = (4, 5, 6)
+
 # The share of its uses that a toxic word is taken to have in toxic examples.
 _PURITY = 0.9
 
@@ -168,9 +171,9 @@ def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionarie
 
     # More examples hold more words that look toxic by chance, so the bar rises with their number.
     bar = math.log(examples.where(F.col("toxic") == 1).count() + 2)
-    ranked = uses.select("word", evidence.alias("evidence")).where(F.array_max("evidence") > bar)
+    ranked = uses.union(_stem_uses(uses)).select("word", evidence.alias("evidence")).where(F.array_max("evidence") > bar)
     strongest = ranked.orderBy(F.array_max("evidence").desc(), "word").take(max_words)
-    toxic = [sorted(word for word, evidence in strongest if evidence[fold] > bar) for fold in range(_FOLDS + 1)]
+    toxic = [sorted({word for word, evidence in strongest if evidence[fold] > bar}) for fold in range(_FOLDS + 1)]
     return [Dictionaries([*words, *alike], alike) for words, alike in zip(toxic, _look_alikes(uses, toxic))]
 
 
@@ -208,6 +211,15 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     )
 
 
+def _stem_uses(uses: DataFrame) -> DataFrame:
+    """The same for the beginnings of words, which carry over to unseen forms. Each toxic word counts once."""
+    stems = F.explode(F.array_distinct(F.array(*(F.substring("word", 1, letters) for letters in _STEM_LETTERS))))
+    return uses.withColumn("word", stems).groupBy("word").agg(
+        F.array(*(F.count_if(F.col("toxic")[fold] > 0) for fold in range(_FOLDS + 1))).alias("toxic"),
+        F.array(*(F.sum(F.col("ordinary")[fold]) for fold in range(_FOLDS + 1))).alias("ordinary"),
+    )
+
+
 def _look_alikes(uses: DataFrame, toxic: Sequence[Sequence[str]]) -> list[list[str]]:
     """Per fold: for each fragment of a toxic word that could be matched, the commonest ordinary word that has it."""
 

@@ -56,6 +56,15 @@ def test_unseen_and_odd_rows_are_told_apart(spark, model):
     assert bag(kept, "doc_id") == bag(documents(spark, clean), "doc_id")
 
 
+def test_an_unseen_form_of_a_toxic_stem_is_caught(spark):
+    def inflected(number):
+        return f"{prose(number, 20)} glorb{prose(-number, 1)} {prose(number + 0.5, 20)}"
+
+    rows = [(number, prose(number, 41) if number % 5 else inflected(number)) for number in range(200)]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, ((n, int(n % 5 == 0)) for n, _ in rows)))
+    assert bag(drop_toxic(documents(spark, [(1, inflected(900)), (2, prose(901, 41))]), model), "doc_id") == {(2,): 1}
+
+
 def test_a_saved_model_and_one_from_rearranged_rows_are_the_same(spark, corpus, model, tmp_path):
     ToxicityModel.fit(corpus[0].repartition(5), corpus[1]).save(spark, str(tmp_path))
     assert ToxicityModel.load(spark, str(tmp_path)) == model
