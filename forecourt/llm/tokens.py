@@ -28,7 +28,7 @@ from forecourt.llm.tasks import bounded, offsets_of
 # Ids leave the operators as binary columns of this type.
 ID_TYPE = np.dtype("<u4")
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _PIECES_AT_ONCE = 128
 _REMEMBERED_BYTES = 16 << 20
 
