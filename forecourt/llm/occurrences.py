@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def ranked_texts(docs: DataFrame, rank: Column | str | None) -> DataFrame:
 
 
 def later_occurrences(units: DataFrame) -> DataFrame:
-    """``row``, ``start``, ``end`` and ``first_doc_id`` of every unit whose digest has an earlier occurrence.
+    """The units whose digest occurred before, with the ``rank``, ``row`` and ``start`` where it did so ``first``.
 
     ``units`` has ``rank``, ``row``, ``start``, ``end`` and ``digest``. They are shuffled once, by digest.
     A digest that is too frequent for one task gets its first place by aggregation instead, and its units
@@ -29,22 +31,23 @@ def later_occurrences(units: DataFrame) -> DataFrame:
     """
     place = F.col("place")
     units = materialise(units, "units").withColumn("place", F.struct("rank", "row", "start"))
-    marked = units.select("digest", "place", "end").join(F.broadcast(_frequent_digests(units)), "digest", "left")
+    frequent = F.broadcast(_frequent_digests(units))
+    marked = units.drop("rank", "row", "start").join(frequent, "digest", "left")
     salt = F.when(F.col("first").isNotNull(), F.hash(place))
     ranked = marked.withColumn("first", F.coalesce("first", F.min(place).over(Window.partitionBy("digest", salt))))
-    return ranked.where(place != F.col("first")).select(
-        "place.row", "place.start", "end", F.col("first.row.doc_id").alias("first_doc_id")
-    )
+    return ranked.where(place != F.col("first")).select("place.*", "*").drop("place")
 
 
-def with_repeats(texts: DataFrame, units: DataFrame) -> DataFrame:
+def with_repeats(
+    texts: DataFrame, units: DataFrame, find: Callable[[DataFrame], DataFrame] = later_occurrences
+) -> DataFrame:
     """Each document's ``doc_id`` and ``text``, and as ``repeats`` the ``start`` and ``end`` of its later occurrences.
 
-    The repeats are sorted, and null where there are none.
+    ``find`` gets them from the ``units``. The repeats are sorted, and null where there are none.
     """
     repeats = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
     with workspace(texts.sparkSession) as keep:
-        per_document = keep(later_occurrences(units).groupBy("row").agg(repeats), "repeats")
+        per_document = keep(find(units).groupBy("row").agg(repeats), "repeats")
     return join_by_row(texts, per_document, "left").select("row.doc_id", "text", "repeats")
 
 

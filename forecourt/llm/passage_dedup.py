@@ -6,26 +6,34 @@ corpus, and every occurrence but the earliest is cut out by its original offsets
 A passage pasted into the middle of a line changes that line's digest, so whole units alone would miss
 it. Texts therefore also get *inner* units of a fixed number of words. They start at words that are chosen
 by their content, which makes them line up in every copy of a passage wherever it stands.
+
+Inner units are sparse and seldom lie at the very ends of a passage. So the repeated units serve as *seeds*:
+a second pass compares every window of words beside them, which carries the cut to the ends of the shared run.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
+from forecourt.llm.corpus import join_by_row
 from forecourt.llm.occurrences import later_occurrences, ranked_texts, with_repeats
 from forecourt.llm.tasks import bounded
+from forecourt.operators.joins import Lookup, matching
+from forecourt.sources.scratch import materialise, workspace
 
 Span = tuple[int, int]
 
@@ -36,6 +44,24 @@ _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_WINDOW = pa.schema([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])
+_UNIT = pa.schema([*_WINDOW, ("word", pa.int32()), ("n_words", pa.int32()), ("text_words", pa.int32())])
+
+
+class _Words:
+    """The normalised words of a text, and where each starts and ends in the original."""
+
+    def __init__(self, text: str) -> None:
+        self.normalised = " ".join(text.casefold().split()).encode()
+        self.words = self.normalised.split()
+        is_space = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
+        self.starts, self.ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
+
+    def hashed(self, ranges: Collection[Span]) -> tuple[list[int], list[int], list[bytes]]:
+        """The start and end offsets in code points, and the 128-bit digests, of ``ranges`` of words."""
+        lengths = [0, *accumulate(map(len, self.words))]
+        digests = [xxh3_128_digest(self.normalised[lengths[a] + a : lengths[b] + b - 1]) for a, b in ranges]
+        return self.starts[[a for a, _ in ranges]].tolist(), self.ends[[b - 1 for _, b in ranges]].tolist(), digests
 
 
 @dataclass(frozen=True)
@@ -46,7 +72,7 @@ class Units:
         kind: ``"line"``, or ``"paragraph"`` for the text between blank lines.
         min_words: Shorter lines or paragraphs are left alone, since headings and stock phrases recur
             without being copied. It is also the length of the inner units.
-        passage_words: Every repeated passage of so many words holds a whole inner unit and is caught,
+        passage_words: Every repeated passage of so many words holds an inner unit and is cut whole,
             even across line breaks. ``None`` compares whole lines or paragraphs only.
     """
 
@@ -60,45 +86,53 @@ class Units:
         if not 1 <= self.min_words <= (self.min_words if self.passage_words is None else self.passage_words):
             raise ValueError("min_words must lie between 1 and passage_words")
 
-    def of(self, text: str) -> tuple[list[int], list[int], list[bytes]]:
-        """The units' start and end offsets in code points, and their 128-bit digests."""
-        normalised = " ".join(text.casefold().split()).encode()
-        words = normalised.split()
-        if len(words) < self.min_words:
-            return [], [], []
-        is_space = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
-        starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
-
-        cuts = [0, *starts.searchsorted([gap.end() for gap in _BREAKS[self.kind].finditer(text)]).tolist(), len(words)]
+    def of(self, text: str) -> tuple[list, ...]:
+        """The units' start and end offsets, digests, first words and lengths in words, and the text's length."""
+        split = _Words(text)
+        count = len(split.words)
+        cuts = [0, *split.starts.searchsorted([gap.end() for gap in _BREAKS[self.kind].finditer(text)]).tolist(), count]
         ranges = {(first, stop) for first, stop in zip(cuts, cuts[1:]) if stop - first >= self.min_words}
-        ranges.update((first, first + self.min_words) for first in self._inner_starts(words))
+        ranges.update((first, first + self.min_words) for first in self._inner_starts(split.words))
+        return *split.hashed(ranges), [a for a, _ in ranges], [b - a for a, b in ranges], [count] * len(ranges)
+
+    def beside(self, text: str, seeds: Iterable[Mapping[str, int]]) -> tuple[list[int], list[int], list[bytes]]:
+        """The offsets and digests of the windows of ``min_words`` that stick out of a seed by up to :attr:`reach`.
+
+        Those that stick out no further than its ``settled_before`` or ``settled_after`` words are not needed.
+        """
+        split, size, firsts = _Words(text), self.min_words, set()
+        for seed in seeds:
+            first = int(split.starts.searchsorted(seed["start"]))
+            last = first + seed["n_words"] - size
+            firsts.update(range(first - self.reach, first - seed["settled_before"]))
+            firsts.update(range(last + seed["settled_after"] + 1, last + self.reach + 1))
+        return split.hashed([(first, first + size) for first in firsts if 0 <= first <= len(split.words) - size])
 
-        lengths = [0, *accumulate(map(len, words))]
-        digests = [xxh3_128_digest(normalised[lengths[a] + a : lengths[b] + b - 1]) for a, b in ranges]
-        return starts[[a for a, _ in ranges]].tolist(), ends[[b - 1 for _, b in ranges]].tolist(), digests
+    @property
+    def reach(self) -> int:
+        """How many words a shared run can go on beyond its outermost repeated unit."""
+        return 0 if self.passage_words is None else self.passage_words - self.min_words
 
     def _inner_starts(self, words: list[bytes]) -> list[int]:
         """Of the units that fit into each passage, the start of the one whose words hash lowest."""
         if self.passage_words is None or len(words) < self.passage_words:
             return []
         sums = np.fromiter(map(crc32, [b"", *words]), np.uint32).cumsum(dtype=np.uint32)
-        choices = sliding_window_view(sums[self.min_words :] - sums[: -self.min_words], self._choices)
+        choices = sliding_window_view(sums[self.min_words :] - sums[: -self.min_words], self.reach + 1)
         return np.unique(choices.argmin(axis=1) + np.arange(len(choices))).tolist()
 
-    @property
-    def _choices(self) -> int:
-        return self.passage_words - self.min_words + 1
-
 
 def repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
-    """Every unit that occurred before: ``doc_id``, ``start``, ``end`` and ``first_doc_id``, where it stays.
+    """Every unit or window to cut: ``doc_id``, ``start``, ``end`` and ``first_doc_id``, where it was first found.
 
     The earliest occurrence is in the document with the least ``rank``, then the least id, and there the
     one that starts first. Offsets count code points of the original text from 0, the end excluded. Of
     repeated rows, one is the first and the others are copies of it.
     """
-    repeated = later_occurrences(_hashed_units(ranked_texts(docs, rank), units))
-    return repeated.select("row.doc_id", "start", "end", "first_doc_id")
+    ranked = ranked_texts(docs, rank)
+    repeats = _repeats(ranked, units, _hashed(ranked, units.of, _UNIT))
+    distinct = repeats.groupBy("row", "start", "end").agg(F.min("first").alias("first"))
+    return distinct.select("row.doc_id", "start", "end", F.col("first.row.doc_id").alias("first_doc_id"))
 
 
 def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
@@ -115,23 +149,66 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Colu
             yield pa.record_batch(columns, ["doc_id", "text", "removed"])
 
     ranked = ranked_texts(docs, rank)
-    marked = with_repeats(ranked, _hashed_units(ranked, units))
+    marked = with_repeats(ranked, _hashed(ranked, units.of, _UNIT), partial(_repeats, ranked, units))
     cleaned = marked.mapInArrow(cut_repeats, "doc_id long, text string, removed array<struct<start: int, end: int>>")
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
 
 
-def _hashed_units(texts: DataFrame, units: Units) -> DataFrame:
-    def hash_units(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed(texts: DataFrame, divide: Callable[..., tuple[list, ...]], fields: pa.Schema) -> DataFrame:
+    """``row``, ``rank`` and the ``fields`` of each part that ``divide`` makes of a text's other columns."""
+    arguments = texts.drop("row", "rank").columns
+
+    def hash_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            found = zip(*map(units.of, batch["text"].to_pylist()))
-            starts, ends, digests = map(pa.array, found, map(pa.list_, (pa.int32(), pa.int32(), pa.binary())))
-            owners = batch.select(["row", "rank"]).take(starts.value_parent_indices())
-            columns = [*owners.columns, starts.flatten(), ends.flatten(), digests.flatten()]
-            yield pa.record_batch(columns, ["row", "rank", "start", "end", "digest"])
-
-    keys = StructType([texts.schema["row"], texts.schema["rank"]])
-    return texts.mapInArrow(hash_units, keys.add("start", "integer").add("end", "integer").add("digest", "binary"))
+            found = zip(*map(divide, *(batch[name].to_pylist() for name in arguments)))
+            lists = list(map(pa.array, found, map(pa.list_, fields.types)))
+            owners = batch.select(["row", "rank"]).take(lists[0].value_parent_indices())
+            columns = [*owners.columns, *(values.flatten() for values in lists)]
+            yield pa.record_batch(columns, ["row", "rank", *fields.names])
+
+    schema = StructType([texts.schema["row"], texts.schema["rank"], *from_arrow_schema(fields)])
+    return texts.mapInArrow(hash_parts, schema)
+
+
+def _repeats(texts: DataFrame, units: Units, hashed: DataFrame) -> DataFrame:
+    """``row``, ``start``, ``end`` and ``first`` of the later ``hashed`` units and the later windows beside them."""
+    columns = "row", "start", "end", "first"
+    with workspace(texts.sparkSession) as keep:
+        later = keep(later_occurrences(hashed), "later")
+    if not units.reach:
+        return later.select(*columns)
+    windows = _hashed(join_by_row(texts, _seeds(later, units), "inner"), units.beside, _WINDOW)
+    return later.select(*columns).union(later_occurrences(windows).select(*columns))
+
+
+def _seeds(later: DataFrame, units: Units) -> DataFrame:
+    """Per ``row``, as ``seeds``, the first and later occurrences of the units beside which more may have to go.
+
+    The words beside a unit are *settled* as far as all its later occurrences lose them anyway. That spares
+    the second pass the inside of long copies.
+    """
+    word, size, run_start, run_stop = map(F.col, ("word", "n_words", "run_start", "run_stop"))
+    before = F.when(run_start > 0, word - run_start).otherwise(units.reach)
+    after = F.when(run_stop < F.col("text_words"), run_stop - word - size).otherwise(units.reach)
+    near_an_end = _with_runs(later, "row").where(F.least(before, after) < units.reach)
+    margins = F.min(before).alias("settled_before"), F.min(after).alias("settled_after")
+    unsettled = materialise(near_an_end.groupBy("digest", "first", "n_words").agg(*margins), "seeds")
+
+    extent = "n_words", "settled_before", "settled_after"
+    copies = matching(later, Lookup(unsettled.drop("first", "n_words"), ["digest"])).select("row", "start", *extent)
+    seeds = copies.union(unsettled.select("first.row", "first.start", *extent))
+    return seeds.groupBy("row").agg(F.collect_list(F.struct("start", *extent)).alias("seeds"))
+
+
+def _with_runs(found: DataFrame, *keys: str) -> DataFrame:
+    """Add ``run_start`` and ``run_stop``: the gapless range of words that a unit covers with others of its ``keys``."""
+    word, stop = F.col("word"), F.col("word") + F.col("n_words")
+    in_order = Window.partitionBy(*keys).orderBy("word", "n_words")
+    reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(word > F.coalesce(reached, F.lit(-1)), word)
+    started = found.withColumn("run_start", opening).withColumn("run_start", F.max("run_start").over(in_order))
+    return started.withColumn("run_stop", F.max(stop).over(Window.partitionBy(*keys, "run_start")))
 
 
 def _cut(text: str, repeats: Iterable[Mapping[str, int]] | None) -> tuple[str, list[Span]]:

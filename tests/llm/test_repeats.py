@@ -112,9 +112,24 @@ class TestPassages:
                 assert (cleaned[doc_id].text, cleaned[doc_id].removed) == (text, [])
             else:
                 ((start, end),) = cleaned[doc_id].removed
-                assert text[start:end].strip() in passage and len(text[start:end].split()) >= 25
+                assert text[start:end].strip() == passage
                 assert cleaned[doc_id].text == text[:start] + text[end:]
 
+    def test_overlapping_passages_go_to_their_last_word(self, spark, at_any_size):
+        random = Random(7)
+        rows = [(number, " ".join(random.choices("abc", k=random.randint(12, 60)))) for number in range(400)]
+        cleaned = remove_repeated_passages(documents(spark, rows), Units(min_words=6, passage_words=10))
+        removed, seen = dict(cleaned.select("doc_id", "removed").collect()), set()
+        for doc_id, text in rows:
+            words, repeated = text.split(), {6: set(), 10: set()}
+            for size, covered in repeated.items():
+                for start in range(len(words) - size + 1):
+                    if (run := tuple(words[start : start + size])) in seen:
+                        covered.update(range(start, start + size))
+                    seen.add(run)
+            gone = {offset // 2 for start, end in removed[doc_id] for offset in range(start, end)}
+            assert repeated[10] <= gone <= repeated[6]
+
     def test_the_query_catches_all_long_repeats_and_removes_only_repeats(self, spark, data_dir):
         cleaned = {row.doc_id: row for row in queries.passage_dedup(spark, data_dir).collect()}
         seen = set()
@@ -128,7 +143,7 @@ class TestPassages:
             spans = cleaned[doc_id].removed
             gone = {word for start, end in spans for word in range(len(text[:start].split()), len(text[:end].split()))}
             assert gone <= repeated[25]
-            assert 2 * len(gone) >= len(repeated[50])
+            assert gone >= repeated[50]
 
     def test_settings_are_checked(self):
         for wrong in ({"kind": "page"}, {"min_words": 0}, {"min_words": 60}):
