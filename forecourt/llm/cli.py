@@ -61,7 +61,7 @@ def dedup_near(spark: SparkSession, options: Namespace) -> None:
     DOCUMENTS,
     OUTPUT,
     option("--unit", "what is compared as a whole", choices=("line", "paragraph"), default=Units.kind),
-    number("--min-words", "words below which a unit is left alone", Units.min_words),
+    number("--min-words", "words below which a repeated part of a text is left alone", Units.min_words),
     number("--passage-words", "length from which a passage is caught anywhere; 0 for none", Units.passage_words),
 )
 def dedup_passages(spark: SparkSession, options: Namespace) -> None:

@@ -1,7 +1,8 @@
 """Substring deduplication by hashing units of text: a copied passage stays only where it first occurs.
 
 The units are lines or paragraphs. They are normalised and hashed, the digests are grouped over the whole
-corpus, and every occurrence but the earliest is cut out by its original offsets.
+corpus, and every occurrence but the earliest is cut out by its original offsets. Short ones go only where
+adjacent repeated ones are long enough together or make up the whole text. A whole text is a unit too.
 
 A passage pasted into the middle of a line changes that line's digest, so whole units alone would miss
 it. Texts therefore also get *inner* units of a fixed number of words. They start at words that are chosen
@@ -45,7 +46,9 @@ _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _WINDOW = pa.schema([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])
-_UNIT = pa.schema([*_WINDOW, ("word", pa.int32()), ("n_words", pa.int32()), ("text_words", pa.int32())])
+_UNIT = pa.schema(
+    [*_WINDOW, ("word", pa.int32()), ("n_words", pa.int32()), ("text_words", pa.int32()), ("inner", pa.bool_())]
+)
 
 
 class _Words:
@@ -70,8 +73,9 @@ class Units:
 
     Attributes:
         kind: ``"line"``, or ``"paragraph"`` for the text between blank lines.
-        min_words: Shorter lines or paragraphs are left alone, since headings and stock phrases recur
-            without being copied. It is also the length of the inner units.
+        min_words: Adjacent repeated lines or paragraphs with fewer words in all are left alone, unless they
+            are the whole text, since headings and stock phrases recur without being copied. It is also the
+            length of the inner units.
         passage_words: Every repeated passage of so many words holds an inner unit and is cut whole,
             even across line breaks. ``None`` compares whole lines or paragraphs only.
     """
@@ -87,13 +91,14 @@ class Units:
             raise ValueError("min_words must lie between 1 and passage_words")
 
     def of(self, text: str) -> tuple[list, ...]:
-        """The units' start and end offsets, digests, first words and lengths in words, and the text's length."""
+        """Per unit: start and end offset, digest, first word, its and the text's words, and whether it is inner."""
         split = _Words(text)
         count = len(split.words)
         cuts = [0, *split.starts.searchsorted([gap.end() for gap in _BREAKS[self.kind].finditer(text)]).tolist(), count]
-        ranges = {(first, stop) for first, stop in zip(cuts, cuts[1:]) if stop - first >= self.min_words}
-        ranges.update((first, first + self.min_words) for first in self._inner_starts(split.words))
-        return *split.hashed(ranges), [a for a, _ in ranges], [b - a for a, b in ranges], [count] * len(ranges)
+        whole = {(first, stop) for first, stop in [*zip(cuts, cuts[1:]), (0, count)] if first < stop}
+        ranges = whole | {(first, first + self.min_words) for first in self._inner_starts(split.words)}
+        firsts, sizes = [first for first, _ in ranges], [stop - first for first, stop in ranges]
+        return *split.hashed(ranges), firsts, sizes, [count] * len(ranges), [span not in whole for span in ranges]
 
     def beside(self, text: str, seeds: Iterable[Mapping[str, int]]) -> tuple[list[int], list[int], list[bytes]]:
         """The offsets and digests of the windows of ``min_words`` that stick out of a seed by up to :attr:`reach`.
@@ -175,13 +180,20 @@ def _repeats(texts: DataFrame, units: Units, hashed: DataFrame) -> DataFrame:
     """``row``, ``start``, ``end`` and ``first`` of the later ``hashed`` units and the later windows beside them."""
     columns = "row", "start", "end", "first"
     with workspace(texts.sparkSession) as keep:
-        later = keep(later_occurrences(hashed), "later")
+        later = keep(_in_long_runs(later_occurrences(hashed), units), "later")
     if not units.reach:
         return later.select(*columns)
     windows = _hashed(join_by_row(texts, _seeds(later, units), "inner"), units.beside, _WINDOW)
     return later.select(*columns).union(later_occurrences(windows).select(*columns))
 
 
+def _in_long_runs(later: DataFrame, units: Units) -> DataFrame:
+    """The ``later`` units that, with adjacent ones of their kind, have ``min_words`` or are the whole text."""
+    enough = F.least(F.lit(units.min_words), "text_words")
+    runs = _with_runs(later, "row", "inner")
+    return runs.where(F.col("run_stop") - F.col("run_start") >= enough).select(later.columns)
+
+
 def _seeds(later: DataFrame, units: Units) -> DataFrame:
     """Per ``row``, as ``seeds``, the first and later occurrences of the units beside which more may have to go.
 
@@ -191,7 +203,7 @@ def _seeds(later: DataFrame, units: Units) -> DataFrame:
     word, size, run_start, run_stop = map(F.col, ("word", "n_words", "run_start", "run_stop"))
     before = F.when(run_start > 0, word - run_start).otherwise(units.reach)
     after = F.when(run_stop < F.col("text_words"), run_stop - word - size).otherwise(units.reach)
-    near_an_end = _with_runs(later, "row").where(F.least(before, after) < units.reach)
+    near_an_end = _with_runs(later, "row").where((size >= units.min_words) & (F.least(before, after) < units.reach))
     margins = F.min(before).alias("settled_before"), F.min(after).alias("settled_after")
     unsettled = materialise(near_an_end.groupBy("digest", "first", "n_words").agg(*margins), "seeds")
 

@@ -38,7 +38,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and passages of 25 words or more that a document before it has too."""
+    """Each document without the repeated lines and passages that reach 25 words together or are its whole text."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 

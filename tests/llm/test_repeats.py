@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.line_dedup import remove_repeated_lines
+from forecourt.llm.occurrences import later_occurrences, ranked_texts
 from forecourt.llm.passage_dedup import Units, remove_repeated_passages, repeated_passages
 from tests.llm.texts import bag, documents, prose, sample_rows
 from tests.tuning import settings
@@ -30,6 +31,21 @@ def without_repeated_lines(rows):
         yield doc_id, "\n".join(line for number, line in enumerate(lines) if number not in gone), len(gone)
 
 
+def words_of_repeated_lines(text, seen):
+    """The words of adjacent lines that were ``seen`` before and have 25 words together or are the whole text."""
+    words = tuple(text.casefold().split())
+    gone, start, stop = set(range(len(words))) if words in seen else set(), 0, 0
+    for line in filter(None, (tuple(line.split()) for line in text.casefold().split("\n"))):
+        stop += len(line)
+        if line not in seen:
+            start = stop
+        elif stop - start >= min(25, len(words)):
+            gone.update(range(start, stop))
+        seen.add(line)
+    seen.add(words)
+    return gone
+
+
 class TestLines:
     def test_later_windows_go_and_their_positions_merge(self, spark, at_any_size):
         rows = [
@@ -83,13 +99,28 @@ class TestPassages:
         docs, units = documents(spark, rows), Units(min_words=2, passage_words=None)
         assert bag(remove_repeated_passages(docs, units), "doc_id", "text", "n_removed_chars", "removed") == Counter(
             [
-                (2, "🚗 new\n  end\nend\n", 29, ((8, 23), (31, 45))),
+                (2, "🚗 new\n  end\n", 33, ((8, 23), (27, 45))),
                 (1, "short\nGROSSE STRASSE", 0, ()),
-                *((3, "one two\nshort", 8, ((8, 16),)), (3, "short", 16, ((0, 16),))),
+                *((3, "one two\n", 13, ((8, 21),)), (3, "", 21, ((0, 21),))),
                 *((None, "", 7, ((0, 7),)), (4, "", 0, ()), (5, "", 0, ())),
             ]
         )
 
+    def test_short_lines_go_together_or_as_a_whole_text_but_not_alone(self, spark):
+        a, b, c, d = (prose(seed, words) for seed, words in enumerate((12, 12, 1, 5)))
+        cases = [
+            (f"{a}\none\n{b}\ntwo\n{c}", None),
+            (f"three\n{a}\n\n{b}\n{c}\nfour", "three\nfour"),
+            (f"five\n{a}\n{b}\nsix\n{c}", None),
+            (f"{d}\nseven", None),
+            (f"{d}\nseven", ""),
+            (f"{d} seven", ""),
+            (f"{c}\n{d}", ""),
+        ]
+        cleaned = remove_repeated_passages(documents(spark, enumerate(text for text, _ in cases)))
+        expected = enumerate(text if rest is None else rest for text, rest in cases)
+        assert bag(cleaned, "doc_id", "text") == Counter(expected)
+
     def test_paragraphs_and_ranks(self, spark):
         rows = [(1, "a b\nc\n \nd", "second"), (2, "x\n\na\nb c\n\nd e", "first"), (0, "a b c", None)]
         found = repeated_passages(documents(spark, rows), Units("paragraph", 1, None), rank="source")
@@ -132,7 +163,7 @@ class TestPassages:
 
     def test_the_query_catches_all_long_repeats_and_removes_only_repeats(self, spark, data_dir):
         cleaned = {row.doc_id: row for row in queries.passage_dedup(spark, data_dir).collect()}
-        seen = set()
+        seen, seen_lines = set(), set()
         for doc_id, text in sorted(sample_rows(data_dir, "documents", "doc_id", "text")):
             words, repeated = text.casefold().split(), {25: set(), 50: set()}
             for size, covered in repeated.items():
@@ -142,8 +173,9 @@ class TestPassages:
                     seen.add(run)
             spans = cleaned[doc_id].removed
             gone = {word for start, end in spans for word in range(len(text[:start].split()), len(text[:end].split()))}
-            assert gone <= repeated[25]
-            assert gone >= repeated[50]
+            in_lines = words_of_repeated_lines(text, seen_lines)
+            assert gone <= repeated[25] | in_lines
+            assert gone >= repeated[50] | in_lines
 
     def test_settings_are_checked(self):
         for wrong in ({"kind": "page"}, {"min_words": 0}, {"min_words": 60}):
@@ -157,6 +189,9 @@ def test_a_unit_in_a_third_of_the_documents_is_spread_over_all_tasks(spark, unme
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         later = repeated_passages(docs, Units(min_words=2, passage_words=None))
         found = later.select("doc_id", "first_doc_id", F.spark_partition_id()).collect()
+        units = ranked_texts(docs, None).selectExpr("rank", "row", "0 AS start", "1 AS end", "text AS digest")
+        by_digest = bag(later_occurrences(units).select(F.spark_partition_id()))
+    assert 4 * max(by_digest.values()) < by_digest.total()
     assert sorted(row[:2] for row in found) == [(doc_id, 1) for doc_id in range(4, 6_000, 3)]
     assert 4 * max(Counter(task for _, _, task in found).values()) < len(found)
 
