@@ -3,17 +3,20 @@
 Each source is a queue of tokens, and deficit round-robin fills one sequence after the other from them.
 The deficits after any number of tokens can also be computed outright, so a task that starts in the middle
 of the schedule carries on exactly where the task before it will end. Texts are encoded once, and their ids
-are shuffled once, in runs of sequences of a fixed size; a hot source is spread over all of them.
+are shuffled once, in runs of sequences of a fixed size; a hot source is spread over all of them. Only the
+sources too small for one token per sequence take a second shuffle, which lines them up in a common queue.
 """
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from forecourt.llm.tokens import ID_TYPE, Vocabulary
 from forecourt.operators.joins import Lookup, attach
 from forecourt.sources.scratch import materialise
 
+_COMMON_QUEUE = -1
+_QUEUES = pa.schema([("owner", pa.string()), ("queue", pa.int32())])
 _ORIGIN = [("doc_id", pa.int64()), ("source", pa.string()), ("doc_tokens", pa.int64()), ("start", pa.int64())]
 _PARTS = pa.schema(
     [("run", pa.int64()), ("queue", pa.int32()), ("position", pa.int64()), *_ORIGIN, ("ids", pa.binary())]
@@ -58,7 +63,7 @@ class Schedule:
         """The schedule that serves queues in proportion to their positive ``weights``."""
         queues = sorted(sizes, key=lambda queue: (sizes[queue] / weights[queue], -weights[queue], queue))
         ordered = [weights[queue] for queue in queues]
-        parts = [weight / sum(ordered[place:]) for place, weight in enumerate(ordered)]
+        parts = [weight / rest for weight, rest in zip(ordered, [*accumulate(ordered[::-1])][::-1])]
         return cls(queues, [sizes[queue] for queue in queues], parts)
 
     def after(self, tokens: int) -> tuple[dict[int, int], dict[int, int]]:
@@ -90,7 +95,7 @@ def pack_sequences(
     length: int = 4096,
     shares: Mapping[str, float] | None = None,
     pad_id: int = 0,
-    max_queues: int = 64,
+    max_queues: int | None = None,
     run_sequences: int = 64,
 ) -> DataFrame:
     """Pack every token of ``docs``, which also need a ``source``, into sequences of ``length``.
@@ -99,33 +104,38 @@ def pack_sequences(
     which ``length`` ids from which ``start`` of which document lie at which ``offset``. Only the last
     sequence can be short; it is padded, unless its length is a power of two.
 
+    Every source that is named or worth a token per sequence has a queue of its own, the null source too.
+    The others are too small for a place in each sequence and share one queue.
+
     Each queue keeps the order of the input, so sort or shuffle that first if it matters. Every row is a
     document, repeated ones too. A null or empty text is just the end id.
 
     Args:
         shares: The target share of the named sources. The others divide the rest by their size, so by
             default every sequence mirrors the corpus. When a source runs dry, the others fill its room.
-        max_queues: So many of the sources with the most documents get a queue of their own, besides the
-            named ones. All others, and the null source, share one queue.
+        max_queues: If given, only so many of the unnamed sources, those with the most tokens, get their own queue.
         run_sequences: The number of sequences that are built together, which bounds a task's memory.
     """
     shares = dict(shares or {})
     if min(length, run_sequences, *shares.values()) <= 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("Lengths and shares must be positive, and the shares may add up to at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text().alias("text"))
-    largest = texts.dropna(subset="source").groupBy("source").count().orderBy(F.desc("count"), "source")
-    sources = sorted({*shares, *(source for source, _ in largest.take(max_queues))})
-    queues = {source: number for number, source in enumerate(sources)}
-
     stored_type = np.min_scalar_type(vocabulary.size - 1).newbyteorder("<")
-    encoded = materialise(_enqueue(texts, vocabulary, queues, stored_type), "tokens")
-    blocks = materialise(encoded.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens")), "blocks")
+    encoded = materialise(_encode(texts, vocabulary, stored_type), "tokens")
+    queues = _own_queues(encoded, shares, length, max_queues)
+    owners = F.broadcast(docs.sparkSession.createDataFrame(as_table(list(queues.items()), _QUEUES)))
+    labelled = encoded.join(owners, F.col("source").eqNullSafe(F.col("owner")), "left").fillna({"queue": _COMMON_QUEUE})
+
+    blocks = materialise(labelled.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens")), "blocks")
     sizes = dict(blocks.groupBy("queue").sum("tokens").collect())
     schedule = Schedule.of(sizes, _weights(sizes, {queues[source]: share for source, share in shares.items()}))
 
+    if _COMMON_QUEUE in sizes:
+        labelled = _with_common_positions(labelled)
     earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block")) - F.col("tokens")
-    placed = attach(encoded, Lookup(blocks.select("queue", "block", earlier.alias("earlier")), ["queue", "block"]))
-    queued = placed.withColumn("position", F.col("earlier") + F.col("position")).drop("block", "earlier")
+    placed = attach(labelled, Lookup(blocks.select("queue", "block", earlier.alias("earlier")), ["queue", "block"]))
+    position = (F.col("earlier") + F.col("position")).alias("position")
+    queued = placed.select("queue", position, "doc_id", "source", "doc_tokens", "ids")
 
     def build_run(parts: pa.Table) -> pa.Table:
         first = parts["run"][0].as_py() * run_sequences
@@ -158,20 +168,44 @@ def _weights(sizes: Mapping[int, int], shares: Mapping[int, float]) -> dict[int,
     return {queue: named.get(queue) or rest * Fraction(size, unnamed_tokens) for queue, size in sizes.items()}
 
 
-def _enqueue(texts: DataFrame, vocabulary: Vocabulary, queues: Mapping[str, int], stored_type: np.dtype) -> DataFrame:
-    """Each document's ids, its ``queue`` and its ``position`` there among the tokens of its ``block`` of the input."""
+def _own_queues(
+    encoded: DataFrame, shares: Mapping[str, float], length: int, max_queues: int | None
+) -> dict[str | None, int]:
+    """The number of each source's queue, for the named sources and for at most ``length`` others.
+
+    Those are measured against the unnamed tokens only, since they fill all the room once the named run dry.
+    """
+    unnamed = encoded.where(F.col("source").isNull() | ~F.col("source").isin(list(shares)))
+    total = unnamed.agg(F.sum("doc_tokens")).first()[0] or 0
+    sizes = unnamed.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    largest = sizes.where(F.col("tokens") >= -(-total // length)).orderBy(F.desc("tokens"), "source").take(length)
+    sources = [*shares, *(source for source, _ in largest[:max_queues])]
+    sources.sort(key=lambda source: (source is not None, source))
+    return {source: number for number, source in enumerate(sources)}
+
+
+def _with_common_positions(labelled: DataFrame) -> DataFrame:
+    """Give each document of the common queue its ``position`` among all that queue's tokens in its block."""
+    is_common = F.col("queue") == _COMMON_QUEUE
+    position = F.sum("doc_tokens").over(Window.partitionBy("block").orderBy("number")) - F.col("doc_tokens")
+    return labelled.where(~is_common).union(labelled.where(is_common).withColumn("position", position))
+
+
+def _encode(texts: DataFrame, vocabulary: Vocabulary, stored_type: np.dtype) -> DataFrame:
+    """Each document's ids, its ``number`` in its ``block`` of the input, and its ``position`` there in its source."""
 
-    def encode_and_enqueue(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = Counter()
+    def encode_and_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled, done = Counter(), 0
         for batch, ids, counts in vocabulary.encode(batches):
-            numbers, positions = [queues.get(source, -1) for source in batch["source"].to_pylist()], []
-            for queue, count in zip(numbers, counts.tolist()):
-                positions.append(filled[queue])
-                filled[queue] += count
+            positions = []
+            for source, count in zip(batch["source"].to_pylist(), counts.tolist()):
+                positions.append(filled[source])
+                filled[source] += count
+            done += len(counts)
             yield pa.record_batch(
                 {
                     "block": np.full(len(counts), TaskContext.get().partitionId()),
-                    "queue": pa.array(numbers, pa.int32()),
+                    "number": np.arange(done - len(counts), done),
                     "position": positions,
                     "doc_id": batch["doc_id"],
                     "source": batch["source"],
@@ -180,23 +214,24 @@ def _enqueue(texts: DataFrame, vocabulary: Vocabulary, queues: Mapping[str, int]
                 }
             )
 
-    schema = "block long, queue int, position long, doc_id long, source string, doc_tokens long, ids binary"
-    return texts.mapInArrow(encode_and_enqueue, schema)
+    schema = "block long, number long, position long, doc_id long, source string, doc_tokens long, ids binary"
+    return texts.mapInArrow(encode_and_place, schema)
 
 
 def _cut_at_runs(queued: DataFrame, schedule: Schedule, run_tokens: int, id_bytes: int) -> DataFrame:
     """Label each document with the ``run`` of sequences that takes it, cutting it where it spans several."""
     runs = range(sum(schedule.sizes) // run_tokens + 1)
+    places = {queue: place for place, queue in enumerate(schedule.queues)}
 
     def cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given_before = lru_cache(4096)(lambda run: schedule.after(run * run_tokens)[0])
+        given_before = lru_cache(4096)(lambda run: array("q", schedule.after(run * run_tokens)[0].values()))
         for batch in bounded(batches, "ids", 8 << 20):
             parts = []
             for queue, position, doc_id, source, count, ids in zip(*batch.to_pydict().values()):
-                start = 0
+                start, place = 0, places[queue]
                 while start < count:
-                    run = bisect_right(runs, position + start, key=lambda run: given_before(run)[queue]) - 1
-                    stop = min(count, given_before(run + 1)[queue] - position)
+                    run = bisect_right(runs, position + start, key=lambda run: given_before(run)[place]) - 1
+                    stop = min(count, given_before(run + 1)[place] - position)
                     part_ids = ids[start * id_bytes : stop * id_bytes]
                     parts.append((run, queue, position + start, doc_id, source, count, start, part_ids))
                     start = stop

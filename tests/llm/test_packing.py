@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.packing import Schedule, pack_sequences, sequence_pieces
@@ -56,6 +57,24 @@ def test_every_sequence_has_the_target_mix_until_a_source_runs_dry(spark, vocabu
     assert packed == sorted(pack_sequences(docs, vocabulary, 100, shares, run_sequences=1_000).collect())
 
 
+def test_many_sources_and_those_with_one_long_document_keep_their_shares(spark, vocabulary):
+    rows = [(number, prose(number, 20), f"source {number % 70}") for number in range(140)]
+    rows += [(200, prose("long", 2_000), "long"), (201, prose("null", 1_000), None)]
+    rows += [(number, "", f"tiny {number % 20}") for number in range(300, 330)]
+    pieces = sequence_pieces(pack_sequences(documents(spark, rows), vocabulary))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).orderBy("sequence_id", "offset").collect()
+    assert_packs_exactly(pieces, [row[:2] for row in rows])
+    sizes, mixes = Counter(), defaultdict(Counter)
+    for piece in pieces:
+        sizes[piece.source] += piece.length
+        mixes[piece.sequence_id][piece.source] += piece.length
+    target = {source: 4096 * size / sizes.total() for source, size in sizes.items()}
+    assert len(mixes) > 2
+    for mix in list(mixes.values())[:-1]:
+        assert {source: mix[source] for source in sizes} == pytest.approx(target, abs=3)
+    assert [piece.doc_id for piece in pieces if piece.doc_id >= 300] == list(range(300, 330))
+
+
 def test_odd_rows_and_more_sources_than_queues_lose_no_token(spark, vocabulary, unmerged):
     rows = [(number, prose(number, 5), f"source {number}") for number in range(30)]
     rows += [(40, None, None), (41, "", ""), *[(42, "twice", "a")] * 2]
