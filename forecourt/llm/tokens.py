@@ -106,6 +106,8 @@ class Encoder:
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_edges = offsets_of(pc.binary_length(texts).to_numpy())
         is_edge = _cut_points(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
+        # A cut before a text's last byte was prompted by the next text, which must have no say in its ids.
+        is_edge[text_edges[text_edges > 0] - 1] = False
         is_edge[text_edges] = True
         edges = np.flatnonzero(is_edge)
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, data))])

@@ -6,14 +6,14 @@ import io
 import json
 from collections import Counter
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, product
 from pathlib import Path
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,6 +55,7 @@ def encoded(coder, texts):
 @pytest.mark.parametrize("name", NAMES)
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), min_size=1, max_size=8))
+@example(texts=["\n\n", "a"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     assert encoder(name).cuts_words
     assert encoded(encoder(name), texts) == [plain_ids(name, text) for text in texts]
@@ -134,3 +135,9 @@ class TestFiles:
         starts = accumulate(map(len, ids), initial=0)
         expected = ((row[0], start, len(own), crc32(as_bytes(own))) for row, start, own in zip(rows, starts, ids))
         assert bag(queries.token_file_round_trip(spark, data_dir)) == Counter(expected)
+
+    def test_white_space_at_the_end_of_a_text_is_encoded_as_if_no_text_followed(self, spark, tmp_path):
+        texts = [f"word{first}{second}" for first, second in product(" \n\t\r\x0b\x0c\x85\xa0\u3000", repeat=2)]
+        documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+        expected = Counter(enumerate(crc32(as_bytes(plain_ids(NAMES[0], text))) for text in texts))
+        assert bag(queries.token_file_round_trip(spark, str(tmp_path)), "doc_id", "ids_crc32") == expected
