@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -11,6 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+_ROWS_AT_ONCE = 512
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -38,6 +43,21 @@ def as_table(rows: Sequence[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
+def map_rows(rows: DataFrame, change: Callable[[Iterator[tuple]], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Stream each partition through ``change`` as tuples, in order. They travel as Arrow batches."""
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).columns))
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for changed in batched(change(unpack(batches)), _ROWS_AT_ONCE):
+            yield from as_table(changed, schema).to_batches()
+
+    return rows.mapInArrow(stream, from_arrow_schema(schema))
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and the path of an address as Hadoop spells it."""
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
