@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.best_fit_packing import best_fit_pieces
+from forecourt.llm.collocations import frequent_phrases, score_collocations, top_collocations
 from forecourt.llm.corpus import lower_ascii, read_table
 from forecourt.llm.decontamination import contamination
 from forecourt.llm.exact_dedup import exact_duplicates
@@ -150,6 +152,54 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of 1,024 tokens, cutting only the longer ones; one row per piece."""
+    vocabulary = Vocabulary(spark, tokenizer_path(TOKEN_FILE_TOKENIZER), END_ID)
+    pieces = best_fit_pieces(read_table(spark, data_dir, "documents"), vocabulary)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, of those that occur a hundred times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at the weakest cut, and ``n`` all words of the language.
+    """
+    best = top_collocations(score_collocations(frequent_phrases(read_table(spark, data_dir, "documents"))))
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return best.select("lang", "rank", "phrase", *short_names, "score").withColumnsRenamed(short_names)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece FROM documents)
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i : i + k - 1], ' ') FOR i IN range(1, len(words) - k + 2)])
+              AS phrase
+          FROM (SELECT *, unnest(range(1, 6)) AS k FROM pieces))
+    GROUP BY lang, phrase HAVING f >= 100
+), cuts AS (
+    SELECT whole.lang, whole.phrase, whole.f AS a, k, len(whole.words) AS n_words, first.phrase AS first_part,
+           rest.phrase AS rest_part, first.f AS l, rest.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r)) AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) whole
+    JOIN counts first ON first.lang = whole.lang AND first.words = whole.words[:k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) sizes ON sizes.lang = whole.lang
+), absorbed AS (
+    SELECT lang, first_part AS phrase FROM cuts WHERE k = n_words - 1 AND a = l
+    UNION SELECT lang, rest_part FROM cuts WHERE k = 1 AND a = r
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n,
+       score::BIGINT AS score
+FROM (SELECT DISTINCT ON (lang, phrase) * FROM cuts ORDER BY score, k) ANTI JOIN absorbed USING (lang, phrase)
+QUALIFY rank <= 2000
+"""
+
+
 def is_held_out() -> Column:
     """Whether a document's label is reserved for judging a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
