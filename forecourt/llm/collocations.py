@@ -1,117 +1,32 @@
 """Phrase collocations: runs of words that occur together far more often than their parts would suggest.
 
-The texts are read once, into an FM-index per shard that is kept in the shared checkpoint folder. Phrases then
-grow by one word per pass. Each shard extends the intervals of the phrases that are frequent so far, Spark sums
-the new phrases' counts across the shards, and the frequent ones go back to their shards. No phrase is more
-frequent than its parts, so this misses none. A shard speaks of a phrase once however often it has it, which
-leaves no hot key, and nothing is broadcast or collected.
-
-The passes know a phrase by a hash. A collision can only let a rare phrase through, and the last pass spells
-the phrases out and sums by their text, so all counts are exact.
+They are chosen from the counts of :func:`forecourt.llm.phrase_counts.frequent_phrases`, which also says how odd
+rows count. No phrases give no collocations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from forecourt.llm.corpus import whole_text
-from forecourt.llm.fm_index import BREAK, FmIndex, Intervals
-from forecourt.llm.tasks import bounded, offsets_of
 from forecourt.operators.joins import Lookup, attach
 from forecourt.session import shuffle_partitions
-from forecourt.sources.files import Folder
-from forecourt.sources.scratch import materialise, workspace, workspace_path
-
-UNKNOWN_LANGUAGE = "und"
-
-# What ends a piece of text, and what else parts two words.
-_STOPS, _GAPS = b".,;:!?\n\x0b\x0c\r", b" \t"
-_LETTER, _GAP, _STOP = 0, 1, 2
-_BYTE_CLASSES = bytes(_STOP if byte in _STOPS else _GAP if byte in _GAPS else _LETTER for byte in range(256))
 
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MERGED_AT_ONCE = 64
 
-_INTERVALS = "shard long, forward int, mirrored int, count int"
-_REPORTS = "lang string, phrase string, n_words int, count long, before string, after string"
-
-
-def frequent_phrases(
-    docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = 12 << 20
-) -> DataFrame:
-    """Every phrase of up to ``max_words`` that occurs at least ``min_count`` times in the texts of one ``lang``.
-
-    A to Z count as lower case. Line breaks and ``.,;:!?`` cut a text into pieces, spaces and tabs cut those into
-    words, and a phrase lies within a piece. Overlapping occurrences all count.
-
-    Returns ``lang``, ``phrase``, ``n_words``, ``count``, and as ``always_before`` and ``always_after`` the word,
-    if there is one, that stands there in every occurrence. The empty phrase counts all words of its language.
-
-    A null or missing language is ``und``. Null and empty texts have no words, every row counts, repeated ones too,
-    and a very long text is indexed whole. No other column is read, and an empty table gives no phrases.
-
-    Args:
-        shard_bytes: The text in one index, besides the document that fills it. A task needs about twenty times
-            that in memory; larger shards mean fewer rows to sum.
-    """
-    if min(min_count, max_words, shard_bytes) < 1:
-        raise ValueError("The count, the number of words and the size of a shard must be positive")
-    spark = docs.sparkSession
-    lang = F.coalesce(F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
-
-    with workspace(spark) as keep:
-        folder = Folder(spark, workspace_path(spark, "indexes"))
-        folder.create()
-        index = partial(_index_shards, folder.uri, max_words, shard_bytes)
-        levels = [materialise(texts.mapInArrow(index, _INTERVALS), "shards")]
-        shards, symbols = levels[0].agg(F.count("*"), F.sum("count")).first()
-
-        def per_shard(phrases: DataFrame, work: Callable[[FmIndex, pa.Table], pa.Table], schema: str) -> DataFrame:
-            grouped = phrases.repartition(max(shards, 1), "shard").groupBy("shard")
-            return grouped.applyInArrow(_with_index(folder.uri, work), schema)
 
-        # With sixteen hash values per word of the corpus, few rare phrases share one with a frequent phrase.
-        hash_bits = min((symbols or 0).bit_length() + 4, 63)
-        for length in range(max_words):
-            longer = per_shard(levels[-1], partial(_extend, length, hash_bits), f"hash long, {_INTERVALS}")
-            summed = longer.withColumn("total", F.sum("count").over(Window.partitionBy("hash")))
-            levels.append(materialise(summed.where(F.col("total") >= min_count).drop("hash", "total"), "phrases"))
+def score_collocations(phrases: DataFrame) -> DataFrame:
+    """Score those of the frequent ``phrases`` that have two words or more and are no mere part of a longer one.
 
-        numbered = (phrases.withColumn("n_words", F.lit(length)) for length, phrases in enumerate(levels))
-        reports = per_shard(reduce(DataFrame.union, numbered), _report, _REPORTS)
-        totals = reports.groupBy("phrase", "lang", "n_words").agg(
-            F.sum("count").alias("count"),
-            _unanimous("before").alias("always_before"),
-            _unanimous("after").alias("always_after"),
-        )
-        frequent = totals.where(F.col("count") >= min_count)
-        return keep(frequent.select("lang", "phrase", "n_words", "count", "always_before", "always_after"), "phrases")
-
-
-def score_collocations(phrases: DataFrame, max_words: int = 5) -> DataFrame:
-    """Score those of the :func:`frequent_phrases` that have two words or more and are no mere part of a longer one.
-
-    A phrase below ``max_words`` that always has the same word on one side gives way to that longer phrase.
     Cutting a phrase that occurs ``count`` times among ``total_words`` into parts that occur ``left_count`` and
     ``right_count`` times has the ``score`` 1000 * count * total_words / (left_count * right_count), rounded down
-    without error. The cut with the lowest score stands, and of several the one furthest left.
+    without error. The ``cut`` with the lowest score stands, and of several the one furthest left.
     """
-    is_part = (F.col("n_words") < max_words) & F.coalesce("always_before", "always_after").isNotNull()
     words, cut = F.split("phrase", " "), F.col("cut")
-    cuts = phrases.where((F.col("n_words") > 1) & ~is_part).select(
+    cuts = phrases.where((F.col("n_words") > 1) & ~F.col("is_part")).select(
         "lang", "phrase", "count", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("cut")
     )
-    parts = {"left": F.slice(words, 1, cut), "right": F.slice(words, cut + 1, max_words)}
+    parts = {"left": F.slice(words, 1, cut), "right": F.slice(words, cut + 1, F.size(words))}
     cuts = cuts.withColumns({side: F.array_join(part, " ") for side, part in parts.items()})
 
     def counts_of(side: str) -> Lookup:
@@ -142,126 +57,3 @@ def top_collocations(scored: DataFrame, top: int = 2000) -> DataFrame:
         scored = best(scored, F.pmod(F.xxhash64("phrase"), F.lit(heats)))
         heats = -(-heats // _MERGED_AT_ONCE)
     return best(scored)
-
-
-def _unanimous(column: str) -> Column:
-    """The value that all rows of a group have, if they agree."""
-    return F.when((F.count(column) == F.count("*")) & (F.min(column) == F.max(column)), F.min(column))
-
-
-def _index_shards(folder: str, depth: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Save an index per shard and return the interval of its empty phrase, which spans all rows.
-
-    Each attempt of a task has shard numbers of its own, so the files of a lost one are never read.
-    """
-    for shard, texts in enumerate(_shards(batches, size), TaskContext.get().taskAttemptId() << 24):
-        words, sequence = _number_words(texts)
-        if len(sequence):
-            FmIndex.build(words, sequence, depth).save(f"{folder}/{shard}")
-            yield from _as_rows(shard, Intervals(*np.array([[0], [0], [len(sequence)]]))).to_batches()
-
-
-def _shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    held, held_bytes = [], 0
-    for batch in bounded(batches, "text", -(-size // 16)):
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= size:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _number_words(texts: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The distinct words, apart for each language, and the texts as their numbers with a break before each piece."""
-    data = b"".join(texts["text"].cast(pa.large_binary()).to_pylist()).lower()
-    text_edges = offsets_of(pc.binary_length(texts["text"]).to_numpy())
-    classes = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
-    is_letter = classes == _LETTER
-    follows_letter = np.concatenate(([False], is_letter))
-    follows_letter[text_edges] = False
-    begins_word = is_letter & ~follows_letter[:-1]
-
-    letters = np.frombuffer(data, np.uint8)[is_letter]
-    edges = np.flatnonzero(np.append(begins_word[is_letter], True))
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
-    spellings = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-
-    starts = np.flatnonzero(begins_word)
-    first_words = starts.searchsorted(text_edges)
-    langs = texts["lang"].combine_chunks().dictionary_encode()
-    codes = np.repeat(langs.indices.to_numpy().astype(np.int64) << 32, np.diff(first_words))
-    numbered = pa.array(codes | spellings.indices.to_numpy()).dictionary_encode()
-    lang_numbers, spelling_numbers = np.divmod(numbered.dictionary.to_numpy(), 1 << 32)
-
-    lang, word = langs.dictionary.take(lang_numbers), spellings.dictionary.take(spelling_numbers)
-    hashes = _mix(_hashes(langs.dictionary)[lang_numbers], _hashes(word))
-    words = pa.table({"lang": lang.cast(pa.string()), "word": word.cast(pa.string()), "hash": hashes})
-    words = pa.concat_tables([pa.Table.from_pylist([{"hash": 0}], words.schema), words])
-
-    begins_piece = np.zeros(len(starts) + 1, bool)
-    begins_piece[first_words] = begins_piece[starts.searchsorted(np.flatnonzero(classes == _STOP))] = True
-    return words, np.insert(numbered.indices.to_numpy() + 1, np.flatnonzero(begins_piece[:-1]), BREAK)
-
-
-def _with_index(folder: str, work: Callable[[FmIndex, pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
-    def on_shard(rows: pa.Table) -> pa.Table:
-        result = work(FmIndex.load(f"{folder}/{rows['shard'][0]}"), rows.sort_by("forward"))
-        return pa.Table.from_batches(result.to_batches(1 << 16), result.schema)
-
-    return on_shard
-
-
-def _extend(length: int, hash_bits: int, index: FmIndex, rows: pa.Table) -> pa.Table:
-    """The phrases that are one word longer than the frequent ones, and that both begin and end with one of them."""
-    frequent = _intervals(rows)
-    parents, words, longer = index.extend_left(frequent)
-    # A phrase's interval lies inside that of its beginning.
-    beginnings = frequent.forward.searchsorted(longer.forward, "right") - 1
-    is_viable = (beginnings >= 0) & (longer.forward < (frequent.forward + frequent.count)[beginnings])
-
-    word_hashes, hashes = index.words["hash"].to_numpy(), np.zeros(len(rows), np.uint64)
-    for place in reversed(index.spell(frequent, length)):
-        hashes = _mix(hashes, word_hashes[place])
-    hashes = _mix(hashes[parents[is_viable]], word_hashes[words[is_viable]]) >> np.uint64(64 - hash_bits)
-    return _as_rows(rows["shard"][0].as_py(), longer.take(is_viable)).add_column(0, "hash", [hashes.view(np.int64)])
-
-
-def _report(index: FmIndex, rows: pa.Table) -> pa.Table:
-    """The phrases spelled out with their sole neighbours, and the number of words in each language."""
-    lang, word = index.words["lang"], index.words["word"]
-
-    def report(langs: pa.Array, texts: pa.Array, length: int, counts: np.ndarray, *sides: np.ndarray) -> pa.Table:
-        columns = langs, texts, np.full(len(counts), length, np.int32), counts, *map(word.take, sides)
-        return pa.table(columns, ["lang", "phrase", "n_words", "count", "before", "after"])
-
-    per_word = pa.table({"lang": lang, "count": np.bincount(index.before)})[1:]
-    sizes = per_word.group_by("lang", use_threads=False).aggregate([("count", "sum")])
-    nothing = np.full(len(sizes), BREAK)
-    reports = [report(sizes["lang"], pa.repeat("", len(sizes)), 0, sizes["count_sum"], nothing, nothing)]
-
-    lengths = rows["n_words"].to_numpy()
-    for length in range(1, lengths.max() + 1):
-        phrases = _intervals(rows).take(lengths == length)
-        places = index.spell(phrases, length)
-        texts = pc.binary_join_element_wise(*map(word.take, places), " ")
-        reports.append(report(lang.take(places[0]), texts, length, phrases.count, *index.sole_neighbours(phrases)))
-    return pa.concat_tables(reports)
-
-
-def _intervals(rows: pa.Table) -> Intervals:
-    return Intervals(*(rows[name].to_numpy().astype(np.int64) for name in Intervals._fields))
-
-
-def _as_rows(shard: int, phrases: Intervals) -> pa.Table:
-    columns = {name: column.astype(np.int32) for name, column in phrases._asdict().items()}
-    return pa.table({"shard": np.full(len(phrases.forward), shard), **columns})
-
-
-def _hashes(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh64_intdigest, texts.cast(pa.large_binary()).to_pylist()), np.uint64, len(texts))
-
-
-def _mix(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> np.uint64(32))) * _MIXER ^ others) * _MIXER

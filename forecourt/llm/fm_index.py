@@ -1,131 +1,102 @@
-"""A bidirectional FM-index over the words of one shard, for phrases up to a fixed length.
+"""A bidirectional FM-index over the words of one shard, which enumerates its phrases up to a fixed length.
 
-The shard's pieces of text stand end to end as word numbers, with a 0 before each. The index keeps the
-Burrows-Wheeler transforms of that sequence and of its reverse. A phrase is an interval of rows in each, and
+The shard's pieces of text stand end to end as word numbers, with a break before each. The index keeps the
+Burrows-Wheeler transforms of that sequence and of its mirror image. A phrase is an interval of rows in each, and
 their width is its count. See Lam et al., "High throughput short read alignment via bi-directional BWT" (2009).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 
-from forecourt.llm.tasks import locate, offsets_of
+from forecourt.llm.tasks import offsets_of
 
 BREAK = 0
 
 
-class Intervals(NamedTuple):
-    """Phrases by their first rows in the ``forward`` and in the ``mirrored`` index, and their ``count``."""
+class Phrases(NamedTuple):
+    """The phrases of one length, in the order of the forward index.
 
+    Each is its ``parent`` among those one word shorter, followed by a ``word``. Its intervals begin at the rows
+    ``forward`` and ``mirrored`` and are ``count`` rows wide.
+    """
+
+    parent: np.ndarray
+    word: np.ndarray
     forward: np.ndarray
     mirrored: np.ndarray
     count: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Intervals:
-        """Some of the phrases."""
-        return Intervals(*(column[chosen] for column in self))
-
 
-@dataclass(frozen=True)
 class FmIndex:
-    """The index of a shard.
-
-    Attributes:
-        words: A row of ``lang``, ``word`` and ``hash`` per word number; row 0 stands for the break.
-        before: Per row of the forward index, the word before that suffix.
-        after: Per row of the mirrored index, the word after that prefix.
-    """
+    """The index of a ``sequence`` of word numbers that begins with a break, for phrases of up to ``depth`` words."""
+
+    def __init__(self, sequence: np.ndarray, depth: int) -> None:
+        self._depth = depth
+        before, after = _transform(sequence, depth), _transform(sequence[::-1], depth)
+        self._left_runs, self._right_runs = _runs(before), _runs(after)
+        order = _stable_order(after)
+        self._first_column, self._last_to_first = after[order], np.empty_like(order)
+        self._last_to_first[order] = np.arange(len(order))
+
+    def levels(self) -> Iterator[Phrases]:
+        """All phrases of one word, of two words, and so on."""
+        phrases = Phrases(*np.array([[0], [BREAK], [0], [0], [len(self._first_column)]], np.int32))
+        for _ in range(self._depth):
+            phrases = self._extend_right(phrases)
+            yield phrases
+
+    def branching(self, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each phrase has several extensions, or a break, to its left, and whether it has to its right."""
+        sides = (self._left_runs, phrases.forward), (self._right_runs, phrases.mirrored)
+        return tuple((runs[first] == 0) | (runs[first] != runs[first + phrases.count - 1]) for runs, first in sides)
+
+    def _extend_right(self, phrases: Phrases) -> Phrases:
+        """A backward step sends the mirrored rows that one word follows to adjoining rows: the new mirrored interval.
+
+        The forward interval divides among the following words in their order.
+        """
+        starts = offsets_of(phrases.count)
+        rows = np.repeat(phrases.mirrored - starts[:-1], phrases.count) + np.arange(starts[-1])
+        parents = np.repeat(np.arange(len(phrases.count), dtype=np.int32), phrases.count)
+        stepped = _sorted_within(parents, self._last_to_first[rows])
+        words = self._first_column[stepped]
 
-    words: pa.Table
-    before: np.ndarray
-    after: np.ndarray
+        firsts = np.flatnonzero(np.diff(parents, prepend=-1) | np.diff(words, prepend=-1))
+        is_word = words[firsts] != BREAK
+        firsts, counts = firsts[is_word], np.diff(firsts, append=starts[-1])[is_word]
+        forward = (phrases.forward - starts[:-1])[parents[firsts]] + firsts
+        return Phrases(parents[firsts], words[firsts], forward.astype(np.int32), stepped[firsts], counts.astype(np.int32))
 
-    @classmethod
-    def build(cls, words: pa.Table, sequence: np.ndarray, depth: int) -> FmIndex:
-        """Index a ``sequence`` of word numbers that begins with a break, for phrases of up to ``depth`` words."""
-        return cls(words, _transform(sequence, depth), _transform(sequence[::-1], depth))
 
-    def save(self, address: str) -> None:
-        """Write the index as two Parquet files whose names begin with ``address``."""
-        store, path = locate(address)
-        options = {"filesystem": store, "compression": "zstd", "use_dictionary": False}
-        pq.write_table(self.words, f"{path}-words.parquet", **options)
-        transforms = pa.table({"before": self.before, "after": self.after})
-        pq.write_table(transforms, f"{path}-transforms.parquet", use_byte_stream_split=True, **options)
+def _transform(sequence: np.ndarray, depth: int) -> np.ndarray:
+    """The symbol before each rotation, with the rotations radix-sorted by their first ``depth`` symbols.
 
-    @classmethod
-    def load(cls, address: str) -> FmIndex:
-        """Read a saved index."""
-        store, path = locate(address)
+    Ties beyond that depth do not affect the intervals of phrases within it, so repetitive text costs no more.
+    """
+    preceding, order = np.roll(sequence, 1), np.arange(len(sequence), dtype=np.int32)
+    for _ in range(depth):
+        order = order[_stable_order(preceding[order])] - 1
+        order[order < 0] += len(sequence)
+    return preceding[order]
 
-        def read(part: str) -> pa.Table:
-            with pq.ParquetFile(f"{path}-{part}.parquet", filesystem=store) as file:
-                return file.read(use_threads=False).combine_chunks()
 
-        return cls(read("words"), *(column.to_numpy() for column in read("transforms").columns))
+def _runs(transform: np.ndarray) -> np.ndarray:
+    """Number the runs of equal words from 1; a break gets 0."""
+    return np.cumsum(np.diff(transform, prepend=-1) != 0, dtype=np.int32) * (transform != BREAK)
 
-    def extend_left(self, phrases: Intervals) -> tuple[np.ndarray, np.ndarray, Intervals]:
-        """Every way in which a word precedes one of the ``phrases``: which phrase, which word, and the new phrase."""
-        starts = offsets_of(phrases.count)
-        rows = np.repeat(phrases.forward - starts[:-1], phrases.count)
-        rows += np.arange(len(rows))
-        pairs = np.repeat(np.arange(len(phrases.count)) * len(self.words), phrases.count)
-        pairs += self.before[rows]
-        pairs, counts = np.unique(pairs, return_counts=True)
-        parents, words = np.divmod(pairs, len(self.words))
-
-        # The mirrored interval divides among the words in their order; the forward one moves by a backward step.
-        mirrored = phrases.mirrored[parents] + offsets_of(counts)[:-1] - starts[parents]
-        sought = words * len(self.before) + phrases.forward[parents]
-        in_order = sought.argsort()[np.count_nonzero(words == BREAK) :]
-        forward = self._occurrences.searchsorted(sought[in_order])
-        return parents[in_order], words[in_order], Intervals(forward, mirrored[in_order], counts[in_order])
-
-    def spell(self, phrases: Intervals, length: int) -> list[np.ndarray]:
-        """The word numbers of phrases of one ``length``: an array for each place."""
-        rows, places = phrases.forward, []
-        for _ in range(length):
-            words, rows = np.divmod(self._occurrences[rows], len(self.before))
-            places.append(words)
-        return places
-
-    def sole_neighbours(self, phrases: Intervals) -> tuple[np.ndarray, np.ndarray]:
-        """The word that stands before all occurrences of each phrase, and the one after them; else the break."""
-
-        def sole(transform: np.ndarray, first: np.ndarray) -> np.ndarray:
-            runs = offsets_of(transform[1:] != transform[:-1])
-            return np.where(runs[first] == runs[first + phrases.count - 1], transform[first], BREAK)
-
-        return sole(self.before, phrases.forward), sole(self.after, phrases.mirrored)
-
-    @cached_property
-    def _occurrences(self) -> np.ndarray:
-        """Word and row of each entry of ``before`` as one number, sorted. A search in it is a backward step."""
-        return np.sort(self.before.astype(np.int64) * len(self.before) + np.arange(len(self.before)))
 
+def _stable_order(symbols: np.ndarray) -> np.ndarray:
+    return _sorted_within(symbols, np.arange(len(symbols)))
 
-def _transform(sequence: np.ndarray, depth: int) -> np.ndarray:
-    """The symbol before each rotation, with the rotations sorted by at least their first ``depth`` symbols.
 
-    Ties beyond that depth do not affect the intervals of shorter phrases. Each pass sorts by as many adjoining
-    ranks as fit into one number, so even a text that repeats itself endlessly takes two or three passes.
-    """
-    ranks, reach = sequence, 1
-    while True:
-        bits = int(ranks.max()).bit_length() or 1
-        parts = min(63 // bits, -(-depth // reach))
-        keys = np.zeros(len(sequence), np.int64)
-        for part in range(parts):
-            keys <<= bits
-            keys |= np.roll(ranks, -part * reach)
-        order, reach = keys.argsort(), reach * parts
-        if reach >= depth:
-            return np.roll(sequence, 1)[order]
-        keys, ranks = keys[order], np.empty(len(sequence), np.int32)
-        ranks[order] = offsets_of(keys[1:] != keys[:-1])
+def _sorted_within(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The values by group and then by size. Sorting both as one number is far quicker than an indirect sort."""
+    packed = groups.astype(np.int64)
+    packed <<= 32
+    packed |= values
+    packed.sort()
+    return packed.astype(np.int32)

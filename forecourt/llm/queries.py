@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.best_fit_packing import best_fit_pieces
-from forecourt.llm.collocations import frequent_phrases, score_collocations, top_collocations
+from forecourt.llm.collocations import score_collocations, top_collocations
 from forecourt.llm.corpus import lower_ascii, read_table
 from forecourt.llm.decontamination import contamination
 from forecourt.llm.exact_dedup import exact_duplicates
@@ -19,6 +19,7 @@ from forecourt.llm.line_dedup import remove_repeated_lines
 from forecourt.llm.packing import pack_sequences, sequence_pieces
 from forecourt.llm.passage_dedup import remove_repeated_passages
 from forecourt.llm.personal_data import FORMS, find_personal_data
+from forecourt.llm.phrase_counts import frequent_phrases
 from forecourt.llm.simhash import near_duplicates
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.tokens import ID_TYPE, Vocabulary, tokenizer_path
