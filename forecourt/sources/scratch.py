@@ -41,11 +41,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _new_path(_application_folder(spark), purpose)
 
 
-def workspace_path(spark: SparkSession, purpose: str) -> str:
-    """Like :func:`scratch_path`, but inside a :func:`workspace` whatever is put there lasts as long as that does."""
-    return _new_path(_current_folder(spark), purpose)
-
-
 def materialise(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
 
