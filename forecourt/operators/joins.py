@@ -8,7 +8,7 @@ Hot keys are therefore counted and salted explicitly.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
@@ -16,12 +16,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import possibly_among
 from forecourt.session import shuffle_partitions, side_by_side
-from forecourt.sources.scratch import reusable
-from forecourt.sources.sizes import broadcast_threshold, bytes_in_memory
+from forecourt.sources.scratch import is_unshuffled_scan, materialise, reusable
+from forecourt.sources.sizes import broadcast_threshold, bytes_in_memory, store_and_measure
 
 _BUCKETS_PER_TASK = 16
 
+_LEAST_ENTRY_BYTES = 16
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -51,8 +54,18 @@ class Lookup:
         """The lookup with its entries stored and sized, so that it can serve many joins at no further cost."""
         if self.size is not None:
             return self
-        table = reusable(self.table, "lookup")
-        return replace(self, table=table, size=bytes_in_memory(table))
+        if is_unshuffled_scan(self.table):
+            return replace(self, size=bytes_in_memory(self.table))
+        return self.stored_by(partial(materialise, purpose="lookup"))
+
+    def stored_by(self, store: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """The same, with a ``store`` that writes the entries and reads them back. Sizing them takes no extra job."""
+        table, size = store_and_measure(self.table, store)
+        return replace(self, table=table, size=size)
+
+    def sift(self, rows: DataFrame) -> DataFrame:
+        """Drop nearly all ``rows`` without a measured entry, if joining them would mean shuffling them."""
+        return rows if self.is_small else possibly_among(rows, self.table, self.keys, self.size // _LEAST_ENTRY_BYTES)
 
     @property
     def is_small(self) -> bool:

@@ -18,10 +18,11 @@ DEALER = "ccl_numero"
 def option_records(vehicles: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """The distinct option records, of all vehicles or only of those of ``listings``.
 
-    A vehicle whose records disagree keeps all of them.
+    A vehicle whose records disagree keeps all of them. The option texts of other vehicles are dropped at the scan.
     """
     if listings is not None:
-        vehicles = matching(vehicles, Lookup(listings.select("vehicle_id").distinct(), ["vehicle_id"]))
+        wanted = Lookup(listings.select("vehicle_id").distinct(), ["vehicle_id"]).measured()
+        vehicles = matching(wanted.sift(vehicles), wanted)
     return vehicles.select(*VEHICLES.names).distinct()
 
 

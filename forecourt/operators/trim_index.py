@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import all_present, nan_to_null
@@ -18,7 +18,7 @@ def fit_trim_index(listings: DataFrame) -> DataFrame:
     """Per trim, its exact median list price, its model's mean and their ratio ``trim_level_normalized``.
 
     Listings are first counted per trim and price. The median then holds one entry per distinct list
-    price, which the catalogue bounds, however many listings a trim has.
+    price, which the catalogue bounds, however many listings a trim has, and the model's mean sees a row per trim.
     """
     price = nan_to_null(F.col("v_specs_price")).alias("list_price")
     prices = _of_known_models(listings).groupBy(*TRIM_GROUP, price).agg(F.count("*").alias("listings"))
@@ -27,9 +27,9 @@ def fit_trim_index(listings: DataFrame) -> DataFrame:
         F.sum(F.col("list_price") * F.col("listings")).alias("price_sum"),
         F.sum(F.when(F.col("list_price").isNotNull(), F.col("listings"))).alias("priced"),
     )
-    index = with_group_aggregates(trims, MODEL_GROUP, model_sum=F.sum("price_sum"), model_priced=F.sum("priced"))
-    model_price = F.col("model_sum") / F.col("model_priced")
-    return index.select(
+    model = Window.partitionBy(*MODEL_GROUP)
+    model_price = F.sum("price_sum").over(model) / F.sum("priced").over(model)
+    return trims.select(
         *TRIM_GROUP,
         "trim_price",
         model_price.alias("comm_model_price"),
@@ -37,9 +37,9 @@ def fit_trim_index(listings: DataFrame) -> DataFrame:
     )
 
 
-def with_trim_index(listings: DataFrame, index: DataFrame) -> DataFrame:
-    """Attach a fitted index. An unseen trim or an unnamed model gets the neutral ratio."""
-    indexed = attach(listings.fillna({TRIM: ""}), Lookup(index, TRIM_GROUP))
+def with_trim_index(listings: DataFrame, index: DataFrame | Lookup) -> DataFrame:
+    """Attach a fitted index, measured or not. An unseen trim or an unnamed model gets the neutral ratio."""
+    indexed = attach(listings.fillna({TRIM: ""}), index if isinstance(index, Lookup) else Lookup(index, TRIM_GROUP))
     return indexed.fillna({"trim_level_normalized": NEUTRAL_RATIO})
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.config import Period
 from forecourt.operators.catalogue import VERSION_NAMES, with_list_price
 from forecourt.operators.cohort import PUBLICATION, new_listings, publications
+from forecourt.operators.joins import Lookup
 from forecourt.operators.target_means import ENCODINGS, lookup_coverage
-from forecourt.operators.trim_index import TRIM, fit_trim_index, with_trim_index
+from forecourt.operators.trim_index import TRIM, TRIM_GROUP, fit_trim_index, with_trim_index
 from forecourt.plans import features
 from forecourt.queries.build import LISTING_COHORT_SQL, TECHNICAL_DETAILS, TRAINING_ROWS_SQL, listing_table_sql
 from forecourt.queries.standard import SCORING, TRAINING, list_sql, stored
@@ -76,7 +77,8 @@ CATALOGUE_LIST_PRICE_SQL = (
 def trim_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save each trim's median list price relative to its model's mean, and give it to each listing."""
     listings = reusable(_priced_publications(Warehouse(spark, data_dir)), "priced")
-    indexed = with_trim_index(listings, stored(fit_trim_index(listings), "trim_index"))
+    index = Lookup(fit_trim_index(listings), TRIM_GROUP).stored_by(lambda fitted: stored(fitted, "trim_index"))
+    indexed = with_trim_index(listings, index)
     return indexed.select(*PUBLICATION, "trim_price", "comm_model_price", "trim_level_normalized")
 
 

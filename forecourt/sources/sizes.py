@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from time import monotonic, sleep
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -12,12 +14,27 @@ from forecourt.functions.names import column_named
 
 _BYTES_PER_FIELD = 8
 
+_REPORT_SECONDS = 30
+
 
 def bytes_in_memory(rows: DataFrame) -> int:
     """The size of ``rows`` once unpacked. This runs a job, which reads their columns of varying length."""
     return rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
 
 
+def store_and_measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """What ``store`` returns for ``rows``, and their unpacked size, which the writing tasks add up on the way."""
+    observation = Observation()
+    stored = store(rows.observe(observation, F.sum(row_bytes(rows.schema)).alias("bytes")))
+    # The sum arrives as an event, and a busy application may drop events.
+    report, deadline = observation._jo.future(), monotonic() + _REPORT_SECONDS
+    while not report.isCompleted():
+        if monotonic() > deadline:
+            return stored, bytes_in_memory(stored)
+        sleep(0.005)
+    return stored, observation.get["bytes"] or 0
+
+
 def row_bytes(schema: StructType) -> Column:
     """The unpacked size of a row."""
     return sum((_bytes(column_named(field.name), field.dataType) for field in schema), _BYTES_PER_FIELD + _zero())
@@ -25,7 +42,12 @@ def row_bytes(schema: StructType) -> Column:
 
 def broadcast_threshold(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128m`` in bytes."""
+    setting = spark.conf.get(name).strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
