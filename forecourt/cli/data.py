@@ -26,8 +26,9 @@ from forecourt.config import Period
 from forecourt.operators.target_means import lookup_coverage
 from forecourt.plans import extracts, features, listing_tables, outcome_table, stages, validation
 from forecourt.sources import daily_folders
-from forecourt.sources.csv_files import current_files, write_csv
+from forecourt.sources.csv_files import write_csv
 from forecourt.sources.database import Database, Value, read_query
+from forecourt.sources.exports import Export
 from forecourt.sources.schemas import TABLES
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
@@ -146,22 +147,21 @@ def extract_table(spark: SparkSession, options: Namespace) -> None:
 
 @commands.add(*_DATABASE_QUERY, _EXPORT)
 def export_query(spark: SparkSession, options: Namespace) -> None:
-    """Replace a CSV export with the result of a query on a relational database, and print where the files are."""
+    """Replace a CSV export with the result of a query on a relational database."""
     database = _database_of(options)
     extracts.export_query(spark, database, options.query, _values_of(options), options.export, options.split_on)
-    print(current_files(spark, options.export))
 
 
 @commands.add(_TABLE, _EXPORT)
 def export_csv(spark: SparkSession, options: Namespace) -> None:
-    """Hand a stored table over as CSV, and print where the files are."""
-    print(write_csv(Table(spark, options.table).read(), options.export))
+    """Hand a stored table over as CSV."""
+    write_csv(Table(spark, options.table).read(), options.export)
 
 
 @commands.add(path("--export", "folder of a CSV export"))
-def locate_export(spark: SparkSession, options: Namespace) -> None:
-    """Print where the current files of a CSV export are, for tools that read them."""
-    print(current_files(spark, options.export))
+def recover_export(spark: SparkSession, options: Namespace) -> None:
+    """Put the last finished export back if its successor was killed in the instant of replacing it."""
+    Export(spark, options.export).recover()
 
 
 @commands.add(_TABLE, option("--where", "SQL condition of the rows to delete", required=True))
@@ -179,7 +179,7 @@ def preview_table(spark: SparkSession, options: Namespace) -> None:
 @commands.add(path("--path", "stored table, CSV export, lookups or model"))
 def list_superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders of earlier versions, which are no longer read."""
-    print(*Versions(spark, options.path).superseded(), sep="\n")
+    print(*Versions(spark, options.path).superseded(), *Export(spark, options.path).superseded(), sep="\n")
 
 
 def _database_of(options: Namespace) -> Database:

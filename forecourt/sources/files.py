@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # A local rename replaces its target instead of failing, so threads take turns between the check and the rename.
@@ -30,6 +31,33 @@ class Folder:
         """The folder's full address, with the scheme of its file system."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._fs.makeQualified(self._path).getName()
+
+    def beside(self, name: str) -> Folder:
+        """The folder ``name`` with the same parent."""
+        return Folder(self._spark, self._path_class(self._fs.makeQualified(self._path).getParent(), name).toString())
+
+    def child(self, name: str) -> Folder:
+        """The subfolder ``name``."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def move_to(self, target: Folder) -> None:
+        """Rename the folder. The target must not exist, for Hadoop would then move the folder into it."""
+        with _RENAMING:
+            if target.exists() or not self._fs.rename(self._path, target._path):
+                raise OSError(f"{self.path} could not be renamed to {target.path}")
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
@@ -52,9 +80,20 @@ class Folder:
 
     def last_name(self, suffix: str) -> str | None:
         """The last of the :meth:`names` that end in ``suffix``, without fetching the others from the JVM."""
-        entries = self._fs.globStatus(self._path_class(f"{_without_wildcards(self.path)}/*{suffix}"))
+        entries = self._matching(f"*{suffix}")
         return entries[-1].getPath().getName() if entries else None
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose names match a Hadoop glob."""
+        return len(self._matching(pattern))
+
+    def is_file(self) -> bool:
+        """Whether a file has taken the folder's path."""
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
+
+    def _matching(self, pattern: str) -> Sequence[JavaObject]:
+        return self._fs.globStatus(self._path_class(f"{_without_wildcards(self.path)}/{pattern}")) or ()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._fs.open(self._path_class(self._path, name))) as stream:
@@ -71,16 +110,6 @@ class Folder:
                 raise FileExistsError(f"{final.toString()} was written by someone else")
 
 
-def first_line(spark: SparkSession, uri: str) -> str | None:
-    """The first line of a UTF-8 file, compressed or not, without reading the rest; ``None`` if it is empty."""
-    java, hadoop, settings = spark._jvm.java, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
-    path = hadoop.fs.Path(java.net.URI(uri))
-    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
-    with closing(path.getFileSystem(settings).open(path)) as stored:
-        plain = stored if codec is None else codec.createInputStream(stored)
-        return java.io.BufferedReader(java.io.InputStreamReader(plain, "UTF-8")).readLine()
-
-
 def literal_path(uri: str) -> str:
     """A file's address as Spark lists it, spelled so that Spark's readers take it for just that file."""
     return _without_wildcards(unquote(uri))
