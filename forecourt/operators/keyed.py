@@ -27,17 +27,10 @@ def first_with_ties(rows: DataFrame, keys: Sequence[str], order: Column) -> Data
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Those of ``rows`` whose key is among the ``others``, which are taken to be far fewer.
-
-    The range of their first key column reaches the scan of ``rows``. If they measure small enough
-    to be broadcast, ``rows`` are not shuffled either.
-    """
-    wanted = Lookup(others.select(*keys), keys).measured()
-    lowest, highest = wanted.table.agg(F.min(keys[0]), F.max(keys[0])).first()
-    nearby = rows.where(F.col(keys[0]).between(lowest, highest) | F.col(keys[0]).isNull())
-    hinted = _as_others(wanted.table, keys).hint("broadcast" if wanted.is_small else "merge")
-    return nearby.join(hinted, _same_key(keys), "left_semi")
+def with_keys_of(rows: DataFrame, wanted: Lookup) -> DataFrame:
+    """Those of ``rows`` whose key is among the measured ``wanted`` ones. Hardly any others are shuffled."""
+    hinted = _as_others(wanted.table, wanted.keys).hint("broadcast" if wanted.is_small else "merge")
+    return wanted.sift(rows).join(hinted, _same_key(wanted.keys), "left_semi")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.config import Period
+from forecourt.functions.dates import partition_date
+from forecourt.operators.cohort import online
+from forecourt.operators.keyed import greatest_per_key
 from forecourt.operators.prediction_items import ITEM_KEY, newest_items, rejected_items
+from forecourt.session import side_by_side
+from forecourt.sources.csv_files import read_csv, write_csv
 from forecourt.sources.item_stores import OpenWriter, push_items
+from forecourt.sources.schemas import SCORING_FIELDS
+from forecourt.sources.scratch import materialise
 from forecourt.sources.tables import KeyedTable
 
 
@@ -25,10 +35,10 @@ def publish_items(items: DataFrame, store_path: str, rejects_path: str) -> DataF
 
     Returns the store afterwards, with the ``outcome`` ``kept``, ``replaced`` or ``inserted`` per listing.
     """
-    set_aside_invalid(items, rejects_path)
     store = prediction_store(items.sparkSession, store_path)
     before = store.read() if store.exists() else None
-    incoming = store.upsert(newest_items(items), check_keys=False)
+    upsert = partial(store.upsert, newest_items(items), check_keys=False)
+    incoming, _ = side_by_side(items.sparkSession, upsert, partial(set_aside_invalid, items, rejects_path))
     if before is None:
         return store.read().withColumn("outcome", F.lit("inserted"))
 
@@ -37,6 +47,38 @@ def publish_items(items: DataFrame, store_path: str, rejects_path: str) -> DataF
     return store.read().join(touched, ITEM_KEY, "left").fillna({"outcome": "kept"})
 
 
+def reconcile_store(snapshots: DataFrame, period: Period, store_path: str, export: str) -> DataFrame:
+    """Remove the items of listings that were never online during ``period``, and export the others that lack one.
+
+    The ``export`` is a CSV of listings to score, each as its latest online snapshot of the period has it. It is
+    replaced before the store changes, and only buckets that lose an item are rewritten. After a failure both are
+    usable, and running the job again changes nothing that was done.
+
+    Returns each ``reference`` that was stored or online, with its ``action``: ``kept`` or ``removed``, together
+    with the stored ``item``, or ``to_score``, together with the ``listing`` as it is read back from the export.
+    """
+    store = prediction_store(snapshots.sparkSession, store_path)
+
+    def items() -> DataFrame:
+        return store.read().select(*ITEM_KEY, F.struct("*").alias("item"))
+
+    loads = online(snapshots, period).select(*SCORING_FIELDS.names, partition_date().alias("loaded_on"))
+    live = greatest_per_key(loads, ITEM_KEY, ["loaded_on"])
+    is_departed, is_unscored = F.col("loaded_on").isNull(), F.col("item").isNull()
+    unmatched = materialise(items().join(live, ITEM_KEY, "full").where(is_departed | is_unscored), "unmatched")
+    removed = unmatched.where(is_departed).select(*ITEM_KEY, "item")
+
+    write_csv(unmatched.where(is_unscored).select(*SCORING_FIELDS.names), export)
+    store.delete_keys(removed)
+
+    # CSV turns an empty reference into a null, which no listing has.
+    to_score = read_csv(store.spark, export, SCORING_FIELDS).select(
+        F.coalesce("reference", F.lit("")).alias("reference"), F.struct("*").alias("listing")
+    )
+    stored = items().withColumn("action", F.lit("kept")).union(removed.withColumn("action", F.lit("removed")))
+    return stored.unionByName(to_score.withColumn("action", F.lit("to_score")), allowMissingColumns=True)
+
+
 def push_newest_items(items: DataFrame, open_writer: OpenWriter) -> None:
     """Send each listing's newest valid item to an outside store, from the executors."""
     records = newest_items(items).select("reference", "model_name", F.col("item_value").alias("final_prediction"))

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.plans.publishing import publish_items, push_newest_items
-from forecourt.queries.standard import SCORING
+from forecourt.config import Period
+from forecourt.plans.publishing import publish_items, push_newest_items, reconcile_store
+from forecourt.queries.standard import SCORING, loaded_during_sql
 from forecourt.sources.item_stores import FolderStore
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.warehouse import Warehouse
 
+LAST_DAYS = Period.of("2024-07-30", "2024-08-02")
+
 _VALID_ITEMS_SQL = r"SELECT * FROM prediction_items WHERE reference <> '' AND item_value SIMILAR TO '-?\d+(\.\d+)?'"
 
 NEWEST_ITEMS_SQL = f"""
@@ -20,10 +23,7 @@ ORDER BY put_at DESC, put_id DESC"""
 
 def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the items made before the scoring period, then the later ones, and show what became of each listing."""
-    items, folder = Warehouse(spark, data_dir)["prediction_items"], scratch_path(spark, "predictions")
-    is_earlier = F.col("put_at") < F.lit(SCORING.start).cast("timestamp_ntz")
-    publish_items(items.where(is_earlier), f"{folder}/store", f"{folder}/rejects")
-    return publish_items(items.where(~is_earlier), f"{folder}/store", f"{folder}/rejects")
+    return _publish_in_two_batches(Warehouse(spark, data_dir), scratch_path(spark, "predictions"))
 
 
 PUBLISH_PREDICTIONS_SQL = f"""
@@ -34,6 +34,25 @@ SELECT * FROM ({NEWEST_ITEMS_SQL}) JOIN (
     FROM ({_VALID_ITEMS_SQL}) GROUP BY ALL) USING (reference)"""
 
 
+def reconcile_prediction_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the published items with the stock of the last four days, and export the listings still to score."""
+    warehouse, folder = Warehouse(spark, data_dir), scratch_path(spark, "predictions")
+    _publish_in_two_batches(warehouse, folder)
+    actions = reconcile_store(warehouse["listing_snapshots"], LAST_DAYS, f"{folder}/store", f"{folder}/to_score")
+    listed = "listing.date_snapshot", "listing.vehicle_version", "listing.price"
+    return actions.select("reference", "action", "item.put_id", "item.item_value", *listed)
+
+
+RECONCILE_PREDICTION_STORE_SQL = f"""
+SELECT reference, CASE WHEN put_id IS NULL THEN 'to_score' WHEN is_live THEN 'kept' ELSE 'removed' END AS action,
+    put_id, item_value, if(put_id IS NULL, date_snapshot, NULL) AS date_snapshot,
+    if(put_id IS NULL, nullif(vehicle_version, ''), NULL) AS vehicle_version, if(put_id IS NULL, price, NULL) AS price
+FROM ({NEWEST_ITEMS_SQL}) FULL JOIN (
+    SELECT DISTINCT ON (reference) reference, date_snapshot, vehicle_version, price, true AS is_live
+    FROM listing_snapshots WHERE f_status_online AND {loaded_during_sql(LAST_DAYS)}
+    ORDER BY year DESC, month DESC, day DESC) USING (reference)"""
+
+
 def push_prediction_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each listing's newest item to a folder that stands in for a key-value store, and list what it holds."""
     store = FolderStore(spark, scratch_path(spark, "item_store"), key="reference")
@@ -47,3 +66,9 @@ SELECT * FROM (
         unnest([reference, model_name, item_value]) AS attribute_value
     FROM ({NEWEST_ITEMS_SQL}))
 WHERE attribute_value IS NOT NULL"""
+
+
+def _publish_in_two_batches(warehouse: Warehouse, folder: str) -> DataFrame:
+    items, is_earlier = warehouse["prediction_items"], F.col("put_at") < F.lit(SCORING.start).cast("timestamp_ntz")
+    publish_items(items.where(is_earlier), f"{folder}/store", f"{folder}/rejects")
+    return publish_items(items.where(~is_earlier), f"{folder}/store", f"{folder}/rejects")

@@ -7,25 +7,31 @@ another writer overtakes is applied again to the newer rows, so neither of the t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from contextlib import suppress
 from functools import partial, reduce
+from itertools import zip_longest
+from math import ceil
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.keyed import greatest_per_key, replace_by_key, with_keys_of
+from forecourt.operators.joins import Lookup
+from forecourt.operators.keyed import greatest_per_key, replace_by_key, with_keys_of, without_keys_of
+from forecourt.sources.files import Folder
 from forecourt.sources.versions import Record, VersionConflict, Versions
 
 T = TypeVar("T")
 
-# Takes rows with distinct keys, which it reads more than once, and returns the stored rows that have those keys.
+# Takes rows with distinct keys and returns the stored rows that have those keys.
 Find = Callable[[DataFrame], DataFrame]
 
 _ATTEMPTS = 20
 
+_BUCKET = "key_bucket"
+
 
 class Table:
     """A Parquet table under ``path``."""
@@ -63,37 +69,55 @@ class Table:
     def _replace(self, rows: DataFrame, notes: dict[str, Any], after: int | None) -> DataFrame:
         folder, schema = self._write_folder(rows), rows.schema.jsonValue()
         self.versions.commit([folder], after=after, schema=schema, notes=notes)
-        return self._read_folder(folder, schema)
+        return self._read([folder], schema)
 
-    def _rows_of(self, record: Record) -> DataFrame:
-        base, *upserts = self._layers(record)
+    def _rows_of(self, record: Record, buckets: Iterable[int] | None = None) -> DataFrame:
+        base, *upserts = self._layers(record, buckets)
         keys = record.get("keys")
         return replace_by_key(base, _latest_of(upserts, keys), keys) if upserts else base
 
-    def _layers(self, record: Record) -> list[DataFrame]:
-        return [self._read_folder(folder, record["schema"]) for folder in record["folders"]]
+    def _layers(self, record: Record, buckets: Iterable[int] | None = None) -> list[DataFrame]:
+        """The oldest files of all or some buckets, then their next files, and so on."""
+        if "buckets" not in record:
+            return [self._read([folder], record["schema"]) for folder in record["folders"]]
+        stacks = (_stack(record, bucket) for bucket in (range(len(record["buckets"])) if buckets is None else buckets))
+        return [self._read(filter(None, layer), record["schema"]) for layer in [*zip_longest(*stacks)] or [()]]
 
     def _write_folder(self, rows: DataFrame) -> str:
         folder = self.versions.new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
         return folder
 
-    def _read_folder(self, folder: str, schema: dict[str, Any]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{folder}")
+    def _read(self, folders: Iterable[str], schema: dict[str, Any]) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        return self.spark.read.schema(columns).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
 class KeyedTable(Table):
     """A table with one row per key, a null being a key value like any other.
 
-    An upsert writes only the incoming rows, and reads lay them over the older ones. The table is
-    rewritten once per ``compact_after`` upserts instead of on each. Its files are sorted by key, so a
-    search for some keys skips the parts that lie outside their range.
+    Its rows lie in folders by the hash of their key, and a change opens only the buckets of its own keys. An upsert
+    writes just the incoming rows, which reads lay over the older ones. A bucket is rewritten when it has more than
+    ``compact_after`` such layers, or loses a key. Files are sorted by key, so a search skips most of a bucket too.
+
+    A new table has ``buckets`` buckets. When they outgrow ``bucket_bytes``, it is dealt into at least four times as
+    many, so the cost of changing one key does not grow with the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        buckets: int = 8,
+        bucket_bytes: int = 1 << 30,
+    ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.compact_after = compact_after
+        self.buckets = buckets
+        self.bucket_bytes = bucket_bytes
 
     def upsert(self, rows: DataFrame, *, check_keys: bool = True, **notes: Any) -> DataFrame:
         """Let each of ``rows`` replace the stored row with its key, or add it; returns them read back.
@@ -101,11 +125,19 @@ class KeyedTable(Table):
         A key that comes twice raises and changes nothing. Callers that have just grouped by the key
         can spare that check with ``check_keys=False``.
         """
-        folder = self._write_folder(rows)
-        written = self._read_folder(folder, rows.schema.jsonValue())
+        count = self._bucket_count(self.versions.latest())
+        folder = self._write_buckets(rows, count)
+        written = self._read([folder], rows.schema.jsonValue()).drop(_BUCKET)
         if check_keys:
             self._reject_repeated_keys(written)
-        _until_unopposed(lambda: self._lay_over(self.versions.latest(), folder, rows.schema, notes))
+
+        def attempt() -> None:
+            record = self._latest_in_buckets()
+            wanted = self._bucket_count(record)
+            fitting = folder if wanted == count else self._write_buckets(written, wanted)
+            self._lay_over(record, fitting, rows.schema, notes)
+
+        _until_unopposed(attempt)
         return written
 
     def merge(self, change: Callable[[Find | None, dict[str, Any]], tuple[DataFrame, dict[str, Any]] | None]) -> None:
@@ -117,29 +149,114 @@ class KeyedTable(Table):
         """
 
         def attempt() -> None:
-            record = self.versions.latest()
+            record = self._latest_in_buckets()
             if changed := change(partial(self._find, record), record["notes"]) if record else change(None, {}):
                 rows, notes = changed
-                self._lay_over(record, self._write_folder(rows), rows.schema, notes)
+                self._lay_over(record, self._write_buckets(rows, self._bucket_count(record)), rows.schema, notes)
+
+        _until_unopposed(attempt)
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that have the keys of the ``wanted`` rows."""
+        return self._find(self.versions.current(), wanted)
+
+    def delete_keys(self, doomed: DataFrame) -> None:
+        """Delete the stored rows that have the keys of the ``doomed`` rows. Other buckets are not even read."""
+        keys = Lookup(doomed.select(*self.keys), self.keys).measured().table
+
+        def attempt() -> None:
+            record = self._latest_in_buckets()
+            if record and (buckets := self._whereabouts(record, keys)[0]):
+                self._rewrite_buckets(record, buckets, without_keys_of(self._rows_of(record, buckets), keys, self.keys))
 
         _until_unopposed(attempt)
 
     def _find(self, record: Record, wanted: DataFrame) -> DataFrame:
-        """The layers are cut down to the wanted keys before they are merged."""
-        return _latest_of(self._layers(record), self.keys, partial(with_keys_of, others=wanted, keys=self.keys))
+        """The layers of the keys' buckets are cut down to the wanted keys before they are merged."""
+        keys = Lookup(wanted.select(*self.keys), self.keys).measured()
+        buckets, is_near = self._whereabouts(record, keys.table)
+        layers = [layer.where(is_near) for layer in self._layers(record, buckets)]
+        return _latest_of(layers, self.keys, partial(with_keys_of, wanted=keys))
+
+    def _whereabouts(self, record: Record, keys: DataFrame) -> tuple[list[int], Column]:
+        """The buckets of the ``keys``, and their range as a condition that reaches the scan."""
+        stored, first = StructType.fromJson(record["schema"]), F.col(self.keys[0])
+        self._check_fit(stored, record)
+        bucket = self._bucket(stored, self._bucket_count(record))
+        buckets, lowest, highest = keys.agg(F.collect_set(bucket), F.min(first), F.max(first)).first()
+        return buckets, first.between(lowest, highest) | first.isNull()
+
+    def _latest_in_buckets(self) -> Record | None:
+        """The current record. A table that was last written without regard to keys is dealt into buckets first."""
+        record = self.versions.latest()
+        if record is None or "buckets" in record:
+            return record
+        self._replace(self._rows_of(record), record["notes"], record["number"])
+        return self._latest_in_buckets()
+
+    def _replace(self, rows: DataFrame, notes: dict[str, Any], after: int | None, count: int = 0) -> DataFrame:
+        record = self._empty(rows.schema, count or self._bucket_count(self.versions.latest()), after)
+        folder = self._write_buckets(rows, len(record["buckets"]))
+        return self._rows_of(self._commit(record | {"notes": notes}, folder))
 
     def _lay_over(self, record: Record | None, folder: str, schema: StructType, notes: dict[str, Any]) -> None:
-        record = record or {"number": 0, "folders": [], "schema": schema.jsonValue(), "notes": {}}
+        record = record or self._empty(schema, self.buckets, 0)
         self._check_fit(schema, record)
-        facts = {"schema": record["schema"], "keys": self.keys, "notes": record["notes"] | notes}
-        self.versions.commit([*record["folders"], folder], after=record["number"], **facts)
-        if len(record["folders"]) >= self.compact_after:
-            # If another upsert overtakes the compaction, that one compacts in its turn.
-            with suppress(VersionConflict):
-                self._rewrite(F.lit(True))
+        record = self._commit(record | {"notes": record["notes"] | notes}, folder)
+        # If another upsert overtakes the tidying, that one tidies in its turn.
+        with suppress(VersionConflict):
+            self._tidy(record)
 
-    def _write_folder(self, rows: DataFrame) -> str:
-        return super()._write_folder(rows.sortWithinPartitions(self.keys[0]))
+    def _tidy(self, record: Record) -> None:
+        """Hashing fills the buckets evenly, so the size of one tells when all have grown too large."""
+        size = sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in _stack(record, 0)[:1])
+        crowded = [bucket for bucket, stack in enumerate(record["buckets"]) if len(stack) > self.compact_after]
+        if size > self.bucket_bytes:
+            count = len(record["buckets"]) * ceil(4 * size / self.bucket_bytes)
+            self._replace(self._rows_of(record), record["notes"], record["number"], count)
+        elif crowded:
+            self._rewrite_buckets(record, crowded, self._rows_of(record, crowded))
+
+    def _rewrite_buckets(self, record: Record, buckets: Collection[int], rows: DataFrame) -> None:
+        self._commit(record, self._write_buckets(rows, len(record["buckets"])), emptied=set(buckets))
+
+    def _commit(self, record: Record, folder: str, emptied: Collection[int] = ()) -> Record:
+        """Lay ``folder`` over the version of ``record``, less its ``emptied`` buckets, and return the new record.
+
+        A record lists each bucket's layers by their places among its folders.
+        """
+        names, folders = set(Folder(self.spark, f"{self.path}/{folder}").names()), [*record["folders"], folder]
+        stacks = [[] if bucket in emptied else [*stack] for bucket, stack in enumerate(record["buckets"])]
+        for bucket, stack in enumerate(stacks):
+            if f"{_BUCKET}={bucket}" in names:
+                stack.append(len(folders) - 1)
+        places = {old: new for new, old in enumerate(sorted(set().union(*stacks)))}
+        facts = {name: record[name] for name in ("schema", "keys", "notes")}
+        facts["buckets"] = [[places[old] for old in stack] for stack in stacks]
+        in_use = [folders[old] for old in places]
+        self.versions.commit(in_use, after=record["number"], **facts)
+        return facts | {"folders": in_use, "number": None if record["number"] is None else record["number"] + 1}
+
+    def _empty(self, schema: StructType, count: int, number: int | None) -> Record:
+        layout = {"keys": self.keys, "folders": [], "buckets": [[]] * count}
+        return layout | {"number": number, "schema": schema.jsonValue(), "notes": {}}
+
+    def _bucket_count(self, record: Record | None) -> int:
+        return len(record["buckets"]) if record and "buckets" in record else self.buckets
+
+    def _bucket(self, stored: StructType, count: int) -> Column:
+        """Keys are hashed as the table's types, whatever types they come in."""
+        typed = (F.col(key).try_cast(stored[key].dataType.simpleString()) for key in self.keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(count)).cast("int")
+
+    def _write_buckets(self, rows: DataFrame, count: int) -> str:
+        """Rebalancing gives a small batch one file per bucket, and divides a large bucket between tasks."""
+        if _BUCKET in rows.columns:
+            raise ValueError(f"The column name {_BUCKET} is reserved in a keyed table")
+        folder = self.versions.new_folder()
+        dealt = rows.withColumn(_BUCKET, self._bucket(rows.schema, count)).hint("rebalance", F.col(_BUCKET))
+        dealt.sortWithinPartitions(_BUCKET, self.keys[0]).write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        return folder
 
     def _check_fit(self, schema: StructType, record: Record) -> None:
         stored = StructType.fromJson(record["schema"])
@@ -155,6 +272,11 @@ class KeyedTable(Table):
             raise ValueError(f"The rows for {self.path} hold the key {repeated.asDict()} more than once")
 
 
+def _stack(record: Record, bucket: int) -> list[str]:
+    """The folders of a bucket, oldest first."""
+    return [f"{record['folders'][place]}/{_BUCKET}={bucket}" for place in record["buckets"][bucket]]
+
+
 def _until_unopposed(write: Callable[[], T]) -> T:
     for _ in range(_ATTEMPTS - 1):
         with suppress(VersionConflict):

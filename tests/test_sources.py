@@ -67,15 +67,15 @@ class TestTables:
         for condition in ("value = 1", F.col("value") == 1):
             assert tuples(table.delete_where(condition), "key") == [("false",), ("null",)]
 
-    @pytest.mark.parametrize("compact_after, folders", [(16, 4), (2, 2)])
-    def test_upserts_replace_whole_rows(self, spark, pairs, tmp_path, compact_after, folders):
-        table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
+    @pytest.mark.parametrize("compact_after, layers", [(16, 3), (2, 1)])
+    def test_upserts_replace_whole_rows(self, spark, pairs, tmp_path, compact_after, layers):
+        table = KeyedTable(spark, str(tmp_path), ["key"], compact_after, buckets=1)
         table.upsert(pairs(("a", 1), ("b", 2), (None, 0)), first=True)
         table.upsert(pairs(("b", 3), ("c", 4)).select("value", "key"))
         table.upsert(pairs(("c", None), (None, 5)))
         table.upsert(pairs())
         assert tuples(Table(spark, str(tmp_path)).read()) == [(None, 5), ("a", 1), ("b", 3), ("c", None)]
-        assert (len(table.versions.current()["folders"]), table.notes()) == (folders, {"first": True})
+        assert (len(table.versions.current()["folders"]), table.notes()) == (layers, {"first": True})
 
     @pytest.mark.parametrize("change", ["upsert", "merge", "delete", "compact"])
     def test_a_change_that_is_overtaken_loses_neither_writers_rows(self, spark, pairs, tmp_path, monkeypatch, change):
@@ -162,21 +162,22 @@ class TestCsv:
 
     def test_a_failed_export_leaves_the_earlier_one_and_other_content_is_never_touched(self, spark, pairs, tmp_path):
         (tmp_path / "notes.txt").write_text("keep me")
-        write_csv(pairs(("a", 1)), str(tmp_path))
+        target = write_csv(pairs(("a", 1)), f"{tmp_path}/export")
         with pytest.raises(Exception, match="disk full"):
-            write_csv(failing_on(pairs(("a", 2), ("b", 3)), "b"), str(tmp_path))
-        with pytest.raises(Exception, match="notes.txt"):
-            write_csv(pairs(("a", 4)), f"{tmp_path}/notes.txt")
-        assert tuples(read_csv(spark, str(tmp_path))) == [("a", 1)]
+            write_csv(failing_on(pairs(("a", 2), ("b", 3)), "b"), target)
+        for taken in (f"{tmp_path}/notes.txt", str(tmp_path)):
+            with pytest.raises(FileExistsError, match="notes.txt"):
+                write_csv(pairs(("a", 4)), taken)
+        assert tuples(read_csv(spark, target)) == [("a", 1)]
         assert (tmp_path / "notes.txt").read_text() == "keep me"
 
-    def test_one_large_file_is_shared_by_tasks_on_request(self, spark, tmp_path):
+    def test_one_large_file_is_shared_by_tasks(self, spark, tmp_path):
         examples = frame(spark, "training_examples", [{"example_id": number} for number in range(2_000)])
         write_csv(examples.coalesce(1), str(tmp_path))
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-            whole, shared = (read_examples(spark, str(tmp_path), multiline) for multiline in (True, False))
-            assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
-            assert tuples(shared) == tuples(examples)
+            searched, shared = (read_examples(spark, str(tmp_path), multiline) for multiline in (True, False))
+            assert searched.rdd.getNumPartitions() == shared.rdd.getNumPartitions() > 1
+            assert tuples(searched) == tuples(shared) == tuples(examples)
 
     def test_each_file_is_read_by_its_own_header(self, spark, pairs, tmp_path):
         (tmp_path / "a [1] 100%.csv").write_text('﻿key,extra.one,value\r\na,"x\r\ny",1\r\n', newline="")
