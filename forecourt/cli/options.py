@@ -117,11 +117,12 @@ def boosting_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rounds", type=int, default=Boosting.rounds, help="boosting rounds (default %(default)s)")
     parser.add_argument("--max-depth", type=int, default=Boosting.max_depth, help="default %(default)s")
     parser.add_argument("--learning-rate", type=float, default=Boosting.learning_rate, help="default %(default)s")
+    parser.add_argument("--min-leaf-rows", type=int, help="default 20, or a tenth of the examples if that is less")
 
 
 def boosting_of(options: Namespace) -> Boosting:
     """The settings that :func:`boosting_options` describe."""
-    return Boosting(options.rounds, options.max_depth, options.learning_rate)
+    return Boosting(options.rounds, options.max_depth, options.learning_rate, options.min_leaf_rows)
 
 
 def output_options(parser: ArgumentParser) -> None:

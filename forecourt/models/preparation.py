@@ -3,15 +3,20 @@
 A category, in whatever case, becomes the smoothed mean label of its rows. Ordered like that it needs no
 more bins however large the vocabulary is. The means are a table with a row per category, which is saved
 with the model and joined to the rows, so a scoring job cannot forget or alter them. No row is ever dropped.
+
+A mean gives away the labels that it was made of, so the trees are grown on *ordered* means instead (Prokhorenkova
+et al., 2018): the examples are put in a hashed order, and each gets the mean of those before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,7 +27,7 @@ from forecourt.sources.schemas import DOUBLE, TEXT
 from forecourt.sources.scratch import materialise
 from forecourt.sources.sizes import row_bytes
 
-VECTOR = "_vector"
+VECTOR, LABEL, WEIGHT = "_vector", "_label", "_weight"
 
 # The table of means. ``feature`` is a place in the model's categories.
 MEANS_SCHEMA = "feature int, category string, mean double"
@@ -33,7 +38,14 @@ _MISSING = -1e30
 # A category's mean label is drawn towards the overall mean as if it had this many more average rows.
 _PRIOR_ROWS = 20
 
-_FOLDS = 5
+# The order has this many steps, and an example knows the labels of all earlier ones.
+_STEPS = 32
+
+# So many examples with the same features share a step, so that the copies of a listing cannot vouch for each other.
+_PARCEL_ROWS = 8
+
+# The most copies of an example, and about the most distinct labels, that one task puts in order together.
+_CHUNK = 4096
 
 # Identifiers and outcomes: a model that saw them would look perfect and forecast nothing.
 _NEVER_FEATURES = frozenset(
@@ -101,58 +113,98 @@ class Preparation:
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector, which has one entry per feature."""
-        return _with_entries(self, rows, F.col("mean")).withColumn(VECTOR, array_to_vector(VECTOR))
+        return with_shared_vectors(rows, {VECTOR: self})
+
+
+def with_shared_vectors(rows: DataFrame, preparations: Mapping[str, Preparation]) -> DataFrame:
+    """Add each preparation's vector under its name. A category is joined once, however many of them know it."""
+    names = dict.fromkeys(name for preparation in preparations.values() for name in preparation.features.categories)
+    keys = {name: f"_category_{number}" for number, name in enumerate(names)}
+
+    def lookup(name: str) -> Lookup:
+        users = {f"{keys[name]}{vector}": known for vector, known in preparations.items() if name in known.sizes}
+        tables = [
+            known.means.where(F.col("feature") == known.features.categories.index(name)).select(
+                F.col("category").alias(keys[name]), F.col("mean").alias(found)
+            )
+            for found, known in users.items()
+        ]
+        table = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+        if len(tables) > 1:
+            table = table.groupBy(keys[name]).agg(*(F.max(found).alias(found) for found in users))
+        return Lookup(table, [keys[name]], size=sum(known.sizes[name] for known in users.values()))
+
+    def vector_of(vector: str, known: Preparation) -> Column:
+        means = (F.coalesce(f"{keys[name]}{vector}", F.lit(known.prior)) for name in known.features.categories)
+        return array_to_vector(F.array(*means, *map(_number, known.features.numbers)))
+
+    found = attach(rows.withColumns({key: _category(name) for name, key in keys.items()}), *map(lookup, keys))
+    vectors = {vector: vector_of(vector, known) for vector, known in preparations.items()}
+    return found.withColumns(vectors).drop(*found.columns[len(rows.columns) :])
 
 
 def fit_preparation(
-    examples: DataFrame, features: FeatureSet, label: str, prior: float, leaf_rows: float
+    examples: DataFrame, features: FeatureSet, prior: float, distinct_labels: int
 ) -> tuple[Preparation, DataFrame]:
-    """The preparation, and the examples with the entries of their vectors as an array.
+    """The preparation, and the examples as the entries of their vectors with ``LABEL`` and ``WEIGHT``.
 
-    A rare category's mean would give away the very labels that it was made of. Its examples therefore get a
-    mean that leaves out their own fifth of the examples, which holds all their copies too. A category with
-    ``leaf_rows`` examples may have a leaf to itself anyway, so the trees see the mean that scoring will use.
+    The means are running totals over a category's steps. They come from an aggregation, and each step is a join
+    key of its own, so the examples of a hot category never meet in one task.
     """
-    if not features.categories:
-        preparation = Preparation(features, prior, None, {})
-        return preparation, _with_entries(preparation, examples, F.col("mean"))
-
-    categories = list(map(_category, features.categories))
-    fold = F.pmod(F.xxhash64(*categories, *map(_number, features.numbers)), F.lit(_FOLDS)).cast("int")
-    stacked = examples.select(label, fold.alias("fold"), F.array(*categories).alias("categories")).select(
-        label, "fold", F.posexplode("categories").alias("feature", "category")
+    keys = [f"_category_{place}" for place in range(len(features.categories))]
+    numbers = [f"_number_{place}" for place in range(len(features.numbers))]
+    inputs = examples.select(*map(_category, features.categories), *map(_number, features.numbers), LABEL)
+    counted = inputs.toDF(*keys, *numbers, LABEL).groupBy(*keys, *numbers, LABEL).agg(F.count("*").alias(WEIGHT))
+    if not keys:
+        return Preparation(features, prior, None, {}), counted.select(F.array(*numbers).alias(VECTOR), LABEL, WEIGHT)
+
+    ordered = materialise(_in_steps(counted, [*keys, *numbers], distinct_labels), "ordered")
+    stacked = ordered.select("_step", LABEL, WEIGHT, F.posexplode(F.array(*keys)).alias("feature", "category"))
+    steps = stacked.groupBy("feature", "category", "_step").agg(
+        F.sum(F.col(LABEL) * F.col(WEIGHT)).alias("total"), F.sum(WEIGHT).alias("rows")
     )
+    in_order = Window.partitionBy("feature", "category").orderBy("_step")
 
-    def mean_where(counts: Column) -> Column:
-        total = F.sum(F.when(counts, F.col(label)).otherwise(0))
-        return (total + _PRIOR_ROWS * prior) / (F.count_if(counts) + _PRIOR_ROWS)
-
-    mean, is_common = mean_where(F.lit(True)), F.count("*") >= leaf_rows
-    by_fold = (F.when(is_common, mean).otherwise(mean_where(F.col("fold") != number)) for number in range(_FOLDS))
-    means = stacked.groupBy("feature", "category").agg(mean.alias("mean"), F.array(*by_fold).alias("by_fold"))
-    means = materialise(means.sortWithinPartitions("feature"), "means")
-    sizes = means.groupBy("feature").agg(F.sum(row_bytes(means.schema))).collect()
-
-    preparation = Preparation(features, prior, means, {features.categories[place]: size for place, size in sizes})
-    return preparation, _with_entries(preparation, examples, F.col("by_fold"), fold)
-
-
-def _with_entries(preparation: Preparation, rows: DataFrame, wanted: Column, fold: Column | None = None) -> DataFrame:
-    """Add the array of entries. A category's is the ``wanted`` column of its means, or that column's ``fold``."""
-    features = preparation.features
-    keys = {f"_category_{place}": _category(name) for place, name in enumerate(features.categories)}
-    found = [f"_mean_{place}" for place in range(len(keys))]
-    lookups = (
-        Lookup(
-            preparation.means.where(F.col("feature") == place).select(F.col("category").alias(key), wanted.alias(mean)),
-            [key],
-            size=preparation.sizes[name],
-        )
-        for place, (name, key, mean) in enumerate(zip(features.categories, keys, found))
-    )
-    means = (F.col(mean) if fold is None else F.get(mean, fold) for mean in found)
-    entries = F.array(*(F.coalesce(mean, F.lit(preparation.prior)) for mean in means), *map(_number, features.numbers))
-    return attach(rows.withColumns(keys), *lookups).withColumn(VECTOR, entries).drop(*keys, *found)
+    def mean_through(last: int) -> Column:
+        known = in_order.rowsBetween(Window.unboundedPreceding, last)
+        total, rows = (F.zeroifnull(F.sum(name).over(known)) for name in ("total", "rows"))
+        return (total + _PRIOR_ROWS * prior) / (rows + _PRIOR_ROWS)
+
+    figures = {"before": mean_through(-1), "mean": mean_through(0), "is_last": F.lead("_step").over(in_order).isNull()}
+    steps = materialise(steps.withColumns(figures).drop("total", "rows"), "means")
+    each = row_bytes(steps.schema)
+    sizes = sorted(steps.groupBy("feature").agg(F.sum(each), F.sum(F.when(F.col("is_last"), each))).collect())
+
+    def means_before(key: str, place: int, size: int) -> Lookup:
+        means = steps.where(F.col("feature") == place).select("category", "_step", "before")
+        return Lookup(means.toDF(key, "_step", f"{key}_mean"), [key, "_step"], size=size)
+
+    lookups = (means_before(key, place, of_steps) for key, (place, of_steps, _) in zip(keys, sizes))
+    entries = F.array(*(f"{key}_mean" for key in keys), *numbers).alias(VECTOR)
+    final_sizes = {name: of_means for name, (_, _, of_means) in zip(features.categories, sizes)}
+    preparation = Preparation(features, prior, steps.where(F.col("is_last")), final_sizes)
+    return preparation, attach(ordered, *lookups).select(entries, LABEL, WEIGHT)
+
+
+def _in_steps(counted: DataFrame, inputs: Sequence[str], distinct_labels: int) -> DataFrame:
+    """Give the examples a ``_step`` that is independent of their labels and of how they were stored.
+
+    It is a hash of their features. Examples that agree in all of those are shuffled, a chunk at a time, and dealt
+    over the steps in parcels.
+    """
+    copies, chunk = F.col(WEIGHT), F.col("_chunk")
+    chunks = counted.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((copies - 1) / _CHUNK))))
+    together = [*inputs, "_chunk", "_label_group"]
+    chunks = chunks.withColumn("_label_group", F.pmod(F.xxhash64(LABEL), F.lit(ceil(distinct_labels / _CHUNK))))
+    numbers = F.sequence(chunk * _CHUNK, F.least(copies, (chunk + 1) * _CHUNK) - 1)
+    singles = chunks.repartition(*together).withColumn("_copy", F.explode(numbers))
+
+    shuffled = Window.partitionBy(*together).orderBy(F.xxhash64(*inputs, LABEL, "_copy"), LABEL, "_copy")
+    parcel = F.floor((F.row_number().over(shuffled) - 1) / _PARCEL_ROWS)
+    rows = F.count("*").over(shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    step = F.floor((parcel * _STEPS + F.pmod(F.xxhash64(*together), F.lit(_STEPS))) / F.ceil(rows / _PARCEL_ROWS))
+    stepped = singles.withColumn("_step", step).groupBy(*together, "_step", LABEL).agg(F.count("*").alias(WEIGHT))
+    return stepped.drop("_chunk", "_label_group")
 
 
 def _category(name: str) -> Column:

@@ -23,7 +23,7 @@ from forecourt.plans.runs import Run
 from forecourt.plans.training import Trainer, cascade_paths
 from forecourt.session import side_by_side
 from forecourt.sources.csv_files import read_csv_columns
-from forecourt.sources.schemas import BIGINT, DOUBLE, TEXT, declare
+from forecourt.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, declare
 from forecourt.sources.scratch import workspace
 from forecourt.sources.warehouse import Warehouse
 
@@ -82,8 +82,8 @@ def publish_forecasts(features: DataFrame, cascade: Cascade, store_path: str) ->
     return store.read()
 
 
-def read_exported_features(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """What the models need of a CSV export of training (``labelled``) or scoring features."""
+def read_exported_features(spark: SparkSession, path: str, labelled: bool, dated: bool = False) -> DataFrame:
+    """What the models need of a CSV export of training (``labelled``) or scoring features, ``dated`` or not."""
     texts = dict.fromkeys(("reference", *FORECAST_FEATURES.categories), TEXT)
-    label = {"nb_ic": BIGINT} if labelled else {}
-    return read_csv_columns(spark, path, declare(**texts, **dict.fromkeys(FORECAST_FEATURES.numbers, DOUBLE), **label))
+    more = ({"nb_ic": BIGINT} if labelled else {}) | ({"date_snapshot": DATE} if dated else {})
+    return read_csv_columns(spark, path, declare(**texts, **dict.fromkeys(FORECAST_FEATURES.numbers, DOUBLE), **more))

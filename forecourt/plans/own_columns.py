@@ -15,9 +15,9 @@ from forecourt.models.boosting import Boosting, Model, fit_classifier, fit_regre
 from forecourt.models.cascade import ModelSet
 from forecourt.models.preparation import FeatureSet
 from forecourt.operators.events import LEAD
-from forecourt.plans.training import Trainer
+from forecourt.plans.training import EarlyStopping, Trainer
 from forecourt.sources.csv_files import headers, read_csv_columns
-from forecourt.sources.schemas import DOUBLE, TEXT, declare
+from forecourt.sources.schemas import DATE, DOUBLE, TEXT, declare
 from forecourt.sources.scratch import materialise
 
 # A number as programs write it. A leading zero marks a code, such as a postcode.
@@ -65,25 +65,34 @@ def train_segments_from_csv(
     model_paths: Mapping[int, str],
     boosting: Boosting = Boosting(),
     multiline: bool = True,
+    stopping: EarlyStopping | None = None,
 ) -> ModelSet:
     """The same for the listings without leads and for those with some, which ``nb_ic`` tells apart.
 
-    An empty field counts as 0 in that column, and it is a feature only if it is named as one.
+    An empty field counts as 0 in that column, and it is a feature only if it is named as one. Early ``stopping``
+    also needs ``date_snapshot``.
     """
-    examples, features = _read_chosen(spark, path, choice, classify, multiline, [LEAD.outcome])
-    trainer = Trainer(examples.withColumn("_chosen_label", column_named(choice.label)), boosting, features)
+    examples, features = _read_chosen(spark, path, choice, classify, multiline, [LEAD.outcome], stopping is not None)
+    labelled = examples.withColumn("_chosen_label", column_named(choice.label))
+    trainer = Trainer(labelled, boosting, features, stopping=stopping)
     return (trainer.segment_classifiers if classify else trainer.segment_regressors)(model_paths, "_chosen_label")
 
 
 def _read_chosen(
-    spark: SparkSession, path: str, choice: ColumnChoice, classify: bool, multiline: bool, counts: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    choice: ColumnChoice,
+    classify: bool,
+    multiline: bool,
+    counts: Sequence[str] = (),
+    dated: bool = False,
 ) -> tuple[DataFrame, FeatureSet]:
-    """The typed label, features and further ``counts``. The files are parsed once."""
-    names = choice.features
+    """The typed label, features and further ``counts``, and the date if ``dated``. The files are parsed once."""
+    names, dates = choice.features, {"date_snapshot": DATE} if dated else {}
     if names is None:
-        names = [name for name in next(iter(headers(spark, path)), ()) if name not in (choice.label, *counts)]
+        names = [name for name in next(iter(headers(spark, path)), ()) if name not in (choice.label, *counts, *dates)]
     names = [name for name in dict.fromkeys(names) if name not in choice.excluded]
-    wanted = declare(**dict.fromkeys([*names, choice.label, *counts], TEXT))
+    wanted = declare(**dict.fromkeys([*names, choice.label, *counts], TEXT) | dates)
     zeroed = {name: F.coalesce(name, F.lit("0")) for name in counts}
     texts = materialise(read_csv_columns(spark, path, wanted, multiline).withColumns(zeroed), "examples")
 
