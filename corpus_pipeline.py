@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 with the tables ``documents``, ``labels`` and ``benchmark``. All but the last return rows of their input
-unchanged, extra columns included. A null text counts as empty, a null id ranks last, and an empty table
-gives an empty result; :mod:`forecourt.llm.corpus` has the details.
+unchanged, extra columns included. A null text counts as empty, a very long one is treated whole, a null id
+ranks last, and an empty table gives an empty result; :mod:`forecourt.llm.corpus` has the details.
 """
 
 from __future__ import annotations

@@ -20,6 +20,15 @@ _MOST_WORDS = 1 << 21
 
 def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], expected_keys: int) -> DataFrame:
     """All of ``rows`` whose key is among the ``others``, and a few more. The rows stay where they are."""
+    return _filtered(rows, others, keys, expected_keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], expected_keys: int) -> DataFrame:
+    """Exactly those of ``rows`` that :func:`possibly_among` drops."""
+    return _filtered(rows, others, keys, expected_keys, "left_anti")
+
+
+def _filtered(rows: DataFrame, others: DataFrame, keys: Sequence[str], expected_keys: int, how: str) -> DataFrame:
     hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     words = min(expected_keys // _KEYS_PER_WORD + 1, _MOST_WORDS)
     word = F.pmod(F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY), F.lit(words))
@@ -31,4 +40,4 @@ def possibly_among(rows: DataFrame, others: DataFrame, keys: Sequence[str], expe
     mask = reduce(with_bit, range(_BITS_PER_KEY), F.lit(0).cast("long"))
     bits = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bits), is_marked, "left_semi")
+    return rows.join(F.broadcast(bits), is_marked, how)
