@@ -32,7 +32,8 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits of it; smaller payloads are all responses. The id travels in a
     ``Page-ID`` field. A null html is empty, a null url is ``about:blank`` and a null id ranks lowest.
-    Repeated rows are records of their own, and other columns are ignored.
+    Repeated rows are records of their own, and other columns are ignored. A very long html is written whole, in
+    chunks, and an empty table gives an empty manifest.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))

@@ -155,16 +155,18 @@ def _read_archive(address: str, chunk_bytes: int) -> Iterator[tuple[tuple, int]]
 
 
 def _read_record(stream: BinaryIO, address: str, chunk_bytes: int) -> Iterator[tuple[tuple, int]]:
-    head = _read_head(stream, _MAX_HEAD_BYTES)
+    head = _read_head(stream, _MAX_HEAD_BYTES + 1)
     headers = _parse_fields(head)
     if not headers.get("Content-Length", "").isdecimal():
         raise ValueError("a record has no valid Content-Length")
     left, http_head = int(headers["Content-Length"]), None
     if headers.get("Content-Type", "").lower().startswith("application/http"):
-        http_head = _read_head(stream, min(left, _MAX_HEAD_BYTES))
+        http_head = _read_head(stream, min(left, _MAX_HEAD_BYTES + 1))
         left -= len(http_head)
 
     record_id, fields, digest, done = headers.get("WARC-Record-ID"), list(headers.items()), sha1(), 0
+    if max(len(head), len(http_head or b"")) > _MAX_HEAD_BYTES:
+        raise ValueError(f"record {record_id} has a head of more than {_MAX_HEAD_BYTES} bytes")
     for number in count():
         data = stream.read(wanted := min(left - done, chunk_bytes))
         if len(data) < wanted:

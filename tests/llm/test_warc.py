@@ -102,6 +102,15 @@ def test_a_deliberately_damaged_archive_is_named(spark, tmp_path, name, data):
         read_chunks(spark, str(tmp_path)).collect()
 
 
+def test_an_oversized_http_head_is_an_error_that_names_its_record(tmp_path):
+    # The response is made up for the test.
+    block = b"HTTP/1.1 200 OK\r\nPadding: " + b"x" * (1 << 20) + b"\r\n\r\nhello"
+    head = f"WARC/1.1\r\nWARC-Record-ID: <wide>\r\nContent-Type: application/http\r\nContent-Length: {len(block)}"
+    (tmp_path / "wide.warc").write_bytes(b"\r\n\r\n".join([head.encode(), block, b""]))
+    with pytest.raises(ValueError, match="record <wide> has a head of more than"):
+        list(warc_chunks._read_archive((tmp_path / "wide.warc").as_uri(), 100))
+
+
 def test_an_empty_table(spark, tmp_path):
     archive_pages(pages(spark, []), str(tmp_path))
     assert archived_pages(read_chunks(spark, str(tmp_path))).collect() == []
