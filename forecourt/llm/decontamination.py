@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import lower_case
 from forecourt.llm.arrays import covered_by, ranges
 from forecourt.llm.corpus import keyed_records, keyed_texts, lower_ascii, whole_text, without_rows
-from forecourt.operators.joins import Lookup, matching
+from forecourt.operators.joins import Lookup, attach, matching
 from forecourt.sources.scratch import materialise
 
 WORD = r"[\p{Alnum}\P{ASCII}]+"
@@ -117,12 +117,21 @@ class _Benchmark:
         )
         return materialise(found, "hits")
 
-    def shared_windows(self, hits: DataFrame, *item_columns: str) -> DataFrame:
-        """The ``row`` and ``span`` of each occurrence of an item's window, with the given columns of the item."""
+    def windows(self) -> DataFrame:
+        """The ``wording`` of each window of each ``item_id``."""
         starts = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length")))
-        windows = self.items.withColumn("start", starts).select(_wording(), *item_columns).distinct()
+        return self.items.withColumn("start", starts).select(_wording(), "item_id")
+
+    def shared_windows(self, hits: DataFrame) -> DataFrame:
+        """The ``row``, ``span`` and ``wording`` of each occurrence of a window, however many items have it."""
         candidates = (winnowing.extend(hits.dropna(subset="words")) for winnowing in self.winnowings)
-        return matching(reduce(DataFrame.union, candidates), Lookup(windows, ["wording"])).drop("wording")
+        wordings = self.windows().select("wording").distinct()
+        return matching(reduce(DataFrame.union, candidates), Lookup(wordings, ["wording"]))
+
+    def owners(self, shared: DataFrame) -> DataFrame:
+        """``row`` and ``item_id``. A document meets a wording's items once, however often it repeats the wording."""
+        items = Lookup(self.windows().distinct(), ["wording"], may_flood=True)
+        return attach(shared.select("row", "wording").distinct(), items).drop("wording")
 
     @property
     def _longest(self) -> int:
@@ -179,8 +188,10 @@ def contamination(
     """
     sought = _Benchmark.of(benchmark, window_words, sieve_rows)
     hits = sought.hits(keyed_texts(docs))
-    windows = sought.shared_windows(hits, "item_id")
-    findings = hits.select("row", "n_words").unionByName(windows, allowMissingColumns=True)
+    shared = materialise(sought.shared_windows(hits), "windows")
+    findings = hits.select("row", "n_words")
+    for more in (shared.drop("wording"), sought.owners(shared)):
+        findings = findings.unionByName(more, allowMissingColumns=True)
     per_document = findings.groupBy("row").agg(
         F.max("n_words").alias("n_words"),
         covered_by(F.collect_set("span")).alias("hit"),

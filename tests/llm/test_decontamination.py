@@ -8,7 +8,8 @@ from random import Random
 
 import pytest
 
-from forecourt.llm import queries
+from forecourt.llm import decontamination, queries
+from forecourt.llm.corpus import keyed_texts
 from forecourt.llm.decontamination import contamination, drop_contaminated
 from tests.comparing import assert_matches_sql
 from tests.llm.texts import bag, documents, prose
@@ -97,3 +98,15 @@ def test_the_query_matches_its_statement(spark, data_dir):
 def test_no_row_passes_through_python(spark, data_dir, plans_of):
     plans = plans_of(queries.benchmark_contamination, spark, data_dir)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_a_common_preamble_does_not_multiply_occurrences_by_items(spark):
+    preamble = prose("preamble", 11)
+    benchmark = [(number, f"{preamble} question {number}") for number in range(1_000)]
+    docs = [(1, f"{preamble} again " * 1_000)]
+    found = contamination(documents(spark, docs), items(spark, benchmark))
+    assert bag(found, "doc_id", "n_words", "n_hit", "item_ids") == Counter(brute_force(docs, benchmark, 10))
+
+    sought = decontamination._Benchmark.of(items(spark, benchmark), 10, 1 << 20)
+    shared = sought.shared_windows(sought.hits(keyed_texts(documents(spark, docs))))
+    assert shared.count() + sought.owners(shared).count() < 10_000
