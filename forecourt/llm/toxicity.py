@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,13 +41,19 @@ _WINDOW = re.compile(rb"\S.{0,55}(?<=\S)(?!\S)|\S{56}")
 # Words stand between double spaces, so that even a short one makes a match that is worth coding.
 _GAP = b"  "
 _MIN_MATCH = 6
+_FRAGMENT = re.compile(rb"(?=([^\x80-\xbf].{%d}[\x80-\xbf]*))" % (_MIN_MATCH - 1))
 _KEEP_ALPHANUMERIC = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 # The ending of each window. Zstandard seeks no match in its last bytes and stores what it can barely shrink.
 _TAIL = _GAP + bytes(24)
 
-# Dictionaries learn from no longer words; a longer run of letters is data rather than vocabulary.
-_MAX_WORD_BYTES = 40
+# A longer run of letters is no single word, nor is one with a Chinese or Japanese character, which these bytes
+# begin. The overlapping fragments of such a run stand in for its words.
+_WORD_BYTES = 40
+_UNSPACED = bytes(range(0xE3, 0xEA))
+
+# Adjoining fragments are mostly parts of one word, so a fragment's neighbours are sought this far away.
+_FRAGMENTS_PER_WORD = 8
 
 # The lengths of the word beginnings that may enter the toxic dictionary.
 _STEM_LETTERS = (4, 5, 6)
@@ -69,7 +76,7 @@ class Dictionaries:
         with_toxic, with_ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
         tallies = []
         for text in texts:
-            windows = (_GAP + words + _TAIL for words in _WINDOW.findall(_GAP.join(_words(text))))
+            windows = (_GAP + words + _TAIL for words in _WINDOW.findall(_GAP.join(_words(text)[0])))
             gains = np.array([len(with_ordinary(window)) - len(with_toxic(window)) for window in windows], int)
             tallies.append(np.bincount(gains.clip(0, _GAINS[-1]), minlength=_GAINS[-1] + 1))
         at_least = np.array(tallies).reshape(-1, _GAINS[-1] + 1)[:, ::-1].cumsum(axis=1)[:, ::-1]
@@ -86,19 +93,16 @@ class ToxicityModel:
     weights: Sequence[float]
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 2_000
-    ) -> ToxicityModel:
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
         """Learn from the documents for which ``labels`` has ``doc_id`` and ``toxic`` as 0 or 1.
 
-        At most ``max_examples`` documents are used, picked by a hash of their id, and the toxic
-        dictionary gets at most ``max_words`` toxic words. Null ids and labels are skipped, and where
-        labels of one id or text disagree, toxic wins. A model that has seen no toxic example rejects
-        nothing.
+        At most ``max_examples`` documents are used, picked by a hash of their id. That bounds the dictionaries,
+        which get every word with enough evidence. Null ids and labels are skipped, and where labels of one id or
+        text disagree, toxic wins. A model that has seen no toxic example rejects nothing.
         """
         with workspace(docs.sparkSession):
             examples = _examples(docs, labels, max_examples)
-            *by_fold, final = _train_dictionaries(examples, max_words)
+            *by_fold, final = _train_dictionaries(examples)
             # The empty text counts as one ordinary example, which settles the case of having no others.
             rows = [(0, final.features([""])[0].tolist()), *sorted(_unseen_features(examples, by_fold).collect())]
         toxic, features = map(np.array, zip(*rows))
@@ -134,16 +138,32 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(_KEEP_ALPHANUMERIC).split()
+def _words(text: str) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text, and for each how many places away its neighbours are."""
+    letters = text.lower().encode().translate(_KEEP_ALPHANUMERIC)
+    runs = letters.split()
+    if max(map(len, runs), default=0) <= _WORD_BYTES and not _is_unspaced(letters):
+        return runs, np.ones(len(runs), int)
+    parts = [_fragments(run) if len(run) > _WORD_BYTES or _is_unspaced(run) else [run] for run in runs]
+    counts = np.fromiter(map(len, parts), int)
+    return [*chain.from_iterable(parts)], counts.clip(max=_FRAGMENTS_PER_WORD).repeat(counts)
+
+
+def _is_unspaced(letters: bytes) -> bool:
+    return not letters.isascii() and any(byte in letters for byte in _UNSPACED)
+
+
+def _fragments(run: bytes) -> list[bytes]:
+    """From each character on, the fewest whole characters that make a match."""
+    return _FRAGMENT.findall(run) or [run]
 
 
 def _compressor(words: Sequence[str]) -> zstandard.ZstdCompressor:
     """The byte between the entries occurs in no window, so no match runs from one entry into the next."""
     content = b"\x01".join([*(_GAP + word.encode() + _GAP for word in words), b"\x01" * 8])
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, window_log=22, hash_log=16, chain_log=16, search_log=4
-    )
+    bits = max(len(content).bit_length(), 16)
+    tables = {"window_log": max(bits + 1, 22), "hash_log": bits, "chain_log": bits, "search_log": 4}
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, **tables)
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -160,7 +180,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialise(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int")), "examples")
 
 
-def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionaries]:
+def _train_dictionaries(examples: DataFrame) -> list[Dictionaries]:
     """One pair of dictionaries without each fold, and a last one from all examples."""
     uses = materialise(_word_uses(examples), "word-uses")
     toxic_uses, ordinary_uses = uses.agg(*(F.sum(F.col(name)[_FOLDS]) for name in ("toxic", "ordinary"))).first()
@@ -171,9 +191,9 @@ def _train_dictionaries(examples: DataFrame, max_words: int) -> list[Dictionarie
 
     # More examples hold more words that look toxic by chance, so the bar rises with their number.
     bar = math.log(examples.where(F.col("toxic") == 1).count() + 2)
-    ranked = uses.union(_stem_uses(uses)).select("word", evidence.alias("evidence")).where(F.array_max("evidence") > bar)
-    strongest = ranked.orderBy(F.array_max("evidence").desc(), "word").take(max_words)
-    toxic = [sorted({word for word, evidence in strongest if evidence[fold] > bar}) for fold in range(_FOLDS + 1)]
+    ranked = uses.union(_stem_uses(uses)).select("word", evidence.alias("evidence"))
+    telling = ranked.where(F.array_max("evidence") > bar).collect()
+    toxic = [sorted({word for word, evidence in telling if evidence[fold] > bar}) for fold in range(_FOLDS + 1)]
     return [Dictionaries([*words, *alike], alike) for words, alike in zip(toxic, _look_alikes(uses, toxic))]
 
 
@@ -187,20 +207,20 @@ def _word_uses(examples: DataFrame) -> DataFrame:
 
     def list_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", 2 << 20):
-            words = pa.array(map(_words, batch["text"].to_pylist()), pa.list_(pa.string()))
+            words, reaches = zip(*map(_words, batch["text"].to_pylist()))
+            words = pa.array(words, pa.list_(pa.string()))
             owners, flat = words.value_parent_indices().to_numpy(), words.flatten()
             _, firsts = np.unique(owners << 32 | flat.dictionary_encode().indices.to_numpy(), return_index=True)
-            edges, owners = words.offsets.to_numpy(), owners[firsts]
-            places = np.maximum(firsts - 1, edges[owners]), firsts, np.minimum(firsts + 1, edges[owners + 1] - 1)
+            edges, owners, reach = words.offsets.to_numpy(), owners[firsts], np.concatenate(reaches)[firsts]
+            places = np.clip([firsts - reach, firsts, firsts + reach], edges[owners], edges[owners + 1] - 1)
             columns = [*map(flat.take, places), batch["toxic"].take(owners), batch["fold"].take(owners)]
             yield pa.record_batch(columns, ["before", "word", "after", "toxic", "fold"])
 
     uses = examples.mapInArrow(list_uses, "before string, word string, after string, toxic int, fold int")
-    short = uses.where(F.octet_length("word") <= _MAX_WORD_BYTES)
     only_fold = F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only_fold")
     each_side, both_sides = F.array(F.hash("before"), F.hash("after")), F.array(F.hash("before", "after"))
     contexts = F.posexplode(F.when(F.col("toxic") == 1, each_side).otherwise(both_sides)).alias("side", "context")
-    distinct = short.select("*", contexts).groupBy("word", "toxic", "side", "context").agg(only_fold)
+    distinct = uses.select("*", contexts).groupBy("word", "toxic", "side", "context").agg(only_fold)
 
     def count(label: int, side: int, fold: int) -> Column:
         return F.count_if((F.col("toxic") == label) & (F.col("side") == side) & ~F.col("only_fold").eqNullSafe(fold))

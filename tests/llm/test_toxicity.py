@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import re
 from random import Random
 from zlib import crc32
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.llm import queries
+from forecourt.llm import queries, toxicity
 from forecourt.llm.toxicity import ToxicityModel, drop_toxic, toxicity_scores
 from tests.llm.texts import bag, documents, prose, sample_rows
+from tests.test_model_quality import auc
 
 INSULTS = ["snarfle", "glorb", "drüpwit", "zonk"]
 
@@ -65,6 +70,55 @@ def test_an_unseen_form_of_a_toxic_stem_is_caught(spark):
     assert bag(drop_toxic(documents(spark, [(1, inflected(900)), (2, prose(901, 41))]), model), "doc_id") == {(2,): 1}
 
 
+def test_insults_in_a_script_without_spaces_are_caught(spark):
+    def unspaced(number):
+        random = Random(number)
+        signs = [chr(0x4E00 + random.randrange(300)) for _ in range(120)] + [", "] * 3
+        signs += random.choices(["鬱鼇龘", "齉龖", "鸞鱻麤黷", "饕餮"], k=2 * (number % 5 == 0))
+        return number, "".join(random.sample(signs, len(signs)))
+
+    known = documents(spark, map(unspaced, range(400)))
+    model = ToxicityModel.fit(known, labels(spark, ((number, int(number % 5 == 0)) for number in range(400))))
+    kept = drop_toxic(documents(spark, map(unspaced, range(1_000, 1_250))), model)
+    assert kept.where("doc_id % 5 = 0").isEmpty() and kept.count() >= 0.95 * 200
+
+
+def test_scores_equal_compressing_window_by_window(spark, model):
+    packers = [toxicity._compressor(words) for words in (model.dictionaries.ordinary, model.dictionaries.toxic)]
+
+    def plain_score(text):
+        windows = []
+        for word in re.findall(rb"[a-z0-9\x80-\xff]+", text.lower().encode()):
+            if windows and len(windows[-1]) + 2 + len(word) <= 56:
+                windows[-1] += b"  " + word
+            else:
+                windows.append(word)
+        sizes = [[len(packer.compress(b"  " + window + b"  " + bytes(24))) for packer in packers] for window in windows]
+        counts = [sum(ordinary - toxic >= gain for ordinary, toxic in sizes) for gain in (1, 2, 3, 4, 6, 8)]
+        total = max(len(windows), 1)
+        features = [10, math.log(total), *map(math.log1p, counts), *(5 * math.sqrt(count / total) for count in counts)]
+        return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+    texts = ["", "Zonk!", *(make(number, 7 * number) for number in range(1, 20) for make in (prose, insulting))]
+    scores = dict(toxicity_scores(documents(spark, enumerate(texts)), model).collect())
+    assert scores == pytest.approx(dict(enumerate(map(plain_score, texts))))
+
+
+def test_held_out_labels_change_nothing(spark, corpus, tmp_path):
+    docs, marks = corpus
+    flipped = marks.withColumn("toxic", F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    for name, table in (("true", marks), ("flipped", flipped)):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        table.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    first, second = (queries.standard_toxicity_model(spark, f"{tmp_path}/{name}") for name in ("true", "flipped"))
+    assert first == second and first.dictionaries.toxic
+
+
+def test_the_bound_on_examples_picks_the_same_ones_in_any_order(corpus):
+    chosen = bag(toxicity._examples(*corpus, 50))
+    assert chosen.total() == 50 and chosen == bag(toxicity._examples(corpus[0].repartition(5), corpus[1], 50))
+
+
 def test_a_saved_model_and_one_from_rearranged_rows_are_the_same(spark, corpus, model, tmp_path):
     ToxicityModel.fit(corpus[0].repartition(5), corpus[1]).save(spark, str(tmp_path))
     assert ToxicityModel.load(spark, str(tmp_path)) == model
@@ -85,3 +139,5 @@ def test_held_out_accuracy(spark, data_root):
     caught, false_alarms, missed = judged.count((1, 1)), judged.count((1, 0)), judged.count((0, 1))
     assert caught / (caught + false_alarms) > 0.9
     assert caught / (caught + missed) > 0.85
+    scored = pd.DataFrame((row.score, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth)
+    assert auc(scored[0], scored[1] == 1) >= 0.95
