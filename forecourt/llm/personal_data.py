@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import islice, repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import lower_case
 from forecourt.llm.arrays import let, running, tabulate
 from forecourt.llm.corpus import keyed_texts
-from forecourt.operators.joins import Lookup, attach, matching
+from forecourt.operators.bloom import possibly_among
+from forecourt.operators.joins import Lookup, matching
 from forecourt.sources.scratch import materialise
 
-_CONTEXT_CHARS = 48
+# A word of a context, and what may part it from the next word or from the slot.
+_WORD, _GAP = r"\p{L}++", r"[^\p{L}\p{N}\n]{1,4}+"
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,9 @@ FORMS = (
 )
 
 # What may fill a pattern's slot: groups of digits, or a token with a digit, an at sign or an underscore in it.
-SLOT = Form(
-    None,
+SLOT = (
     r"(?<![\p{L}0-9@_.+/-])(?:[+(]{0,2}[0-9]++(?:[\x20()/.-]{1,2}[0-9]++)++(?![\p{L}@_])"
-    r"|(?=[\p{L}.+/-]*+[0-9@_])\+?[\p{L}0-9@_]++(?:[.+/-][\p{L}0-9@_]++)*+)",
-    lambda value: F.length(value) >= 7,
+    r"|(?=[\p{L}.+/-]*+[0-9@_])\+?[\p{L}0-9@_]++(?:[.+/-][\p{L}0-9@_]++)*+)"
 )
 
 
@@ -71,20 +73,24 @@ SLOT = Form(
 class Bootstrap:
     """When a pattern is trusted.
 
-    Its confidence for a kind is the summed confidence of the distinct identifiers of that kind in its
-    slot, over the number of all its identifiers plus ``doubt``. Unknown ones count ``unknown_weight``,
-    as they are neither for nor against it. Copies of a document add no evidence.
+    Its confidence for a kind is the summed confidence of the distinct identifiers of that kind in its slot, over
+    that of all known identifiers there plus ``doubt``. Unknown ones are neither for nor against it, and copies of
+    a document add no evidence.
 
     Attributes:
         min_support: The number of distinct identifiers of the kind that a pattern needs.
-        max_rounds: Scoring stops after so many rounds, or as soon as one finds nothing new.
+        min_specificity: The share of the uses of a pattern's words, in the whole corpus, that must have an
+            identifier in the slot. It rules out common words that stand beside identifiers by chance.
+        min_length: The characters that an identifier needs unless it has a known form.
+        max_rounds: Scoring goes on until a round finds nothing new, unless this ends it sooner.
     """
 
     min_confidence: float = 0.7
     min_support: int = 5
-    unknown_weight: float = 0.5
+    min_specificity: float = 0.1
     doubt: float = 2.0
-    max_rounds: int = 5
+    min_length: int = 7
+    max_rounds: int | None = None
 
 
 def find_personal_data(
@@ -98,7 +104,8 @@ def find_personal_data(
     unless it overlaps such a match; ``pattern`` is the context that gave it away. ``seeds`` may add known
     identifiers as ``value`` and ``kind``, such as customer numbers.
 
-    A null or empty text has no spans, and each of several repeated rows has all of them.
+    A null or empty text has no spans, a very long one is searched whole, and each of several repeated rows has all
+    of them.
     """
     texts = keyed_texts(docs)
     listed = F.array_position(F.lit([form.kind for form in FORMS]), F.col("kind"))
@@ -111,23 +118,24 @@ def find_personal_data(
 
 
 def _spans(texts: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
-    """One row per span, with the ``row`` key of its document. This is the only pass over the texts."""
+    """One row per span, with the ``row`` key of its document."""
     may_mention = texts.where(F.col("text").rlike("[0-9@_]"))
-    mentions = materialise(may_mention.select("row", F.inline(_mentions(F.col("text")))), "mentions")
+    slot = Form(None, SLOT, lambda value: F.length(value) >= bootstrap.min_length)
+    mentions = materialise(may_mention.select("row", F.inline(_mentions(F.col("text"), (*FORMS, slot)))), "mentions")
     by_form = F.col("kind").isNotNull()
     known = mentions.where(by_form).select("value", "kind")
     if seeds is not None:
         known = known.union(seeds.select("value", "kind").dropna())
 
     certain = {"confidence": F.lit(1.0), "pattern": F.lit(None).cast("string")}
-    trusted = _trusted_identifiers(mentions, known.withColumns(certain), bootstrap)
+    trusted = _trusted_identifiers(texts, mentions, known.withColumns(certain), bootstrap)
     found = matching(mentions.where(~by_form).drop("kind"), Lookup(trusted, ["value"]))
     spans = mentions.where(by_form).withColumns(certain | {"by_form": F.lit(True)})
     return spans.unionByName(found.withColumn("by_form", F.lit(False)))
 
 
-def _mentions(text: Column, forms: Sequence[Form] = FORMS) -> Column:
-    """The matches of the forms, and with a null kind whatever else could fill a slot without overlapping them."""
+def _mentions(text: Column, forms: Sequence[Form]) -> Column:
+    """The matches of the forms. Those of a form without a kind must not overlap any other."""
 
     def without_overlaps(mentions: Column) -> Column:
         def edges(name: str) -> Column:
@@ -143,11 +151,14 @@ def _mentions(text: Column, forms: Sequence[Form] = FORMS) -> Column:
         free = F.filter(F.arrays_zip(mentions.alias("mention"), last_ends, next_starts), is_free)
         return F.transform(free, lambda entry: entry["mention"])
 
-    return let(F.sort_array(F.concat(*(_matches(text, form) for form in (*forms, SLOT)))), without_overlaps)
+    return let(F.sort_array(F.concat(*(_matches(text, form) for form in forms))), without_overlaps)
 
 
 def _matches(text: Column, form: Form) -> Column:
-    """The valid matches with the text ``before`` and ``after``. Their offsets add up from the gaps between them."""
+    """The valid matches with three words ``before`` and two ``after``. Offsets add up from the gaps between them."""
+
+    def first_words(gap: Column, count: int) -> Column:
+        return F.regexp_extract(gap, rf"\A(?:{_GAP}{_WORD}){{0,{count}}}", 0)
 
     def locate(values: Column, gaps: Column) -> Column:
         def describe(end: Column, n: Column) -> Column:
@@ -156,8 +167,8 @@ def _matches(text: Column, form: Form) -> Column:
                 end.alias("end"),
                 F.lit(form.kind).cast("string").alias("kind"),
                 values[n].alias("value"),
-                F.right(gaps[n], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[n + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.reverse(first_words(F.reverse(gaps[n]), 3)).alias("before"),
+                first_words(gaps[n + 1], 2).alias("after"),
             )
 
         ends = running(F.transform(values, lambda value, n: F.length(gaps[n]) + F.length(value)), lambda a, b: a + b)
@@ -172,48 +183,72 @@ def _matches(text: Column, form: Form) -> Column:
 
 def _patterns(before: Column, after: Column) -> Column:
     """The slot with one, two or three words before it, with two after it, or with one on each side."""
-    word, gap = r"\p{L}++", r"[^\p{L}\p{N}\n]{1,4}+"
 
     def context(text: Column, pattern: str) -> Column:
         return F.regexp_substr(lower_case(text), F.lit(pattern))
 
-    left = [context(before, rf"(?<!\p{{L}})(?:{word}{gap}){{{count}}}\z") for count in (1, 2, 3)]
-    right = [context(after, rf"\A(?:{gap}{word}){{{count}}}") for count in (1, 2)]
+    left = [context(before, rf"(?<!\p{{L}})(?:{_WORD}{_GAP}){{{count}}}\z") for count in (1, 2, 3)]
+    right = [context(after, rf"\A(?:{_GAP}{_WORD}){{{count}}}") for count in (1, 2)]
     slot = F.lit("_")
     sides = [*((words, slot) for words in left), (slot, right[1]), (left[0], slot, right[0])]
     return F.array_compact(F.array(*(F.concat(*parts) for parts in sides)))
 
 
-def _trusted_identifiers(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _trusted_identifiers(texts: DataFrame, mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """``value``, ``confidence``, ``kind`` and ``pattern`` of the seeds and of all that follows from them."""
-    edges = mentions.select("value", F.explode(_patterns(F.col("before"), F.col("after"))).alias("pattern"))
-    edges = materialise(edges.distinct(), "patterns")
+    uses = mentions.select("value", F.explode(_patterns(F.col("before"), F.col("after"))).alias("pattern"))
+    edges = materialise(uses.groupBy("value", "pattern").agg(F.count("*").alias("uses")), "patterns")
+    specific = cache(lambda: Lookup(_specific_patterns(texts, edges, bootstrap), ["pattern"]).measured())
 
     def surest(claims: DataFrame) -> DataFrame:
         best = F.max(F.struct("confidence", "kind", "pattern")).alias("best")
         return materialise(claims.groupBy("value").agg(best).select("value", "best.*"), "identifiers")
 
     trusted = surest(seeds)
-    count = trusted.count()
-    for _ in range(bootstrap.max_rounds):
-        claims = matching(edges, Lookup(_trusted_patterns(edges, trusted, bootstrap), ["pattern"]))
-        trusted = surest(trusted.unionByName(claims))
-        earlier, count = count, trusted.count()
-        if count == earlier:
+    for _ in islice(repeat(None), bootstrap.max_rounds):
+        confident = Lookup(_confident_patterns(edges, trusted, bootstrap), ["pattern"]).measured()
+        if not confident.size:
+            break
+        claims = matching(edges.drop("uses"), Lookup(matching(confident.table, specific()), ["pattern"]))
+        earlier, trusted = trusted, surest(trusted.unionByName(claims))
+        if trusted.count() == earlier.count():
             break
     return trusted
 
 
-def _trusted_patterns(edges: DataFrame, identifiers: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """Each trusted ``pattern`` with its likeliest ``kind`` and its ``confidence``."""
-    filled = attach(edges, Lookup(identifiers.drop("pattern"), ["value"]))
+def _confident_patterns(edges: DataFrame, identifiers: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each ``pattern`` whose known identifiers agree well enough, with their ``kind`` and its ``confidence``."""
+    filled = matching(edges, Lookup(identifiers.drop("pattern"), ["value"]))
     # Decimals add up to the same sum in any order.
-    evidence = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double").alias("evidence")
+    evidence = F.sum(F.col("confidence").cast("decimal(10, 9)")).alias("evidence")
     by_kind = filled.groupBy("pattern", "kind").agg(evidence, F.count("*").alias("support"))
-    weight = F.when(F.col("kind").isNull(), bootstrap.unknown_weight).otherwise(1.0)
     scored = by_kind.groupBy("pattern").agg(
-        F.max(F.struct("evidence", "support", "kind")).alias("best"), F.sum(F.col("support") * weight).alias("fillers")
+        F.max(F.struct("evidence", "support", "kind")).alias("best"), F.sum("evidence").alias("all_evidence")
     )
-    confidence = F.col("best.evidence") / (F.col("fillers") + bootstrap.doubt)
-    is_trusted = (confidence >= bootstrap.min_confidence) & (F.col("best.support") >= bootstrap.min_support)
-    return scored.where(is_trusted).select("pattern", "best.kind", confidence.alias("confidence"))
+    confidence = F.col("best.evidence").cast("double") / (F.col("all_evidence").cast("double") + bootstrap.doubt)
+    is_confident = (confidence >= bootstrap.min_confidence) & (F.col("best.support") >= bootstrap.min_support)
+    return scored.where(is_confident).select("pattern", "best.kind", confidence.alias("confidence"))
+
+
+def _specific_patterns(texts: DataFrame, edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """Each ``pattern`` with enough identifiers whose words, on at least one side, often come with one.
+
+    This takes a second pass over the texts, which counts those *cues* wherever they stand.
+    """
+    totals = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("uses").alias("uses"))
+    # The slot is the underscore that has a gap on each side where there are words.
+    sides = F.split("pattern", r"(?<!\p{L})_(?!\p{L})")
+    cue = F.explode(F.transform(sides, lambda side: F.array_join(_words(side), " "))).alias("cue")
+    cues = materialise(totals.where(F.col("values") >= bootstrap.min_support).select("pattern", "uses", cue), "cues")
+
+    placed = texts.select(_words(lower_case(F.col("text"))).alias("words")).select("words", F.posexplode("words"))
+    runs = [F.col("col")]
+    for further in (1, 2):
+        runs.append(F.concat(runs[-1], F.lit(" "), F.get("words", F.col("pos") + further)))
+    found = possibly_among(placed.select(F.explode(F.array(*runs)).alias("cue")), cues, ["cue"], 4 * cues.count())
+    counted = matching(cues, Lookup(found.groupBy("cue").count(), ["cue"]))
+    return counted.where(F.col("uses") >= bootstrap.min_specificity * F.col("count")).select("pattern").distinct()
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from hashlib import sha256
 from random import Random
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from forecourt.llm import queries
 from forecourt.llm.personal_data import Bootstrap, find_personal_data
 from tests.llm.texts import bag, documents, prose, sample_rows
@@ -77,6 +79,41 @@ def test_copies_and_mixed_contexts_teach_nothing_but_own_seeds_do(spark):
     assert learnt(spark, texts, seeds) == {("customer", f"KD-{7000 + number}"): 1 for number in range(11)}
 
 
+def test_unknown_identifiers_never_count_against_a_cue_but_uses_without_any_do(spark):
+    unknown = [f"0555 {10_000 + number}" for number in range(1_000)]
+    cue = "pneumonoultramicroscopicsilicovolcanoconiosisinformationline"
+    texts = [f"{cue} {value}" for value in (*unknown, *(f"+1 555 010 {1000 + number}" for number in range(100)))]
+    texts += [f"the {prose(number, 1)}; " * 20 + f"the m{number}@example.com" for number in range(50)]
+    assert learnt(spark, [*texts, "the version_1234"]) == {("phone", value): 1 for value in unknown}
+
+
+def test_a_long_chain_of_contexts_is_followed_as_in_plain_python(spark):
+    random = Random(1)
+    layers = [[f"m{number}@example.com" for number in range(10)]]
+    layers += [[f"user_{layer}_{number}" for number in range(random.randint(8, 12))] for layer in range(8)]
+    fillers = {f"cue{'abcdefgh'[step]}": layers[step] + layers[step + 1] for step in range(8)}
+    fillers |= {"host": [*(f"10.0.0.{n}" for n in range(6)), "node_001"], "few": [*layers[3][:4], "stray_01"]}
+    fillers |= {"either": [*fillers["host"], *layers[0], "stray_02"]}
+
+    trusted = {value: (1.0, "email") for value in layers[0]} | {value: (1.0, "ip") for value in fillers["host"][:6]}
+    seeds, known = set(trusted), {}
+    while known.keys() != trusted.keys():
+        known = dict(trusted)
+        for values in fillers.values():
+            by_kind = defaultdict(list)
+            for confidence, kind in filter(None, map(known.get, values)):
+                by_kind[kind].append(confidence)
+            for kind, evidence in by_kind.items():
+                confidence = sum(evidence) / (sum(map(sum, by_kind.values())) + 2)
+                if confidence >= 0.7 and len(evidence) >= 5:
+                    trusted |= {value: max((confidence, kind), trusted.get(value, (0, ""))) for value in values}
+
+    texts = [f"{cue} {value}" for cue, values in fillers.items() for value in values]
+    spans = spans_in(documents(spark, enumerate(texts))).where("NOT by_form").collect()
+    assert {span.value for span in spans} == trusted.keys() - seeds > {*layers[8], "node_001"}
+    assert all((span.confidence, span.kind) == pytest.approx(trusted[span.value]) for span in spans)
+
+
 def test_odd_rows(spark):
     endless = [(5, "1 " * 300_000), (6, "a" * 600_000 + "1"), (7, "a." * 200_000 + "1"), (8, "9" * 300_000)]
     rows = [*[(1, "é a@b.c 1.1.1.1 d@e.f")] * 2, (None, "+49 30 123456"), (2, None), (3, ""), *endless]
