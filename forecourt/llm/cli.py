@@ -8,12 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.cli.options import Commands, Option, option, pairs, path
+from forecourt.llm.best_fit_packing import best_fit_pieces
+from forecourt.llm.collocations import score_collocations, top_collocations
+from forecourt.llm.conversation_trie import ConversationTrie
 from forecourt.llm.decontamination import contamination, drop_contaminated
 from forecourt.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from forecourt.llm.line_dedup import remove_repeated_lines
-from forecourt.llm.packing import pack_sequences
+from forecourt.llm.packing import LEAST_PIECE, pack_sequences
 from forecourt.llm.passage_dedup import Units, remove_repeated_passages
 from forecourt.llm.personal_data import find_personal_data
+from forecourt.llm.phrase_counts import frequent_phrases
+from forecourt.llm.sequences import assemble_sequences
 from forecourt.llm.simhash import drop_near_duplicates, near_duplicates
 from forecourt.llm.token_files import read_token_files, write_token_files
 from forecourt.llm.tokens import Vocabulary
@@ -118,12 +123,43 @@ def filter_toxic(spark: SparkSession, options: Namespace) -> None:
     *TOKENIZER,
     number("--length", "tokens in a sequence", 4096),
     pairs("--share", "a source and its share of each sequence; the others divide the rest by size"),
+    number("--least-piece", "tokens that a source saves up before it gives a piece", LEAST_PIECE),
 )
 def pack(spark: SparkSession, options: Namespace) -> None:
     """Pack the documents into sequences that each hold the sources in their target proportions."""
     vocabulary = Vocabulary(spark, options.tokenizer, options.end_id)
     shares = {source: float(share) for source, share in options.share}
-    pack_sequences(_input(spark, options), vocabulary, options.length, shares).write.parquet(options.output)
+    packed = pack_sequences(_input(spark, options), vocabulary, options.length, shares, least_piece=options.least_piece)
+    packed.write.parquet(options.output)
+
+
+@commands.add(DOCUMENTS, OUTPUT, *TOKENIZER, number("--length", "tokens in a sequence", 1024))
+def pack_whole(spark: SparkSession, options: Namespace) -> None:
+    """Pack the documents into as few sequences as possible, cutting only those that are longer than one."""
+    vocabulary = Vocabulary(spark, options.tokenizer, options.end_id)
+    pieces = best_fit_pieces(_input(spark, options), vocabulary, options.length)
+    assemble_sequences(pieces, options.length).write.parquet(options.output)
+
+
+@commands.add(path("--input", "Parquet turns with conv_id, turn, role and text"), OUTPUT)
+def build_trie(spark: SparkSession, options: Namespace) -> None:
+    """Store conversations as a prefix trie: the tables nodes, with each shared turn once, and ends."""
+    trie = ConversationTrie.build(_input(spark, options))
+    trie.nodes_with_texts().write.parquet(f"{options.output}/nodes")
+    trie.ends.write.parquet(f"{options.output}/ends")
+
+
+@commands.add(
+    DOCUMENTS,
+    OUTPUT,
+    number("--min-count", "occurrences that a phrase needs", 100),
+    number("--max-words", "words in the longest phrase", 5),
+    number("--top", "phrases to list per language", 2000),
+)
+def mine_phrases(spark: SparkSession, options: Namespace) -> None:
+    """List each language's frequent phrases whose words belong together most strongly."""
+    phrases = frequent_phrases(_input(spark, options), options.min_count, options.max_words)
+    top_collocations(score_collocations(phrases), options.top).write.parquet(options.output)
 
 
 @commands.add(DOCUMENTS, path("--output", "folder of the token files"), *TOKENIZER)

@@ -2,12 +2,12 @@
 
 A table of documents has an integer ``doc_id`` and a ``text``.
 
-- A null text counts as empty.
+- A null text counts as empty. A very long text is treated whole like any other, by one task.
 - A null id is an id like any other and ranks after all the others.
 - Ids need not be unique. Every row is a document of its own, *repeated rows* too, and rows that tie on
   their id rank by where they are stored.
-- Other columns are never read by name, so they cannot clash with an operator's own. Filters return
-  them unchanged, and reports leave them out.
+- Of the other columns, only ``source`` and ``lang`` are ever read, where an operator says so and the table has
+  them. None can clash with an operator's own. Filters return them unchanged, and reports leave them out.
 - An empty table gives an empty result with the usual columns.
 
 Inside the operators, a document is known by its ``row`` key: its id followed by its address in the Parquet

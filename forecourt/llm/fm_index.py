@@ -67,9 +67,9 @@ class FmIndex:
 
         firsts = np.flatnonzero(np.diff(parents, prepend=-1) | np.diff(words, prepend=-1))
         is_word = words[firsts] != BREAK
-        firsts, counts = firsts[is_word], np.diff(firsts, append=starts[-1])[is_word]
+        firsts, counts = firsts[is_word], np.diff(firsts, append=starts[-1])[is_word].astype(np.int32)
         forward = (phrases.forward - starts[:-1])[parents[firsts]] + firsts
-        return Phrases(parents[firsts], words[firsts], forward.astype(np.int32), stepped[firsts], counts.astype(np.int32))
+        return Phrases(parents[firsts], words[firsts], forward.astype(np.int32), stepped[firsts], counts)
 
 
 def _transform(sequence: np.ndarray, depth: int) -> np.ndarray:

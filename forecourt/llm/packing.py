@@ -1,21 +1,19 @@
-"""Mixture-controlled packing: every training sequence holds the sources in their target proportions.
+"""Mixture-controlled packing: the training sequences hold the sources in their target proportions throughout.
 
-Each source is a queue of tokens, and deficit round-robin fills one sequence after the other from them.
-The deficits after any number of tokens can also be computed outright, so a task that starts in the middle
-of the schedule carries on exactly where the task before it will end. Texts are encoded once, and their ids
-are shuffled once, in runs of sequences of a fixed size; a hot source is spread over all of them. Only the
-sources too small for one token per sequence take a second shuffle, which lines them up in a common queue.
+Each source is a queue of tokens, and deficit round-robin serves them all by one rule. In every round a queue
+earns its share of a sequence. It gives as many whole *packets* of ``least_piece`` tokens as it has earned, and
+carries the rest as its deficit. A large source thus has its share in every sequence, and a small one a useful
+piece now and then. Queues start with different deficits, so that the small ones do not all fall due together.
+
+The round in which a token goes follows from its place in its queue. Spark therefore sorts the tokens by round
+and adds up their places, which carries the deficits across tasks without any list of the sources. Texts are
+encoded once and their ids are shuffled in runs of rounds; a hot source is spread over all of them.
 """
 
 from __future__ import annotations
 
-from array import array
-from bisect import bisect_right
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
 
 import numpy as np
@@ -23,236 +21,168 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from forecourt.llm.arrays import let
 from forecourt.llm.corpus import whole_text
-from forecourt.llm.tasks import as_blobs, as_table, bounded
-from forecourt.llm.tokens import ID_TYPE, Vocabulary
+from forecourt.llm.sequences import assemble_sequences, stored_type, widened
+from forecourt.llm.tasks import as_blobs
+from forecourt.llm.tokens import Vocabulary
 from forecourt.operators.joins import Lookup, attach
+from forecourt.session import summary_frame
 from forecourt.sources.scratch import materialise
 
-_COMMON_QUEUE = -1
-_QUEUES = pa.schema([("owner", pa.string()), ("queue", pa.int32())])
-_ORIGIN = [("doc_id", pa.int64()), ("source", pa.string()), ("doc_tokens", pa.int64()), ("start", pa.int64())]
-_PARTS = pa.schema(
-    [("run", pa.int64()), ("queue", pa.int32()), ("position", pa.int64()), *_ORIGIN, ("ids", pa.binary())]
-)
-_PIECE = pa.struct([*_ORIGIN, ("length", pa.int64()), ("offset", pa.int64())])
-_SEQUENCES = pa.schema(
-    [("sequence_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("pieces", pa.list_(_PIECE))]
-)
-
-
-@dataclass(frozen=True)
-class Schedule:
-    """Deficit round-robin over ``queues`` that hold ``sizes`` tokens.
-
-    In each round, a queue's quantum is its part of the room that the queues before it have left. The
-    queue gives as many whole tokens as quantum and deficit allow and keeps the fraction as its deficit.
-    Queues are visited in the order in which they run dry, so the room that one can no longer use passes
-    to the others in proportion and every round but the last is full. Quanta are exact fractions.
-    """
+LEAST_PIECE = 32
 
-    queues: Sequence[int]
-    sizes: Sequence[int]
-    parts: Sequence[Fraction]
-
-    @classmethod
-    def of(cls, sizes: Mapping[int, int], weights: Mapping[int, Fraction]) -> Schedule:
-        """The schedule that serves queues in proportion to their positive ``weights``."""
-        queues = sorted(sizes, key=lambda queue: (sizes[queue] / weights[queue], -weights[queue], queue))
-        ordered = [weights[queue] for queue in queues]
-        parts = [weight / rest for weight, rest in zip(ordered, [*accumulate(ordered[::-1])][::-1])]
-        return cls(queues, [sizes[queue] for queue in queues], parts)
-
-    def after(self, tokens: int) -> tuple[dict[int, int], dict[int, int]]:
-        """Per queue, what it has given once ``tokens`` are placed, and the numerator of its deficit."""
-        room, given, deficits = min(tokens, sum(self.sizes)), {}, {}
-        for queue, size, part in zip(self.queues, self.sizes, self.parts):
-            earned, deficits[queue] = divmod(room * part.numerator, part.denominator)
-            given[queue] = min(earned, size)
-            room -= given[queue]
-        return given, deficits
-
-    def rounds(self, first: int, length: int) -> Iterator[dict[int, int]]:
-        """The tokens that each queue gives to each round of ``length``, from round ``first`` to the end."""
-        given, deficits = self.after(first * length)
-        total = sum(self.sizes)
-        for placed in range(first * length, total, length):
-            room, taken = min(length, total - placed), {}
-            for queue, size, part in zip(self.queues, self.sizes, self.parts):
-                earned, deficits[queue] = divmod(deficits[queue] + room * part.numerator, part.denominator)
-                taken[queue] = min(earned, size - given[queue])
-                given[queue] += taken[queue]
-                room -= taken[queue]
-            yield taken
+# What the unnamed sources share if the named ones claim everything. They then come last.
+_LEAST_REST = 1e-6
 
 
-def pack_sequences(
+def mixed_pieces(
     docs: DataFrame,
     vocabulary: Vocabulary,
     length: int = 4096,
     shares: Mapping[str, float] | None = None,
-    pad_id: int = 0,
-    max_queues: int | None = None,
-    run_sequences: int = 64,
+    least_piece: int = LEAST_PIECE,
+    run_rounds: int = 64,
 ) -> DataFrame:
-    """Pack every token of ``docs``, which also need a ``source``, into sequences of ``length``.
-
-    Returns ``sequence_id`` from 0, ``n_tokens``, ``ids`` as little-endian 32-bit numbers, and ``pieces``:
-    which ``length`` ids from which ``start`` of which document lie at which ``offset``. Only the last
-    sequence can be short; it is padded, unless its length is a power of two.
+    """Pack every token of ``docs`` into sequences of ``length``, of which only the last can be short.
 
-    Every source that is named or worth a token per sequence has a queue of its own, the null source too.
-    The others are too small for a place in each sequence and share one queue.
+    Returns per piece its ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` in the document, its ``length``,
+    its ``ids`` as little-endian 32-bit numbers, and the ``sequence_id``, from 0, and ``offset`` where it lies.
 
-    Each queue keeps the order of the input, so sort or shuffle that first if it matters. Every row is a
-    document, repeated ones too. A null or empty text is just the end id.
+    Each queue keeps the order of the input, so sort or shuffle that first if it matters. Every row is a document,
+    repeated rows and null ids too. A null or empty text is just the end id, and a very long one is encoded whole.
+    Null is a source like any other, and that of every row if the table has no ``source``. Other columns are not
+    read, and an empty table gives no pieces.
 
     Args:
         shares: The target share of the named sources. The others divide the rest by their size, so by
-            default every sequence mirrors the corpus. When a source runs dry, the others fill its room.
-        max_queues: If given, only so many of the unnamed sources, those with the most tokens, get their own queue.
-        run_sequences: The number of sequences that are built together, which bounds a task's memory.
+            default the sequences mirror the corpus. When a source runs dry, the others fill its room.
+        least_piece: A piece is shorter than this only where a document or a sequence begins or ends. After each
+            round, what a source has given is within this many tokens of what it has earned.
+        run_rounds: The number of rounds that are sorted together. It does not affect the result.
     """
     shares = dict(shares or {})
-    if min(length, run_sequences, *shares.values()) <= 0 or sum(shares.values()) > 1 + 1e-9:
+    if min(length, least_piece, run_rounds, *shares.values()) <= 0 or sum(shares.values()) > 1 + 1e-9:
         raise ValueError("Lengths and shares must be positive, and the shares may add up to at most 1")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text().alias("text"))
-    stored_type = np.min_scalar_type(vocabulary.size - 1).newbyteorder("<")
-    encoded = materialise(_encode(texts, vocabulary, stored_type), "tokens")
-    queues = _own_queues(encoded, shares, length, max_queues)
-    owners = F.broadcast(docs.sparkSession.createDataFrame(as_table(list(queues.items()), _QUEUES)))
-    labelled = encoded.join(owners, F.col("source").eqNullSafe(F.col("owner")), "left").fillna({"queue": _COMMON_QUEUE})
-
-    blocks = materialise(labelled.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens")), "blocks")
-    sizes = dict(blocks.groupBy("queue").sum("tokens").collect())
-    schedule = Schedule.of(sizes, _weights(sizes, {queues[source]: share for source, share in shares.items()}))
-
-    if _COMMON_QUEUE in sizes:
-        labelled = _with_common_positions(labelled)
-    earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("block")) - F.col("tokens")
-    placed = attach(labelled, Lookup(blocks.select("queue", "block", earlier.alias("earlier")), ["queue", "block"]))
-    position = (F.col("earlier") + F.col("position")).alias("position")
-    queued = placed.select("queue", position, "doc_id", "source", "doc_tokens", "ids")
-
-    def build_run(parts: pa.Table) -> pa.Table:
-        first = parts["run"][0].as_py() * run_sequences
-        waiting = defaultdict(deque)
-        for part in parts.sort_by("position").to_pylist():
-            waiting[part["queue"]].append(part | {"ids": np.frombuffer(part["ids"], stored_type)})
-        rounds = zip(range(first, first + run_sequences), schedule.rounds(first, length))
-        return as_table([(number, *_fill(waiting, taken, length, pad_id)) for number, taken in rounds], _SEQUENCES)
-
-    parts = _cut_at_runs(queued, schedule, run_sequences * length, stored_type.itemsize)
-    return parts.groupBy("run").applyInArrow(build_run, from_arrow_schema(_SEQUENCES))
-
-
-def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed ``sequences``, with its ``sequence_id`` and its own ``ids``."""
-
-    def with_ids(ids: Column, piece: Column) -> Column:
-        width = ID_TYPE.itemsize
-        return piece.withField("ids", F.substring(ids, piece["offset"] * width + 1, piece["length"] * width))
-
-    pieces = let(F.col("ids"), lambda ids: F.transform("pieces", lambda piece: with_ids(ids, piece)))
-    return sequences.select("sequence_id", F.inline(pieces))
-
-
-def _weights(sizes: Mapping[int, int], shares: Mapping[int, float]) -> dict[int, Fraction]:
-    """If the named shares leave nothing, the other queues get a token weight and so come last."""
-    named = {queue: Fraction(str(share)) for queue, share in shares.items()}
-    rest = max(1 - sum(named.values()), Fraction(1, 10**18))
-    unnamed_tokens = sum(size for queue, size in sizes.items() if queue not in named)
-    return {queue: named.get(queue) or rest * Fraction(size, unnamed_tokens) for queue, size in sizes.items()}
-
-
-def _own_queues(
-    encoded: DataFrame, shares: Mapping[str, float], length: int, max_queues: int | None
-) -> dict[str | None, int]:
-    """The number of each source's queue, for the named sources and for at most ``length`` others.
-
-    Those are measured against the unnamed tokens only, since they fill all the room once the named run dry.
-    """
-    unnamed = encoded.where(F.col("source").isNull() | ~F.col("source").isin(list(shares)))
-    total = unnamed.agg(F.sum("doc_tokens")).first()[0] or 0
-    sizes = unnamed.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = sizes.where(F.col("tokens") >= -(-total // length)).orderBy(F.desc("tokens"), "source").take(length)
-    sources = [*shares, *(source for source, _ in largest[:max_queues])]
-    sources.sort(key=lambda source: (source is not None, source))
-    return {source: number for number, source in enumerate(sources)}
+    queued = _queued(materialise(_encode(docs, vocabulary), "tokens"), shares, length)
+    turns, width = _turns(least_piece), stored_type(vocabulary).itemsize
+    run = _quotient(F.col("round"), run_rounds).alias("run")
+    runs = queued.select(F.inline(turns)).groupBy(run).agg(F.sum("tokens").alias("tokens"))
+
+    def cut(ids: Column, start: Column, tokens: Column) -> Column:
+        return F.substring(ids, start * width + 1, tokens * width)
+
+    def with_ids(ids: Column) -> Column:
+        return F.transform(turns, lambda turn: turn.withField("ids", cut(ids, turn["start"], turn["tokens"])))
+
+    origin = "doc_id", "source", "doc_tokens"
+    parts = queued.select(*origin, "position", F.inline(let(F.col("ids"), with_ids))).select("*", run)
+    served = Window.partitionBy("run").orderBy("round", "source", "position").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.col("run_start") + F.sum("tokens").over(served) - F.col("tokens")
+    placed = parts.join(_run_starts(runs).hint("shuffle_hash"), "run").withColumn("place", place)
+
+    place, end, sequence_id = F.col("place"), F.col("place") + F.col("tokens"), F.col("sequence_id")
+    spanned = F.explode(F.sequence(_quotient(place, length), _quotient(end - 1, length)))
+    first, stop = F.greatest(place, sequence_id * length), F.least(end, (sequence_id + 1) * length)
+    return placed.withColumn("sequence_id", spanned).select(
+        *origin,
+        (F.col("start") + first - place).alias("start"),
+        (stop - first).alias("length"),
+        widened(cut(F.col("ids"), first - place, stop - first), stored_type(vocabulary)).alias("ids"),
+        "sequence_id",
+        (first % length).alias("offset"),
+    )
 
 
-def _with_common_positions(labelled: DataFrame) -> DataFrame:
-    """Give each document of the common queue its ``position`` among all that queue's tokens in its block."""
-    is_common = F.col("queue") == _COMMON_QUEUE
-    position = F.sum("doc_tokens").over(Window.partitionBy("block").orderBy("number")) - F.col("doc_tokens")
-    return labelled.where(~is_common).union(labelled.where(is_common).withColumn("position", position))
+def pack_sequences(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    length: int = 4096,
+    shares: Mapping[str, float] | None = None,
+    pad_id: int = 0,
+    least_piece: int = LEAST_PIECE,
+) -> DataFrame:
+    """The :func:`mixed_pieces` as whole sequences. The last is padded, unless its length is a power of two."""
+    return assemble_sequences(mixed_pieces(docs, vocabulary, length, shares, least_piece), length, pad_id)
 
 
-def _encode(texts: DataFrame, vocabulary: Vocabulary, stored_type: np.dtype) -> DataFrame:
-    """Each document's ids, its ``number`` in its ``block`` of the input, and its ``position`` there in its source."""
+def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document's ids, its ``block`` of the input, and its ``position`` there among its source's tokens."""
+    stored = stored_type(vocabulary)
 
     def encode_and_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled, done = Counter(), 0
+        filled = Counter()
         for batch, ids, counts in vocabulary.encode(batches):
             positions = []
             for source, count in zip(batch["source"].to_pylist(), counts.tolist()):
                 positions.append(filled[source])
                 filled[source] += count
-            done += len(counts)
             yield pa.record_batch(
                 {
                     "block": np.full(len(counts), TaskContext.get().partitionId()),
-                    "number": np.arange(done - len(counts), done),
                     "position": positions,
                     "doc_id": batch["doc_id"],
                     "source": batch["source"],
                     "doc_tokens": counts,
-                    "ids": as_blobs(ids.astype(stored_type), counts),
+                    "ids": as_blobs(ids.astype(stored), counts),
                 }
             )
 
-    schema = "block long, number long, position long, doc_id long, source string, doc_tokens long, ids binary"
+    source = (F.col("source") if "source" in docs.columns else F.lit(None)).cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), source.alias("source"), whole_text().alias("text"))
+    schema = "block long, position long, doc_id long, source string, doc_tokens long, ids binary"
     return texts.mapInArrow(encode_and_place, schema)
 
 
-def _cut_at_runs(queued: DataFrame, schedule: Schedule, run_tokens: int, id_bytes: int) -> DataFrame:
-    """Label each document with the ``run`` of sequences that takes it, cutting it where it spans several."""
-    runs = range(sum(schedule.sizes) // run_tokens + 1)
-    places = {queue: place for place, queue in enumerate(schedule.queues)}
-
-    def cut_at_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given_before = lru_cache(4096)(lambda run: array("q", schedule.after(run * run_tokens)[0].values()))
-        for batch in bounded(batches, "ids", 8 << 20):
-            parts = []
-            for queue, position, doc_id, source, count, ids in zip(*batch.to_pydict().values()):
-                start, place = 0, places[queue]
-                while start < count:
-                    run = bisect_right(runs, position + start, key=lambda run: given_before(run)[place]) - 1
-                    stop = min(count, given_before(run + 1)[place] - position)
-                    part_ids = ids[start * id_bytes : stop * id_bytes]
-                    parts.append((run, queue, position + start, doc_id, source, count, start, part_ids))
-                    start = stop
-            yield from as_table(parts, _PARTS).to_batches()
-
-    return queued.mapInArrow(cut_at_runs, from_arrow_schema(_PARTS))
-
-
-def _fill(waiting: Mapping[int, deque], taken: Mapping[int, int], length: int, pad_id: int) -> tuple[int, bytes, list]:
-    """Move the ``taken`` tokens from the front of each queue into one sequence."""
-    ids, pieces, offset = np.full(length, pad_id, ID_TYPE), [], 0
-    for queue, wanted in taken.items():
-        end = offset + wanted
-        while offset < end:
-            part = waiting[queue][0]
-            count = min(end - offset, len(part["ids"]))
-            ids[offset : offset + count] = part["ids"][:count]
-            pieces.append((part["doc_id"], part["source"], part["doc_tokens"], part["start"], count, offset))
-            offset += count
-            if count == len(part["ids"]):
-                waiting[queue].popleft()
-            else:
-                part.update(start=part["start"] + count, ids=part["ids"][count:])
-    return offset, ids[: offset if offset.bit_count() == 1 else length].tobytes(), pieces
+def _queued(encoded: DataFrame, shares: Mapping[str, float], length: int) -> DataFrame:
+    """Add each document's ``queue``, its ``position`` there, the queue's ``size`` and its ``quantum`` per round."""
+    labelled = encoded.withColumn("queue", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+    queue = Window.partitionBy("queue")
+    blocks = labelled.groupBy("queue", "block").agg(F.sum("doc_tokens").alias("tokens"))
+    earlier = F.sum("tokens").over(queue.orderBy("block")) - F.col("tokens")
+    blocks = materialise(blocks.withColumns({"earlier": earlier, "size": F.sum("tokens").over(queue)}), "blocks")
+
+    is_named = F.col("queue").isin([f"={source}" for source in shares])
+    unnamed_tokens = blocks.where(~is_named).agg(F.sum("tokens")).first()[0] or 1
+    by_size = F.col("size") * (max(1 - sum(shares.values()), _LEAST_REST) / unnamed_tokens)
+    share = F.coalesce(*(F.when(F.col("source") == source, share) for source, share in shares.items()), by_size)
+    placed = attach(labelled, Lookup(blocks.drop("tokens"), ["queue", "block"]))
+    return placed.withColumns({"position": F.col("earlier") + F.col("position"), "quantum": share * length})
+
+
+def _turns(packet: int) -> Column:
+    """A document's parts: from which ``start`` how many ``tokens`` go in which ``round``."""
+    position, size = F.col("position"), F.col("size")
+    first_deficit = (F.pmod(F.xxhash64("queue"), F.lit(1 << 20)) + 0.5) / (1 << 20) * F.least(size, F.lit(packet))
+
+    def with_deficit(deficit: Column) -> Column:
+        def round_of(number: Column) -> Column:
+            return F.ceil((F.least((number + 1) * packet, size) - deficit) / F.col("quantum"))
+
+        def described(openers: Column) -> Column:
+            def turn(number: Column, index: Column) -> Column:
+                start = F.greatest(number * packet - position, F.lit(0))
+                stop = F.coalesce(F.get(openers, index + 1) * packet - position, "doc_tokens")
+                return F.struct(round_of(number).alias("round"), start.alias("start"), (stop - start).alias("tokens"))
+
+            return F.transform(openers, turn)
+
+        packets = F.sequence(_quotient(position, packet), _quotient(position + F.col("doc_tokens") - 1, packet))
+        return let(F.filter(packets, lambda n, index: (index == 0) | (round_of(n) != round_of(n - 1))), described)
+
+    return let(first_deficit, with_deficit)
+
+
+def _run_starts(runs: DataFrame) -> DataFrame:
+    """The tokens before each ``run``. They are added up by ranges of runs, of which there is one per task."""
+    ranged = materialise(runs.repartitionByRange("run").withColumn("range", F.spark_partition_id()), "runs")
+    totals = dict(sorted(ranged.groupBy("range").sum("tokens").collect()))
+    bases = accumulate(totals.values(), initial=0)
+    starts = summary_frame(runs.sparkSession, zip(totals, bases), "range int, base long")
+    within = F.sum("tokens").over(Window.partitionBy("range").orderBy("run")) - F.col("tokens")
+    return ranged.join(F.broadcast(starts), "range").select("run", (F.col("base") + within).alias("run_start"))
+
+
+def _quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))

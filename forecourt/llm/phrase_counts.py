@@ -44,7 +44,9 @@ _LISTS = "bucket int, lang string, words binary, shapes binary, counts binary"
 _TOTALS = "lang string, phrase string, n_words int, count long, branches boolean"
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = 6 << 20) -> DataFrame:
+def frequent_phrases(
+    docs: DataFrame, min_count: int = 100, max_words: int = 5, shard_bytes: int = 6 << 20
+) -> DataFrame:
     """Every phrase of up to ``max_words`` that occurs at least ``min_count`` times in the texts of one ``lang``.
 
     A to Z count as lower case. Line breaks and ``.,;:!?`` cut a text into pieces, spaces and tabs cut those into

@@ -16,7 +16,7 @@ from forecourt.llm.corpus import lower_ascii, read_table
 from forecourt.llm.decontamination import contamination
 from forecourt.llm.exact_dedup import exact_duplicates
 from forecourt.llm.line_dedup import remove_repeated_lines
-from forecourt.llm.packing import pack_sequences, sequence_pieces
+from forecourt.llm.packing import mixed_pieces
 from forecourt.llm.passage_dedup import remove_repeated_passages
 from forecourt.llm.personal_data import FORMS, find_personal_data
 from forecourt.llm.phrase_counts import frequent_phrases
@@ -215,6 +215,6 @@ def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel
 def standard_packing(docs: DataFrame) -> DataFrame:
     """The pieces of ``docs`` in sequences of 4,096 tokens, each with its ids and their checksum."""
     vocabulary = Vocabulary(docs.sparkSession, tokenizer_path(PACKING_TOKENIZER), END_ID)
-    pieces = sequence_pieces(pack_sequences(docs, vocabulary)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = mixed_pieces(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
     origin = "doc_id", "start", "length", "ids_crc32", "doc_tokens"
     return pieces.select(*origin, "sequence_id", "offset", "source", "ids")

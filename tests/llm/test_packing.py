@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from fractions import Fraction
+from collections import Counter, defaultdict, deque
 from zlib import crc32
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from forecourt.llm import queries
-from forecourt.llm.packing import Schedule, pack_sequences, sequence_pieces
+from forecourt.llm.packing import LEAST_PIECE, mixed_pieces, pack_sequences
 from forecourt.llm.tokens import Vocabulary, tokenizer_path
 from tests.llm.test_tokens import as_bytes, plain_ids
 from tests.llm.texts import bag, documents, prose, sample_rows
@@ -26,60 +24,92 @@ def vocabulary(spark):
     return Vocabulary(spark, tokenizer_path(NAME), 2)
 
 
-@given(st.lists(st.tuples(st.integers(1, 300), st.integers(1, 20)), min_size=1, max_size=6), st.integers(1, 40))
-def test_rounds_are_full_and_can_start_anywhere(queues, length):
-    sizes = {number: size for number, (size, _) in enumerate(queues)}
-    schedule = Schedule.of(sizes, {number: Fraction(weight, 7) for number, (_, weight) in enumerate(queues)})
-    rounds = list(schedule.rounds(0, length))
-    assert all(sum(taken.values()) == length for taken in rounds[:-1])
-    assert all(count >= 0 for taken in rounds for count in taken.values())
-    assert sum(map(Counter, rounds), Counter()) == sizes
-    assert list(schedule.rounds(len(rounds) // 2, length)) == rounds[len(rounds) // 2 :]
+def plain_round_robin(rows, length, packet, shares):
+    """Each token as its document and its place there, in the order in which one loop over the queues serves them."""
+    queues = defaultdict(deque)
+    for doc_id, text, source in rows:
+        queues["" if source is None else f"={source}"] += ((doc_id, n) for n in range(len(plain_ids(NAME, text))))
+    rest = (1 - sum(shares.values())) / sum(len(tokens) for name, tokens in queues.items() if name[1:] not in shares)
+    quanta = {name: length * shares.get(name[1:], rest * len(tokens)) for name, tokens in sorted(queues.items())}
+    deficits = {
+        name: (xxh64_intdigest(name.encode(), 42) % 2**20 + 0.5) / 2**20 * min(packet, len(queues[name]))
+        for name in queues
+    }
+    while any(queues.values()):
+        for name, quantum in quanta.items():
+            deficits[name] += quantum
+            while 0 < (size := min(packet, len(queues[name]))) <= deficits[name]:
+                deficits[name] -= size
+                yield from (queues[name].popleft() for _ in range(size))
 
 
-def test_a_share_below_one_token_per_round_is_met_through_its_deficit():
-    schedule = Schedule.of({0: 10**15, 1: 10**15}, {0: Fraction(999, 1000), 1: Fraction(1, 1000)})
-    rounds = zip(range(1_000), schedule.rounds(10**12, 100))
-    assert Counter(taken[1] for _, taken in rounds) == {0: 900, 1: 100}
+def in_order(pieces):
+    return sorted(pieces.withColumn("ids_crc32", F.crc32("ids")).collect(), key=lambda p: (p.sequence_id, p.offset))
+
+
+def tokens_of(pieces):
+    return [(piece.doc_id, piece.start + place) for piece in pieces for place in range(piece.length)]
+
+
+@pytest.mark.parametrize("count, words", [(20, 5_000), (4_000, 127), (4_200, 127)])
+def test_any_number_of_sources_is_served_by_the_same_round_robin(spark, vocabulary, unmerged, count, words):
+    rows = [(number, "a " * words, f"source {number:04}") for number in range(count)]
+    pieces = in_order(mixed_pieces(documents(spark, rows), vocabulary, run_rounds=5))
+    assert tokens_of(pieces) == list(plain_round_robin(rows, 4096, LEAST_PIECE, {}))
+    assert sum(piece.length for piece in pieces) >= LEAST_PIECE * len(pieces)
+
+    given, bound = Counter(), LEAST_PIECE + 4096 / count + 1
+    for piece in pieces:
+        target = (piece.sequence_id * 4096 + piece.offset) / count
+        assert target - bound <= given[piece.source] <= target + bound - piece.length
+        given[piece.source] += piece.length
+
+
+def test_a_share_below_one_token_per_round_is_met_through_its_deficit(spark, vocabulary):
+    docs = documents(spark, [(1, "a " * 100_000, "common"), (2, "a " * 99, "rare")])
+    pieces = mixed_pieces(docs, vocabulary, 100, {"rare": 0.001}, least_piece=10).where("sequence_id < 1000")
+    given = pieces.where("source = 'rare'").groupBy(F.floor(F.col("sequence_id") / 100)).sum("length")
+    assert dict(given.collect()) == dict.fromkeys(range(10), 10)
 
 
 def test_every_sequence_has_the_target_mix_until_a_source_runs_dry(spark, vocabulary, at_any_size):
     sources = ["web", "web", "web", "books", "code", "rare"]
     docs = documents(spark, [(number, prose(number, 20), sources[number % 6]) for number in range(120)])
     shares = {"books": 0.5, "web": 0.3, "absent": 0.0001}
-    packed = sorted(pack_sequences(docs, vocabulary, 100, shares, run_sequences=3).collect())
+    packed = sorted(pack_sequences(docs, vocabulary, 100, shares, least_piece=1).collect())
     mixes = [sum((Counter({piece.source: piece.length}) for piece in row.pieces), Counter()) for row in packed]
     last_with_books = max(number for number, mix in enumerate(mixes) if mix["books"])
     assert last_with_books > 15
     for mix in mixes[:last_with_books]:
         assert mix == pytest.approx({"books": 50, "web": 30, "code": 10, "rare": 10}, abs=2)
     assert mixes[last_with_books + 1] == pytest.approx({"web": 60, "code": 20, "rare": 20}, abs=2)
-    assert packed == sorted(pack_sequences(docs, vocabulary, 100, shares, run_sequences=1_000).collect())
+    short, long = (mixed_pieces(docs, vocabulary, 100, shares, run_rounds=rounds) for rounds in (3, 1_000))
+    assert bag(short) == bag(long)
 
 
 def test_many_sources_and_those_with_one_long_document_keep_their_shares(spark, vocabulary):
     rows = [(number, prose(number, 20), f"source {number % 70}") for number in range(140)]
     rows += [(200, prose("long", 2_000), "long"), (201, prose("null", 1_000), None)]
     rows += [(number, "", f"tiny {number % 20}") for number in range(300, 330)]
-    pieces = sequence_pieces(pack_sequences(documents(spark, rows), vocabulary))
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).orderBy("sequence_id", "offset").collect()
+    pieces = in_order(mixed_pieces(documents(spark, rows), vocabulary))
     assert_packs_exactly(pieces, [row[:2] for row in rows])
-    sizes, mixes = Counter(), defaultdict(Counter)
-    for piece in pieces:
-        sizes[piece.source] += piece.length
-        mixes[piece.sequence_id][piece.source] += piece.length
-    target = {source: 4096 * size / sizes.total() for source, size in sizes.items()}
-    assert len(mixes) > 2
-    for mix in list(mixes.values())[:-1]:
-        assert {source: mix[source] for source in sizes} == pytest.approx(target, abs=3)
-    assert [piece.doc_id for piece in pieces if piece.doc_id >= 300] == list(range(300, 330))
+    assert tokens_of(pieces) == list(plain_round_robin(rows, 4096, LEAST_PIECE, {}))
+    favoured = in_order(mixed_pieces(documents(spark, rows), vocabulary, 256, {"long": 0.6}, least_piece=8))
+    assert tokens_of(favoured) == list(plain_round_robin(rows, 256, 8, {"long": 0.6}))
+
+
+def test_a_table_without_sources_is_packed_in_its_order(spark, vocabulary):
+    rows = [(number, prose(number, 900)) for number in range(6)]
+    pieces = in_order(mixed_pieces(documents(spark, rows).drop("source"), vocabulary))
+    assert_packs_exactly(pieces, rows)
+    assert tokens_of(pieces) == sorted(tokens_of(pieces)) and {piece.source for piece in pieces} == {None}
 
 
-def test_odd_rows_and_more_sources_than_queues_lose_no_token(spark, vocabulary, unmerged):
+def test_odd_rows_lose_no_token(spark, vocabulary, unmerged):
     rows = [(number, prose(number, 5), f"source {number}") for number in range(30)]
     rows += [(40, None, None), (41, "", ""), *[(42, "twice", "a")] * 2]
     rows += [(None, "no id", "a"), (43, prose(0, 30_000), "a")]
-    pieces = sequence_pieces(pack_sequences(documents(spark, rows), vocabulary, 128, max_queues=2, run_sequences=16))
+    pieces = mixed_pieces(documents(spark, rows), vocabulary, 128, {"a": 1.0}, run_rounds=16)
     found = Counter(
         (row.doc_id, row.source, row.start + place, token)
         for row in pieces.collect()
