@@ -15,10 +15,9 @@ a second pass compares every window of words beside them, which carries the cut
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate
+from itertools import chain, pairwise
 from zlib import crc32
 
 import numpy as np
@@ -31,20 +30,23 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.corpus import join_by_row
-from forecourt.llm.occurrences import later_occurrences, ranked_texts, with_repeats
-from forecourt.llm.tasks import bounded
+from forecourt.llm.occurrences import later_occurrences, ranked_texts
+from forecourt.llm.tasks import bounded, offsets_of
+from forecourt.operators.bloom import possibly_among, surely_not_among
 from forecourt.operators.joins import Lookup, matching
 from forecourt.sources.scratch import materialise, workspace
 
-Span = tuple[int, int]
-
 _BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n[^\S\n]*+\n")}
 
 # Whether a code point is white space. None above U+3000 is, so the last entry stands for all the rest.
 _IS_SPACE = np.array([chr(point).isspace() for point in range(0x3002)])
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+# Spark sorts much faster by a leading number than by a struct, so this part of the row key is named before it.
+_SORT_HINT = "row.doc_id"
+
+_WHITE_SPACE = re.compile(r"\s*")
 _WINDOW = pa.schema([("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())])
 _UNIT = pa.schema(
     [*_WINDOW, ("word", pa.int32()), ("n_words", pa.int32()), ("text_words", pa.int32()), ("inner", pa.bool_())]
@@ -56,15 +58,16 @@ class _Words:
 
     def __init__(self, text: str) -> None:
         self.normalised = " ".join(text.casefold().split()).encode()
-        self.words = self.normalised.split()
         is_space = _IS_SPACE.take(np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4"), mode="clip")
         self.starts, self.ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T
 
-    def hashed(self, ranges: Collection[Span]) -> tuple[list[int], list[int], list[bytes]]:
-        """The start and end offsets in code points, and the 128-bit digests, of ``ranges`` of words."""
-        lengths = [0, *accumulate(map(len, self.words))]
-        digests = [xxh3_128_digest(self.normalised[lengths[a] + a : lengths[b] + b - 1]) for a, b in ranges]
-        return self.starts[[a for a, _ in ranges]].tolist(), self.ends[[b - 1 for _, b in ranges]].tolist(), digests
+    def hashed(self, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The start and end offsets in code points, and the 128-bit digests, of ranges of words."""
+        normalised = self.normalised
+        (edges,) = (np.frombuffer(b" %b " % normalised, np.uint8) == 0x20).nonzero()
+        extents = zip(edges[firsts].tolist(), (edges[stops] - 1).tolist())
+        digests = [xxh3_128_digest(normalised[start:end]) for start, end in extents]
+        return self.starts[firsts], self.ends[stops - 1], digests
 
 
 @dataclass(frozen=True)
@@ -90,28 +93,31 @@ class Units:
         if not 1 <= self.min_words <= (self.min_words if self.passage_words is None else self.passage_words):
             raise ValueError("min_words must lie between 1 and passage_words")
 
-    def of(self, text: str) -> tuple[list, ...]:
+    def of(self, text: str) -> tuple[Sequence, ...]:
         """Per unit: start and end offset, digest, first word, its and the text's words, and whether it is inner."""
         split = _Words(text)
-        count = len(split.words)
+        count = len(split.starts)
         cuts = [0, *split.starts.searchsorted([gap.end() for gap in _BREAKS[self.kind].finditer(text)]).tolist(), count]
         whole = {(first, stop) for first, stop in [*zip(cuts, cuts[1:]), (0, count)] if first < stop}
-        ranges = whole | {(first, first + self.min_words) for first in self._inner_starts(split.words)}
-        firsts, sizes = [first for first, _ in ranges], [stop - first for first, stop in ranges]
-        return *split.hashed(ranges), firsts, sizes, [count] * len(ranges), [span not in whole for span in ranges]
+        inner = {(first, first + self.min_words) for first in self._inner_starts(split.normalised.split())} - whole
+        firsts, stops = np.fromiter(chain(*whole, *inner), np.int32).reshape(-1, 2).T
+        is_inner = np.arange(len(firsts)) >= len(whole)
+        return *split.hashed(firsts, stops), firsts, stops - firsts, np.full(len(firsts), count), is_inner
 
-    def beside(self, text: str, seeds: Iterable[Mapping[str, int]]) -> tuple[list[int], list[int], list[bytes]]:
+    def beside(self, text: str, seeds: np.ndarray) -> tuple[Sequence, ...]:
         """The offsets and digests of the windows of ``min_words`` that stick out of a seed by up to :attr:`reach`.
 
-        Those that stick out no further than its ``settled_before`` or ``settled_after`` words are not needed.
+        A seed is a row of its start, its words, and the words settled before and after it. Windows that stick out
+        no further than those are not needed.
         """
-        split, size, firsts = _Words(text), self.min_words, set()
-        for seed in seeds:
-            first = int(split.starts.searchsorted(seed["start"]))
-            last = first + seed["n_words"] - size
-            firsts.update(range(first - self.reach, first - seed["settled_before"]))
-            firsts.update(range(last + seed["settled_after"] + 1, last + self.reach + 1))
-        return split.hashed([(first, first + size) for first in firsts if 0 <= first <= len(split.words) - size])
+        split, (starts, sizes, settled_before, settled_after) = _Words(text), seeds.T
+        first = split.starts.searchsorted(starts)
+        last, count = first + sizes - self.min_words, len(split.starts) - self.min_words + 1
+        opens, closes = (first - self.reach, last + settled_after + 1), (first - settled_before, last + self.reach + 1)
+        opens, closes = (np.concatenate(edges).clip(0, count) for edges in (opens, closes))
+        changes = np.bincount(opens, minlength=count + 1) - np.bincount(np.maximum(opens, closes), minlength=count + 1)
+        (firsts,) = changes.cumsum().nonzero()
+        return split.hashed(firsts, firsts + self.min_words)
 
     @property
     def reach(self) -> int:
@@ -124,7 +130,8 @@ class Units:
             return []
         sums = np.fromiter(map(crc32, [b"", *words]), np.uint32).cumsum(dtype=np.uint32)
         choices = sliding_window_view(sums[self.min_words :] - sums[: -self.min_words], self.reach + 1)
-        return np.unique(choices.argmin(axis=1) + np.arange(len(choices))).tolist()
+        picks = choices.argmin(axis=1) + np.arange(len(choices))
+        return [*picks[:-1][picks[:-1] != picks[1:]].tolist(), int(picks[-1])]
 
 
 def repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | str | None = None) -> DataFrame:
@@ -134,9 +141,11 @@ def repeated_passages(docs: DataFrame, units: Units = Units(), rank: Column | st
     one that starts first. Offsets count code points of the original text from 0, the end excluded. Of
     repeated rows, one is the first and the others are copies of it.
     """
-    ranked = ranked_texts(docs, rank)
-    repeats = _repeats(ranked, units, _hashed(ranked, units.of, _UNIT))
-    distinct = repeats.groupBy("row", "start", "end").agg(F.min("first").alias("first"))
+
+    def earliest(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy("row", "start", "end").agg(F.min("first").alias("first"))
+
+    *_, distinct = _search(ranked_texts(docs, rank), units, earliest)
     return distinct.select("row.doc_id", "start", "end", F.col("first.row.doc_id").alias("first_doc_id"))
 
 
@@ -144,47 +153,72 @@ def remove_repeated_passages(docs: DataFrame, units: Units = Units(), rank: Colu
     """One row per input row: ``doc_id``, the remaining ``text``, ``n_removed_chars`` and ``removed``.
 
     ``removed`` holds the merged spans of :func:`repeated_passages` in the offsets of the original text,
-    each with the white space after it. A null text comes back empty.
+    each with the white space after it. A null text comes back empty. Texts without a finding are neither
+    shuffled nor passed through Python a second time.
     """
 
     def cut_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            texts, removed = zip(*map(_cut, batch["text"].to_pylist(), batch["repeats"].to_pylist()))
-            columns = [batch["doc_id"], pa.array(texts, pa.string()), pa.array(removed, _SPANS)]
-            yield pa.record_batch(columns, ["doc_id", "text", "removed"])
+            texts, removed = zip(*map(_cut, *(_values(batch[name]) for name in ("text", "repeats"))))
+            spans = pa.StructArray.from_arrays(np.concatenate(removed).T.astype(np.int32), ["start", "end"])
+            lists = pa.ListArray.from_arrays(offsets_of([*map(len, removed)]), spans)
+            yield pa.record_batch([batch["doc_id"], pa.array(texts, pa.string()), lists], ["doc_id", "text", "removed"])
 
-    ranked = ranked_texts(docs, rank)
-    marked = with_repeats(ranked, _hashed(ranked, units.of, _UNIT), partial(_repeats, ranked, units))
+    def per_document(repeats: DataFrame) -> DataFrame:
+        span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+        return repeats.groupBy(_SORT_HINT, "row").agg(F.collect_list(span).alias("repeats")).select("row", "repeats")
+
+    untouched, suspects, repeats = _search(ranked_texts(docs, rank), units, per_document)
+    marked = join_by_row(suspects, repeats, "left").select("row.doc_id", "text", "repeats")
     cleaned = marked.mapInArrow(cut_repeats, "doc_id long, text string, removed array<struct<start: int, end: int>>")
+    everything = cleaned.union(untouched.select("row.doc_id", "text", F.array()))
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return cleaned.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
+    return everything.select("doc_id", "text", n_removed.alias("n_removed_chars"), "removed")
+
+
+def _search(
+    texts: DataFrame, units: Units, summarise: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts that surely have no repeat, all others, and what ``summarise`` makes of the repeats.
+
+    Those are the later units and the later windows beside them, as ``row``, ``start``, ``end`` and ``first``.
+    """
+    columns = "row", "start", "end", "first"
+    with workspace(texts.sparkSession) as keep:
+        later = keep(_in_long_runs(later_occurrences(_hashed(texts, units.of, _UNIT)), units), "later")
+    with workspace(texts.sparkSession) as keep:
+        involved = keep(later.select("row").distinct().join(_seeds(later, units), "row", "full"), "involved")
+        sieve = involved, ["row"], involved.count()
+        suspects = keep(join_by_row(possibly_among(texts, *sieve), involved, "left"), "suspects")
+        windows = _hashed(suspects.dropna(subset="seeds"), units.beside, _WINDOW)
+        summary = keep(summarise(later.select(*columns).union(later_occurrences(windows).select(*columns))), "repeats")
+    return surely_not_among(texts, *sieve), suspects, summary
 
 
-def _hashed(texts: DataFrame, divide: Callable[..., tuple[list, ...]], fields: pa.Schema) -> DataFrame:
+def _hashed(texts: DataFrame, divide: Callable[..., tuple[Sequence, ...]], fields: pa.Schema) -> DataFrame:
     """``row``, ``rank`` and the ``fields`` of each part that ``divide`` makes of a text's other columns."""
     arguments = texts.drop("row", "rank").columns
 
+    def joined(parts: Sequence[Sequence], kind: pa.DataType) -> pa.Array:
+        return pa.array([*chain(*parts)] if kind == pa.binary() else np.concatenate(parts), kind)
+
     def hash_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
-            found = zip(*map(divide, *(batch[name].to_pylist() for name in arguments)))
-            lists = list(map(pa.array, found, map(pa.list_, fields.types)))
-            owners = batch.select(["row", "rank"]).take(lists[0].value_parent_indices())
-            columns = [*owners.columns, *(values.flatten() for values in lists)]
-            yield pa.record_batch(columns, ["row", "rank", *fields.names])
+            found = [*zip(*map(divide, *(_values(batch[name]) for name in arguments)))]
+            owners = batch.select(["row", "rank"]).take(np.arange(len(batch)).repeat([*map(len, found[0])]))
+            yield pa.record_batch([*owners.columns, *map(joined, found, fields.types)], ["row", "rank", *fields.names])
 
     schema = StructType([texts.schema["row"], texts.schema["rank"], *from_arrow_schema(fields)])
     return texts.mapInArrow(hash_parts, schema)
 
 
-def _repeats(texts: DataFrame, units: Units, hashed: DataFrame) -> DataFrame:
-    """``row``, ``start``, ``end`` and ``first`` of the later ``hashed`` units and the later windows beside them."""
-    columns = "row", "start", "end", "first"
-    with workspace(texts.sparkSession) as keep:
-        later = keep(_in_long_runs(later_occurrences(hashed), units), "later")
-    if not units.reach:
-        return later.select(*columns)
-    windows = _hashed(join_by_row(texts, _seeds(later, units), "inner"), units.beside, _WINDOW)
-    return later.select(*columns).union(later_occurrences(windows).select(*columns))
+def _values(column: pa.Array) -> list:
+    """A column's texts, or its lists as arrays, with a row per struct if they hold structs."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    entries = column.flatten()
+    rows = np.column_stack(entries.flatten()) if pa.types.is_struct(entries.type) else entries.to_numpy()
+    return [rows[start:stop] for start, stop in pairwise(offsets_of(column.value_lengths().fill_null(0)).tolist())]
 
 
 def _in_long_runs(later: DataFrame, units: Units) -> DataFrame:
@@ -210,11 +244,13 @@ def _seeds(later: DataFrame, units: Units) -> DataFrame:
     extent = "n_words", "settled_before", "settled_after"
     copies = matching(later, Lookup(unsettled.drop("first", "n_words"), ["digest"])).select("row", "start", *extent)
     seeds = copies.union(unsettled.select("first.row", "first.start", *extent))
-    return seeds.groupBy("row").agg(F.collect_list(F.struct("start", *extent)).alias("seeds"))
+    gathered = F.collect_list(F.struct("start", *extent)).alias("seeds")
+    return seeds.groupBy(_SORT_HINT, "row").agg(gathered).select("row", "seeds")
 
 
 def _with_runs(found: DataFrame, *keys: str) -> DataFrame:
     """Add ``run_start`` and ``run_stop``: the gapless range of words that a unit covers with others of its ``keys``."""
+    found, keys = found.withColumn("hint", F.col(_SORT_HINT)), ("hint", *keys)
     word, stop = F.col("word"), F.col("word") + F.col("n_words")
     in_order = Window.partitionBy(*keys).orderBy("word", "n_words")
     reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -223,16 +259,20 @@ def _with_runs(found: DataFrame, *keys: str) -> DataFrame:
     return started.withColumn("run_stop", F.max(stop).over(Window.partitionBy(*keys, "run_start")))
 
 
-def _cut(text: str, repeats: Iterable[Mapping[str, int]] | None) -> tuple[str, list[Span]]:
-    """The text without the sorted ``repeats`` and the white space after them, and the merged spans that went."""
-    merged: list[Span] = []
-    for repeat in repeats or ():
-        start, end = repeat["start"], repeat["end"]
-        while text[end : end + 1].isspace():
-            end += 1
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(end, merged[-1][1])
-        else:
-            merged.append((start, end))
-    edges = [0, *(edge for span in merged for edge in span), len(text)]
-    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), merged
+def _cut(text: str, repeats: np.ndarray) -> tuple[str, np.ndarray]:
+    """The text without the spans of ``repeats`` and the white space after them, and the merged spans that went."""
+    spans = np.column_stack(np.divmod(np.sort(repeats), 1 << 32))
+    if not len(spans):
+        return text, spans
+    spans = _merged(spans)
+    spans[:, 1] = [_WHITE_SPACE.match(text, end).end() for end in spans[:, 1].tolist()]
+    spans = _merged(spans)
+    edges = [0, *spans.ravel().tolist(), len(text)]
+    return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])), spans
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """Spans that are sorted by start, with those that overlap or touch made one."""
+    starts, reached = spans[:, 0], np.maximum.accumulate(spans[:, 1])
+    is_new = np.concatenate(([True], starts[1:] > reached[:-1], [True]))
+    return np.column_stack([starts[is_new[:-1]], reached[is_new[1:]]])
