@@ -16,7 +16,7 @@ from functools import reduce
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -173,17 +173,19 @@ def fit_preparation(
     figures = {"before": mean_through(-1), "mean": mean_through(0), "is_last": F.lead("_step").over(in_order).isNull()}
     steps = materialise(steps.withColumns(figures).drop("total", "rows"), "means")
     each = row_bytes(steps.schema)
-    sizes = sorted(steps.groupBy("feature").agg(F.sum(each), F.sum(F.when(F.col("is_last"), each))).collect())
+    memory = F.sum(each).alias("of_steps"), F.sum(F.when(F.col("is_last"), each)).alias("of_means")
+    sizes = sorted(steps.groupBy("feature").agg(*memory, F.count_if("is_last").alias("categories")).collect())
 
-    def means_before(key: str, place: int, size: int) -> Lookup:
-        means = steps.where(F.col("feature") == place).select("category", "_step", "before")
-        return Lookup(means.toDF(key, "_step", f"{key}_mean"), [key, "_step"], size=size)
+    def means_before(key: str, size: Row) -> Lookup:
+        means = steps.where(F.col("feature") == size.feature).select("category", "_step", "before")
+        return Lookup(means.toDF(key, "_step", f"{key}_mean"), [key, "_step"], size=size.of_steps)
 
-    lookups = (means_before(key, place, of_steps) for key, (place, of_steps, _) in zip(keys, sizes))
-    entries = F.array(*(f"{key}_mean" for key in keys), *numbers).alias(VECTOR)
-    final_sizes = {name: of_means for name, (_, _, of_means) in zip(features.categories, sizes)}
+    # The means of a feature's only category would tell the trees nothing but the order.
+    lookups = {key: means_before(key, size) for key, size in zip(keys, sizes) if size.categories > 1}
+    entries = F.array(*(f"{key}_mean" if key in lookups else F.lit(prior) for key in keys), *numbers).alias(VECTOR)
+    final_sizes = {name: size.of_means for name, size in zip(features.categories, sizes)}
     preparation = Preparation(features, prior, steps.where(F.col("is_last")), final_sizes)
-    return preparation, attach(ordered, *lookups).select(entries, LABEL, WEIGHT)
+    return preparation, attach(ordered, *lookups.values()).select(entries, LABEL, WEIGHT)
 
 
 def _in_steps(counted: DataFrame, inputs: Sequence[str], distinct_labels: int) -> DataFrame:

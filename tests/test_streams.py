@@ -24,7 +24,7 @@ from forecourt.queries import streams
 from forecourt.queries.standard import TRAINING
 from forecourt.sources.daily_folders import load_days
 from forecourt.sources.schemas import TABLES
-from forecourt.sources.scratch import checkpoint_folder
+from forecourt.sources.scratch import scratch_path
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import Versions
 from forecourt.streaming import counters, feeds, listings, predictions
@@ -58,7 +58,7 @@ def stream_with_crashes(spark, tmp_path):
         for number in range(3):
             pq.write_table(as_arrow(table, shuffled[number::3]), inbox / f"{number}.parquet")
 
-        scratch = Path(checkpoint_folder(spark).removeprefix("file:"))
+        scratch = Path(scratch_path(spark, "unused").removeprefix("file:")).parent
         before = set(scratch.rglob("*.parquet"))
 
         def start():
