@@ -135,3 +135,10 @@ def test_odd_rows_have_their_stated_results_and_every_conversation_can_be_read_b
 def test_without_turns_there_is_at_most_the_root(spark, conv_ids):
     ids = spark.createDataFrame([(conv_id,) for conv_id in conv_ids], "conv_id long")
     assert figures(ConversationTrie.build(turn_table(spark, []), ids)) == plain_trie(dict.fromkeys(conv_ids, []))
+
+
+def test_very_long_conversations_are_three_edges(spark):
+    turns = spark.range(120_000).selectExpr("id % 2 AS conv_id", "id div 2 AS turn", "'user' AS role")
+    trie = ConversationTrie.build(turns.withColumn("text", F.expr("if(turn < 50000, 'same', string(conv_id))")))
+    assert trie.compacted.count() == 4
+    assert trie.nodes().agg(F.count("*"), F.max("saved_bytes"), F.max("depth")).first() == (70_001, 200_000, 60_000)
