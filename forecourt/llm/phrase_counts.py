@@ -36,7 +36,7 @@ _PLAIN_BYTES = bytes(0x0A if byte in _STOPS else 0x20 if byte in _GAPS else byte
 _LENGTH, _BRANCHES_LEFT, _BRANCHES_RIGHT = 0x3F, 0x40, 0x80
 
 # Hot beginnings are estimated from a share of the texts, and marked by their hash in a bit table of at most 16 MB.
-_SURVEYED_SHARE, _MOST_CELLS = 0.01, 1 << 27
+_PROBED_SHARE, _MOST_CELLS = 0.01, 1 << 27
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -156,8 +156,8 @@ def _hot_beginnings(texts: DataFrame, shards: partial, buckets: int, least_count
                 chosen = phrases.count > 1
                 yield pa.record_batch([(hashes[chosen] % cells).astype(np.int32), phrases.count[chosen]], ["cell", "n"])
 
-    surveyed = texts.sample(_SURVEYED_SHARE, seed=0).mapInArrow(repeated_phrases, "cell int, n int")
-    hot = surveyed.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count * _SURVEYED_SHARE)
+    probed = texts.sample(_PROBED_SHARE, seed=0).mapInArrow(repeated_phrases, "cell int, n int")
+    hot = probed.groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count * _PROBED_SHARE)
     marks = hot.groupBy(F.shiftright("cell", 6)).agg(F.expr("bit_or(shiftleft(1L, cell % 64))")).toArrow()
     table = np.zeros(cells // 64, "<i8")
     table[marks[0].to_numpy()] = marks[1].to_numpy()
