@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import let, tabulate
@@ -32,23 +32,26 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response and the others are revisits of it; smaller payloads are all responses. The id travels in a
     ``Page-ID`` field. A null html is empty, a null url is ``about:blank`` and a null id ranks lowest.
-    Repeated rows are records of their own, and other columns are ignored. A very long html is written whole, in
-    chunks, and an empty table gives an empty manifest.
+    Repeated rows are records of their own, and other columns are ignored. A very long html is written whole: it
+    is cut into rows of ``chunk_bytes`` where it is read, and travels in those. An empty table gives an empty manifest.
     """
+    if chunk_bytes < 1:
+        raise ValueError("A chunk needs room for at least one byte")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     payloads = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(payloads, date, min_revisit_bytes)
     captures = with_group_aggregates(captures, ["content"], original=F.max("capture"))
 
-    # Copies collapse before the shuffle and only their original fetches the payload, so that join has no hot key.
-    bodies = payloads.groupBy("content").agg(F.first("payload").alias("payload"))
+    # Only the original of a group of copies fetches its chunks, so that join has no hot key.
+    bodies = _distinct_chunks(payloads.where(F.octet_length("payload") >= min_revisit_bytes), chunk_bytes)
     is_stored_once = F.col("size") >= min_revisit_bytes
     is_original = is_stored_once & (F.col("capture") == F.col("original"))
     originals = captures.where(is_original).drop("original", "payload").join(bodies.hint("merge"), "content")
     others = captures.where(~is_original).withColumn("original", F.when(is_stored_once, F.col("original")))
-    records = originals.unionByName(others, allowMissingColumns=True)
-    return write_chunks(_chunks(records, date, chunk_bytes), folder, in_order=True)
+    in_order = originals.sortWithinPartitions("content", "chunk_no")
+    chunks = in_order.unionByName(_cut(others, chunk_bytes), allowMissingColumns=True)
+    return write_chunks(_with_heads(chunks, date), folder, in_order=True)
 
 
 def archived_pages(chunks: DataFrame) -> DataFrame:
@@ -108,9 +111,31 @@ def _base32(sha1_hex: Column) -> Column:
     return F.translate(F.concat(*groups), _SPARK_DIGITS, _BASE32_DIGITS)
 
 
-def _chunks(records: DataFrame, date: str, chunk_bytes: int) -> DataFrame:
-    """The chunk table of records that have a ``payload`` and, if they are revisits, an ``original``."""
-    is_revisit, stored_bytes = F.col("original").isNotNull(), F.octet_length("payload")
+def _cut(rows: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The rows once per ``chunk_no``, with that part of their ``payload`` as ``data``. An empty one has one chunk."""
+
+    def parts(payload: Column) -> Column:
+        n_chunks = F.greatest(F.ceil(F.octet_length(payload) / chunk_bytes), F.lit(1))
+        return tabulate(n_chunks, lambda number: F.substring(payload, number * chunk_bytes + 1, chunk_bytes))
+
+    return rows.select("*", F.posexplode(let(F.col("payload"), parts)).alias("chunk_no", "data")).drop("payload")
+
+
+def _distinct_chunks(payloads: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The chunks of one copy of each ``content``.
+
+    The chunks of a copy tie in rank, and Spark applies the limit in each task before the shuffle, so a task sends
+    on one copy however many it reads. Which copy wins makes no difference, in a rerun task either.
+    """
+    copies = payloads.select("content", "payload", F.monotonically_increasing_id().alias("copy"))
+    ranked = _cut(copies, chunk_bytes).withColumn("rank", F.rank().over(Window.partitionBy("content").orderBy("copy")))
+    return ranked.where(F.col("rank") == 1).select("content", "chunk_no", "data")
+
+
+def _with_heads(chunks: DataFrame, date: str) -> DataFrame:
+    """The chunk table of ``chunks`` that have a ``capture`` and, if they are revisits, an ``original``."""
+    is_revisit = F.col("original").isNotNull()
+    stored_bytes = F.when(is_revisit, 0).otherwise(F.col("size"))
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
     http_head = F.concat(F.lit(status), F.col("size").cast("string"), F.lit("\r\n\r\n")).cast("binary")
     fields = {
@@ -128,14 +153,10 @@ def _chunks(records: DataFrame, date: str, chunk_bytes: int) -> DataFrame:
         "Content-Length": F.octet_length(http_head).cast("long") + stored_bytes,
     }
     headers = F.map_from_arrays(F.lit(list(fields)), F.array(*(value.cast("string") for value in fields.values())))
-    n_chunks = F.greatest(F.ceil(stored_bytes / chunk_bytes), F.lit(1))
-    cut = let(
-        F.col("payload"),
-        lambda payload: tabulate(n_chunks, lambda number: F.substring(payload, number * chunk_bytes + 1, chunk_bytes)),
-    )
-    return records.select(
+    return chunks.select(
         "capture.record_id",
         F.map_filter(headers, lambda _, value: value.isNotNull()).alias("headers"),
         http_head.alias("http_head"),
-        F.posexplode(cut).alias("chunk_no", "data"),
+        "chunk_no",
+        "data",
     )

@@ -12,7 +12,7 @@ from hashlib import sha1
 
 import pytest
 
-from forecourt.llm import queries, warc_chunks
+from forecourt.llm import queries, warc, warc_chunks
 from forecourt.llm.warc import archive_pages, archived_pages
 from forecourt.llm.warc_chunks import read_chunks, write_chunks
 from tests.llm.texts import bag, documents, prose, sample_rows
@@ -68,6 +68,27 @@ def test_each_record_is_a_well_formed_gzip_member_and_small_payloads_are_stored_
     assert records["u3"]["WARC-Payload-Digest"] == f"sha1:{digest(b'large')}"
 
 
+def test_payloads_are_cut_and_copies_dropped_before_they_are_shuffled(spark, unmerged, tmp_path, monkeypatch, capsys):
+    texts = [prose("hot", 2_000), prose("rare", 3_000), "x" * 200]
+    rows = [(page_id, texts[0], None) for page_id in range(60)] + [(60, texts[1], None), (61, texts[2], None)]
+    distinct_chunks, shuffled = warc._distinct_chunks, []
+
+    def watched(*arguments):
+        shuffled.append(distinct_chunks(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(warc, "_distinct_chunks", watched)
+    archive_pages(pages(spark, rows), str(tmp_path), chunk_bytes=100)
+    expected = Counter(described(page_id, html, 59 if page_id < 59 else None) for page_id, html, _ in rows)
+    assert bag(archived_pages(read_chunks(spark, str(tmp_path))).where("digest_ok"), *COLUMNS) == expected
+
+    shuffled[0].explain()
+    before_the_shuffle = capsys.readouterr().out.partition("Exchange hashpartitioning(content")[2]
+    assert "WindowGroupLimit" in before_the_shuffle and "Generate" in before_the_shuffle
+    sizes = [len(row.data) for row in shuffled[0].collect()]
+    assert (max(sizes), sum(sizes)) == (100, len("".join(texts).encode()))
+
+
 def test_archives_from_elsewhere_are_chunked_with_running_digests_and_can_be_rewritten(spark, unmerged, tmp_path):
     (tmp_path / "in box").mkdir()
     info = record(b"", "WARC-Type: warcinfo", "warc-record-id: <a>", "Note: folded\r\n over", "Note: again")
