@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from forecourt.functions.missing import nan_to_null
 from forecourt.functions.names import column_named
 from forecourt.functions.parsing import matches_whole
-from forecourt.models.boosting import Boosting, Model, fit_classifier, fit_regressor
+from forecourt.models.boosting import Boosting, Model
 from forecourt.models.cascade import ModelSet
 from forecourt.models.preparation import FeatureSet
 from forecourt.operators.events import LEAD
-from forecourt.plans.training import EarlyStopping, Trainer
+from forecourt.plans.training import EarlyStopping, Trainer, fit_and_save
 from forecourt.sources.csv_files import headers, read_csv_columns
 from forecourt.sources.schemas import DATE, DOUBLE, TEXT, declare
 from forecourt.sources.scratch import materialise
@@ -50,10 +50,14 @@ def train_from_csv(
     model_path: str,
     boosting: Boosting = Boosting(),
     multiline: bool = True,
+    stopping: EarlyStopping | None = None,
 ) -> Model:
-    """Train a classifier or a regressor, and save it with the names, types and preparation of its features."""
-    examples, features = _read_chosen(spark, path, choice, classify, multiline)
-    (fit_classifier if classify else fit_regressor)(examples, features, choice.label, boosting).save(spark, model_path)
+    """Train a classifier or a regressor, and save it with the names, types and preparation of its features.
+
+    The date column of early ``stopping`` is a feature only if it is named as one.
+    """
+    examples, features = _read_chosen(spark, path, choice, classify, multiline, stopping)
+    fit_and_save(examples, features, choice.label, classify, model_path, boosting, stopping)
     return Model.load(spark, model_path)
 
 
@@ -69,10 +73,9 @@ def train_segments_from_csv(
 ) -> ModelSet:
     """The same for the listings without leads and for those with some, which ``nb_ic`` tells apart.
 
-    An empty field counts as 0 in that column, and it is a feature only if it is named as one. Early ``stopping``
-    also needs ``date_snapshot``.
+    An empty field counts as 0 in that column, and it is a feature only if it is named as one.
     """
-    examples, features = _read_chosen(spark, path, choice, classify, multiline, [LEAD.outcome], stopping is not None)
+    examples, features = _read_chosen(spark, path, choice, classify, multiline, stopping, [LEAD.outcome])
     labelled = examples.withColumn("_chosen_label", column_named(choice.label))
     trainer = Trainer(labelled, boosting, features, stopping=stopping)
     return (trainer.segment_classifiers if classify else trainer.segment_regressors)(model_paths, "_chosen_label")
@@ -84,11 +87,11 @@ def _read_chosen(
     choice: ColumnChoice,
     classify: bool,
     multiline: bool,
+    stopping: EarlyStopping | None,
     counts: Sequence[str] = (),
-    dated: bool = False,
 ) -> tuple[DataFrame, FeatureSet]:
-    """The typed label, features and further ``counts``, and the date if ``dated``. The files are parsed once."""
-    names, dates = choice.features, {"date_snapshot": DATE} if dated else {}
+    """The typed label, features and further ``counts``, and the date for ``stopping``. The files are parsed once."""
+    names, dates = choice.features, {stopping.date_column: DATE} if stopping else {}
     if names is None:
         names = [name for name in next(iter(headers(spark, path)), ()) if name not in (choice.label, *counts, *dates)]
     names = [name for name in dict.fromkeys(names) if name not in choice.excluded]
