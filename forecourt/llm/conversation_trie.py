@@ -8,6 +8,10 @@ over the handles leads a conversation to the node where it leaves the trie, in o
 Distinct conversations are inserted in batches that their digests draw at random, each many times as large as
 the one before. Whatever many of them share is therefore in the trie before most of them arrive, and few leave it
 at the same node, even if a third of all begin alike. Prefixes are compared by 128-bit digests; no text is shuffled.
+
+One conversation may hold a third of all turns, so each is cut into *legs* of a fixed number of turns; most have just
+one. The legs that start from the same prefix form a trie of their own, which hangs from the node of that prefix. All
+these tries are built in the same passes, and no row ever holds more than one leg.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import hashlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import let
 from forecourt.llm.corpus import whole_text
+from forecourt.llm.numbering import with_row_numbers
 from forecourt.llm.tasks import as_table, map_rows
 from forecourt.operators.joins import Lookup, attach
 from forecourt.sources.scratch import materialise, workspace
@@ -37,13 +42,16 @@ _IDS_AT_ONCE = 2_000
 
 
 class _Node(NamedTuple):
-    """A compacted node. ``path`` has the digest of each prefix from the root on, and ``sizes`` its bytes of text.
+    """A compacted node. ``path`` has the digest of each prefix from its leg's start on, and ``sizes`` their bytes.
 
-    ``top`` is the parent's depth. ``n_ends`` conversations end here, of which ``first_end`` has the smallest id.
+    Depths and bytes count from that start, which follows ``base`` turns. ``top`` is the parent's depth. ``n_ends``
+    legs end here, of which ``n_onward`` are followed by another and ``first_end`` has the smallest id.
     """
 
     path: bytes
     sizes: list[int]
+    base: int
+    n_onward: int
     top: int
     is_inner: bool
     n_ends: int
@@ -54,8 +62,11 @@ class _Node(NamedTuple):
         return len(self.sizes) - 1
 
 
-_PATH = [("path", pa.binary()), ("sizes", pa.list_(pa.int64()))]
-_CONVERSATIONS = pa.schema([("conv_id", pa.int64()), *_PATH])
+_PATH = [("path", pa.binary()), ("sizes", pa.list_(pa.int64())), ("base", pa.int64()), ("n_onward", pa.int64())]
+_LEGS = pa.schema([("conv_id", pa.int64()), *_PATH])
+_JOINTS = pa.schema(
+    {"conv_id": pa.int64(), "base": pa.int64(), "start": pa.binary(), "finish": pa.binary(), "n_onward": pa.int64()}
+)
 _NODES = pa.schema(
     [*_PATH, ("top", pa.int32()), ("is_inner", pa.bool_()), ("n_ends", pa.int64()), ("first_end", pa.int64())]
 )
@@ -66,7 +77,7 @@ class ConversationTrie:
     """A trie with a node for each distinct sequence of first turns. A node's members begin with its turns.
 
     Attributes:
-        compacted: The nodes where conversations part or end, and the root.
+        compacted: The nodes where conversations part or legs end, and the root.
         ends: Each ``conv_id`` with the ``node_id`` of its last turn.
         turns: The turns that the trie was built from.
     """
@@ -76,38 +87,43 @@ class ConversationTrie:
     turns: DataFrame
 
     @classmethod
-    def build(cls, turns: DataFrame, conv_ids: DataFrame | None = None, growth: int = 32) -> ConversationTrie:
+    def build(
+        cls, turns: DataFrame, conv_ids: DataFrame | None = None, growth: int = 32, leg_turns: int = 1024
+    ) -> ConversationTrie:
         """The trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
         Turns are equal if role and text are; a null counts as empty, and a very long text is hashed whole. They
         come in the order of ``turn``, nulls first, and ties in the order of their digests. Every row is a turn,
         repeated ones too. The rows without an id form one conversation, which is no node's smallest member unless
-        it is the only one. Other columns are not read, and an empty table gives a trie without nodes. A task
-        holds one conversation at a time, at a few dozen bytes per turn.
+        it is the only one. Other columns are not read, and an empty table gives a trie without nodes.
 
         Args:
             conv_ids: Further conversations by ``conv_id``. Those without any turn end at the root.
             growth: The factor between the sizes of two batches. A larger one means fewer passes, and
                 proportionally more conversations that meet at one node.
+            leg_turns: The most turns that one row holds, at a few dozen bytes each. It changes the nodes' ids, but
+                none of their figures.
         """
         if growth < 2:
             raise ValueError("Each batch must be at least twice as large as the one before")
+        if leg_turns < 1:
+            raise ValueError("A leg must hold at least one turn")
         spark = turns.sparkSession
         with workspace(spark) as keep:
-            conversations = materialise(_conversations(turns, conv_ids), "conversations")
-            ends = keep(conversations.select("conv_id", _digest_at(_depth()).alias("node_id")), "ends")
-            distinct = conversations.groupBy("path", "sizes").agg(
-                F.count("*").alias("n_ends"), F.min("conv_id").alias("first_end")
+            legs = _legs(turns, conv_ids, leg_turns)
+            last_legs = legs.where(F.col("n_onward") == 0)
+            ends = keep(last_legs.select("conv_id", _digest_at(_depth()).alias("node_id")), "ends")
+            distinct = legs.groupBy("path", "sizes", "base").agg(
+                F.sum("n_onward").alias("n_onward"), F.count("*").alias("n_ends"), F.min("conv_id").alias("first_end")
             )
             chance = (F.shiftrightunsigned(F.xxhash64("path"), 11) + 1) / 2.0**53
             distinct = materialise(distinct.withColumn("batch", F.ceil(F.log(float(growth), chance))), "distinct")
 
-            nodes = spark.createDataFrame(as_table([_Node(_ROOT, [0], -1, True, 0, None)], _NODES))
-            numbers = sorted(distinct.agg(F.collect_set("batch")).first()[0])
-            for number in numbers:
+            nodes = spark.createDataFrame(as_table([_Node(_ROOT, [0], 0, 0, -1, True, 0, None)], _NODES))
+            for number in sorted(distinct.agg(F.collect_set("batch")).first()[0]):
                 located = _locate(distinct.where(F.col("batch") == number), _handles(nodes))
-                nodes = (keep if number == numbers[-1] else materialise)(_insert(nodes, located), "nodes")
-            return cls(nodes, ends, turns)
+                nodes = materialise(_insert(nodes, located), "nodes")
+            return cls(keep(_with_later_legs(nodes, legs), "nodes"), ends, turns)
 
     def nodes(self) -> DataFrame:
         """All nodes, with the compacted edges expanded to one per turn.
@@ -131,11 +147,11 @@ class ConversationTrie:
             return F.struct(
                 _digest_at(depth, path).alias("node_id"),
                 _digest_at(depth - 1, path).alias("parent_id"),
-                depth.cast("long").alias("depth"),
+                (F.col("base") + depth).alias("depth"),
                 subtree["first"].alias("conv_id"),
                 F.when(is_first, F.col("top_first")).otherwise(subtree["first"]).alias("parent_conv_id"),
                 subtree["n_convs"].alias("n_convs"),
-                F.when(is_last, F.col("n_ends")).otherwise(0).alias("n_ends"),
+                F.when(is_last, F.col("n_ends") - F.col("n_onward")).otherwise(0).alias("n_ends"),
                 F.when(is_last, F.zeroifnull("n_children")).otherwise(1).alias("n_children"),
                 (_size_at(depth) - before).alias("n_bytes"),
                 F.greatest(subtree["n_leaves"], F.lit(1)).alias("n_leaves"),
@@ -147,16 +163,19 @@ class ConversationTrie:
 
     def nodes_with_texts(self) -> DataFrame:
         """The :meth:`nodes` with the ``role`` and the ``text`` of their last turn: each shared turn just once."""
-        order = Window.partitionBy("conv_id").orderBy("turn", "symbol")
-        turns = _symbols(self.turns).withColumn("depth", F.row_number().over(order).cast("long"))
+        turns = _with_depths(_symbols(self.turns))
         key = F.struct("conv_id", "depth").alias("key")
         return self.nodes().select(key, "*").join(turns.select(key, "role", "text"), "key", "left").drop("key")
 
     def _subtree_totals(self) -> DataFrame:
         """Per prefix that leads to a further compacted node, the figures of all compacted nodes that have it."""
-        depths = F.sequence(F.lit(0), F.when(F.col("is_inner"), _depth()).otherwise(F.col("top")))
+        depths = F.sequence(F.lit(0), F.when(_is_leaf(), F.col("top")).otherwise(_depth()))
         prefixes = let(F.col("path"), lambda path: F.transform(depths, lambda depth: _digest_at(depth, path)))
-        told = self.compacted.select(_figures().alias("own"), "top", F.posexplode(prefixes).alias("depth", "own_id"))
+        told = self.compacted.select(
+            _figures().alias("own"), "base", "top", F.posexplode(prefixes).alias("depth", "own_id")
+        )
+        # The node from which later legs hang has their figures already, and only counts its children here.
+        told = told.withColumn("own", F.when((F.col("depth") > 0) | (F.col("base") == 0), F.col("own")))
         sums = (F.sum(f"own.{name}").alias(name) for name in ("n_convs", "n_leaves", "member_bytes", "stored_bytes"))
         totals = told.groupBy("own_id").agg(
             F.struct(F.min("own.first").alias("first"), *sums).alias("subtree"),
@@ -199,22 +218,76 @@ def _symbols(turns: DataFrame) -> DataFrame:
     return turns.select(*columns)
 
 
-def _conversations(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """Each conversation's ``path`` and ``sizes``. A prefix's digest is that of the one before and the next symbol."""
+def _with_depths(symbols: DataFrame) -> DataFrame:
+    return with_row_numbers(symbols, "conv_id", ["turn", "symbol"], "depth")
+
+
+def _legs(turns: DataFrame, conv_ids: DataFrame | None, leg_turns: int) -> DataFrame:
+    """Each leg's ``path`` and ``sizes``. A prefix's digest is that of the one before and the next symbol.
+
+    The exception is the prefix at which a full leg finishes; see :func:`_joints`.
+    """
+
+    def spell(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for conv_id, base, symbols, sizes, start, finish, n_onward in rows:
+            *path, last = accumulate(symbols, _extend, initial=start or _ROOT)
+            yield conv_id, b"".join([*path, finish or last]), [*accumulate(sizes, initial=0)], base, n_onward or 0
+
+    with workspace(turns.sparkSession) as keep:
+        sized = _symbols(turns).select("conv_id", "turn", "symbol", F.octet_length("text").alias("size"))
+        before, step = F.col("depth") - 1, F.struct("depth", "symbol", "size")
+        steps = _with_depths(sized).select("conv_id", (before - before % leg_turns).alias("base"), step.alias("step"))
+        if conv_ids is not None:
+            openings = conv_ids.select(F.col("conv_id").cast("long"), F.lit(0).alias("base"))
+            steps = steps.unionByName(openings, allowMissingColumns=True)
+        legs = steps.groupBy("conv_id", "base").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        legs = materialise(legs.select("conv_id", "base", "steps.symbol", "steps.size"), "symbols")
+
+        # Unlike plain columns, structs match where the id is null.
+        key = F.struct("conv_id", "base").alias("key")
+        joints = _joints(legs, leg_turns).select(key, "start", "finish", "n_onward")
+        return keep(map_rows(attach(legs.select("*", key), Lookup(joints, ["key"])).drop("key"), spell, _LEGS), "legs")
+
+
+def _joints(legs: DataFrame, leg_turns: int) -> DataFrame:
+    """The digests at which the legs of long conversations ``start`` and, if they are full, ``finish``.
+
+    A finish is the digest of the start and of all the leg's symbols at once. Any task can hash those, so the one
+    that chains a conversation streams over a single short row per leg.
+    """
+
+    def link(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for _, own in groupby(rows, itemgetter(0)):
+            start = _ROOT
+            for (conv_id, base, seal), following in pairwise(chain(own, [None])):
+                finish = seal and _extend(start, seal)
+                yield conv_id, base, start, finish, int(following is not None)
+                start = finish
+
+    is_full = F.size("symbol") == leg_turns
+    seal = F.unhex(F.sha2(F.array_join(F.transform("symbol", lambda symbol: F.hex(symbol)), ""), 256))
+    sealed = legs.where(is_full | (F.col("base") > 0)).select("conv_id", "base", F.when(is_full, seal).alias("seal"))
+    return map_rows(sealed.repartition("conv_id").sortWithinPartitions("conv_id", "base"), link, _JOINTS)
 
-    def extend(prefix: bytes, symbol: bytes) -> bytes:
-        return hashlib.blake2b(prefix + symbol, digest_size=_WIDTH).digest()
 
-    def chain(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, symbols, sizes in rows:
-            yield conv_id, b"".join(accumulate(symbols, extend, initial=_ROOT)), [*accumulate(sizes, initial=0)]
+def _with_later_legs(nodes: DataFrame, legs: DataFrame) -> DataFrame:
+    """Give each node from which later legs hang the ``later_leaves`` and ``later_saved`` bytes of all below it.
+
+    Each hanging trie is booked to its smallest member. A running sum back along every conversation then reaches
+    each node above that trie exactly once, so the work grows with the number of legs and not with its square.
+    """
+    start, is_later = _digest_at(F.lit(0)).alias("node_id"), F.col("base") > 0
+    saved = (F.col("n_ends") - 1) * _size_at(_depth()) + _size_at(F.col("top"))
+    amounts = {"later_leaves": _is_leaf().cast("long"), "later_saved": saved}
+    sums = [F.sum(name).alias(name) for name in amounts]
 
-    step = F.struct("turn", "symbol", F.octet_length("text").alias("size"))
-    steps = _symbols(turns).select("conv_id", step.alias("step"))
-    if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    ordered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    return map_rows(ordered.select("conv_id", "steps.symbol", "steps.size"), chain, _CONVERSATIONS)
+    tries = nodes.where(is_later).withColumns(amounts).groupBy("base", start)
+    booked = tries.agg(F.min("first_end").alias("conv_id"), *sums)
+    entries = booked.unionByName(legs.where(is_later).select("conv_id", "base", start), allowMissingColumns=True)
+    backwards = Window.partitionBy("conv_id").orderBy(F.desc("base"))
+    per_leg = entries.groupBy("conv_id", "base", "node_id").agg(*sums)
+    below = per_leg.withColumns({name: F.sum(name).over(backwards) for name in amounts}).groupBy("node_id").agg(*sums)
+    return attach(nodes.withColumn("node_id", _digest_at(_depth())), Lookup(below, ["node_id"])).drop("node_id")
 
 
 def _handles(nodes: DataFrame) -> dict[int, Lookup]:
@@ -283,7 +356,8 @@ def _branch(sorted_nodes: Iterator[_Node]) -> Iterator[_Node]:
         last = stack.pop()
         if last.depth > shared:
             yield last._replace(top=shared)
-            last = _Node(last.path[: (shared + 1) * _WIDTH], last.sizes[: shared + 1], last.top, True, 0, None)
+            path, sizes = last.path[: (shared + 1) * _WIDTH], last.sizes[: shared + 1]
+            last = _Node(path, sizes, last.base, 0, last.top, True, 0, None)
         if node.depth > shared:
             stack += last._replace(is_inner=True), node._replace(top=shared)
         else:
@@ -297,6 +371,10 @@ def _shared_depth(one: _Node, other: _Node) -> int:
     return bisect_left(depths, True, key=lambda depth: _digest(one, depth) != _digest(other, depth)) - 1
 
 
+def _extend(prefix: bytes, symbol: bytes) -> bytes:
+    return hashlib.blake2b(prefix + symbol, digest_size=_WIDTH).digest()
+
+
 def _digest(node: _Node, depth: int) -> bytes:
     return node.path[depth * _WIDTH : (depth + 1) * _WIDTH]
 
@@ -306,12 +384,16 @@ def _figures() -> Column:
     return F.struct(
         F.col("first_end").alias("first"),
         F.col("n_ends").alias("n_convs"),
-        (~F.col("is_inner")).cast("long").alias("n_leaves"),
-        (F.col("n_ends") * _size_at(_depth())).alias("member_bytes"),
+        (_is_leaf().cast("long") + F.zeroifnull("later_leaves")).alias("n_leaves"),
+        (F.col("n_ends") * _size_at(_depth()) + F.zeroifnull("later_saved")).alias("member_bytes"),
         (_size_at(_depth()) - _size_at(F.col("top"))).alias("stored_bytes"),
     )
 
 
+def _is_leaf() -> Column:
+    return ~F.col("is_inner") & (F.col("n_onward") == 0)
+
+
 def _depth() -> Column:
     return F.size("sizes") - 1
 

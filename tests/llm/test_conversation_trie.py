@@ -76,6 +76,16 @@ def test_the_trie_equals_a_dictionary_of_all_prefixes(spark, unmerged):
     assert trie.compacted.count() == stored.count() < trie.nodes().count() / 3
 
 
+def test_cutting_conversations_into_short_legs_changes_no_figure(spark, as_if_large, unmerged):
+    conversations = branching(3, 300, 25)
+    ids = spark.createDataFrame([(conv_id,) for conv_id in conversations], "conv_id long")
+    trie = ConversationTrie.build(turn_table(spark, as_rows(conversations)), ids, leg_turns=3)
+    assert figures(trie) == plain_trie(conversations)
+    assert dict(trie.nodes().where("n_ends > 0").select("node_id", "n_ends").collect()) == Counter(
+        node_id for _, node_id in trie.ends.collect()
+    )
+
+
 def test_a_common_opening_and_a_flood_of_copies_never_meet_in_one_group(spark, as_if_large, unmerged, monkeypatch):
     opening = [("system", "be brief"), ("user", "hello")]
     conversations = {number: [*opening, ("assistant", f"answer {number}")] for number in range(3_000)}
@@ -96,7 +106,7 @@ def test_the_search_finds_the_last_inner_node_that_a_conversation_goes_beyond(sp
     everything = list(branching(2, 500, 70).values())
     known, sought = dict(enumerate(everything[::2])), dict(enumerate(everything))
     handles = conversation_trie._handles(ConversationTrie.build(turn_table(spark, as_rows(known))).compacted)
-    batch = conversation_trie._conversations(turn_table(spark, as_rows(sought)), None)
+    batch = conversation_trie._legs(turn_table(spark, as_rows(sought)), None, 1024)
     located = conversation_trie._locate(batch.selectExpr("*", "1 AS n_ends", "conv_id AS first_end"), handles)
 
     ways_on = defaultdict(set)
@@ -111,12 +121,13 @@ def test_the_search_finds_the_last_inner_node_that_a_conversation_goes_beyond(sp
     }
 
 
-def test_odd_rows_have_their_stated_results_and_every_conversation_can_be_read_back(spark):
+@pytest.mark.parametrize("leg_turns", [1, 1024])
+def test_odd_rows_have_their_stated_results_and_every_conversation_can_be_read_back(spark, leg_turns):
     long = "é" * 1_000_000
     rows = [(1, 5, "user", long), (1, None, None, "first"), (2, 0, "", "first"), (2, 9, "user", long)]
     rows += [(3, 0, "a", None), (3, 0, "a", None), (None, 7, "a", ""), (4, 0, "1:a", "b"), (5, 0, "1", "a:b")]
     rows += [(6, 0, "tie", "x"), (6, 0, "tie", "y"), (7, 3, "tie", "y"), (7, 3, "tie", "x")]
-    trie = ConversationTrie.build(turn_table(spark, rows))
+    trie = ConversationTrie.build(turn_table(spark, rows), leg_turns=leg_turns)
     nodes = {node.node_id: node for node in trie.nodes_with_texts().collect()}
 
     def read_back(node):
@@ -137,8 +148,10 @@ def test_without_turns_there_is_at_most_the_root(spark, conv_ids):
     assert figures(ConversationTrie.build(turn_table(spark, []), ids)) == plain_trie(dict.fromkeys(conv_ids, []))
 
 
-def test_very_long_conversations_are_three_edges(spark):
+@pytest.mark.parametrize("leg_turns, stored_nodes", [(60_000, 4), (1_000, 71)])
+def test_very_long_conversations_are_one_edge_per_leg(spark, leg_turns, stored_nodes):
     turns = spark.range(120_000).selectExpr("id % 2 AS conv_id", "id div 2 AS turn", "'user' AS role")
-    trie = ConversationTrie.build(turns.withColumn("text", F.expr("if(turn < 50000, 'same', string(conv_id))")))
-    assert trie.compacted.count() == 4
+    turns = turns.withColumn("text", F.expr("if(turn < 50000, 'same', string(conv_id))"))
+    trie = ConversationTrie.build(turns, leg_turns=leg_turns)
+    assert trie.compacted.agg(F.count("*"), F.max(F.size("sizes"))).first() == (stored_nodes, leg_turns + 1)
     assert trie.nodes().agg(F.count("*"), F.max("saved_bytes"), F.max("depth")).first() == (70_001, 200_000, 60_000)
