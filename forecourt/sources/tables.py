@@ -32,6 +32,9 @@ _ATTEMPTS = 20
 
 _BUCKET = "key_bucket"
 
+# Compacting spares a layer that is more than so many times as large as all newer ones together.
+_LAYER_RATIO = 4
+
 
 class Table:
     """A Parquet table under ``path``."""
@@ -97,8 +100,11 @@ class KeyedTable(Table):
     """A table with one row per key, a null being a key value like any other.
 
     Its rows lie in folders by the hash of their key, and a change opens only the buckets of its own keys. An upsert
-    writes just the incoming rows, which reads lay over the older ones. A bucket is rewritten when it has more than
-    ``compact_after`` such layers, or loses a key. Files are sorted by key, so a search skips most of a bucket too.
+    writes just the incoming rows, which reads lay over the older ones. Files are sorted by key, so a search skips
+    most of a bucket too. A bucket that loses a key is rewritten.
+
+    A bucket with more than ``compact_after`` layers has its newer ones merged. An older one joins them only once they
+    reach a quarter of its size, so small batches do not rewrite a large table, even if they touch every bucket.
 
     A new table has ``buckets`` buckets. When they outgrow ``bucket_bytes``, it is dealt into at least four times as
     many, so the cost of changing one key does not grow with the table.
@@ -208,26 +214,43 @@ class KeyedTable(Table):
             self._tidy(record)
 
     def _tidy(self, record: Record) -> None:
-        """Hashing fills the buckets evenly, so the size of one tells when all have grown too large."""
-        size = sum(Folder(self.spark, f"{self.path}/{folder}").size() for folder in _stack(record, 0)[:1])
+        """Hashing fills the buckets evenly, so the sizes in one stand for those in all."""
+        size = sum(map(self._size, _stack(record, 0)[:1]))
         crowded = [bucket for bucket, stack in enumerate(record["buckets"]) if len(stack) > self.compact_after]
         if size > self.bucket_bytes:
             count = len(record["buckets"]) * ceil(4 * size / self.bucket_bytes)
             self._replace(self._rows_of(record), record["notes"], record["number"], count)
         elif crowded:
-            self._rewrite_buckets(record, crowded, self._rows_of(record, crowded))
-
-    def _rewrite_buckets(self, record: Record, buckets: Collection[int], rows: DataFrame) -> None:
-        self._commit(record, self._write_buckets(rows, len(record["buckets"])), emptied=set(buckets))
-
-    def _commit(self, record: Record, folder: str, emptied: Collection[int] = ()) -> Record:
-        """Lay ``folder`` over the version of ``record``, less its ``emptied`` buckets, and return the new record.
-
-        A record lists each bucket's layers by their places among its folders.
+            self._compact(record, crowded)
+
+    def _compact(self, record: Record, buckets: Sequence[int]) -> None:
+        """At most half the allowed layers are spared, which leaves room for further upserts."""
+        sizes, spared = list(map(self._size, _stack(record, buckets[0]))), 0
+        while spared < self.compact_after // 2 and sizes[spared] > _LAYER_RATIO * sum(sizes[spared + 1 :]):
+            spared += 1
+        if spared:
+            rows = _latest_of(self._layers(record, buckets)[spared:], self.keys)
+        else:
+            rows = self._rows_of(record, buckets)
+        self._rewrite_buckets(record, buckets, rows, spared)
+
+    def _size(self, folder: str) -> int:
+        return Folder(self.spark, f"{self.path}/{folder}").size()
+
+    def _rewrite_buckets(self, record: Record, buckets: Collection[int], rows: DataFrame, spared: int = 0) -> None:
+        self._commit(record, self._write_buckets(rows, len(record["buckets"])), set(buckets), spared)
+
+    def _commit(self, record: Record, folder: str, rewritten: Collection[int] = (), spared: int = 0) -> Record:
+        """Lay ``folder`` over the version of ``record``, and return the new record.
+
+        The ``rewritten`` buckets keep only their oldest ``spared`` layers. A record lists each bucket's layers by
+        their places among its folders.
         """
         names, folders = set(Folder(self.spark, f"{self.path}/{folder}").names()), [*record["folders"], folder]
-        stacks = [[] if bucket in emptied else [*stack] for bucket, stack in enumerate(record["buckets"])]
+        stacks = [[*stack] for stack in record["buckets"]]
         for bucket, stack in enumerate(stacks):
+            if bucket in rewritten:
+                del stack[spared:]
             if f"{_BUCKET}={bucket}" in names:
                 stack.append(len(folders) - 1)
         places = {old: new for new, old in enumerate(sorted(set().union(*stacks)))}

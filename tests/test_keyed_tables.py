@@ -41,8 +41,8 @@ def files_of(rows):
 def unreadable(files):
     """The files are deliberately damaged for the length of the block, so reading one would fail."""
     contents = {file: file.read_bytes() for file in files}
-    for file in files:
-        file.write_bytes(b"not parquet")
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     yield
     for file, content in contents.items():
         file.write_bytes(content)
@@ -65,6 +65,28 @@ def test_changing_one_key_neither_reads_nor_rewrites_the_other_buckets(table, ro
     assert dict(tuples(table.read())) == {key: 0 for key in STORED if key != 7}
 
 
+def test_small_batches_that_touch_every_bucket_leave_the_bulk_of_the_table_alone(spark, rows, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2, buckets=4), {}
+
+    def upsert(keys, offset):
+        changes = {key: key + offset for key in keys}
+        table.upsert(rows(changes))
+        expected.update(changes)
+
+    upsert(range(20_000), 0)
+    bulk = files_of(table.read())
+    with unreadable(bulk):
+        for number in range(1, 5):
+            upsert(range(number * 5_000, number * 5_000 + 20_000, 500), number)
+            assert len(files_of(table.read()) - bulk) == 4
+    assert bulk < files_of(table.read())
+    assert tuples(table.read()) == sorted(expected.items())
+
+    upsert(range(10_000), 5)
+    assert len(files_of(table.read())) == 4 and not bulk & files_of(table.read())
+    assert tuples(table.read()) == sorted(expected.items())
+
+
 def test_deleting_no_key_every_key_and_a_null_key(spark, table, rows, as_if_large):
     table.upsert(rows({None: 1, 3: 1}))
     version = table.versions.current()
