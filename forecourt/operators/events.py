@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.config import Marketplace, Period
 from forecourt.functions.dates import loaded_during, partition_date
 from forecourt.functions.missing import all_present
 from forecourt.functions.packing import pack_report, packed_dates, packed_total
+from forecourt.operators.spreading import spread_by_key
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,7 @@ def series_reports(counters: DataFrame) -> DataFrame:
 
 def daily_reports(reports: DataFrame) -> DataFrame:
     """One report per series and event date: a later load corrects an earlier one, and copies count once."""
-    return reports.groupBy(*SERIES, "event_date").agg(F.max("report").alias("report"))
+    return _last_of_each_day(reports).select(*SERIES, "event_date", "report")
 
 
 def current_values(reports: DataFrame) -> DataFrame:
@@ -120,8 +121,23 @@ def daily_increments(counters: DataFrame) -> DataFrame:
     Resets show as negative increments.
     """
     total = packed_total(F.col("report")).alias("running_total")
-    days = daily_reports(series_reports(counters)).select(*SERIES, "event_date", total)
-    # A series now has one row per day, however often it was reported. Leading with a hash spares the
-    # sort from comparing listing ids, which all begin alike.
-    history = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("event_date")
-    return days.withColumn("increment", F.col("running_total") - F.lag("running_total", default=0).over(history))
+    days = _last_of_each_day(series_reports(counters)).select("*", total)
+    increment = F.col("running_total") - F.lag("running_total", default=0).over(_history())
+    return days.select(*SERIES, "event_date", "running_total", increment.alias("increment"))
+
+
+def _last_of_each_day(reports: DataFrame) -> DataFrame:
+    """The daily reports, left in the order of their :func:`_history`, so that it takes no second shuffle or sort."""
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(*SERIES, "event_date").agg(F.max("report").alias("report"))
+
+    spread = spread_by_key(reports.select(*SERIES, "event_date", "report"), SERIES, greatest)
+    ordered = spread.withColumn("_series", F.xxhash64(*SERIES))
+    followed = ordered.withColumn("_next_date", F.lead("event_date").over(_history()))
+    return followed.where(~F.col("event_date").eqNullSafe(F.col("_next_date"))).drop("_next_date")
+
+
+def _history() -> WindowSpec:
+    """A series' reports in order. Leading with a hash spares the sort from comparing ids, which all begin alike."""
+    return Window.partitionBy("_series", *SERIES).orderBy("event_date", "report")
