@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.keyed import without_keys_of
+from forecourt.operators.spreading import spread_by_key
 from forecourt.sources.files import Folder
 
 
@@ -26,12 +26,18 @@ def first_sightings(rows: DataFrame, day: str, ledger: str, batch_number: int) -
     months = [Folder(rows.sparkSession, f"{ledger}/month={month}") for month in {on.replace(day=1) for on in days}]
     for month in months:
         month.create()
-    entries = rows.distinct().withColumn("batch", F.lit(batch_number).cast("long"))
+    batch = F.lit(batch_number).cast("long")
 
     def entered() -> DataFrame:
-        reader = rows.sparkSession.read.schema(entries.schema)
+        reader = rows.sparkSession.read.schema(rows.withColumn("batch", batch).schema)
         return reader.parquet(*(month.path for month in months)).where(F.col(day).isin(days))
 
-    new = without_keys_of(entries, entered().hint("merge"), rows.columns).withColumn("month", F.trunc(day, "month"))
+    def merged(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
+
+    known = entered().select(*rows.columns, F.lit(True).alias("_known"))
+    sightings = rows.withColumn("_known", F.lit(False)).unionByName(known)
+    new = merged(spread_by_key(sightings, rows.columns, merged, times_held=3)).where(~F.col("_known")).drop("_known")
+    new = new.withColumns({"batch": batch, "month": F.trunc(day, "month")})
     new.sortWithinPartitions("month", day).write.mode("append").partitionBy("month").parquet(ledger)
     return entered().where(F.col("batch") == batch_number).drop("batch")

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from forecourt import Warehouse
 from forecourt.models.boosting import Boosting
+from forecourt.operators import spreading
 from forecourt.operators.cohort import new_listings
 from forecourt.operators.outcomes import counts_only
 from forecourt.plans.listing_tables import reported_listings
@@ -150,6 +151,18 @@ def test_a_ledger_gives_a_repeated_batch_the_same_answer_and_reads_only_its_mont
     assert pq.read_table(tmp_path / "month=2024-01-01").num_rows == 2
 
 
+def test_a_large_batch_is_entered_in_a_ledger_by_many_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "TASK_ROWS", 200)
+
+    def batch(size):
+        return spark.range(size).selectExpr("if(id % 3 = 0, null, id) AS key", "date '2024-01-05' AS on")
+
+    assert first_sightings(batch(3_000), "on", str(tmp_path), 0).count() == 2_001
+    new = first_sightings(batch(6_000), "on", str(tmp_path), 1)
+    assert sorted(key for key, _ in new.collect()) == [key for key in range(3_000, 6_000) if key % 3]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*.parquet")) <= 200
+
+
 def test_a_late_item_does_not_overwrite_a_published_one_and_rejects_are_kept_once(spark, stream_with_crashes, tmp_path):
     publish_items(frame(spark, "prediction_items", [item(1, "a", 5)]), f"{tmp_path}/table", f"{tmp_path}/none")
     arriving = [item(2, "a", 4), item(3, "b", 1), *[item(4, "b", 9, "error")] * 4]
