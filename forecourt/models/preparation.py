@@ -182,10 +182,15 @@ def fit_preparation(
 
     # The means of a feature's only category would tell the trees nothing but the order.
     lookups = {key: means_before(key, size) for key, size in zip(keys, sizes) if size.categories > 1}
-    entries = F.array(*(f"{key}_mean" if key in lookups else F.lit(prior) for key in keys), *numbers).alias(VECTOR)
+    entries = F.array(*(f"{key}_mean" if key in lookups else F.lit(prior) for key in keys))
     final_sizes = {name: size.of_means for name, size in zip(features.categories, sizes)}
     preparation = Preparation(features, prior, steps.where(F.col("is_last")), final_sizes)
-    return preparation, attach(ordered, *lookups.values()).select(entries, LABEL, WEIGHT)
+
+    # Each large lookup shuffles the examples. Their numbers travel as one field, and their texts only until they are
+    # looked up, so the lookups that need no shuffle come first and then the bulkiest.
+    packed = ordered.select(*keys, F.array(*numbers).cast("array<double>").alias("_numbers"), "_step", LABEL, WEIGHT)
+    found = attach(packed, *sorted(lookups.values(), key=lambda lookup: (not lookup.is_small, -lookup.size)))
+    return preparation, found.select(F.concat(entries, "_numbers").alias(VECTOR), LABEL, WEIGHT)
 
 
 def _in_steps(counted: DataFrame, inputs: Sequence[str], distinct_labels: int) -> DataFrame:
@@ -199,14 +204,16 @@ def _in_steps(counted: DataFrame, inputs: Sequence[str], distinct_labels: int) -
     together = [*inputs, "_chunk", "_label_group"]
     chunks = chunks.withColumn("_label_group", F.pmod(F.xxhash64(LABEL), F.lit(ceil(distinct_labels / _CHUNK))))
     numbers = F.sequence(chunk * _CHUNK, F.least(copies, (chunk + 1) * _CHUNK) - 1)
-    singles = chunks.repartition(*together).withColumn("_copy", F.explode(numbers))
+    # Spark does not recognise rows as partitioned by doubles, and would shuffle them again for each step below.
+    grouped = chunks.withColumn("_group", F.xxhash64(*together)).repartition("_group")
+    singles = grouped.withColumn("_copy", F.explode(numbers))
 
-    shuffled = Window.partitionBy(*together).orderBy(F.xxhash64(*inputs, LABEL, "_copy"), LABEL, "_copy")
+    shuffled = Window.partitionBy("_group", *together).orderBy(F.xxhash64(*inputs, LABEL, "_copy"), LABEL, "_copy")
     parcel = F.floor((F.row_number().over(shuffled) - 1) / _PARCEL_ROWS)
     rows = F.count("*").over(shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    step = F.floor((parcel * _STEPS + F.pmod(F.xxhash64(*together), F.lit(_STEPS))) / F.ceil(rows / _PARCEL_ROWS))
-    stepped = singles.withColumn("_step", step).groupBy(*together, "_step", LABEL).agg(F.count("*").alias(WEIGHT))
-    return stepped.drop("_chunk", "_label_group")
+    step = F.floor((parcel * _STEPS + F.pmod("_group", F.lit(_STEPS))) / F.ceil(rows / _PARCEL_ROWS))
+    stepped = singles.withColumn("_step", step).groupBy("_group", *together, "_step", LABEL)
+    return stepped.agg(F.count("*").alias(WEIGHT)).drop("_group", "_chunk", "_label_group")
 
 
 def _category(name: str) -> Column:

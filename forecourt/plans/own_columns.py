@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.missing import nan_to_null
@@ -99,11 +99,18 @@ def _read_chosen(
     zeroed = {name: F.coalesce(name, F.lit("0")) for name in counts}
     texts = materialise(read_csv_columns(spark, path, wanted, multiline).withColumns(zeroed), "examples")
 
-    has_text = texts.select(*(F.bool_or(~matches_whole(column_named(name), _NUMBER)) for name in names)).first()
-    categories = tuple(name for name, is_text in zip(names, has_text or ()) if is_text or name in choice.categories)
+    undecided = [name for name in names if name not in choice.categories]
+    found = texts.select(*(F.bool_or(~matches_whole(column_named(name), _NUMBER)) for name in undecided)).first()
+    has_text = dict(zip(undecided, found or ()))
+    categories = tuple(name for name in names if name in choice.categories or has_text[name])
     features = FeatureSet(categories, tuple(name for name in names if name not in categories), own_choice=True)
 
-    written = column_named(choice.label)
-    label = nan_to_null(F.coalesce(written.try_cast("boolean").cast(DOUBLE), written.cast(DOUBLE)))
+    label = _label_value(column_named(choice.label))
     typed = {name: column_named(name).cast(DOUBLE) for name in (*features.numbers, *counts)}
     return texts.withColumns(typed | {choice.label: (label != 0).cast("int") if classify else label}), features
+
+
+def _label_value(written: Column) -> Column:
+    """A number or a truth value as a number. Numbers are not tried as the latter: a failed cast costs an exception."""
+    truth = F.when(~written.rlike("[0-9]"), written.try_cast("boolean").cast(DOUBLE))
+    return nan_to_null(F.coalesce(truth, written.cast(DOUBLE)))
