@@ -2,7 +2,7 @@
 
 A BPE tokenizer never merges across the words that its pre-tokenizer cuts, and a corpus uses the same
 words over and over. Texts are therefore cut where the tokenizer is sure to cut too, the library encodes
-each distinct piece once, and the ids are laid out again with numpy. They equal those of the whole text.
+each distinct piece once, and the ids are laid out again with Arrow. They equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -30,6 +30,8 @@ ID_TYPE = np.dtype("<u4")
 
 _TEXT_BYTES_AT_ONCE = 3 << 20
 _PIECES_AT_ONCE = 128
+
+# All that an encoder holds on to between runs of texts: pieces, their ids and the offsets of both.
 _REMEMBERED_BYTES = 16 << 20
 
 # The steps of a tokenizer that are known to cut wherever :func:`_cut_points` does, or to be unaffected by it.
@@ -81,6 +83,8 @@ class Vocabulary:
         shared = self._shared.value
         if "encoder" not in shared:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            # Workers are reused, and Arrow still holds the memory that their earlier jobs have freed.
+            pa.default_memory_pool().release_unused()
             shared["encoder"] = Encoder(*shared["settings"])
         for batch in bounded(batches, "text", _TEXT_BYTES_AT_ONCE):
             yield batch, *shared["encoder"].encode(batch["text"])
@@ -97,12 +101,20 @@ class Encoder:
         self._end_id = end_id
         self._steps = _familiar_steps(json.loads(definition))
         self.cuts_words = self._steps is not None
+        # Arrow's own pool would keep what it frees from numpy and the tokenizer, so that their peaks add up.
+        self._pool = pa.system_memory_pool()
+        largest_id = max(self._tokenizer.get_vocab().values())
         self._pieces = pa.array([], pa.large_string())
-        self._ids = np.zeros(0, ID_TYPE)
-        self._offsets = np.zeros(1, np.int64)
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(np.min_scalar_type(largest_id))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the number of ids per text."""
+        ids, ends = self._lay_out(texts)
+        self._forget()
+        return np.insert(ids, ends[1:], self._end_id), np.diff(ends) + 1
+
+    def _lay_out(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets of the texts among them."""
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         text_edges = offsets_of(pc.binary_length(texts).to_numpy())
         is_edge = _cut_points(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
@@ -113,27 +125,26 @@ class Encoder:
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, data))])
 
         numbers = self._look_up(pieces)
-        starts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - starts
-        places = offsets_of(counts)
-        sources = np.repeat(starts - places[:-1], counts)
-        sources += np.arange(len(sources))
-        ends = places[edges.searchsorted(text_edges)]
-        return np.insert(self._ids[sources], ends[1:], self._end_id), np.diff(ends) + 1
+        ids = pc.take(self._ids, numbers, memory_pool=self._pool)
+        return ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy()[edges.searchsorted(text_edges)].astype(int)
+
+    def _forget(self) -> None:
+        """Halve what is remembered until it fits. The pieces that were met first are mostly the frequent ones."""
+        count = len(self._pieces)
+        while count and self._pieces[:count].nbytes + self._ids[:count].nbytes > _REMEMBERED_BYTES:
+            count //= 2
+        if count < len(self._pieces):
+            # These are copies, since a slice would keep the whole array alive.
+            self._pieces = pa.concat_arrays([self._pieces[:count]], self._pool)
+            self._ids = pa.concat_arrays([self._ids[:count]], self._pool)
 
     def _look_up(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece among the remembered ones, after encoding those that are new."""
-        while self._pieces.nbytes - 8 * len(self._pieces) > _REMEMBERED_BYTES:
-            # The pieces that were met first are mostly the frequent ones.
-            self._pieces = self._pieces[: len(self._pieces) // 2]
-            self._offsets = self._offsets[: len(self._pieces) + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-
-        numbered = pieces.dictionary_encode()
+        numbered = pc.dictionary_encode(pieces, memory_pool=self._pool)
         distinct, numbers = numbered.dictionary, np.full(len(numbered.dictionary), -1)
         # The remembered pieces are sought among the distinct ones, which keeps the hash table small.
-        places = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
-        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        places = pc.index_in(self._pieces, distinct, memory_pool=self._pool)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
 
         new = np.flatnonzero(numbers < 0)
         is_plain = self.cuts_words & np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
@@ -144,12 +155,13 @@ class Encoder:
     def _remember(self, pieces: pa.Array, encode: Callable[[Sequence[str]], list[list[int]]]) -> np.ndarray:
         """Encode new pieces and return the numbers that they get."""
         ids, counts, known = array("I"), array("q"), len(self._pieces)
-        for encoded in map(encode, batched(pieces.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE)):
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            encoded = encode(pieces.slice(start, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False).tolist())
             ids.extend(chain.from_iterable(encoded))
             counts.extend(map(len, encoded))
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self._ids = np.concatenate([self._ids, ids])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(counts)])
+        lists = pa.ListArray.from_arrays(offsets_of(np.asarray(counts)), np.asarray(ids)).cast(self._ids.type)
+        self._pieces = pa.concat_arrays([self._pieces, pieces], self._pool)
+        self._ids = pa.concat_arrays([self._ids, lists], self._pool)
         return np.arange(known, len(self._pieces))
 
     def _encode_any(self, pieces: Sequence[str]) -> list[list[int]]:

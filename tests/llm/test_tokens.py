@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import accumulate, product
@@ -73,6 +74,30 @@ def test_forgetting_pieces_changes_no_id(monkeypatch):
         assert encoded(encoder(NAMES[0]), [text]) == [plain_ids(NAMES[0], text)]
 
 
+@pytest.mark.parametrize("name", NAMES)
+def test_an_encoder_stays_within_its_memory_however_many_words_it_meets(monkeypatch, request, name):
+    def allocated():
+        pools = {pool.backend_name: pool for pool in (pa.default_memory_pool(), pa.system_memory_pool())}
+        return tracemalloc.get_traced_memory()[0] + sum(pool.bytes_allocated() for pool in pools.values())
+
+    limit, bookkeeping = 200_000, 50_000
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", limit)
+    coder = Encoder(Path(tokenizer_path(name)).read_text(), 2)
+    encoded(coder, [prose("first", 200)])
+    tracemalloc.start()
+    request.addfinalizer(tracemalloc.stop)
+    before = allocated()
+    for seed, words in enumerate([*[3_000] * 10, 60_000]):
+        encoded(coder, [prose(seed, words)])
+        assert allocated() - before <= limit + bookkeeping
+
+
+def test_ids_beyond_sixteen_bits_are_remembered_whole():
+    definition = json.loads(Path(tokenizer_path(NAMES[0])).read_text())
+    definition["model"]["vocab"]["a"] = 70_000
+    assert encoded(Encoder(json.dumps(definition), 2), ["a", "", "a"]) == [[70_000, 2], [2], [70_000, 2]]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(NAMES[0])).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
